@@ -1,0 +1,228 @@
+"""From daily sales to weekly panels: one row per series and week, with the gaps filled.
+
+Daily rows are summed before they are shuffled, so a series that holds a third of all sales weighs
+no more than any other. After that a series is at most one row per calendar week, which is what
+makes windows over a series safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfcast.functions.newsvendor import margins
+from shelfcast.functions.numeric import positive_part, total, zero_if_null
+from shelfcast.functions.weeks import next_period, week_label, week_start
+from shelfcast.operators.joins import assortment_grid, look_up, require_unique
+from shelfcast.session import run_together, shuffle_partitions
+from shelfcast.settings import SERIES_KEY, DateRange
+from shelfcast.sources.schema import PRODUCTS, STORES, require_columns
+
+PRODUCT_ATTRIBUTES = ("product_name", "category", "unit_cost", "price", "holding_cost")
+STORE_ATTRIBUTES = ("city", "store_size")
+# What a row that was added to an enriched table inherits, by the id that the values belong to.
+INHERITED_ATTRIBUTES = {
+    "product_id": ("product_name", "unit_cost", "price", "holding_cost", "unit_margin", "margin_pct"),
+    "store_id": STORE_ATTRIBUTES,
+}
+# Up to this many weeks, a series is shuffled as one row with a sum per week.
+_MAX_WEEKS_SHUFFLED_WIDE = 26
+
+
+def within(sales: DataFrame, history: DateRange) -> DataFrame:
+    """The sales rows dated inside the range."""
+    return sales.where(F.col("sale_date").between(history.start, history.end))
+
+
+def weekly_entries(sales: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Each sales row that has a date and all ids, as ``net_units`` booked on its ``week``."""
+    for column in ("sale_date", *keys):
+        sales = sales.where(F.isnotnull(column))
+    return sales.select(
+        *keys, week_start("sale_date").alias("week"), zero_if_null("units").alias("net_units")
+    )
+
+
+def weekly_totals(sales: DataFrame) -> DataFrame:
+    """``row_count`` and ``net_units`` per series and week that has sales rows. Takes streams."""
+    return (
+        weekly_entries(sales)
+        .groupBy(*SERIES_KEY, "week")
+        .agg(F.count("*").alias("row_count"), total("net_units").alias("net_units"))
+    )
+
+
+def fill_calendar(
+    entries: DataFrame, history: DateRange, keys: Sequence[str] = SERIES_KEY
+) -> DataFrame:
+    """Sum weekly entries into one row for every series in them and every week of the range.
+
+    ``demand`` is floored at 0 only after summing, and ``is_imputed`` is 1 for a week without
+    entries. ``net_units`` keeps the plain sum (null if imputed), so later entries can be added.
+    """
+    weeks = history.weeks
+    slot = F.expr(f"datediff(week, DATE '{weeks[0]}') div 7")
+    series = _sum_into_slots(entries.withColumn("slot", slot), keys, len(weeks))
+    return series.select(*keys, F.posexplode("sums").alias("slot", "net_units")).select(
+        *keys,
+        F.date_add(F.lit(weeks[0]), F.col("slot") * 7).alias("week"),
+        *demand_columns(F.col("net_units")),
+    )
+
+
+def demand_columns(net_units: Column) -> list[Column]:
+    """A panel row's values from its week's sum, which is null if the week has no entries."""
+    return [
+        positive_part(net_units).alias("demand"),
+        net_units.isNull().cast("int").alias("is_imputed"),
+        net_units.alias("net_units"),
+    ]
+
+
+def demand_panel(
+    sales: DataFrame, history: DateRange, keys: Sequence[str] = SERIES_KEY
+) -> DataFrame:
+    """The calendar panel: every series that sold in the range, times every week of the range."""
+    entries = weekly_entries(within(sales, history), keys)
+    return fill_calendar(entries, history, keys).drop("net_units")
+
+
+def require_unique_masters(products: DataFrame, stores: DataFrame) -> None:
+    """Fail if a product or store id repeats, as it would multiply every row joined to it."""
+    run_together(
+        products.sparkSession,
+        lambda: require_unique(products, PRODUCTS.key, PRODUCTS.table),
+        lambda: require_unique(stores, STORES.key, STORES.table),
+    )
+
+
+def with_attributes(
+    rows: DataFrame, products: DataFrame, stores: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Append product and store attributes and margins. ``scope`` columns must match as well."""
+    rows = look_up(rows, products, [*scope, "product_id"], *PRODUCT_ATTRIBUTES)
+    return look_up(rows, stores, [*scope, "store_id"], *STORE_ATTRIBUTES).withColumns(margins())
+
+
+def densify(weekly: DataFrame, history: DateRange) -> DataFrame:
+    """Fill the gaps of an enriched weekly table from its own rows, without the master tables.
+
+    An added row has zero demand and ``is_original`` false. It inherits each attribute from its
+    series' latest earlier value (the first row's, at the start), or failing that from the earliest
+    value of its product or store. Fails if the table repeats a series and week.
+    """
+    require_unique(weekly, [*SERIES_KEY, "week"], "the weekly table")
+    first_week, last_week = history.weeks[0], history.weeks[-1]
+    weekly = weekly.where(F.col("week").between(first_week, last_week))
+
+    series = Window.partitionBy(*SERIES_KEY).orderBy("week")
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    start = F.when(F.row_number().over(series) == 1, first_week).otherwise(F.col("week"))
+    end = F.coalesce(F.date_sub(F.lead("week").over(series), 7), F.lit(last_week))
+    inherited = [name for names in INHERITED_ATTRIBUTES.values() for name in names]
+    spans = weekly.withColumns(
+        {
+            "_start": F.unix_date(start),
+            "_end": F.unix_date(end),
+            **{f"_latest_{name}": F.last(name, True).over(so_far) for name in inherited},
+        }
+    )
+    for owner, names in INHERITED_ATTRIBUTES.items():
+        spans = spans.join(_earliest_values(weekly, owner, names), owner, "left")
+
+    covered = spans.withColumn("_day", F.explode(F.sequence("_start", "_end", F.lit(7))))
+    week = F.date_from_unix_date("_day")
+    is_original = week == F.col("week")
+    filler = {name: F.coalesce(f"_latest_{name}", f"_earliest_{name}") for name in inherited}
+    others = [name for name in weekly.columns if name not in (*SERIES_KEY, "week", "demand")]
+    return covered.select(
+        *SERIES_KEY,
+        week.alias("week"),
+        zero_if_null(F.when(is_original, F.col("demand"))).alias("demand"),
+        is_original.alias("is_original"),
+        *(F.when(is_original, F.col(c)).otherwise(filler.get(c)).alias(c) for c in others),
+    )
+
+
+def observed_weeks(sales: DataFrame) -> list[str]:
+    """The sorted labels of the weeks that have sales rows; the calendar bounds their number."""
+    if "week_label" in sales.columns:
+        labels = sales.select("week_label").distinct()
+    else:
+        mondays = sales.select(week_start("sale_date").alias("week")).distinct()
+        labels = mondays.select(week_label("week").alias("week_label"))
+    return sorted(row.week_label for row in labels.collect() if row.week_label is not None)
+
+
+def grid_panel(sales: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """The grid panel: every observed store with every observed product in every observed week.
+
+    Demand is 0 where nothing sold and is not floored. ``sales`` may carry a ready-made
+    ``week_label`` in place of ``sale_date``. Pass sorted ``labels`` to get only those weeks.
+    """
+    labels = list(observed_weeks(sales) if labels is None else labels)
+    label_list = F.lit(labels).cast("array<string>")
+    if "week_label" in sales.columns:
+        position = F.array_position(label_list, F.col("week_label"))
+    else:
+        mondays = [datetime.strptime(f"{label}-1", "%G-W%V-%u").date() for label in labels]
+        position = F.array_position(F.lit(mondays).cast("array<date>"), week_start("sale_date"))
+    entries = sales.withColumns({"slot": position - 1, "net_units": F.col("units")})
+    sold = _sum_into_slots(entries, SERIES_KEY, len(labels))
+
+    stores, products = (sales.select(key).where(F.isnotnull(key)).distinct() for key in SERIES_KEY)
+    # A fixed width, because Spark would size this shuffle by the pairs and not by their weeks.
+    width = shuffle_partitions(sales.sparkSession)
+    pairs = assortment_grid(stores, products).repartition(width, *SERIES_KEY)
+    return (
+        pairs.join(sold, list(SERIES_KEY), "left")
+        .select(*SERIES_KEY, "sums", F.posexplode(label_list).alias("slot", "week_label"))
+        .select("week_label", *SERIES_KEY, zero_if_null(F.get("sums", "slot")).alias("demand"))
+    )
+
+
+def append_next_period(
+    panel: DataFrame,
+    period: str = "week",
+    last: object | None = None,
+    values: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Give every series one more row, for the period after the whole panel's last.
+
+    The row copies the series' last one, except that its demand is null and that it takes the given
+    ``values``. Passing the ``last`` period, where it is known, saves a pass over the panel.
+    """
+    require_columns(panel, [*SERIES_KEY, period, "demand"], "the panel")
+    latest = panel.select(F.max(period)).scalar() if last is None else F.lit(last)
+    fresh = {
+        period: next_period(latest, panel.schema[period].dataType),
+        "demand": None,
+        **(values or {}),
+    }
+    is_last = F.lead(period).over(Window.partitionBy(*SERIES_KEY).orderBy(period)).isNull()
+    copies = F.when(F.col("_is_last"), F.lit([False, True])).otherwise(F.lit([False]))
+    doubled = panel.withColumn("_is_last", is_last).withColumn("_is_next", F.explode(copies))
+    changes = {c: F.when(F.col("_is_next"), value).otherwise(F.col(c)) for c, value in fresh.items()}
+    return doubled.withColumns(changes).select(*panel.columns)
+
+
+def _sum_into_slots(entries: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:
+    """One row per series, whose array ``sums`` totals ``net_units`` by each entry's ``slot``."""
+    if slots > _MAX_WEEKS_SHUFFLED_WIDE:
+        summed = entries.groupBy(*keys, "slot").agg(F.sum("net_units").alias("net_units"))
+        entries = summed.repartition(*keys)
+    sums = ", ".join(f"sum(net_units) FILTER (WHERE slot = {slot})" for slot in range(slots))
+    return entries.groupBy(*keys).agg(F.expr(f"array({sums})").cast("array<double>").alias("sums"))
+
+
+def _earliest_values(weekly: DataFrame, owner: str, names: Sequence[str]) -> DataFrame:
+    """Per product or store, the earliest non-null value of each attribute; the least on a tie."""
+    versions = weekly.groupBy(owner, *names).agg(F.min("week").alias("week"))
+    earliest = (
+        F.min(F.when(F.isnotnull(name), F.struct("week", name)))[name].alias(f"_earliest_{name}")
+        for name in names
+    )
+    return versions.groupBy(owner).agg(*earliest)
