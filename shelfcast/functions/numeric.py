@@ -18,6 +18,12 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, as_column(value))
 
 
+def finite_number(name: str) -> Column:
+    """A column of any type as a double; null where it is unreadable or not finite."""
+    number = f"try_cast(`{name.replace('`', '``')}` AS double)"
+    return F.expr(f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END")
+
+
 def floor_at_zero(value: Column | str) -> Column:
     """Raise negative values to 0 and keep nulls, which ``greatest`` alone would lose."""
     value = as_column(value)

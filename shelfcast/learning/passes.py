@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.learning.binning import BLOCK_SCHEMA
+from shelfcast.learning.binning import BLOCK_SCHEMA, Batches
 from shelfcast.learning.kernels import (
     BANDS,
     BINS,
@@ -33,13 +33,10 @@ from shelfcast.learning.kernels import (
 )
 from shelfcast.settings import BoostingSettings
 
-Batches = Iterator[pa.RecordBatch]
-
 # No task adds up more partial counts per step than this; beyond it they are summed in layers.
 MAX_FAN_IN = 64
 _COUNTS_SCHEMA = "step int, item_type string, counts binary"
 
-# Ship these functions with the tasks, so that executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -57,17 +54,17 @@ class ModelWork(NamedTuple):
     """One model's part of a pass.
 
     Attributes:
-        slot: The model's row of residuals in its fold's blocks.
+        slot: The model's row of residuals in its fit's blocks.
         unit: The size of a typical residual.
         unapplied: Features, cuts and leaf values of the finished trees that the stored residuals
             do not reflect yet.
     """
 
-    fold: int
+    fit: int
     slot: int
     quantile: float
     unit: float
-    unapplied: tuple[np.ndarray, np.ndarray, np.ndarray]
+    unapplied: Sequence[np.ndarray]
     steps: Sequence[Step]
 
 
@@ -106,13 +103,13 @@ def _blocks(batches: Batches) -> Iterator[dict]:
 
 
 def _unpack(block: dict, work: Sequence[ModelWork]) -> tuple[np.ndarray, np.ndarray, list]:
-    """A block's bins and copies, and the current residuals of each model of its fold."""
+    """A block's bins and copies, and the current residuals of each model of its fit."""
     copies = np.frombuffer(block["copies"])
     bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(copies))
     stored = np.frombuffer(block["residuals"], np.float32).reshape(-1, len(copies))
     residuals = []
     for model in work:
-        if model.fold == block["fold"]:
+        if model.fit == block["fit"]:
             features, cuts, values = model.unapplied
             residuals.append((model, add_trees(stored[model.slot], bins, features, cuts, -values)))
     return bins, copies, residuals
@@ -143,15 +140,34 @@ def _count(work: Sequence[ModelWork], batches: Batches) -> Batches:
             for step in model.steps:
                 if step.number not in totals:
                     totals[step.number] = np.zeros(_shape(step))
-                leaves = leaf_numbers(bins, step.features, step.cuts)
                 if step.candidates is None:
-                    codes, picks = bands[None], np.zeros((len(leaves), 1), int)
+                    _count_bands(totals[step.number], step, bins, bands, copies)
                 else:
-                    codes, picks = sided, step.candidates
-                count_by_leaf(totals[step.number], leaves, codes, picks, copies)
+                    _count_sides(totals[step.number], step, bins, sided, copies, block["lots"])
     return _send(totals)
 
 
+def _count_bands(
+    counts: np.ndarray, step: Step, bins: np.ndarray, bands: np.ndarray, copies: np.ndarray
+) -> None:
+    """For leaf values, every tree counts every row."""
+    trees = len(counts)
+    leaves = leaf_numbers(bins, step.features, step.cuts)
+    count_by_leaf(counts, leaves, bands[None], np.zeros((trees, 1), int), [copies] * trees)
+
+
+def _count_sides(
+    counts: np.ndarray, step: Step, bins: np.ndarray, sided: np.ndarray, copies: np.ndarray, lots: int
+) -> None:
+    """For splits, the wave's trees share out the lots, and move on by one at every level."""
+    trees, level = step.features.shape
+    own, length = (np.arange(trees)[:, None] + level) % lots, len(copies) // lots
+    # Cut into rows of one lot's length, a matrix holds a feature's lot in row feature * lots + lot.
+    bins, sided, copies = (values.reshape(-1, length) for values in (bins, sided, copies))
+    leaves = leaf_numbers(bins, step.features * lots + own, step.cuts)
+    count_by_leaf(counts, leaves, sided, step.candidates * lots + own, [copies[i] for i in own.flat])
+
+
 def _send(totals: dict[int, np.ndarray]) -> Batches:
     """Counts in the narrowest type that holds them."""
     for number, counts in totals.items():

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import metrics
 from shelfcast.functions.numeric import floor_at_zero, total, zero_if_null
 from shelfcast.functions.quantiles import all_known, is_crossed, quantile_columns, quantile_labels
+from shelfcast.operators.histories import Histories
 from shelfcast.operators.ranking import place
 from shelfcast.settings import QUANTILES, SERIES_KEY
 
@@ -50,10 +51,12 @@ def quantile_predictions(
     return stack_predictions(forecasts, list(zip(names, quantiles, quantile_columns(quantiles))))
 
 
-def with_actual_demand(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+def with_actual_demand(forecasts: DataFrame, histories: Histories) -> DataFrame:
     """The forecasts of series and weeks that the panel covers, with their ``demand``."""
-    keys = [*SERIES_KEY, "week"]
-    return forecasts.join(panel.select(*keys, "demand"), keys)
+    covered = forecasts.where(F.col("week").isin(list(histories.periods)))
+    demand = F.get("history", histories.slot_of(F.col("week"))).alias("demand")
+    series = histories.rows.select(*SERIES_KEY, "history")
+    return covered.join(series, list(SERIES_KEY)).select(*forecasts.columns, demand)
 
 
 def score(

@@ -1,29 +1,37 @@
-"""Features of a gap-free panel. None depends on the demand of its own or a later week.
-
-All series features share one partitioning and one sort. They count rows, not days, which is why
-the panel must have no gaps.
-"""
+"""Features of a panel, and the audit that shows they do not look ahead."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions import rolling
 from shelfcast.functions.numeric import total, zero_if_null
 from shelfcast.functions.weeks import label_week_number
+from shelfcast.operators.histories import Histories
 from shelfcast.operators.joins import look_up
-from shelfcast.operators.panel import append_next_period, grid_panel, observed_weeks
-from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
+from shelfcast.settings import SERIES_KEY, FeatureSet
 from shelfcast.sources.schema import require_columns
 
+# Per style, the statistics of each window after its mean.
 ROLLING_STATISTICS = {
-    "full": ("mean", "std", "min", "max", "zero_share"),
-    "compact": ("mean", "std", "max"),
+    "full": {
+        "std": rolling.rolling_std,
+        "min": rolling.rolling_min,
+        "max": rolling.rolling_max,
+        "zero_share": rolling.zero_share,
+    },
+    "compact": {
+        "std": lambda window: zero_if_null(rolling.rolling_std(window)),
+        "max": rolling.rolling_max,
+    },
 }
 # The trend is the mean of the short window less the mean of the long one.
 TREND_WINDOWS = (2, 4)
+# Each peer feature is the previous week's mean demand over all series that share this id.
+PEER_FEATURES = {"product_prev_mean": "product_id", "store_prev_mean": "store_id"}
 
 
 class LeakageError(ValueError):
@@ -34,16 +42,18 @@ class EmptyPeriodError(ValueError):
     """There is no series to forecast."""
 
 
-def series_order(period: str = "week") -> WindowSpec:
-    """The rows of each series in time order."""
-    return Window.partitionBy(*SERIES_KEY).orderBy(period)
+def history_columns(features: FeatureSet) -> list[str]:
+    """Names of a feature set's lags and rolling statistics."""
+    statistics = ["mean", *ROLLING_STATISTICS[features.style]]
+    windowed = [f"{name}_{window}" for window in features.windows for name in statistics]
+    return [*(f"lag_{lag}" for lag in features.lags), *windowed]
 
 
-def history_columns(features: FeatureSet) -> list[str]:
-    """Names of a feature set's lags and rolling statistics, in the order they are derived."""
-    statistics = ROLLING_STATISTICS[features.style]
-    rolling = [f"{name}_{window}" for window in features.windows for name in statistics]
-    return [*(f"lag_{lag}" for lag in features.lags), *rolling]
+def feature_columns(features: FeatureSet) -> list[str]:
+    """Names of all that :func:`with_features` derives for a feature set."""
+    if features.style == "compact":
+        return [*history_columns(features), "week_number"]
+    return [*history_columns(features), "trend", "iso_week", "week_index", *PEER_FEATURES]
 
 
 def has_trend(features: FeatureSet) -> bool:
@@ -51,72 +61,38 @@ def has_trend(features: FeatureSet) -> bool:
     return set(TREND_WINDOWS) <= set(features.windows)
 
 
-def full_features(panel: DataFrame, features: FeatureSet, skipped_weeks: int = 0) -> DataFrame:
-    """Append lag, rolling, trend, calendar and peer features to a calendar panel.
+def with_features(
+    histories: Histories, features: FeatureSet, slots: range | None = None
+) -> DataFrame:
+    """The panel's rows of some slots, by default the observed ones, with their features.
 
-    ``skipped_weeks`` tells how many weeks were cut from the panel's start, for ``week_index``.
+    The full style reads ``histories`` three times, so pass them saved.
     """
-    series, demand = series_order(), F.col("demand")
-    week_index = F.row_number().over(series) + skipped_weeks
-    columns = _lags(features, series)
-    for window in features.windows:
-        earlier = series.rowsBetween(-window, -1)
-        zeros = F.count_if(demand == 0).over(earlier)
-        columns[f"mean_{window}"] = F.avg(demand).over(earlier)
-        columns[f"std_{window}"] = F.stddev_samp(demand).over(earlier)
-        columns[f"min_{window}"] = F.min(demand).over(earlier)
-        columns[f"max_{window}"] = F.max(demand).over(earlier)
-        # The unknown week before the panel starts counts as one that sold something.
-        columns[f"zero_share_{window}"] = zeros / F.least(F.lit(window), week_index)
-    described = panel.withColumns({**columns, "week_index": week_index})
+    if features.style == "compact":
+        described = _with_own_history(histories.unfold(slots), features)
+        return described.withColumn("week_number", label_week_number("week_label"))
 
+    with_peers = histories.transform(_with_peer_histories, histories.observed).spread()
     short, long = (F.col(f"mean_{window}") for window in TREND_WINDOWS)
-    trend = short - long if has_trend(features) else F.lit(None).cast("double")
-    described = described.select(
-        *panel.columns,
-        *columns,
-        trend.alias("trend"),
-        F.weekofyear("week").alias("iso_week"),
-        "week_index",
+    return _with_own_history(with_peers.unfold(slots), features).withColumns(
+        {
+            "trend": short - long if has_trend(features) else F.lit(None).cast("double"),
+            "iso_week": F.weekofyear("week"),
+            "week_index": F.col("slot") + 1,
+            **{name: F.get(name, F.col("slot") - 1) for name in PEER_FEATURES},
+        }
     )
-    # Aggregated and joined back, because a window per product would hold a best seller whole.
-    for owner, name in (("product_id", "product_prev_mean"), ("store_id", "store_prev_mean")):
-        means = panel.groupBy(owner, F.date_add("week", 7).alias("week"))
-        described = look_up(described, means.agg(F.avg(demand).alias(name)), [owner, "week"], name)
-    return described
-
-
-def next_week_features(panel: DataFrame, features: FeatureSet, history: DateRange) -> DataFrame:
-    """One row per series of a calendar panel, with the features of the week after ``history``."""
-    weeks = history.weeks
-    recent = weeks[-features.lookback :]
-    extended = append_next_period(panel.where(F.col("week") >= recent[0]), last=weeks[-1])
-    described = full_features(extended, features, skipped_weeks=len(weeks) - len(recent))
-    return described.where(F.col("week") == history.next_week).drop("demand")
-
-
-def compact_features(panel: DataFrame, features: FeatureSet) -> DataFrame:
-    """Append lags, rolling mean, deviation and maximum, and the week number to a grid panel."""
-    series = series_order("week_label")
-    columns = _lags(features, series)
-    for window in features.windows:
-        earlier = series.rowsBetween(-window, -1)
-        columns[f"mean_{window}"] = F.avg("demand").over(earlier)
-        columns[f"std_{window}"] = zero_if_null(F.stddev_samp("demand").over(earlier))
-        columns[f"max_{window}"] = F.max("demand").over(earlier)
-    return panel.withColumns(columns).withColumn("week_number", label_week_number("week_label"))
-
-
-def next_grid_features(sales: DataFrame, features: FeatureSet) -> DataFrame:
-    """One row per store and product of the grid, with the compact features of the coming week.
-
-    Only the weeks that the features look back on are built. Fails if the grid is empty.
-    """
-    recent = observed_weeks(sales)[-features.lookback :]
-    if not recent or any(sales.where(F.isnotnull(key)).isEmpty() for key in SERIES_KEY):
+
+
+def require_series(histories: Histories) -> None:
+    """Fail if the upcoming period would have no rows."""
+    if not histories.periods or histories.rows.isEmpty():
         raise EmptyPeriodError("the coming week has no rows: sales lack dates, stores or products")
-    extended = append_next_period(grid_panel(sales, recent), "week_label", last=recent[-1])
-    return compact_features(extended, features).where(F.isnull("demand")).drop("demand")
+
+
+def series_order() -> WindowSpec:
+    """The weekly rows of each series in time order."""
+    return Window.partitionBy(*SERIES_KEY).orderBy("week")
 
 
 def leakage_audit(described: DataFrame) -> DataFrame:
@@ -153,5 +129,25 @@ def require_no_leakage(described: DataFrame, lags: Sequence[int]) -> None:
         raise LeakageError(f"lag_1 is not the previous demand in {audit.lag_mismatches} rows")
 
 
-def _lags(features: FeatureSet, series: WindowSpec) -> dict[str, Column]:
-    return {f"lag_{lag}": F.lag("demand", lag).over(series) for lag in features.lags}
+def _with_own_history(panel: DataFrame, features: FeatureSet) -> DataFrame:
+    """Add the lags and rolling statistics, and any further lags that those are made of."""
+    steps = sorted({*features.lags, *range(1, max(features.windows) + 1)})
+    means = {f"mean_{window}": rolling.rolling_mean(window) for window in features.windows}
+    statistics = {
+        f"{name}_{window}": statistic(window)
+        for window in features.windows
+        for name, statistic in ROLLING_STATISTICS[features.style].items()
+    }
+    return panel.withColumns(rolling.lag_columns(steps)).withColumns(means).withColumns(statistics)
+
+
+def _with_peer_histories(series: DataFrame, slots: range) -> DataFrame:
+    """Add, under each peer feature's name, the mean history of the series' product or store.
+
+    They are aggregated and joined back, as a window would hold a best seller's series in one task.
+    """
+    mean_history = F.expr(f"array({', '.join(f'avg(history[{slot}])' for slot in slots)})")
+    joined = series
+    for name, owner in PEER_FEATURES.items():
+        joined = look_up(joined, series.groupBy(owner).agg(mean_history.alias(name)), [owner], name)
+    return joined

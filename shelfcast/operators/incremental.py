@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import zero_if_null
-from shelfcast.operators.features import full_features, history_columns
-from shelfcast.operators.panel import demand_columns, fill_calendar, weekly_entries, within
+from shelfcast.functions.numeric import positive_part, zero_if_null
+from shelfcast.operators.features import history_columns, with_features
+from shelfcast.operators.histories import calendar_histories, sum_entries
+from shelfcast.operators.weekly import weekly_entries, within
 from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
 from shelfcast.sources.keyed_table import KeyedTable
 
@@ -31,13 +32,17 @@ def merge_into_panel(table: KeyedTable, load: str, sales: DataFrame, history: Da
 
     Only the weeks that the load touches are written, and all weeks of the series that it brings.
     """
-    arrived = fill_calendar(weekly_entries(within(sales, history)), history)
+    arrived = calendar_histories(sales, history).spread().unfold()
     stored = table.read().select(*PANEL_KEY, F.struct("net_units").alias("stored"))
-    changed = arrived.join(stored, PANEL_KEY, "left").where(
-        F.isnotnull("net_units") | F.isnull("stored")
+    changed = (
+        arrived.select(*PANEL_KEY, "net_units")
+        .join(stored, PANEL_KEY, "left")
+        .where(F.isnotnull("net_units") | F.isnull("stored"))
+        .withColumn("net_units", F.col("net_units") + zero_if_null("stored.net_units"))
+        .withColumn("demand", positive_part("net_units"))
+        .withColumn("is_imputed", F.isnull("net_units").cast("int"))
     )
-    net_units = F.col("net_units") + zero_if_null("stored.net_units")
-    table.merge(load, changed.select(*PANEL_KEY, *demand_columns(net_units)))
+    table.merge(load, changed)
 
 
 def panel_changes(table: KeyedTable, load: str) -> DataFrame:
@@ -80,9 +85,9 @@ def merge_into_features(
     """
     stored = table.read()
     known = stored.select(*PANEL_KEY, "net_units")
-    panel = fill_calendar(known.unionByName(weekly_entries(within(sales, history))), history)
+    histories = sum_entries(known.unionByName(weekly_entries(within(sales, history))), history)
     values = F.struct(*(name for name in stored.columns if name not in PANEL_KEY))
-    compared = full_features(panel, features).join(
+    compared = with_features(histories.saved(), features).join(
         stored.select(*PANEL_KEY, values.alias("stored")), PANEL_KEY, "left"
     )
     table.merge(load, compared.where(~values.eqNullSafe(F.col("stored"))))

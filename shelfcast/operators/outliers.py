@@ -13,12 +13,25 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import total
 from shelfcast.functions.quantiles import array_quantile, fence_direction, fences
+from shelfcast.operators.histories import Histories
 from shelfcast.operators.sales import QUANTILE_ACCURACY
+from shelfcast.settings import SERIES_KEY
 
 _LEVELS = (0.25, 0.75)
 _FENCE_COLUMNS = ("q1", "q3", "lower_fence", "upper_fence")
 
 
+def with_fences(rows: DataFrame, array: str) -> DataFrame:
+    """Append the exact quartiles and the fences of each row's array of weekly values."""
+    q1, q3 = (array_quantile(F.col("_ordered"), level) for level in _LEVELS)
+    return (
+        rows.withColumn("_ordered", F.sort_array(array))
+        .withColumns({"q1": q1, "q3": q3})
+        .withColumns(fences(F.col("q1"), F.col("q3")))
+        .drop("_ordered")
+    )
+
+
 def fence_report(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group: its weeks, their exact quartiles and fences, and how many lie outside."""
 
@@ -26,7 +39,7 @@ def fence_report(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         found = F.filter("values", lambda week: fence_direction(week) == direction)
         return F.size(found).cast("bigint").alias(f"{direction}_weeks")
 
-    groups = _with_fences(weekly.groupBy(*by).agg(F.collect_list(value).alias("values")))
+    groups = with_fences(weekly.groupBy(*by).agg(F.collect_list(value).alias("values")), "values")
     week_count = F.size("values").cast("bigint").alias("week_count")
     return groups.select(*by, week_count, *_FENCE_COLUMNS, outside("low"), outside("high"))
 
@@ -35,11 +48,14 @@ def outlier_weeks(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame
     """The rows strictly outside their group's fences, with the fences and the ``direction``."""
     others = [column for column in weekly.columns if column not in by]
     groups = weekly.groupBy(*by).agg(F.collect_list(F.struct(*others)).alias("weeks"))
-    limits = _with_fences(groups.withColumn("values", F.col(f"weeks.{value}")))
-    judged = limits.select(*by, "lower_fence", "upper_fence", F.inline("weeks")).select(
-        *weekly.columns, "lower_fence", "upper_fence", fence_direction(value).alias("direction")
-    )
-    return judged.where(F.isnotnull("direction"))
+    limits = with_fences(groups, f"weeks.{value}")
+    return _outside(limits.select("*", F.inline("weeks")), weekly.columns, value)
+
+
+def series_outliers(histories: Histories) -> DataFrame:
+    """The panel rows strictly outside their own series' fences, filled zeros included."""
+    panel = histories.transform(with_fences, "history").unfold()
+    return _outside(panel, [*SERIES_KEY, "week", "demand", "is_imputed"], "demand")
 
 
 def approx_fence_report(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -61,11 +77,7 @@ def approx_fence_report(rows: DataFrame, by: Sequence[str], value: str) -> DataF
     return report.select(*by, "n", *_FENCE_COLUMNS, "low_rows", "high_rows")
 
 
-def _with_fences(groups: DataFrame) -> DataFrame:
-    """Append the quartiles and fences of each row's array ``values``."""
-    q1, q3 = (array_quantile(F.col("values"), level) for level in _LEVELS)
-    return (
-        groups.withColumn("values", F.sort_array("values"))
-        .withColumns({"q1": q1, "q3": q3})
-        .withColumns(fences(F.col("q1"), F.col("q3")))
-    )
+def _outside(rows: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+    direction = fence_direction(value).alias("direction")
+    judged = rows.select(*columns, "lower_fence", "upper_fence", direction)
+    return judged.where(F.isnotnull("direction"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import total
 from shelfcast.functions.weeks import week_start
 from shelfcast.operators.joins import look_up, with_city_and_name
-from shelfcast.operators.panel import (
+from shelfcast.operators.weekly import (
     PRODUCT_ATTRIBUTES,
     STORE_ATTRIBUTES,
     weekly_entries,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.newsvendor import ROUNDING_SLACK
 from shelfcast.operators import baselines, evaluation
+from shelfcast.operators.histories import Histories
 from shelfcast.operators.joins import with_city
-from shelfcast.plans.panels import read_demand
+from shelfcast.plans.panels import read_histories
 from shelfcast.session import output_folder
 from shelfcast.settings import DEFAULTS, RunSettings
 from shelfcast.sources.schema import ESTIMATES, STORES
@@ -20,8 +21,8 @@ def backtest_folds(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Report the training and validation rows of each fold; a first week has no lag to train on."""
-    demand = read_demand(spark, data_dir, settings.history)
-    usable = demand.where(F.col("week") > settings.history.weeks[0])
+    histories = read_histories(spark, data_dir, settings.history)
+    usable = histories.unfold(histories.observed[1:])
     return evaluation.fold_summary(usable, settings.validation_weeks)
 
 
@@ -61,16 +62,17 @@ def best_baseline_per_series(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Pick each series' most accurate baseline and forecast next week with it."""
-    demand = read_demand(spark, data_dir, settings.history)
-    return baselines.best_baseline(demand, settings.validation_weeks)
+    histories = read_histories(spark, data_dir, settings.history)
+    return baselines.best_baseline(histories, settings.folds)
 
 
 def recent_quantile_backtest(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Score each series' own recent quantiles as a forecast: the yardstick for P10 and P90."""
-    demand = read_demand(spark, data_dir, settings.history)
-    forecasts = baselines.recent_quantiles(demand, settings.validation_weeks, settings.quantiles)
+    histories = read_histories(spark, data_dir, settings.history)
+    slots = histories.observed[-settings.folds :]
+    forecasts = baselines.recent_quantiles(histories, slots, settings.quantiles)
     family = F.lit(f"recent_{baselines.RECENT_WEEKS}")
     predictions = evaluation.quantile_predictions(forecasts, family, settings.quantiles)
     # Interpolated quantiles often land on a whole number, give or take a rounding error.
@@ -81,8 +83,8 @@ def estimate_metrics(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Score the supplied forecasts against actual demand, per model, quantile and week."""
-    demand = read_demand(spark, data_dir, settings.history)
-    return evaluation.score(_estimate_predictions(spark, data_dir, demand))
+    histories = read_histories(spark, data_dir, settings.history)
+    return evaluation.score(_estimate_predictions(spark, data_dir, histories))
 
 
 def median_leaderboard(
@@ -121,18 +123,18 @@ def quantile_crossing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_predictions(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
-    demand = read_demand(spark, data_dir, settings.history)
-    return baselines.baseline_predictions(demand, settings.validation_weeks)
+    histories = read_histories(spark, data_dir, settings.history)
+    return baselines.baseline_predictions(histories, settings.folds)
 
 
-def _estimate_predictions(spark: SparkSession, data_dir: str, demand: DataFrame) -> DataFrame:
-    judged = evaluation.with_actual_demand(read_table(spark, data_dir, ESTIMATES), demand)
+def _estimate_predictions(spark: SparkSession, data_dir: str, histories: Histories) -> DataFrame:
+    judged = evaluation.with_actual_demand(read_table(spark, data_dir, ESTIMATES), histories)
     return evaluation.quantile_predictions(judged, F.col("model"))
 
 
 def _leaderboard(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
-    demand = read_demand(spark, data_dir, settings.history)
-    predictions = baselines.baseline_predictions(demand, settings.validation_weeks).unionByName(
-        _estimate_predictions(spark, data_dir, demand)
+    histories = read_histories(spark, data_dir, settings.history).saved()
+    predictions = baselines.baseline_predictions(histories, settings.folds).unionByName(
+        _estimate_predictions(spark, data_dir, histories)
     )
     return evaluation.median_leaderboard(evaluation.score(predictions))

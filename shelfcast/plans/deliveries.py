@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import zero_if_null
 from shelfcast.operators import quality
+from shelfcast.operators.histories import calendar_histories
 from shelfcast.operators.joins import look_up, stack
-from shelfcast.operators.panel import demand_panel, with_attributes
+from shelfcast.operators.weekly import with_attributes
+from shelfcast.plans.panels import PANEL_COLUMNS
 from shelfcast.session import materialize, output_folder, run_together
 from shelfcast.settings import HISTORY, SERIES_KEY, DateRange
 from shelfcast.sources.deliveries import (
@@ -101,9 +103,10 @@ def csv_to_panel_run(
     )
     rejected = write_csv(stack(rejections), f"{folder}/rejected")
     sales = load_files(without_rejected(deliveries, rejected), SALES)
-    demand = demand_panel(sales, history, [*DELIVERY_KEY, *SERIES_KEY])
-    enriched = with_attributes(demand, products, stores, DELIVERY_KEY).drop("category")
-    return write_parquet(enriched, f"{folder}/weekly_panel")
+    histories = calendar_histories(sales, history, [*DELIVERY_KEY, *SERIES_KEY])
+    described = histories.transform(with_attributes, products, stores, DELIVERY_KEY).spread()
+    panel = described.unfold().select(*DELIVERY_KEY, *PANEL_COLUMNS).drop("category")
+    return write_parquet(panel, f"{folder}/weekly_panel")
 
 
 def _store(tables: Mapping[SourceSpec, DataFrame], folder: str) -> Sources:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import outliers, profile, sales
 from shelfcast.operators.joins import stack
-from shelfcast.plans.panels import read_demand
+from shelfcast.plans.panels import read_histories
 from shelfcast.plans.stock import stock_by_city_product, store_stock_extremes, top_stocked_products
 from shelfcast.session import output_folder, run_together
-from shelfcast.settings import HISTORY, SERIES_KEY, DateRange
+from shelfcast.settings import HISTORY, DateRange
 from shelfcast.sources.schema import PRODUCTS, SALES, STOCK, STORES
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import read_sources, read_table, read_tables
@@ -119,7 +119,7 @@ def series_outlier_weeks(
     spark: SparkSession, data_dir: str, history: DateRange = HISTORY
 ) -> DataFrame:
     """Find each series' unusually low or high weeks, as hints of stock-outs or campaigns."""
-    return outliers.outlier_weeks(read_demand(spark, data_dir, history), SERIES_KEY, "demand")
+    return outliers.series_outliers(read_histories(spark, data_dir, history))
 
 
 def approx_weekly_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,8 @@ def approx_demand_fences(
     spark: SparkSession, data_dir: str, history: DateRange = HISTORY
 ) -> DataFrame:
     """Estimate each product's chain-wide limits of normal demand, and count the weeks outside."""
-    demand = read_demand(spark, data_dir, history)
-    return outliers.approx_fence_report(demand, ["product_id"], "demand")
+    panel = read_histories(spark, data_dir, history).unfold()
+    return outliers.approx_fence_report(panel, ["product_id"], "demand")
 
 
 def approx_units_summary(spark: SparkSession, data_dir: str) -> DataFrame:

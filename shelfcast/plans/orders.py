@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.quantiles import quantile_columns
 from shelfcast.operators import replenishment
-from shelfcast.operators.baselines import recent_quantile_forecast
+from shelfcast.operators.baselines import recent_quantiles
 from shelfcast.operators.evaluation import with_actual_demand
-from shelfcast.plans.panels import read_demand
+from shelfcast.plans.panels import read_histories
 from shelfcast.session import output_folder
 from shelfcast.settings import HISTORY, QUANTILES, SERIES_KEY, DateRange
 from shelfcast.sources.schema import ESTIMATES, PRODUCTS, STOCK, STORES, conform
@@ -43,7 +43,8 @@ def recent_quantile_order_plan(
 ) -> DataFrame:
     """Write next week's orders without training, from each series' own recent quantiles."""
     products, stock = read_tables(spark, data_dir, PRODUCTS, STOCK)
-    forecast = recent_quantile_forecast(read_demand(spark, data_dir, history), history)
+    histories = read_histories(spark, data_dir, history)
+    forecast = recent_quantiles(histories, histories.upcoming)
     plan = replenishment.bounded_plan(replenishment.with_economics(forecast, products), stock)
     orders = plan.select("week", *SERIES_KEY, *quantile_columns(QUANTILES), *ORDER_COLUMNS)
     return write_csv(orders, f"{output_folder(spark, output_dir)}/recent_quantile_order_plan")
@@ -64,7 +65,7 @@ def policy_cost_report(
 ) -> DataFrame:
     """Price past supplied forecasts: the units short and over had each store held the target."""
     estimates, products = read_tables(spark, data_dir, ESTIMATES, PRODUCTS)
-    judged = with_actual_demand(estimates, read_demand(spark, data_dir, history))
+    judged = with_actual_demand(estimates, read_histories(spark, data_dir, history))
     return replenishment.policy_costs(judged, products, ["model", "week"])
 
 

@@ -5,61 +5,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import panel
+from shelfcast.operators import weekly
+from shelfcast.operators.histories import Histories, calendar_histories, grid_histories
 from shelfcast.session import materialize, output_folder
 from shelfcast.settings import HISTORY, SERIES_KEY, DateRange
 from shelfcast.sources.schema import PRODUCTS, SALES, STORES
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import read_table, read_tables
 
-
-def read_demand(spark: SparkSession, data_dir: str, history: DateRange = HISTORY) -> DataFrame:
-    """The calendar panel of a folder's sales, without attributes."""
-    return panel.demand_panel(read_table(spark, data_dir, SALES), history)
-
-
-def read_masters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """A folder's products and stores. Fails if an id repeats in either."""
-    products, stores = read_tables(spark, data_dir, PRODUCTS, STORES)
-    panel.require_unique_masters(products, stores)
-    return products, stores
+PANEL_COLUMNS = (*SERIES_KEY, "week", "demand", "is_imputed", *weekly.ATTRIBUTES)
 
 
 def calendar_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, history: DateRange = HISTORY
 ) -> DataFrame:
     """Store the gap-free store, product and week panel with product and store attributes."""
-    demand = read_demand(spark, data_dir, history)
-    enriched = panel.with_attributes(demand, *read_masters(spark, data_dir))
-    return write_parquet(enriched, f"{output_folder(spark, output_dir)}/weekly_panel")
+    histories = read_described_histories(spark, data_dir, history)
+    return write_panel(histories, output_folder(spark, output_dir))
+
+
+def panel_with_next_week(
+    spark: SparkSession, data_dir: str, history: DateRange = HISTORY
+) -> DataFrame:
+    """The calendar panel plus a row per series, without demand or category, for the next week."""
+    histories = read_described_histories(spark, data_dir, history)
+    extended = histories.unfold(range(histories.upcoming.stop)).select(*PANEL_COLUMNS)
+    return extended.withColumn("category", F.when(F.isnotnull("demand"), F.col("category")))
 
 
 def sparse_weekly_sales(
     spark: SparkSession, data_dir: str, history: DateRange = HISTORY
 ) -> DataFrame:
     """Weekly sales with attributes, as recorded: gaps stay open and returns may leave a minus."""
-    weekly = panel.weekly_totals(panel.within(read_table(spark, data_dir, SALES), history))
-    recorded = weekly.select(*SERIES_KEY, "week", F.col("net_units").alias("demand"))
-    return panel.with_attributes(recorded, *read_masters(spark, data_dir))
+    totals = weekly.weekly_totals(weekly.within(read_table(spark, data_dir, SALES), history))
+    recorded = totals.select(*SERIES_KEY, "week", F.col("net_units").alias("demand"))
+    return weekly.with_attributes(recorded, *_read_masters(spark, data_dir))
 
 
 def densified_weekly_sales(
     spark: SparkSession, data_dir: str, history: DateRange = HISTORY
 ) -> DataFrame:
     """The sparse weekly sales with their gaps filled from neighbouring rows."""
-    return panel.densify(materialize(sparse_weekly_sales(spark, data_dir, history)), history)
+    return weekly.densify(materialize(sparse_weekly_sales(spark, data_dir, history)), history)
 
 
 def cartesian_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand for every observed week, store and product, pairs that never sold included."""
-    return panel.grid_panel(read_table(spark, data_dir, SALES))
+    return read_grid(spark, data_dir).unfold().select("week_label", *SERIES_KEY, "demand")
 
 
-def panel_with_next_week(
-    spark: SparkSession, data_dir: str, history: DateRange = HISTORY
-) -> DataFrame:
-    """The calendar panel plus one row per series, without demand, for the week to forecast."""
-    demand = read_demand(spark, data_dir, history)
-    enriched = panel.with_attributes(demand, *read_masters(spark, data_dir))
-    not_yet_observed = {"is_imputed": 0, "category": None}
-    return panel.append_next_period(enriched, last=history.weeks[-1], values=not_yet_observed)
+def read_histories(spark: SparkSession, data_dir: str, history: DateRange = HISTORY) -> Histories:
+    """The calendar panel of a folder's sales."""
+    return calendar_histories(read_table(spark, data_dir, SALES), history)
+
+
+def read_described_histories(spark: SparkSession, data_dir: str, history: DateRange) -> Histories:
+    """The calendar panel with product and store attributes. Fails if a master repeats an id."""
+    histories = read_histories(spark, data_dir, history)
+    return histories.transform(weekly.with_attributes, *_read_masters(spark, data_dir))
+
+
+def read_grid(spark: SparkSession, data_dir: str) -> Histories:
+    """The grid panel of a folder's sales."""
+    return grid_histories(read_table(spark, data_dir, SALES))
+
+
+def write_panel(histories: Histories, folder: str) -> DataFrame:
+    """Write a calendar panel with its attributes."""
+    panel = histories.spread().unfold().select(*PANEL_COLUMNS)
+    return write_parquet(panel, f"{folder}/weekly_panel")
+
+
+def _read_masters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    products, stores = read_tables(spark, data_dir, PRODUCTS, STORES)
+    weekly.require_unique_masters(products, stores)
+    return products, stores

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import incremental
 from shelfcast.operators.replenishment import with_target
 from shelfcast.plans.orders import current_forecast
-from shelfcast.plans.panels import read_demand
+from shelfcast.plans.panels import read_histories
 from shelfcast.session import output_folder
 from shelfcast.settings import FOUR_LAGS, HISTORY, DateRange, FeatureSet
 from shelfcast.sources.schema import DELIVERIES, ESTIMATES, PRODUCTS, SALES, STOCK
@@ -58,8 +58,8 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Bring the alerts up to date for running weeks that pass their series' upper limit."""
     sales, folder = stream_table(spark, data_dir, SALES), output_folder(spark, output_dir)
-    panel = read_demand(spark, data_dir, history)
-    return demand.outlier_alerts_job(sales, panel, folder, history).catch_up()
+    past = read_histories(spark, data_dir, history)
+    return demand.outlier_alerts_job(sales, past, folder, history).catch_up()
 
 
 def stream_estimate_accuracy(

@@ -11,19 +11,33 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes building a wide plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     # Split the partition of a hot store or product even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+_CLUSTER_DEFAULTS = {
+    # Streams keep a sum for every series and week, more than the executors' heaps should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+_LOCAL_DEFAULTS = {
+    # Sales pack into four bytes a row, so even a small file is worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 _MAX_CONCURRENT_JOBS = 8
 _folder_lock = threading.Lock()
@@ -32,12 +46,22 @@ _folder_lock = threading.Lock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    conf = SparkConf().setAppName("shelfcast")
-    conf.setAll(list({**_SESSION_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it.
+
+    The library's SQL defaults apply only where neither ``settings`` nor the cluster say otherwise.
+    """
+    builder = SparkSession.builder.appName("shelfcast")
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = {**_SQL_DEFAULTS, **_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores}
+    else:
+        defaults = {**_SQL_DEFAULTS, **_CLUSTER_DEFAULTS}
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="shelfcast-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -83,3 +107,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

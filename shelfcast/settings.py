@@ -60,11 +60,6 @@ class FeatureSet:
             if not steps or min(steps) < 1 or len(set(steps)) < len(steps):
                 raise ValueError(f"{kind} must be different whole numbers from 1 up, not {steps}")
 
-    @property
-    def lookback(self) -> int:
-        """How many earlier weeks the features of one row depend on."""
-        return max(*self.lags, *self.windows)
-
 
 TWO_LAGS = FeatureSet("dos_lags", lags=(1, 2), windows=(2,))
 FOUR_LAGS = FeatureSet("4_lags", lags=(1, 2, 3, 4), windows=(2, 4))
@@ -84,6 +79,7 @@ class BoostingSettings:
         l2: Rows of zero correction added to every leaf, which shrinks the small ones.
         random_strength: Noise on split scores, in units of one row's gradient variance.
         features_per_split: Features drawn at random to compete for each split.
+        min_split_rows: A wave's trees share out the rows only so far that each keeps this many.
         seed: Fixes those draws and that noise.
         checkpoint_interval: Trees after which the residuals are saved to shared storage.
     """
@@ -94,12 +90,14 @@ class BoostingSettings:
     l2: float = 5.0
     random_strength: float = 1.0
     features_per_split: int = 3
+    min_split_rows: int = 10_000
     seed: int = 42
-    checkpoint_interval: int = 200
+    checkpoint_interval: int = 100
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.features_per_split, self.checkpoint_interval) < 1:
-            raise ValueError("rounds, features_per_split and checkpoint_interval start at 1")
+        for name in ("rounds", "features_per_split", "min_split_rows", "checkpoint_interval"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
         if not 1 <= self.depth <= MAX_TREE_DEPTH:
             raise ValueError(f"depth must lie between 1 and {MAX_TREE_DEPTH}")
         if not 0 < self.learning_rate <= 1:
@@ -110,7 +108,11 @@ class BoostingSettings:
     @property
     def trees_per_wave(self) -> int:
         """Trees fitted to the same residuals: as many as add up to one full, safe step."""
-        return int(1 / self.learning_rate + 1e-9)
+        return min(int(1 / self.learning_rate + 1e-9), self.rounds)
+
+    def lots(self, rows: int) -> int:
+        """Into how many lots a wave's trees deal that many rows to choose their splits."""
+        return max(1, min(rows // self.min_split_rows, self.trees_per_wave))
 
 
 GRID_BOOSTING = BoostingSettings(rounds=500, learning_rate=0.03, l2=3.0)

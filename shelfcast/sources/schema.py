@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import finite
+from shelfcast.functions.numeric import finite_number
 
 
 class MissingColumnsError(ValueError):
@@ -152,7 +152,7 @@ def conform(rows: DataFrame, spec: SourceSpec) -> DataFrame:
             if field in spec.fields:
                 changes[field.name] = F.lit(None).cast(field.data_type)
         elif field.data_type == "double":
-            changes[field.name] = finite(F.col(field.name).try_cast("double"))
+            changes[field.name] = finite_number(field.name)
         elif field.data_type != found[field.name]:
             changes[field.name] = F.col(field.name).try_cast(field.data_type)
     return rows.withColumns(changes) if changes else rows

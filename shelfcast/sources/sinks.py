@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfcast.session import output_folder
+
 # Standard quoting, and white space kept: ids that differ by a trailing space are different ids.
 _CSV_OPTIONS = {
     "header": True,
@@ -25,6 +27,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Write a Parquet table into the shared folder.
+
+    Unlike a checkpoint it has a measured size, so Spark can tell whether to broadcast it before it
+    shuffles the other side of a join.
+    """
+    return write_parquet(rows, output_folder(rows.sparkSession, None))
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files with headers, one per task. Every value reads back exactly."""
     rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import floor_at_zero, positive_part, total
 from shelfcast.operators.baselines import BASELINE_WEEKS
 from shelfcast.operators.evaluation import score
-from shelfcast.operators.outliers import fence_report
-from shelfcast.operators.panel import weekly_entries, weekly_totals, within
+from shelfcast.operators.histories import Histories
+from shelfcast.operators.outliers import with_fences
+from shelfcast.operators.weekly import weekly_entries, weekly_totals, within
 from shelfcast.settings import SERIES_KEY, DateRange
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.streaming.job import StreamJob, distinct_dates
@@ -55,17 +56,17 @@ def next_week_baselines_job(sales: DataFrame, folder: str, history: DateRange) -
 
 
 def outlier_alerts_job(
-    sales: DataFrame, panel: DataFrame, folder: str, history: DateRange
+    sales: DataFrame, past: Histories, folder: str, history: DateRange
 ) -> StreamJob:
     """Keep an alert for each week after ``history`` whose sales exceed their series' upper fence.
 
-    The fences come from the calendar ``panel`` and are stored on the first run, so they stay fixed.
+    The fences come from the ``past`` panel and are stored on the first run, so they stay fixed.
     An alert is withdrawn when returns bring its week back under the fence.
     """
     spark = sales.sparkSession
     fence_schema = "store_id string, product_id string, upper_fence double"
     fences = KeyedTable(spark, f"{folder}/fences", fence_schema, SERIES_KEY)
-    fences.merge("history", fence_report(panel, SERIES_KEY, "demand"))
+    fences.merge("history", with_fences(past.rows, "history"))
     alert_schema = f"{_WEEK_SCHEMA}, units double, upper_fence double"
     alerts = KeyedTable(spark, f"{folder}/alerts", alert_schema, _WEEK_KEY)
 
