@@ -100,11 +100,15 @@ def summary_columns(prefix: str) -> list[str]:
 
 def store_size_summary(stores: DataFrame) -> DataFrame:
     """Moments and exact quartiles of floor area, for the whole chain and for each city."""
-    by = ["scope", "city"]
-    chain = stores.withColumns({"scope": F.lit("all"), "city": F.lit("ALL")})
+    by, statistics = ["scope", "city"], moments("store_size", "size")
+    whole_chain = {"scope": F.lit("all"), "city": F.lit("ALL")}
     cities = stores.where(F.isnotnull("city")).withColumn("scope", F.lit("city"))
-    sizes = chain.unionByName(cities).select(*by, "store_size")
     levels = {f"size_{name}": level for name, level in QUARTILES.items()}
-    quartiles = exact_quantiles(sizes, by, "store_size", levels)
-    summary = sizes.groupBy(*by).agg(*moments("store_size", "size")).join(quartiles, by, "left")
-    return summary.select(*by, *summary_columns("size"))
+    both_scopes = stores.withColumns(whole_chain).unionByName(cities)
+    return (
+        stores.agg(*statistics)
+        .withColumns(whole_chain)
+        .unionByName(cities.groupBy(*by).agg(*statistics))
+        .join(exact_quantiles(both_scopes, by, "store_size", levels), by, "left")
+        .select(*by, *summary_columns("size"))
+    )

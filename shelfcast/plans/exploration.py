@@ -36,7 +36,7 @@ def exploratory_analysis_run(
         fences = outliers.fence_report(weekly, _CITY_PRODUCT, "units")
         write_parquet(fences, f"{folder}/{weekly_sales_fences.__name__}")
         unusual = outliers.outlier_weeks(weekly, _CITY_PRODUCT, "units")
-        return write_parquet(unusual, f"{folder}/unusual_weeks")
+        return write_parquet(unusual, f"{folder}/unusual_city_weeks")
 
     reports = (
         sales_by_city_product,

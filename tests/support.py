@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -9,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.schema import DELIVERIES, ESTIMATES, SOURCE_SPECS
 
@@ -42,6 +45,30 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
             raise AssertionError(f"{field.name} differs: {row} should be {wanted}")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def read_output(folder: Path) -> pd.DataFrame:
+    """A folder of CSV files, read without Spark."""
+    return pd.concat(map(pd.read_csv, folder.glob("*.csv")), ignore_index=True)
+
+
 def as_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
