@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("catch-up", _catch_up, [_add_stream, _add_output, _add_history]),
     ):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--sources", required=True, help="folder of source tables or CSV files")
+        command.add_argument("--sources", required=True, help="folder of tables or CSV files")
         command.add_argument("--master", help="Spark master; leave out under spark-submit")
         for add in add_options:
             add(command)

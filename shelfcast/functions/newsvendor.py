@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import clamp, floor_at_zero, zero_if_null
+from shelfcast.functions.numeric import clamp, floor_at_zero, positive_part
 from shelfcast.functions.quantiles import all_known, interpolate, quantile_columns
 from shelfcast.settings import QUANTILES
 
@@ -47,14 +47,14 @@ def overage_cost() -> Column:
 
 def bounded_ratio() -> Column:
     """The bounded rule's service level; the median when costs are unknown or both zero."""
-    stake = underage_cost() + overage_cost()
-    ratio = F.when(stake > 0, underage_cost() / stake).otherwise(NEUTRAL_LEVEL)
-    return clamp(ratio, *BOUNDED_LEVELS)
+    underage = underage_cost()
+    ratio = F.try_divide(underage, underage + overage_cost())
+    return clamp(F.coalesce(ratio, F.lit(NEUTRAL_LEVEL)), *BOUNDED_LEVELS)
 
 
 def wide_ratio() -> Column:
     """The wide rule's service level; the lowest one when the margin is unknown."""
-    underage = zero_if_null(underage_cost())
+    underage = positive_part(unit_margin())
     overage = F.greatest("holding_cost", F.lit(MIN_HOLDING_COST))
     return clamp(underage / (underage + overage), *WIDE_LEVELS)
 
@@ -65,9 +65,8 @@ def wide_target(ratio: Column) -> Column:
 
 
 def bounded_target(ratio: Column) -> Column:
-    """Demand at a service level, flat beyond P10 and P90; null if any quantile is."""
-    within = clamp(ratio, *BOUNDED_LEVELS)
-    return F.when(all_known(quantile_columns(QUANTILES)), wide_target(within))
+    """Demand at a :func:`bounded_ratio`, so between P10 and P90; null if any quantile is."""
+    return F.when(all_known(quantile_columns(QUANTILES)), wide_target(ratio))
 
 
 def order_quantity(target: Column, stock: Column) -> Column:

@@ -11,7 +11,6 @@ _BYTE_ORDER_MARK = "\ufeff"
 _FIRST_LINE = r"\A\ufeff?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 # A quoted or a bare field with the comma after it. Possessive quantifiers keep matching linear.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
-_QUOTED = r'(?s)\A"(.*)"\z'
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(\.0+)?\z"
@@ -28,15 +27,21 @@ def first_line(text: Column) -> Column:
     return F.regexp_extract(text, _FIRST_LINE, 1)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, unquoted, however many there are."""
+def raw_fields(line: Column) -> Column:
+    """The fields of one CSV line as written, however many there are."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+
 
+def unquote(field: Column) -> Column:
+    """A field without its outer quotes and with inner ones undoubled."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(_QUOTED), inner).otherwise(field)
+
+def split_fields(line: Column) -> Column:
+    """All fields of one CSV line, unquoted."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def parse_value(text: Column, data_type: str) -> Column:

@@ -1,8 +1,7 @@
-"""Naming, ordering and interpolating quantiles, and the interquartile fences."""
+"""Naming and interpolating quantiles, and the interquartile fences."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -11,7 +10,7 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import as_column, finite, floor_at_zero
+from shelfcast.functions.numeric import as_column, floor_at_zero
 
 FENCE_WIDTH = 1.5
 
@@ -42,12 +41,6 @@ def is_crossed(values: Sequence[Column | str]) -> Column:
     return all_known(values) & reduce(or_, falls, F.lit(False))
 
 
-def sorted_values(values: Sequence[Column]) -> list[Column]:
-    """A row's finite values in ascending order, nulls last."""
-    ordered = F.sort_array(F.array(*(F.coalesce(value, F.lit(math.inf)) for value in values)))
-    return [finite(ordered[position]) for position in range(len(values))]
-
-
 def array_quantile(ordered: Column, quantile: float) -> Column:
     """The linearly interpolated quantile of a sorted array; null if the array is empty."""
     position = (F.size(ordered) - 1) * quantile

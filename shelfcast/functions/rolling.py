@@ -33,7 +33,8 @@ def rolling_mean(window: int) -> Column:
 def rolling_std(window: int) -> Column:
     """The sample deviation of the known lags around ``mean_<window>``; null under two values."""
     squares = _sum(f"({{lag}} - mean_{window}) * ({{lag}} - mean_{window})", window)
-    return F.expr(f"CASE WHEN {_known(window)} > 1 THEN sqrt({squares} / ({_known(window)} - 1)) END")
+    count = _known(window)
+    return F.expr(f"CASE WHEN {count} > 1 THEN sqrt({squares} / ({count} - 1)) END")
 
 
 def rolling_min(window: int) -> Column:

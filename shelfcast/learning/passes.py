@@ -41,7 +41,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Step(NamedTuple):
-    """A wave of equally deep trees, each due a split among its ``candidates`` or else its leaves."""
+    """A wave of equally deep trees, each due a split among its ``candidates``, or its leaves."""
 
     number: int
     features: np.ndarray
@@ -78,7 +78,7 @@ def run_pass(
     while senders > MAX_FAN_IN:
         senders = math.ceil(senders / MAX_FAN_IN)
         receiver = F.col("step") * senders + sender % senders
-        counts = counts.withColumn("receiver", receiver).repartitionById(steps * senders, "receiver")
+        counts = counts.withColumn("receiver", receiver).repartitionById(tasks, "receiver")
         counts = counts.mapInArrow(_combine, _COUNTS_SCHEMA)
     decide = partial(
         _decide,
@@ -97,7 +97,7 @@ def apply_trees(blocks: DataFrame, work: Sequence[ModelWork]) -> DataFrame:
     return blocks.mapInArrow(partial(_apply, work), BLOCK_SCHEMA)
 
 
-def _blocks(batches: Batches) -> Iterator[dict]:
+def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
 
@@ -132,7 +132,7 @@ def _shape(step: Step) -> tuple[int, int, int, int]:
 
 def _count(work: Sequence[ModelWork], batches: Batches) -> Batches:
     totals: dict[int, np.ndarray] = {}
-    for block in _blocks(batches):
+    for block in _rows(batches):
         bins, copies, residuals = _unpack(block, work)
         for model, values in residuals:
             bands = residual_bands(values, model.unit)
@@ -157,7 +157,12 @@ def _count_bands(
 
 
 def _count_sides(
-    counts: np.ndarray, step: Step, bins: np.ndarray, sided: np.ndarray, copies: np.ndarray, lots: int
+    counts: np.ndarray,
+    step: Step,
+    bins: np.ndarray,
+    sided: np.ndarray,
+    copies: np.ndarray,
+    lots: int,
 ) -> None:
     """For splits, the wave's trees share out the lots, and move on by one at every level."""
     trees, level = step.features.shape
@@ -165,7 +170,8 @@ def _count_sides(
     # Cut into rows of one lot's length, a matrix holds a feature's lot in row feature * lots + lot.
     bins, sided, copies = (values.reshape(-1, length) for values in (bins, sided, copies))
     leaves = leaf_numbers(bins, step.features * lots + own, step.cuts)
-    count_by_leaf(counts, leaves, sided, step.candidates * lots + own, [copies[i] for i in own.flat])
+    own_copies = [copies[lot] for lot in own.flat]
+    count_by_leaf(counts, leaves, sided, step.candidates * lots + own, own_copies)
 
 
 def _send(totals: dict[int, np.ndarray]) -> Batches:
@@ -183,7 +189,7 @@ def _send(totals: dict[int, np.ndarray]) -> Batches:
 
 def _receive(batches: Batches) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
-    for part in _blocks(batches):
+    for part in _rows(batches):
         counts = np.frombuffer(part["counts"], part["item_type"])
         if part["step"] in totals:
             totals[part["step"]] += counts

@@ -7,7 +7,7 @@ row per series and not one per week, and panels, features and baselines unfold f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -59,15 +59,14 @@ class Histories:
     def unfold(self, slots: range | None = None) -> DataFrame:
         """The panel: a row per series and slot, by default the observed ones.
 
-        It adds ``slot``, the period, ``demand``, ``net_units`` and ``is_imputed``, which is 1 for an
-        observed period without sales rows. The arrays stay, for looking back.
+        It adds ``slot``, the period, ``demand``, ``net_units`` and ``is_imputed``, which is 1 for
+        an observed period without sales rows. The arrays stay, for looking back.
         """
         slots = self.observed if slots is None else slots
         known = self._period_list()
         following = next_period(F.try_element_at(known, F.lit(-1)), self.period.dataType)
         demand, net_units = F.get("history", "slot"), F.get("sums", "slot")
-        listed = F.expr(f"CAST(array({', '.join(map(str, slots))}) AS array<int>)")
-        return self.rows.withColumn("slot", F.explode(listed)).withColumns(
+        return self.rows.withColumn("slot", F.explode(_array(slots, "int"))).withColumns(
             {
                 self.period.name: F.get(F.concat(known, F.array(following)), "slot"),
                 "demand": demand,
@@ -87,7 +86,9 @@ class Histories:
     def spread(self) -> Histories:
         """Dealt evenly over all shuffle partitions, ahead of work that is large once unfolded."""
         width = shuffle_partitions(self.rows.sparkSession)
-        return replace(self, rows=self.rows.repartition(width, *SERIES_KEY))
+        # In the keys' own order Spark would drop this shuffle as a repeat of the summing one, whose
+        # partitions it then merges by their size before unfolding.
+        return replace(self, rows=self.rows.repartition(width, *reversed(SERIES_KEY)))
 
     def _period_list(self) -> Column:
         return F.lit(list(self.periods)).cast(T.ArrayType(self.period.dataType))
@@ -104,12 +105,18 @@ def calendar_histories(
 
 
 def sum_entries(
-    entries: DataFrame, history: DateRange, keys: Sequence[str] = SERIES_KEY
+    entries: DataFrame,
+    history: DateRange,
+    keys: Sequence[str] = SERIES_KEY,
+    extra: Sequence[Column] = (),
 ) -> Histories:
-    """The calendar panel from any rows that book ``net_units`` on a ``week``, stored ones too."""
+    """The calendar panel from any rows that book ``net_units`` on a ``week``, stored ones too.
+
+    ``extra`` aggregates over each series' entries become columns of its row.
+    """
     weeks = history.weeks
     slotted = entries.withColumn("slot", F.expr(f"datediff(week, DATE '{weeks[0]}') div 7"))
-    return Histories(_sum_into_slots(slotted, keys, len(weeks), "greatest"), WEEK, weeks)
+    return Histories(_sum_into_slots(slotted, keys, len(weeks), "greatest", *extra), WEEK, weeks)
 
 
 def grid_histories(sales: DataFrame) -> Histories:
@@ -143,13 +150,20 @@ def _observed_weeks(sales: DataFrame) -> list[str]:
     return sorted(label for (label,) in labels.collect() if label is not None)
 
 
-def _sum_into_slots(entries: DataFrame, keys: Sequence[str], slots: int, fill: str) -> DataFrame:
+def _sum_into_slots(
+    entries: DataFrame, keys: Sequence[str], slots: int, fill: str, *extra: Column
+) -> DataFrame:
     """Total ``net_units`` by series and ``slot``; the SQL function ``fill`` sets each against 0."""
     if slots > _MAX_WEEKS_SHUFFLED_WIDE:
-        summed = entries.groupBy(*keys, "slot").agg(F.sum("net_units").alias("net_units"))
-        entries = summed.repartition(*keys)
+        # Wide rows are then mostly empty, so sum per week first and widen after the shuffle.
+        weeks = entries.groupBy(*(name for name in entries.columns if name != "net_units"))
+        entries = weeks.agg(F.sum("net_units").alias("net_units")).repartition(*keys)
     sums = [f"sum(net_units) FILTER (WHERE slot = {slot})" for slot in range(slots)]
-    arrays = {"sums": sums, "history": [f"{fill}({units}, 0D)" for units in sums]}
+    demands = [f"{fill}({units}, 0D)" for units in sums]
     return entries.groupBy(*keys).agg(
-        *(F.expr(f"CAST(array({', '.join(arrays[name])}) AS array<double>) {name}") for name in arrays)
+        _array(sums, "double").alias("sums"), _array(demands, "double").alias("history"), *extra
     )
+
+
+def _array(terms: Iterable, element_type: str) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(str, terms))}) AS array<{element_type}>)")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import positive_part, zero_if_null
 from shelfcast.operators.features import history_columns, with_features
 from shelfcast.operators.histories import calendar_histories, sum_entries
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.weekly import weekly_entries, within
 from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
 from shelfcast.sources.keyed_table import KeyedTable
@@ -80,17 +81,23 @@ def merge_into_features(
 ) -> None:
     """Add a load of sales to a feature table and extend it to ``history``.
 
-    One late row moves the peer means of its product in every store, so features are derived anew
-    from the stored weekly sums. Only rows that come out different are written.
+    Features are derived from the stored weekly sums, for the stale rows only. A series is stale
+    from its first week that is new or that the load touches. Through the peer means, so are all
+    other series of its product and its store from the week after.
     """
-    stored = table.read()
-    known = stored.select(*PANEL_KEY, "net_units")
-    histories = sum_entries(known.unionByName(weekly_entries(within(sales, history))), history)
-    values = F.struct(*(name for name in stored.columns if name not in PANEL_KEY))
-    compared = with_features(histories.saved(), features).join(
-        stored.select(*PANEL_KEY, values.alias("stored")), PANEL_KEY, "left"
-    )
-    table.merge(load, compared.where(~values.eqNullSafe(F.col("stored"))))
+    stored = table.read().select(*PANEL_KEY, "net_units", F.lit(True).alias("is_stored"))
+    arrived = weekly_entries(within(sales, history)).withColumn("is_stored", F.lit(False))
+    is_stored, week = F.col("is_stored"), F.col("week")
+    first_new = F.coalesce(F.date_add(F.max(F.when(is_stored, week)), 7), F.lit(history.weeks[0]))
+    stale_from = F.least(first_new, F.min(F.when(~is_stored, week))).alias("stale_from")
+    histories = sum_entries(stored.unionByName(arrived), history, extra=[stale_from]).saved()
+
+    marked = histories
+    for owner in SERIES_KEY:
+        earliest = histories.rows.groupBy(owner).agg(F.min("stale_from").alias(f"{owner}_from"))
+        marked = marked.transform(look_up, earliest, [owner], f"{owner}_from")
+    is_stale = (week >= F.col("stale_from")) | (week > F.least("store_id_from", "product_id_from"))
+    table.merge(load, with_features(marked, features).where(is_stale))
 
 
 def with_is_new(table: KeyedTable, load: str) -> DataFrame:

@@ -6,6 +6,7 @@ when it measures it as small, and otherwise splits the partitions of hot keys at
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
@@ -58,12 +59,18 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def assortment_grid(stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each ``store_id`` with each ``product_id``.
 
-    Stores are hashed into blocks and every block receives the products, so this is an equi-join
-    whose tasks emit equal shares of the grid and neither list has to fit in memory.
+    The grid is cut into tiles by hashing both ids, and each id is sent to the tiles of its row or
+    column. So this is an equi-join whose tasks emit equal shares, and neither list is broadcast.
     """
-    blocks = shuffle_partitions(stores.sparkSession)
-    store_block = F.pmod(F.hash("store_id"), F.lit(blocks))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = stores.withColumn("block", store_block).repartitionById(blocks, "block")
-    right = products.withColumn("block", every_block).repartitionById(blocks, "block")
-    return left.join(right.hint("merge"), "block").select("store_id", "product_id")
+    width = shuffle_partitions(stores.sparkSession)
+    columns = math.isqrt(width)
+    tiles = width // columns * columns
+    row_start = F.pmod(F.hash("store_id"), F.lit(tiles // columns)) * columns
+    column_start = F.pmod(F.hash("product_id"), F.lit(columns))
+    row = F.sequence(row_start, row_start + columns - 1)
+    column = F.sequence(column_start, F.lit(tiles - 1), F.lit(columns))
+    left, right = (
+        ids.withColumn("tile", F.explode(own)).repartitionById(tiles, "tile")
+        for ids, own in ((stores, row), (products, column))
+    )
+    return left.join(right.hint("merge"), "tile").select("store_id", "product_id")

@@ -44,18 +44,24 @@ def fence_report(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return groups.select(*by, week_count, *_FENCE_COLUMNS, outside("low"), outside("high"))
 
 
-def outlier_weeks(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The rows strictly outside their group's fences, with the fences and the ``direction``."""
+def judged_weeks(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Every row with its group's fences and, if strictly outside them, the ``direction``."""
     others = [column for column in weekly.columns if column not in by]
     groups = weekly.groupBy(*by).agg(F.collect_list(F.struct(*others)).alias("weeks"))
     limits = with_fences(groups, f"weeks.{value}")
-    return _outside(limits.select("*", F.inline("weeks")), weekly.columns, value)
+    return _judged(limits.select("*", F.inline("weeks")), weekly.columns, value)
+
+
+def outlier_weeks(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Those of :func:`judged_weeks` that lie outside their fences."""
+    return judged_weeks(weekly, by, value).where(F.isnotnull("direction"))
 
 
 def series_outliers(histories: Histories) -> DataFrame:
     """The panel rows strictly outside their own series' fences, filled zeros included."""
     panel = histories.transform(with_fences, "history").unfold()
-    return _outside(panel, [*SERIES_KEY, "week", "demand", "is_imputed"], "demand")
+    judged = _judged(panel, [*SERIES_KEY, "week", "demand", "is_imputed"], "demand")
+    return judged.where(F.isnotnull("direction"))
 
 
 def approx_fence_report(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -77,7 +83,6 @@ def approx_fence_report(rows: DataFrame, by: Sequence[str], value: str) -> DataF
     return report.select(*by, "n", *_FENCE_COLUMNS, "low_rows", "high_rows")
 
 
-def _outside(rows: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+def _judged(rows: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
     direction = fence_direction(value).alias("direction")
-    judged = rows.select(*columns, "lower_fence", "upper_fence", direction)
-    return judged.where(F.isnotnull("direction"))
+    return rows.select(*columns, "lower_fence", "upper_fence", direction)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import newsvendor
-from shelfcast.functions.numeric import floor_at_zero, positive_part, total, zero_if_null
-from shelfcast.functions.quantiles import all_known, quantile_columns, sorted_values
+from shelfcast.functions.numeric import finite, positive_part, total, zero_if_null
+from shelfcast.functions.quantiles import all_known, quantile_columns, quantile_labels
 from shelfcast.operators.joins import look_up, require_unique, with_city
 from shelfcast.operators.stock import with_usable_stock
 from shelfcast.settings import QUANTILES, SERIES_KEY
@@ -30,8 +31,11 @@ def repair_quantiles(forecasts: DataFrame, quantiles: Sequence[float] = QUANTILE
     and Galichon, 2010).
     """
     columns = quantile_columns(quantiles)
-    ordered = sorted_values([floor_at_zero(column) for column in columns])
-    return forecasts.withColumns(dict(zip(columns, ordered)))
+    # Nulls sort first, so they travel as infinity.
+    values = (F.greatest(F.coalesce(column, F.lit(math.inf)), F.lit(0)) for column in columns)
+    ordered = {column: finite(F.col("_ordered")[place]) for place, column in enumerate(columns)}
+    sorted_rows = forecasts.withColumn("_ordered", F.sort_array(F.array(*values)))
+    return sorted_rows.withColumns(ordered).drop("_ordered")
 
 
 def default_to_median(forecasts: DataFrame) -> DataFrame:
@@ -136,25 +140,33 @@ def policy_costs(
     ``judged`` holds forecasts with their actual ``demand``; incomplete forecasts are left out.
     ``extra`` aggregates are computed over the same rows.
     """
-    complete = judged.where(all_known(quantile_columns(QUANTILES)))
-    targets = with_target(with_economics(repair_quantiles(complete), products))
-    outcome = stocking_outcome(F.col("target_demand"))
-    return targets.groupBy(*by).agg(
-        F.count("*").alias("n"), *extra, *(value.alias(name) for name, value in outcome.items())
-    )
+    return _costs(_complete_targets(judged, products), by, *extra)
+
+
+def compare_policies(judged: DataFrame, products: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`policy_costs` per ``policy``: each newsvendor rule, and each quantile stocked flat."""
+    targets = {
+        "bounded": F.col("target_demand"),
+        "wide": positive_part(newsvendor.wide_target(F.col("wide_ratio"))),
+        **dict(zip(quantile_labels(QUANTILES), map(F.col, quantile_columns(QUANTILES)))),
+    }
+    rows = _complete_targets(judged, products).withColumn("wide_ratio", newsvendor.wide_ratio())
+    kept = [*by, "demand", "underage_cost", "overage_cost"]
+    stacked = rows.withColumns(targets).unpivot(kept, list(targets), "policy", "target_demand")
+    return _costs(stacked, [*by, "policy"])
 
 
 def compare_rules(plan: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, how a bounded plan's orders change under the wide rule, all else being equal."""
     wide_order = newsvendor.order_quantity(F.col("wide_target"), F.col("stock"))
     both = (
-        plan.where(all_known(quantile_columns(QUANTILES)))
-        .withColumn("wide_ratio", newsvendor.wide_ratio())
+        plan.withColumn("wide_ratio", newsvendor.wide_ratio())
         .withColumn("wide_target", newsvendor.wide_target(F.col("wide_ratio")))
-        .withColumn("wide_qty", wide_order)
+        .withColumn("wide_qty", F.when(F.isnotnull("order_qty"), wide_order))
     )
-    return both.groupBy(*by).agg(
-        F.count("*").alias("series"),
+    return _summarise_orders(
+        both,
+        by,
         F.sum("order_qty").alias("bounded_units"),
         F.sum("wide_qty").alias("wide_units"),
         F.count_if(F.col("wide_qty") > F.col("order_qty")).alias("series_raised"),
@@ -164,10 +176,28 @@ def compare_rules(plan: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def order_totals(plan: DataFrame, stores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Units to order and their purchase cost per city and product, within the groups of ``by``."""
-    orders = with_city(plan.where(all_known(quantile_columns(QUANTILES))), stores)
-    return orders.groupBy(*by, "city", "product_id").agg(
-        F.count("*").alias("series"),
+    return _summarise_orders(
+        with_city(plan, stores),
+        [*by, "city", "product_id"],
         F.count_if(F.col("order_qty") > 0).alias("ordering_series"),
         F.sum("order_qty").alias("order_units"),
         (F.sum("order_qty") * F.max("unit_cost")).alias("purchase_cost"),
     )
+
+
+def _complete_targets(judged: DataFrame, products: DataFrame) -> DataFrame:
+    complete = judged.where(all_known(quantile_columns(QUANTILES)))
+    return with_target(with_economics(repair_quantiles(complete), products))
+
+
+def _costs(targets: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
+    outcome = stocking_outcome(F.col("target_demand"))
+    return targets.groupBy(*by).agg(
+        F.count("*").alias("n"), *extra, *(value.alias(name) for name, value in outcome.items())
+    )
+
+
+def _summarise_orders(plan: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per group that has orders: their number as ``series``, and the aggregates."""
+    groups = plan.groupBy(*by).agg(F.count("order_qty").alias("series"), *aggregates)
+    return groups.where(F.col("series") > 0)

@@ -1,20 +1,17 @@
-"""Weekly tables with one row per series and week, and the attributes that describe them.
-
-A series has at most one row per calendar week here, which is what makes windows over it safe.
-"""
+"""Weekly tables with one row per series and week, and the attributes that describe them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.newsvendor import margins
 from shelfcast.functions.numeric import total, zero_if_null
 from shelfcast.functions.weeks import next_period, week_start
 from shelfcast.operators.joins import look_up, require_unique, stack
-from shelfcast.session import run_together
+from shelfcast.session import materialize, run_together
 from shelfcast.settings import SERIES_KEY, DateRange
 from shelfcast.sources.schema import PRODUCTS, STORES, require_columns
 
@@ -73,40 +70,41 @@ def densify(weekly: DataFrame, history: DateRange) -> DataFrame:
     """Fill the gaps of an enriched weekly table from its own rows, without the master tables.
 
     An added row has zero demand and ``is_original`` false. It inherits each attribute from its
-    series' latest earlier value (the first row's, at the start), or failing that from the earliest
-    value of its product or store. Fails if the table repeats a series and week.
+    series' latest earlier value, else from the first later one, else from the earliest value of
+    its product or store. Fails if the table repeats a series and week.
     """
-    require_unique(weekly, [*SERIES_KEY, "week"], "the weekly table")
-    first_week, last_week = history.weeks[0], history.weeks[-1]
-    weekly = weekly.where(F.col("week").between(first_week, last_week))
-
-    series = Window.partitionBy(*SERIES_KEY).orderBy("week")
-    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
-    start = F.when(F.row_number().over(series) == 1, first_week).otherwise(F.col("week"))
-    end = F.coalesce(F.date_sub(F.lead("week").over(series), 7), F.lit(last_week))
+    keys = [*SERIES_KEY, "week"]
     inherited = [name for names in INHERITED_ATTRIBUTES.values() for name in names]
-    spans = weekly.withColumns(
-        {
-            "_start": F.unix_date(start),
-            "_end": F.unix_date(end),
-            **{f"_latest_{name}": F.last(name, True).over(so_far) for name in inherited},
-        }
+    # Attributes rarely change, so a series has one or a few versions and its rows stay in place.
+    grouped = weekly.groupBy(*SERIES_KEY, *inherited).agg(F.collect_set("week").alias("weeks"))
+    versions, _ = run_together(
+        weekly.sparkSession,
+        lambda: materialize(grouped),
+        lambda: require_unique(weekly, keys, "the weekly table"),
+    )
+    absent = F.array_except(F.lit(history.weeks), F.flatten(F.collect_list("weeks")))
+    gaps = versions.groupBy(*SERIES_KEY).agg(absent.alias("absent"))
+
+    latest_earlier = F.array_max(F.filter("weeks", lambda week: week < F.col("week")))
+    nearness = F.struct(latest_earlier, -F.unix_date(F.array_min("weeks")))
+    added = (
+        versions.join(gaps, list(SERIES_KEY))
+        .withColumn("week", F.explode("absent"))
+        .withColumn("nearness", nearness)
+        .groupBy(*keys)
+        .agg(*(F.max_by(c, F.when(F.isnotnull(c), F.col("nearness"))).alias(c) for c in inherited))
     )
     for owner, names in INHERITED_ATTRIBUTES.items():
-        spans = spans.join(_earliest_values(weekly, owner, names), owner, "left")
-
-    covered = spans.withColumn("_day", F.explode(F.sequence("_start", "_end", F.lit(7))))
-    week = F.date_from_unix_date("_day")
-    is_original = week == F.col("week")
-    filler = {name: F.coalesce(f"_latest_{name}", f"_earliest_{name}") for name in inherited}
-    others = [name for name in weekly.columns if name not in (*SERIES_KEY, "week", "demand")]
-    return covered.select(
-        *SERIES_KEY,
-        week.alias("week"),
-        zero_if_null(F.when(is_original, F.col("demand"))).alias("demand"),
-        is_original.alias("is_original"),
-        *(F.when(is_original, F.col(c)).otherwise(filler.get(c)).alias(c) for c in others),
+        added = added.join(_earliest_values(versions, owner, names), owner, "left")
+    added = added.select(
+        *keys,
+        F.lit(0.0).alias("demand"),
+        F.lit(False).alias("is_original"),
+        *(F.coalesce(name, f"_earliest_{name}").alias(name) for name in inherited),
     )
+    leading = [*keys, "demand", "is_original"]
+    dense = stack([weekly.withColumn("is_original", F.lit(True)), added])
+    return dense.select(*leading, *weekly.drop(*leading).columns)
 
 
 def append_next_period(panel: DataFrame, period: str = "week") -> DataFrame:
@@ -122,11 +120,11 @@ def append_next_period(panel: DataFrame, period: str = "week") -> DataFrame:
     return stack([panel, added])
 
 
-def _earliest_values(weekly: DataFrame, owner: str, names: Sequence[str]) -> DataFrame:
+def _earliest_values(versions: DataFrame, owner: str, names: Sequence[str]) -> DataFrame:
     """Per product or store, the earliest non-null value of each attribute; the least on a tie."""
-    versions = weekly.groupBy(owner, *names).agg(F.min("week").alias("week"))
+    values = versions.groupBy(owner, *names).agg(F.min(F.array_min("weeks")).alias("week"))
     earliest = (
         F.min(F.when(F.isnotnull(name), F.struct("week", name)))[name].alias(f"_earliest_{name}")
         for name in names
     )
-    return versions.groupBy(owner).agg(*earliest)
+    return values.groupBy(owner).agg(*earliest)

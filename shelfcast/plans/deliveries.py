@@ -22,19 +22,12 @@ from shelfcast.sources.deliveries import (
     check_headers,
     header_rejections,
     load_files,
+    load_folders,
     load_strict,
     repeated_id_rejections,
     without_rejected,
 )
-from shelfcast.sources.schema import (
-    DELIVERIES,
-    PRODUCTS,
-    SALES,
-    SOURCE_SPECS,
-    STORES,
-    Sources,
-    SourceSpec,
-)
+from shelfcast.sources.schema import DELIVERIES, PRODUCTS, SALES, STORES, Sources, SourceSpec
 from shelfcast.sources.sinks import write_csv, write_parquet
 from shelfcast.sources.tables import read_table, table_path
 
@@ -66,7 +59,7 @@ def csv_four_source_load(
     folder, deliveries = output_folder(spark, output_dir), read_table(spark, data_dir, DELIVERIES)
     rejected = write_csv(header_rejections(check_folders(deliveries)), f"{folder}/rejected")
     accepted = without_rejected(deliveries, rejected)
-    stored = _store({spec: load_files(accepted, spec) for spec in SOURCE_SPECS}, folder)
+    stored = _store(load_folders(accepted).by_spec(), folder)
     counters = quality.source_counters(stored, DELIVERY_KEY)
     loaded = accepted.select(*DELIVERY_KEY).distinct()
     return loaded.join(counters, list(DELIVERY_KEY), "left").fillna(0)
@@ -93,8 +86,9 @@ def csv_to_panel_run(
     Folders with a missing file or column or a repeated master id are reported and left out.
     """
     folder, deliveries = output_folder(spark, output_dir), read_table(spark, data_dir, DELIVERIES)
+    loaded = load_folders(deliveries)
     products, stores = run_together(
-        spark, *(partial(materialize, load_files(deliveries, spec)) for spec in (PRODUCTS, STORES))
+        spark, partial(materialize, loaded.products), partial(materialize, loaded.stores)
     )
     rejections = (
         header_rejections(check_folders(deliveries)),
@@ -102,10 +96,12 @@ def csv_to_panel_run(
         repeated_id_rejections(stores, STORES),
     )
     rejected = write_csv(stack(rejections), f"{folder}/rejected")
-    sales = load_files(without_rejected(deliveries, rejected), SALES)
-    histories = calendar_histories(sales, history, [*DELIVERY_KEY, *SERIES_KEY])
-    described = histories.transform(with_attributes, products, stores, DELIVERY_KEY).spread()
-    panel = described.unfold().select(*DELIVERY_KEY, *PANEL_COLUMNS).drop("category")
+    histories = (
+        calendar_histories(loaded.sales, history, [*DELIVERY_KEY, *SERIES_KEY])
+        .transform(without_rejected, rejected)
+        .transform(with_attributes, products, stores, DELIVERY_KEY)
+    )
+    panel = histories.spread().unfold().select(*DELIVERY_KEY, *PANEL_COLUMNS).drop("category")
     return write_parquet(panel, f"{folder}/weekly_panel")
 
 

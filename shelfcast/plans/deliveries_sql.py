@@ -10,7 +10,8 @@ WITH expected(file_name, required) AS (
 ),
 texts AS (
     SELECT delivery_id, file_name,
-           [line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+           [line
+            FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
             IF line <> ''] AS lines
     FROM csv_deliveries
 ),

@@ -63,7 +63,11 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different products, categories, stores and cities."""
-    counted = {PRODUCTS: ["product_id", "category"], STORES: ["store_id", "city"], STOCK: ["store_id"]}
+    counted = {
+        PRODUCTS: ["product_id", "category"],
+        STORES: ["store_id", "city"],
+        STOCK: ["store_id"],
+    }
     tables = zip(counted, read_tables(spark, data_dir, *counted))
     return stack(profile.cardinalities(rows, spec, counted[spec]) for spec, rows in tables)
 
@@ -115,6 +119,20 @@ def weekly_sales_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.fence_report(weekly_city_product_sales(spark, data_dir), _CITY_PRODUCT, "units")
 
 
+def weekly_sales_bands(
+    spark: SparkSession, data_dir: str, city: str | None = None, product_name: str | None = None
+) -> DataFrame:
+    """Every week's sales inside the band of normal ones, to chart a city and product over time.
+
+    Naming a ``city`` or ``product_name`` keeps only that one.
+    """
+    weekly = weekly_city_product_sales(spark, data_dir)
+    for column, wanted in zip(_CITY_PRODUCT, (city, product_name)):
+        if wanted is not None:
+            weekly = weekly.where(weekly[column] == wanted)
+    return outliers.judged_weeks(weekly, _CITY_PRODUCT, "units")
+
+
 def series_outlier_weeks(
     spark: SparkSession, data_dir: str, history: DateRange = HISTORY
 ) -> DataFrame:

@@ -135,6 +135,10 @@ SELECT city, product_name, count(*) AS week_count, q1, q3, lower_fence, upper_fe
 FROM judged GROUP BY ALL
 """
 
+WEEKLY_SALES_BANDS = f"""{_WITH_CITY_SALES}
+SELECT * EXCLUDE (q1, q3) FROM judged
+"""
+
 UNUSUAL_CITY_WEEKS = f"""{_WITH_CITY_SALES}
 SELECT week, city, product_name, units, lower_fence, upper_fence, direction
 FROM judged WHERE direction IS NOT NULL
@@ -142,7 +146,8 @@ FROM judged WHERE direction IS NOT NULL
 
 WITH_SERIES_FENCES = f"""{WITH_PANEL},
 quartiles AS (
-    SELECT store_id, product_id, quantile_cont(demand, 0.25) AS q1, quantile_cont(demand, 0.75) AS q3
+    SELECT store_id, product_id,
+           quantile_cont(demand, 0.25) AS q1, quantile_cont(demand, 0.75) AS q3
     FROM panel GROUP BY ALL
 ),
 fences AS (SELECT store_id, product_id, {FENCES} FROM quartiles)"""

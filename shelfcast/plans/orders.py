@@ -69,6 +69,15 @@ def policy_cost_report(
     return replenishment.policy_costs(judged, products, ["model", "week"])
 
 
+def stocking_policy_costs(
+    spark: SparkSession, data_dir: str, history: DateRange = HISTORY
+) -> DataFrame:
+    """Show whether the newsvendor rules pay: their past cost beside stocking P10, P50 or P90."""
+    estimates, products = read_tables(spark, data_dir, ESTIMATES, PRODUCTS)
+    judged = with_actual_demand(estimates, read_histories(spark, data_dir, history))
+    return replenishment.compare_policies(judged, products, ["model"])
+
+
 def order_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per product how orders change if the wide rule replaces the bounded one."""
     estimates, products, stock = read_tables(spark, data_dir, ESTIMATES, PRODUCTS, STOCK)

@@ -15,7 +15,8 @@ WITH_PLAN = f"""{WITH_PANEL},
 unit_costs AS (
     SELECT *, CASE WHEN unit_margin < 0 THEN 0 ELSE unit_margin END AS underage_cost,
            CASE WHEN holding_cost < 0 THEN 0 ELSE holding_cost END AS overage_cost,
-           greatest(coalesce(unit_margin, 0), 0) AS cu, greatest(coalesce(holding_cost, 0), 0.01) AS co
+           greatest(coalesce(unit_margin, 0), 0) AS cu,
+           greatest(coalesce(holding_cost, 0), 0.01) AS co
     FROM products
 ),
 economics AS (
@@ -50,7 +51,8 @@ priced AS (
     LEFT JOIN first_stock USING (store_id, product_id)
 ),
 targets AS (
-    SELECT *, CASE WHEN demand_p90 IS NOT NULL THEN {_TARGET_DEMAND} END AS target_demand FROM priced
+    SELECT *, CASE WHEN demand_p90 IS NOT NULL THEN {_TARGET_DEMAND} END AS target_demand
+    FROM priced
 ),
 all_orders AS (SELECT *, {_ORDER_QTY} AS order_qty FROM targets),
 plan AS (
@@ -89,19 +91,34 @@ QUANTILE_CROSSING_REPAIR = f"""{WITH_PLAN}
 SELECT * FROM repaired
 """
 
+_COSTS = """
+       count(*) AS n, sum(greatest(0, demand - target)) AS units_short,
+       sum(greatest(0, target - demand)) AS units_over,
+       sum(greatest(0, demand - target) * coalesce(underage_cost, 0)) AS stockout_cost,
+       sum(greatest(0, target - demand) * coalesce(overage_cost, 0)) AS overstock_cost,
+       stockout_cost + overstock_cost AS total_cost, total_cost / n AS mean_cost"""
+
 POLICY_COST_REPORT = f"""{WITH_PLAN},
-misses AS (
-    SELECT *, greatest(0, demand - target_demand) AS short,
-           greatest(0, target_demand - demand) AS excess
-    FROM targets JOIN panel USING (store_id, product_id, week) WHERE target_demand IS NOT NULL
+judged AS (
+    SELECT *, target_demand AS target FROM targets JOIN panel USING (store_id, product_id, week)
+    WHERE target_demand IS NOT NULL
+)
+SELECT model, week, {_COSTS} FROM judged GROUP BY model, week
+"""
+
+STOCKING_POLICY_COSTS = f"""{WITH_PLAN},
+judged AS (
+    SELECT targets.*, demand, coalesce(wide_level, 0.01) AS wide_ratio,
+           greatest(0, {_TARGET.format(ratio="wide_ratio")}) AS wide_target
+    FROM targets JOIN panel USING (store_id, product_id, week)
+    LEFT JOIN economics USING (product_id) WHERE target_demand IS NOT NULL
 ),
-costs AS (
-    SELECT model, week, count(*) AS n, sum(short) AS units_short, sum(excess) AS units_over,
-           sum(short * coalesce(underage_cost, 0)) AS stockout_cost,
-           sum(excess * coalesce(overage_cost, 0)) AS overstock_cost
-    FROM misses GROUP BY ALL
+policies AS (
+    SELECT *, unnest(['bounded', 'wide', 'p10', 'p50', 'p90']) AS policy,
+           unnest([target_demand, wide_target, demand_p10, demand_p50, demand_p90]) AS target
+    FROM judged
 )
-SELECT *, stockout_cost + overstock_cost AS total_cost, total_cost / n AS mean_cost FROM costs
+SELECT model, policy, {_COSTS} FROM policies GROUP BY model, policy
 """
 
 ORDER_POLICY_COMPARISON = f"""{WITH_PLAN},

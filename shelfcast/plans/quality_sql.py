@@ -64,7 +64,8 @@ judged AS (
     UNION ALL SELECT 'floored', -net_units FROM weekly WHERE net_units < 0
 ),
 outcomes AS (
-    SELECT unnest(['no_date', 'out_of_range', 'no_key', 'no_units', 'counted', 'floored']) AS outcome
+    SELECT unnest(['no_date', 'out_of_range', 'no_key', 'no_units', 'counted', 'floored'])
+               AS outcome
 )
 SELECT outcome, count(judged.outcome) AS row_count, coalesce(sum(units), 0) AS units
 FROM outcomes LEFT JOIN judged USING (outcome) GROUP BY ALL

@@ -78,7 +78,8 @@ compared AS (
 SELECT store_id, product_id, week, demand, is_imputed,
        CASE WHEN was_known THEN greatest(coalesce(early_units, 0), 0) END AS previous_demand,
        CASE WHEN NOT was_known THEN 'inserted'
-            WHEN demand <> previous_demand OR is_imputed <> (early_units IS NULL)::INT THEN 'updated'
+            WHEN demand <> previous_demand OR is_imputed <> (early_units IS NULL)::INT
+                THEN 'updated'
             ELSE 'unchanged' END AS change_type
 FROM compared
 """

@@ -21,7 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column makes building a wide plan several times slower.
+    # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SQL_DEFAULTS = {

@@ -110,10 +110,6 @@ class BoostingSettings:
         """Trees fitted to the same residuals: as many as add up to one full, safe step."""
         return min(int(1 / self.learning_rate + 1e-9), self.rounds)
 
-    def lots(self, rows: int) -> int:
-        """Into how many lots a wave's trees deal that many rows to choose their splits."""
-        return max(1, min(rows // self.min_split_rows, self.trees_per_wave))
-
 
 GRID_BOOSTING = BoostingSettings(rounds=500, learning_rate=0.03, l2=3.0)
 

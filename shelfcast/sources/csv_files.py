@@ -11,7 +11,6 @@ from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.schema import (
     PRODUCTS,
     SALES,
-    SOURCE_SPECS,
     STOCK,
     MissingColumnsError,
     Sources,
@@ -33,11 +32,6 @@ def read_csv(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
     return _typed(_text_columns(spark, path, spec, check_header=True), spec)
 
 
-def read_csv_sources(spark: SparkSession, folder: str) -> Sources:
-    """The four source files of a folder."""
-    return Sources(*(read_csv(spark, f"{folder}/{spec.file_name}", spec) for spec in SOURCE_SPECS))
-
-
 def read_csv_strict(
     spark: SparkSession, sales_path: str, stock_path: str, products_path: str
 ) -> Sources:

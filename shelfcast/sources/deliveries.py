@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import positive_part
-from shelfcast.functions.parsing import first_line, parse_value, split_fields, text_lines
+from shelfcast.functions.parsing import (
+    first_line,
+    parse_value,
+    raw_fields,
+    split_fields,
+    text_lines,
+    unquote,
+)
 from shelfcast.operators.joins import repeated_keys
 from shelfcast.session import materialize, shuffle_partitions
 from shelfcast.sources.schema import (
@@ -83,6 +90,11 @@ def load_files(deliveries: DataFrame, spec: SourceSpec) -> DataFrame:
     return _typed(_text_rows(complete, spec), spec)
 
 
+def load_folders(deliveries: DataFrame) -> Sources:
+    """:func:`load_files` for each of the four sources."""
+    return Sources(*(load_files(deliveries, spec) for spec in SOURCE_SPECS))
+
+
 def load_strict(deliveries: DataFrame) -> tuple[DataFrame, Sources]:
     """Load sales, stock and products without a header check; absent columns are null.
 
@@ -94,7 +106,8 @@ def load_strict(deliveries: DataFrame) -> tuple[DataFrame, Sources]:
     sales = materialize(_typed(sales.withColumn("has_date", F.col("sale_date") != ""), SALES))
     is_usable = _is_file_of(specs) & (first_line(F.col("content")) != "")
     usable = deliveries.groupBy(*DELIVERY_KEY).agg(F.count_if(is_usable).alias("files"))
-    bad_dates = sales.where(F.col("has_date") & F.isnull("sale_date")).groupBy(*DELIVERY_KEY).count()
+    is_bad_date = F.col("has_date") & F.isnull("sale_date")
+    bad_dates = sales.where(is_bad_date).groupBy(*DELIVERY_KEY).count()
     verdict = (
         F.when(F.col("files") < len(specs), "missing_file")
         .when(F.col("count") > 0, "bad_date")
@@ -149,10 +162,11 @@ def _text_rows(files: DataFrame, spec: SourceSpec) -> DataFrame:
         *DELIVERY_KEY,
         "places",
         (F.col("first_row") + F.col("pos")).cast("bigint").alias("row_no"),
-        split_fields(F.col("col")).alias("fields"),
+        raw_fields(F.col("col")).alias("fields"),
     )
     texts = (F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(spec.columns))
-    return rows.select(*DELIVERY_KEY, "row_no", *texts)
+    unquoted = {name: unquote(F.col(name)) for name in spec.columns}
+    return rows.select(*DELIVERY_KEY, "row_no", *texts).withColumns(unquoted)
 
 
 def _chunk(first_row: Column) -> Column:
@@ -167,4 +181,6 @@ def _place(spellings: Sequence[str]) -> Column:
 
 
 def _typed(text: DataFrame, spec: SourceSpec) -> DataFrame:
-    return text.withColumns({f.name: parse_value(F.col(f.name), f.data_type) for f in spec.fields})
+    values = F.struct(*(parse_value(F.col(f.name), f.data_type).alias(f.name) for f in spec.fields))
+    # Filters are not pushed through a generator, so they do not parse each line a second time.
+    return text.select(*text.drop(*spec.columns).columns, F.inline(F.array(values)))

@@ -9,6 +9,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 
@@ -25,7 +26,7 @@ class KeyedTable:
 
     Every ``snapshot_every``-th load writes the whole table instead, which bounds the folders that
     a reader opens. Earlier folders are then only needed to read old versions, and are left to the
-    owner's retention policy. A table without ``keys`` is append-only and needs no snapshots.
+    owner's retention policy. Keys are never null; a table without ``keys`` is append-only.
     """
 
     spark: SparkSession
@@ -42,57 +43,60 @@ class KeyedTable:
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from before a load, whether or not it has finished."""
         loads = self.loads()
-        return self._current(self._changes(loads.index(before) if before in loads else len(loads)))
+        versions = loads.index(before) if before in loads else len(loads)
+        if versions == 0:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._without_marks(self._latest(versions))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one finished load added to an append-only table."""
-        version = self.loads().index(load)
-        return self._current(self._stored(range(version, version + 1)))
+        return self._without_marks(self._stored([self.loads().index(load)]))
 
     def merge(self, load: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the keys in ``removed``, unless already done."""
         loads = self.loads()
         if load in loads:
             return
-        version = len(loads)
-        changes = rows.to(self._no_rows().schema).withColumn("_removed", F.lit(False))
+        version, folder = len(loads), self._folder(len(loads))
+        changes = rows.to(self._type).withColumn("_removed", F.lit(False))
         if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if self.keys and version > 0 and version % self.snapshot_every == 0:
-            newest = changes.withColumn("_version", F.lit(version))
-            changes = self._newest(self._stored(self._needed(version)).unionByName(newest))
-        folder = self._folder(version)
+            changes = self._overlay(self._latest(version), changes).where(~F.col("_removed"))
         changes.drop("_version").write.mode("overwrite").parquet(folder)
         files.write_text(self.spark, f"{folder}/_load-{quote(load, safe='')}", "")
 
+    @property
+    def _type(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/_version={version}"
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _needed(self, versions: int) -> range:
-        """Of the first ``versions`` folders, those from the last snapshot on."""
-        snapshot = (versions - 1) // self.snapshot_every * self.snapshot_every
-        return range(snapshot if self.keys else 0, versions)
-
-    def _stored(self, versions: range) -> DataFrame:
+    def _stored(self, versions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version int")
         return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
 
-    def _changes(self, versions: int) -> DataFrame:
+    def _latest(self, versions: int) -> DataFrame:
         """The last change to each key among the first ``versions`` loads."""
-        if versions == 0:
-            return self._no_rows().withColumn("_removed", F.lit(False))
-        needed = self._needed(versions)
-        stored = self._stored(needed)
-        return self._newest(stored) if self.keys and len(needed) > 1 else stored
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        if not self.keys:
+            return self._stored(range(versions))
+        snapshot = (versions - 1) // self.snapshot_every * self.snapshot_every
+        later = range(snapshot + 1, versions)
+        if not later:
+            return self._stored([snapshot])
+        changes = self._stored(later)
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return self._overlay(self._stored([snapshot]), changes)
+
+    def _overlay(self, older: DataFrame, changes: DataFrame) -> DataFrame:
+        """An anti-join, so that the bulk of the table stays in place while changes are few."""
+        kept = older.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        return changes.unionByName(kept, allowMissingColumns=True)
 
     @staticmethod
-    def _current(changes: DataFrame) -> DataFrame:
+    def _without_marks(changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_removed")).drop("_removed", "_version")

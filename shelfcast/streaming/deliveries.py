@@ -49,4 +49,4 @@ def sales_load_job(deliveries: DataFrame, folder: str) -> StreamJob:
         receipts.merge(load, checked.join(described, "delivery_id", "left").fillna(0))
 
     sales_files = deliveries.where(F.col("file_name") == SALES.file_name)
-    return StreamJob(sales_files, apply, receipts, folder)
+    return StreamJob(sales_files, apply, receipts, folder, has_state=False)

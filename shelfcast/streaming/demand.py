@@ -5,8 +5,6 @@ Spark's state store keeps the running sums, and each batch passes on only the ke
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +106,12 @@ def estimate_accuracy_job(sales: DataFrame, estimates: DataFrame, folder: str) -
 
     estimated = distinct_dates(medians, "week")
     rescore("no-sales", estimated)
-    days = [(week + timedelta(days=day), week) for week in estimated for day in range(7)]
-    calendar = spark.createDataFrame(days, "sale_date date, week date")
+    # Seven rows per estimated week, so the calendar bounds what is broadcast.
+    calendar = (
+        spark.range(7, numPartitions=1)
+        .withColumn("week", F.explode(F.lit(estimated).cast("array<date>")))
+        .select("week", F.date_add("week", F.col("id").cast("int")).alias("sale_date"))
+    )
     sold = (
         sales.dropna(subset=list(SERIES_KEY))
         .join(F.broadcast(calendar), "sale_date")

@@ -17,12 +17,14 @@ class StreamJob:
 
     Progress is kept in ``folder``, beside the tables. After a stop Spark repeats the unfinished
     batch under the same load name, and the tables that already hold that load skip it.
+    ``has_state`` tells whether the changes come out of a streaming aggregation.
     """
 
     changes: DataFrame
     apply: Callable[[str, DataFrame], None]
     result: KeyedTable
     folder: str
+    has_state: bool = True
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, looking for new rows at this interval."""
@@ -41,11 +43,11 @@ class StreamJob:
         )
 
     def _handle(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
         try:
-            # Spark's state only advances if the whole batch is read, even one that is skipped.
-            if batch.count():
-                self.apply(f"batch-{number}", batch)
+            if self.has_state:
+                # State only advances if the whole batch is read, even one that is then skipped.
+                batch.persist().count()
+            self.apply(f"batch-{number}", batch)
         finally:
             batch.unpersist()
 

@@ -59,7 +59,7 @@ def sales_quality_job(sales: DataFrame, folder: str) -> StreamJob:
         counters.merge(load, updated)
 
     dated = sales.select(*SALES.columns, F.col("received_at").cast("date").alias("received_date"))
-    return StreamJob(dated, apply, counters, folder)
+    return StreamJob(dated, apply, counters, folder, has_state=False)
 
 
 def _faults() -> dict[str, Column]:

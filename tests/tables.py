@@ -94,7 +94,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return day, store, product, draw.choice(amounts), arrival
 
     sales = [sale("S1", "P1") for _ in range(700)]
-    sales += [sale(draw.choice([*stores, None]), draw.choice([*products, None])) for _ in range(1400)]
+    any_store, any_product = [*stores, None], [*products, None]
+    sales += [sale(draw.choice(any_store), draw.choice(any_product)) for _ in range(1400)]
     sales += sales[:30] + [(*row[:4], row[4] - timedelta(days=3)) for row in sales[-60:]]
     sales += [
         (date(2024, 3, 27), "opened late", "P1", 4.0, datetime(2024, 3, 27, 22)),
@@ -106,7 +107,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     levels = [0, 0, 3, 3, 50, -4, None]
     stock = [
-        (line, draw.choice([*stores[:-2], None]), draw.choice([*products, None]), draw.choice(levels))
+        (line, draw.choice([*stores[:-2], None]), draw.choice(any_product), draw.choice(levels))
         for line in draw.sample(range(-5, 500), 90)
     ]
     stock += [(900, "uncounted", "P1", None), (901, "uncounted", "P2", None)]
@@ -160,7 +161,8 @@ def steady_chain(stores: int = 20, products: int = 8, days: int = 98) -> dict[st
     return {
         "daily_sales": sales,
         "stock_snapshot": [
-            (line, f"S{s}", f"P{p}", line % 60) for line, (s, p) in enumerate(np.ndindex(levels.shape))
+            (line, f"S{s}", f"P{p}", line % 60)
+            for line, (s, p) in enumerate(np.ndindex(levels.shape))
         ],
         "product_catalog": [
             (f"P{p}", f"Product {p}", "Food", 50.0, 60.0 + 10 * p, 25.0) for p in range(products)
@@ -171,7 +173,7 @@ def steady_chain(stores: int = 20, products: int = 8, days: int = 98) -> dict[st
 
 def _awkward_deliveries() -> list[tuple]:
     sound = {
-        SALES_FILE: f"{HEADERS[SALES_FILE]}\n2024-01-02,A,X,3\n2024-01-02,A,X,3\n2024-02-01,B,Y,-2\n",
+        SALES_FILE: HEADERS[SALES_FILE] + "\n2024-01-02,A,X,3" * 2 + "\n2024-02-01,B,Y,-2\n",
         STOCK_FILE: f"{HEADERS[STOCK_FILE]}\nA,X,4\nA,X,-1.0\n,X,-1.5\n,X,s/d",
         PRODUCTS_FILE: f'{HEADERS[PRODUCTS_FILE]}\nX,"Bun, ""big""",5,4,-1\nY,,-2,0,NaN\n',
         STORES_FILE: f'{HEADERS[STORES_FILE]}\nA,Hill,"12,5"\nB, Vale ,30.5\n',

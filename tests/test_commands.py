@@ -36,7 +36,8 @@ def test_grid_models_need_no_store_file(spark, tmp_path):
 
 
 def test_catch_up_takes_the_history(spark, tmp_path, steady_dir):
-    main(["catch-up", "baselines", "--sources", steady_dir, "--output", str(tmp_path), "--end", "2024-01-14"])
+    folders = ["--sources", steady_dir, "--output", str(tmp_path)]
+    main(["catch-up", "baselines", *folders, "--end", "2024-01-14"])
     stored = pd.read_parquet(tmp_path / "baselines" / "_version=0")
     assert set(stored.week) == {date(2024, 1, 15)} and stored.mean_4.equals(stored.mean_2)
 

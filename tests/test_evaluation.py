@@ -19,7 +19,8 @@ def test_worked_metrics(spark, quantile, pinball):
 
 
 def test_a_model_without_volume_has_no_ratios_and_ranks_last(spark):
-    rows = [("idle", WEEK, 0.5, 0.0, 0.0), ("b", WEEK, 0.5, 100.0, 88.0), ("a", WEEK, 0.5, 25.0, 22.0)]
+    outcomes = {"idle": (0.0, 0.0), "b": (100.0, 88.0), "a": (25.0, 22.0)}
+    rows = [(model, WEEK, 0.5, *pair) for model, pair in outcomes.items()]
     leaderboard = median_leaderboard(score(spark.createDataFrame(rows, PREDICTIONS)))
     assert as_tuples(selection_ranking(leaderboard), "place", "model", "score") == [
         (1, "a", pytest.approx(0.15)),

@@ -97,7 +97,8 @@ def test_long_and_broken_lines_still_split(spark):
 
 
 def test_first_line_agrees_with_the_split_lines(spark):
-    texts = ["", "\ufeff", "\ufeff\r\n\na,b\r\nc", "a\rb\r\n", "a\r", "\n" * 50_000 + "x", "\ufeff\ufeffa"]
+    texts = ["", "\ufeff", "\ufeff\r\n\na,b\r\nc", "a\rb\r\n", "a\r"]
+    texts += ["\n" * 50_000 + "x", "\ufeff\ufeffa"]
     lines = [[], [], ["a,b", "c"], ["a\rb"], ["a\r"], ["x"], ["\ufeffa"]]
     assert applied(spark, text_lines, "string", texts) == lines
     assert applied(spark, first_line, "string", texts) == [(found or [""])[0] for found in lines]

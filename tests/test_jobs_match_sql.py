@@ -58,6 +58,7 @@ STATEMENTS = {
     exploration.sales_by_city_product: exploration_sql.SALES_BY_CITY_PRODUCT,
     exploration.weekly_city_product_sales: exploration_sql.WEEKLY_CITY_PRODUCT_SALES,
     exploration.weekly_sales_fences: exploration_sql.WEEKLY_SALES_FENCES,
+    exploration.weekly_sales_bands: exploration_sql.WEEKLY_SALES_BANDS,
     exploration.series_outlier_weeks: exploration_sql.SERIES_OUTLIER_WEEKS,
     stock.stock_first_per_pair: stock_sql.STOCK_FIRST_PER_PAIR,
     stock.store_stock_extremes: stock_sql.STORE_STOCK_EXTREMES,
@@ -80,6 +81,7 @@ STATEMENTS = {
     orders.product_economics: orders_sql.PRODUCT_ECONOMICS,
     orders.quantile_crossing_repair: orders_sql.QUANTILE_CROSSING_REPAIR,
     orders.policy_cost_report: orders_sql.POLICY_COST_REPORT,
+    orders.stocking_policy_costs: orders_sql.STOCKING_POLICY_COSTS,
     orders.order_policy_comparison: orders_sql.ORDER_POLICY_COMPARISON,
     orders.order_totals_by_city_product: orders_sql.ORDER_TOTALS_BY_CITY_PRODUCT,
     orders.recent_quantile_order_plan: orders_sql.RECENT_QUANTILE_ORDER_PLAN,
@@ -108,3 +110,10 @@ def test_job_matches_its_statement(spark, request, job, folder):
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
     plan = physical_plan(result)
     assert not [node for node in SLOW_AT_SCALE if node in plan]
+
+
+def test_bands_of_one_city_and_product(spark, steady_dir):
+    chosen = exploration.weekly_sales_bands(spark, steady_dir, "City 1", "Product 2")
+    condition = "WHERE city = 'City 1' AND product_name = 'Product 2'"
+    assert chosen.count() == 14
+    assert_same_rows(chosen, run_sql(steady_dir, exploration_sql.WEEKLY_SALES_BANDS + condition))

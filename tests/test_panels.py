@@ -31,7 +31,12 @@ SALES_SCHEMA = "sale_date date, store_id string, product_id string, units double
 
 @pytest.fixture
 def sales(spark):
-    rows = [(1, "S1", "P1", 3.0), (7, "S1", "P1", 4.0), (15, "S1", "P1", -2.0), (16, "S2", "P2", 5.0)]
+    rows = [
+        (1, "S1", "P1", 3.0),
+        (7, "S1", "P1", 4.0),
+        (15, "S1", "P1", -2.0),
+        (16, "S2", "P2", 5.0),
+    ]
     return spark.createDataFrame([(date(2024, 1, day), *rest) for day, *rest in rows], SALES_SCHEMA)
 
 
@@ -81,7 +86,8 @@ def test_grid_panel_takes_ready_made_labels(sales):
     label = F.concat(F.lit("2024-W0"), F.weekofyear("sale_date"))
     labelled = sales.withColumn("week_label", label).drop("sale_date")
     columns = ("week_label", "store_id", "product_id", "demand")
-    assert_same_rows(*(grid_histories(rows).unfold().select(*columns) for rows in (labelled, sales)))
+    found, expected = (grid_histories(rows).unfold() for rows in (labelled, sales))
+    assert_same_rows(found.select(*columns), expected.select(*columns))
 
 
 @pytest.fixture
@@ -164,7 +170,8 @@ def test_a_weeks_features_are_those_known_before_it(spark, demands, week):
     whole = histories_of(spark, S1=demands, S2=other)
     known = histories_of(spark, S1=demands[:week], S2=other[:week])
     pd.testing.assert_frame_equal(
-        feature_frame(whole, SIX_LAGS, known.upcoming), feature_frame(known, SIX_LAGS, known.upcoming)
+        feature_frame(whole, SIX_LAGS, known.upcoming),
+        feature_frame(known, SIX_LAGS, known.upcoming),
     )
 
 

@@ -8,7 +8,7 @@ from shelfcast.operators.sales import star_join
 from shelfcast.plans import backtests, exploration, features
 from shelfcast.session import materialize
 from shelfcast.sources.deliveries import load_files
-from shelfcast.sources.schema import SALES, Sources
+from shelfcast.sources.schema import DELIVERIES, SALES, Sources
 from shelfcast.sources.tables import read_sources
 from tests.support import physical_plan, session_settings
 from tests.tables import HEADERS, SALES_FILE
@@ -21,7 +21,9 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("job", [backtests.best_baseline_per_series, exploration.series_outlier_weeks])
+@pytest.mark.parametrize(
+    "job", [backtests.best_baseline_per_series, exploration.series_outlier_weeks]
+)
 def test_series_jobs_take_one_shuffle_of_pruned_presummed_rows(spark, small_dir, job):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(job(spark, small_dir))
@@ -46,7 +48,7 @@ def test_the_grid_is_built_in_equal_shares(spark):
 
 def test_one_giant_file_is_parsed_by_many_tasks(spark):
     content = HEADERS[SALES_FILE] + "\n2024-01-01,S,P,1" * 200_000
-    deliveries = spark.createDataFrame([(1, SALES_FILE, content)], ["delivery_id", "file_name", "content"])
+    deliveries = spark.createDataFrame([(1, SALES_FILE, content)], DELIVERIES.columns)
     assert largest_share(load_files(deliveries, SALES)) < 0.25
 
 
@@ -54,8 +56,8 @@ def test_a_hot_pair_is_split_when_nothing_can_be_broadcast(spark, steady_dir):
     sources = read_sources(spark, steady_dir)
     sales = spark.range(600_000, numPartitions=16).selectExpr(
         "DATE '2024-01-01' AS sale_date",
-        "concat('S', if(id % 3 = 0, 0, id % 20)) AS store_id",
-        "concat('P', if(id % 3 = 0, 0, id % 7)) AS product_id",
+        "concat('S', if(id % 3 = 0, 0, id % 2003)) AS store_id",
+        "concat('P', if(id % 3 = 0, 0, id % 701)) AS product_id",
         "double(hash(id)) AS units",
     )
     as_if_huge = {
@@ -68,3 +70,5 @@ def test_a_hot_pair_is_split_when_nothing_can_be_broadcast(spark, steady_dir):
         joined = star_join(Sources(sales, sources.stock, sources.products, sources.stores))
         assert "Broadcast" not in physical_plan(joined)
         assert largest_share(joined) < 0.1
+        with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+            assert largest_share(joined.select("*")) > 1 / 3

@@ -19,7 +19,7 @@ FOLDERS = pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty
 def scattered(spark):
     """Values in three groups, one of which holds most rows, kept apart in all eight partitions."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield spark.range(5000).selectExpr("id", "least(id % 10, 2) AS g", "hash(id) % 700 / 4 AS x")
+        yield spark.range(5000).selectExpr("id", "least(id % 10, 2) g", "hash(id) % 700 / 4 x")
 
 
 def test_rows_are_numbered_across_tasks(scattered):
@@ -76,8 +76,8 @@ def test_units_summary_has_exact_moments_and_near_quartiles(spark, request, fold
         values = units[row.city]
         assert (row.n, row.units_min, row.units_max) == (len(values), values.min(), values.max())
         assert (row.units_mean, row.units_std) == pytest.approx((values.mean(), values.std(ddof=1)))
-        for estimate, level in ((row.units_q1, 0.25), (row.units_median, 0.5), (row.units_q3, 0.75)):
-            assert_near_rank(estimate, values, level)
+        for name, level in (("units_q1", 0.25), ("units_median", 0.5), ("units_q3", 0.75)):
+            assert_near_rank(row[name], values, level)
 
 
 @FOLDERS

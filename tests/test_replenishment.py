@@ -41,7 +41,8 @@ def test_worked_cases_under_both_rules(spark):
         f"holding_cost double, stock bigint, {QUANTILES}",
     ).withColumn("product_name", F.col("product_id"))
     forecast = cases.select("store_id", "product_id", "demand_p10", "demand_p50", "demand_p90")
-    plans = (bounded_plan(with_economics(forecast, cases), cases), wide_plan(forecast, cases, cases))
+    priced = with_economics(forecast, cases)
+    plans = (bounded_plan(priced, cases), wide_plan(forecast, cases, cases))
     for rule, plan in enumerate(plans, start=1):
         found = as_tuples(plan, "product_id", "critical_ratio", "target_demand", "order_qty")
         assert {name: tuple(order) for name, *order in found} == {
@@ -64,7 +65,7 @@ def test_more_stock_never_raises_an_order(spark, tmp_path):
         stock_snapshot=[(level, f"{100 + level}", "P", level) for level in levels],
     )
     for job in (orders.order_plan, orders.order_plan_extrapolated):
-        quantities = [quantity for _, quantity in as_tuples(job(spark, folder), "stock", "order_qty")]
+        quantities = [units for _, units in as_tuples(job(spark, folder), "stock", "order_qty")]
         assert quantities == sorted(quantities, reverse=True)
         assert quantities[0] >= 4 and quantities[-1] == 0
 

@@ -1,9 +1,8 @@
-"""Reading tables and CSV files, and writing results. The damaged files are made up for the tests."""
+"""Reading sources and writing results. The damaged files are made up for the tests."""
 
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.plans.panels import calendar_panel
 from shelfcast.sources.csv_files import UnreadableDateError, read_csv
@@ -28,7 +27,7 @@ def written(path, text):
 
 
 def test_missing_columns_are_named_with_their_table(spark):
-    with pytest.raises(MissingColumnsError, match="daily_sales lacks the columns: sale_date, units"):
+    with pytest.raises(MissingColumnsError, match="daily_sales lacks .*: sale_date, units"):
         conform(spark.sql("SELECT 'S' AS store_id, 'P' AS product_id"), SALES)
 
 
@@ -59,7 +58,7 @@ def test_csv_columns_are_found_by_name(spark, tmp_path, extra):
 
 @pytest.mark.parametrize("text", ["", "FECHA,id_tienda,id_producto\n"])
 def test_csv_without_required_columns_is_refused(spark, tmp_path, text):
-    with pytest.raises(MissingColumnsError, match=f"{SALES_FILE} lacks .* fecha.*unidades_vendidas"):
+    with pytest.raises(MissingColumnsError, match=f"{SALES_FILE} .* fecha.*unidades_vendidas"):
         read_csv(spark, written(tmp_path / "sales.csv", text), SALES)
 
 
@@ -94,8 +93,8 @@ def test_csv_files_and_tables_give_the_same_panel(spark, tmp_path, steady_dir):
 
 
 def test_csv_output_reads_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#a", "null"]
-    texts += ["\ufeffa", "\t", "a\x00b", "\U0001f375", "x" * 100_000]
+    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"']
+    texts += ["#a", "null", "\ufeffa", "\t", "a\x00b", "\U0001f375", "x" * 100_000]
     numbers = [None, 0.1 + 0.2, 1e-300, -1e22]
     values = [(text, numbers[i % 4], date(2024, 1, i + 1), text) for i, text in enumerate(texts)]
     rows = spark.createDataFrame(values, "first string, number double, day date, last string")
@@ -109,6 +108,6 @@ def test_a_rerun_replaces_earlier_output(spark, tmp_path, write):
 
 
 def test_partitioned_output_keeps_its_columns(spark, tmp_path):
-    rows = spark.range(4).select(F.date_from_unix_date(F.col("id").cast("int") % 2).alias("week"), "id")
+    rows = spark.range(4).selectExpr("date_from_unix_date(int(id) % 2) AS week", "id")
     assert_same_rows(write_parquet(rows, str(tmp_path), ["week"]), rows)
     assert len(list(tmp_path.glob("week=*"))) == 2

@@ -1,4 +1,4 @@
-"""Stored tables under many loads, repeated loads and stops. The failures are staged by the tests."""
+"""Stored tables under many loads, repeated loads and stops. The tests stage the failures."""
 
 import random
 
@@ -20,7 +20,12 @@ from tests.tables import awkward_tables, steady_chain, write_folder, write_rows
 STREAMS = [
     (updates.stream_weekly_demand, "daily_sales", "weekly_demand", updates_sql.WEEKLY_DEMAND),
     (updates.stream_sales_quality, "daily_sales", "counters", updates_sql.DAILY_SALES_QUALITY),
-    (updates.stream_next_week_baselines, "daily_sales", "baselines", updates_sql.NEXT_WEEK_BASELINES),
+    (
+        updates.stream_next_week_baselines,
+        "daily_sales",
+        "baselines",
+        updates_sql.NEXT_WEEK_BASELINES,
+    ),
     (updates.stream_estimate_accuracy, "daily_sales", "accuracy", updates_sql.ESTIMATE_ACCURACY),
     (updates.stream_order_plan, "stock_snapshot", "plan", updates_sql.CURRENT_ORDERS),
     (updates.stream_csv_sales_load, "csv_deliveries", "receipts", updates_sql.SALES_FILE_RECEIPTS),
@@ -57,7 +62,8 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         assert as_tuples(table.read()) == sorted(versions[-1].items())
     for load in range(8):
         assert as_tuples(table.read(before=f"load {load}/x")) == sorted(versions[load].items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"_version=6", "_version=7"}
+    opened = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert opened == {"_version=6", "_version=7"}
 
 
 @pytest.mark.parametrize(
@@ -85,7 +91,7 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, tmp_path):
     tables = steady_chain(1, 1, 92)
     day, *pair, _, received_at = tables["daily_sales"].pop()
     folder, output = write_folder(tmp_path / "in", **tables), str(tmp_path / "out")
-    steps = [(1.0, []), (999.0, [(1000.0,)]), (5.0, [(1005.0,)]), (-1000.0, []), (995.0, [(1000.0,)])]
+    steps = [(1.0, []), (999.0, [(1000,)]), (5.0, [(1005,)]), (-1000.0, []), (995.0, [(1000,)])]
     for part, (units, alerts) in enumerate(steps, start=1):
         write_rows(tmp_path / "in", "daily_sales", [(day, *pair, units, received_at)], part)
         if units < 0:
@@ -127,7 +133,11 @@ def test_panel_merges_survive_repeats_and_stops(spark, tmp_path, awkward_dir):
 def test_feature_merges_are_repeatable_and_write_only_changes(spark, tmp_path, awkward_dir):
     sales = read_table(spark, awkward_dir, SALES)
     table = incremental.feature_table(spark, str(tmp_path), FOUR_LAGS)
-    loads = [("first", "<=> 'sent late' IS FALSE"), ("late", "= 'sent late'"), ("late", "IS NOT NULL")]
+    loads = [
+        ("first", "IS DISTINCT FROM 'sent late'"),
+        ("late", "= 'sent late'"),
+        ("late", "IS NOT NULL"),
+    ]
     for load, condition in loads:
         rows = sales.where(f"store_id {condition}")
         incremental.merge_into_features(table, load, rows, HISTORY, FOUR_LAGS)
