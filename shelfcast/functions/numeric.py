@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +21,15 @@ def finite(value: Column | str) -> Column:
 
 def finite_number(name: str) -> Column:
     """A column of any type as a double; null where it is unreadable or not finite."""
-    number = f"try_cast(`{name.replace('`', '``')}` AS double)"
+    number = _number(name)
     return F.expr(f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END")
 
 
+def number_array(names: Iterable[str]) -> Column:
+    """Columns of any type as one array of doubles, with null for what is unreadable."""
+    return F.expr(f"array({', '.join(map(_number, names))})")
+
+
 def floor_at_zero(value: Column | str) -> Column:
     """Raise negative values to 0 and keep nulls, which ``greatest`` alone would lose."""
     value = as_column(value)
@@ -48,3 +54,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return zero_if_null(F.sum(value))
+
+
+def _number(name: str) -> str:
+    return f"try_cast(`{name.replace('`', '``')}` AS double)"
