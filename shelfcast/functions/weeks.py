@@ -17,11 +17,7 @@ def week_start(day: Column | str) -> Column:
 def week_label(day: Column | str) -> Column:
     """The ISO year and week of a day. Labels sort in time order; 2021-01-01 is ``2020-W53``."""
     year = F.extract(F.lit("YEAROFWEEK"), as_column(day))
-    return F.concat(
-        F.lpad(year.cast("string"), 4, "0"),
-        F.lit("-W"),
-        F.lpad(F.weekofyear(day).cast("string"), 2, "0"),
-    )
+    return F.when(year.isNotNull(), F.format_string("%04d-W%02d", year, F.weekofyear(day)))
 
 
 def label_week_number(label: Column | str) -> Column:

@@ -1,15 +1,14 @@
 """From daily sales to one row per series, holding its gap-free weekly demand as an array.
 
-This is the only step that touches daily rows, and it takes a single shuffle. Rows are summed before
-they move, so a series with a third of all sales weighs no more than any other. Joins then see one
-row per series and not one per week, and panels, features and baselines unfold from it in place.
+Daily rows are shuffled once, here, and are summed before they move, so a series with a third of all
+sales weighs no more than any other. Joins then see one row per series and not one per week, and
+panels, features and baselines unfold from it in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,9 @@ from shelfcast.settings import SERIES_KEY, DateRange
 
 WEEK = T.StructField("week", T.DateType())
 WEEK_LABEL = T.StructField("week_label", T.StringType())
-# Up to this many weeks, daily rows are summed straight into one wide row per series.
+_FLOORED, _ZERO_FILLED = "greatest({}, 0D)", "coalesce({}, 0D)"
+# Up to this many weeks, daily rows are summed straight into one wide row per series. Longer rows
+# would be shuffled mostly empty, so those are summed per week first and gathered in a second step.
 _MAX_WEEKS_SHUFFLED_WIDE = 26
 
 
@@ -105,18 +106,12 @@ def calendar_histories(
 
 
 def sum_entries(
-    entries: DataFrame,
-    history: DateRange,
-    keys: Sequence[str] = SERIES_KEY,
-    extra: Sequence[Column] = (),
+    entries: DataFrame, history: DateRange, keys: Sequence[str] = SERIES_KEY
 ) -> Histories:
-    """The calendar panel from any rows that book ``net_units`` on a ``week``, stored ones too.
-
-    ``extra`` aggregates over each series' entries become columns of its row.
-    """
+    """The calendar panel from any rows that book ``net_units`` on a ``week``, stored ones too."""
     weeks = history.weeks
     slotted = entries.withColumn("slot", F.expr(f"datediff(week, DATE '{weeks[0]}') div 7"))
-    return Histories(_sum_into_slots(slotted, keys, len(weeks), "greatest", *extra), WEEK, weeks)
+    return Histories(_sum_into_slots(slotted, keys, len(weeks), _FLOORED), WEEK, weeks)
 
 
 def grid_histories(sales: DataFrame) -> Histories:
@@ -125,43 +120,45 @@ def grid_histories(sales: DataFrame) -> Histories:
     Demand is 0 where nothing sold and is not floored. A week without any sales row has no slot.
     ``sales`` may carry a ready-made ``week_label`` in place of ``sale_date``.
     """
-    labels = _observed_weeks(sales)
-    if WEEK_LABEL.name in sales.columns:
-        slot = Histories(sales, WEEK_LABEL, labels).slot_of(F.col(WEEK_LABEL.name))
-    else:
-        mondays = [datetime.strptime(f"{label}-1", "%G-W%V-%u").date() for label in labels]
-        slot = Histories(sales, WEEK, mondays).slot_of(week_start("sale_date"))
+    week, labels = _observed_weeks(sales)
+    slot = F.array_position(F.lit(list(labels)), week) - 1 if labels else F.lit(-1)
     entries = sales.select(*SERIES_KEY, slot.alias("slot"), F.col("units").alias("net_units"))
-    sold = materialize(_sum_into_slots(entries, SERIES_KEY, len(labels), "coalesce"))
+    sold = materialize(_sum_into_slots(entries, SERIES_KEY, len(labels), _ZERO_FILLED))
 
     stores, products = (sold.select(key).where(F.isnotnull(key)).distinct() for key in SERIES_KEY)
     grid = assortment_grid(stores, products).join(sold, list(SERIES_KEY), "left")
     history = F.coalesce("history", F.array_repeat(F.lit(0.0), len(labels)))
-    return Histories(grid.withColumn("history", history), WEEK_LABEL, labels)
+    return Histories(grid.withColumn("history", history), WEEK_LABEL, list(labels.values()))
+
 
+def _observed_weeks(sales: DataFrame) -> tuple[Column, dict]:
+    """A cheap key for a sales row's week, and the label of each key that occurs, in time order.
 
-def _observed_weeks(sales: DataFrame) -> list[str]:
-    """The sorted labels of the weeks that have sales rows; the calendar bounds their number."""
+    The calendar bounds their number, however many rows there are.
+    """
     if WEEK_LABEL.name in sales.columns:
-        labels = sales.select(WEEK_LABEL.name).distinct()
+        week, label = F.col(WEEK_LABEL.name), F.col("week")
     else:
-        labels = sales.select(week_start("sale_date").alias("week")).distinct()
-        labels = labels.select(week_label("week"))
-    return sorted(label for (label,) in labels.collect() if label is not None)
-
-
-def _sum_into_slots(
-    entries: DataFrame, keys: Sequence[str], slots: int, fill: str, *extra: Column
-) -> DataFrame:
-    """Total ``net_units`` by series and ``slot``; the SQL function ``fill`` sets each against 0."""
-    if slots > _MAX_WEEKS_SHUFFLED_WIDE:
-        # Wide rows are then mostly empty, so sum per week first and widen after the shuffle.
-        weeks = entries.groupBy(*(name for name in entries.columns if name != "net_units"))
-        entries = weeks.agg(F.sum("net_units").alias("net_units")).repartition(*keys)
-    sums = [f"sum(net_units) FILTER (WHERE slot = {slot})" for slot in range(slots)]
-    demands = [f"{fill}({units}, 0D)" for units in sums]
-    return entries.groupBy(*keys).agg(
-        _array(sums, "double").alias("sums"), _array(demands, "double").alias("history"), *extra
+        week = F.unix_date(week_start("sale_date"))
+        label = week_label(F.date_from_unix_date("week"))
+    weeks = sales.select(week.alias("week")).distinct().dropna()
+    return week, dict(sorted(weeks.select("week", label).collect()))
+
+
+def _sum_into_slots(entries: DataFrame, keys: Sequence[str], slots: int, demand: str) -> DataFrame:
+    """Total ``net_units`` by series and ``slot``; ``demand`` is the SQL from a sum to a demand."""
+    if slots <= _MAX_WEEKS_SHUFFLED_WIDE:
+        terms = [f"sum(net_units) FILTER (WHERE slot = {slot})" for slot in range(slots)]
+        sums, history = _array(terms, "double"), _array(map(demand.format, terms), "double")
+        return entries.groupBy(*keys).agg(sums.alias("sums"), history.alias("history"))
+    return (
+        entries.where(F.isnotnull("slot"))
+        .groupBy(*keys, "slot")
+        .agg(F.sum("net_units").alias("net_units"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "net_units"))).alias("sums"))
+        .withColumn("sums", F.expr(f"transform(sequence(0, {slots - 1}), slot -> sums[slot])"))
+        .withColumn("history", F.expr(f"transform(sums, units -> {demand.format('units')})"))
     )
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import positive_part, zero_if_null
 from shelfcast.operators.features import history_columns, with_features
 from shelfcast.operators.histories import calendar_histories, sum_entries
-from shelfcast.operators.joins import look_up
-from shelfcast.operators.weekly import weekly_entries, within
+from shelfcast.operators.joins import look_up, stack
+from shelfcast.operators.weekly import weekly_totals, within
+from shelfcast.session import materialize
 from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
 from shelfcast.sources.keyed_table import KeyedTable
 
@@ -85,16 +86,15 @@ def merge_into_features(
     from its first week that is new or that the load touches. Through the peer means, so are all
     other series of its product and its store from the week after.
     """
-    stored = table.read().select(*PANEL_KEY, "net_units", F.lit(True).alias("is_stored"))
-    arrived = weekly_entries(within(sales, history)).withColumn("is_stored", F.lit(False))
-    is_stored, week = F.col("is_stored"), F.col("week")
-    first_new = F.coalesce(F.date_add(F.max(F.when(is_stored, week)), 7), F.lit(history.weeks[0]))
-    stale_from = F.least(first_new, F.min(F.when(~is_stored, week))).alias("stale_from")
-    histories = sum_entries(stored.unionByName(arrived), history, extra=[stale_from]).saved()
-
-    marked = histories
+    stored = table.read().select(*PANEL_KEY, "net_units")
+    arrived = materialize(weekly_totals(within(sales, history)).drop("row_count"))
+    stale = _first_stale_weeks(stored, arrived, history)
+    merged = sum_entries(stored.unionByName(arrived), history)
+    series = merged.transform(look_up, stale, SERIES_KEY, "stale_from").saved()
+
+    marked, week = series, F.col("week")
     for owner in SERIES_KEY:
-        earliest = histories.rows.groupBy(owner).agg(F.min("stale_from").alias(f"{owner}_from"))
+        earliest = series.rows.groupBy(owner).agg(F.min("stale_from").alias(f"{owner}_from"))
         marked = marked.transform(look_up, earliest, [owner], f"{owner}_from")
     is_stale = (week >= F.col("stale_from")) | (week > F.least("store_id_from", "product_id_from"))
     table.merge(load, with_features(marked, features).where(is_stale))
@@ -104,3 +104,10 @@ def with_is_new(table: KeyedTable, load: str) -> DataFrame:
     """The current rows, with whether their key was absent before a load."""
     before = table.read(before=load).select(*table.keys, F.lit(False).alias("is_new"))
     return table.read().join(before, list(table.keys), "left").fillna({"is_new": True})
+
+
+def _first_stale_weeks(stored: DataFrame, arrived: DataFrame, history: DateRange) -> DataFrame:
+    """Per series, the first week that is not stored yet or for which sales have arrived."""
+    weeks = stack([stored.withColumnRenamed("week", "stored_week"), arrived])
+    first_new = F.coalesce(F.date_add(F.max("stored_week"), 7), F.lit(history.weeks[0]))
+    return weeks.groupBy(*SERIES_KEY).agg(F.least(first_new, F.min("week")).alias("stale_from"))

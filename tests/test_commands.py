@@ -60,6 +60,14 @@ def test_rejected_deliveries_are_reported_with_their_reasons(spark, tmp_path, aw
     assert tuple(reasons.loc[10]) == (STORES_FILE, "missing_file", "")
 
 
+def test_a_strict_load_stores_no_row_of_a_failed_delivery(spark, tmp_path, awkward_dir):
+    failed = deliveries.csv_strict_load(spark, awkward_dir, str(tmp_path)).where("status <> 'ok'")
+    assert {row.delivery_id for row in failed.collect()} == {2, 5, 6, 12}
+    for table in ("daily_sales", "stock_snapshot", "product_catalog"):
+        stored = pd.read_parquet(tmp_path / f"{table}.parquet")
+        assert set(stored.delivery_id) == {0, 1, 3, 4, 7, 8, 9, 10}
+
+
 def test_strict_key_check_names_the_table(spark, awkward_dir, steady_dir):
     assert quality.join_key_violations(spark, steady_dir, strict=True).isEmpty()
     with pytest.raises(RepeatedKeyError, match="keys repeat in stock_snapshot$"):

@@ -90,6 +90,15 @@ def test_grid_panel_takes_ready_made_labels(sales):
     assert_same_rows(found.select(*columns), expected.select(*columns))
 
 
+def test_a_grid_over_hundreds_of_stray_weeks(spark):
+    days = [date.min, *(MONDAY + timedelta(weeks=3 * step) for step in range(300)), date.max]
+    rows = [(day, "S", "P", place - 5.0) for place, day in enumerate(days)]
+    rows += [*rows, (None, "S", "P", 1.0)]
+    grid = grid_histories(spark.createDataFrame(rows, SALES_SCHEMA))
+    assert as_tuples(grid.unfold(), "slot", "demand") == [(i, 2 * i - 10) for i in range(302)]
+    assert as_tuples(grid.unfold(grid.upcoming), "week_label") == [("10000-W01",)]
+
+
 @pytest.fixture
 def enriched(spark):
     rows = [("S1", 1, 3.0, 10.0), ("S1", 3, -1.0, 12.0), ("S2", 2, 5.0, None)]
