@@ -11,7 +11,7 @@ from shelfcast.functions import rolling
 from shelfcast.functions.numeric import total, zero_if_null
 from shelfcast.functions.weeks import label_week_number
 from shelfcast.operators.histories import Histories
-from shelfcast.operators.joins import look_up
+from shelfcast.operators.joins import with_group_values
 from shelfcast.settings import SERIES_KEY, FeatureSet
 from shelfcast.sources.schema import require_columns
 
@@ -142,12 +142,9 @@ def _with_own_history(panel: DataFrame, features: FeatureSet) -> DataFrame:
 
 
 def _with_peer_histories(series: DataFrame, slots: range) -> DataFrame:
-    """Add, under each peer feature's name, the mean history of the series' product or store.
-
-    They are aggregated and joined back, as a window would hold a best seller's series in one task.
-    """
+    """Add, under each peer feature's name, the mean history of the series' product or store."""
     mean_history = F.expr(f"array({', '.join(f'avg(history[{slot}])' for slot in slots)})")
     joined = series
     for name, owner in PEER_FEATURES.items():
-        joined = look_up(joined, series.groupBy(owner).agg(mean_history.alias(name)), [owner], name)
+        joined = with_group_values(joined, [owner], mean_history.alias(name), over=series)
     return joined

@@ -76,9 +76,9 @@ class Histories:
             }
         )
 
-    def transform(self, step: Callable[..., DataFrame], *arguments) -> Histories:
+    def transform(self, step: Callable[..., DataFrame], *args, **kwargs) -> Histories:
         """Apply a step that keeps one row per series, such as adding attributes."""
-        return replace(self, rows=step(self.rows, *arguments))
+        return replace(self, rows=step(self.rows, *args, **kwargs))
 
     def saved(self) -> Histories:
         """Computed once, so that using it several times does not read the sales again."""

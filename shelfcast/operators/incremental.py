@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import positive_part, zero_if_null
 from shelfcast.operators.features import history_columns, with_features
 from shelfcast.operators.histories import calendar_histories, sum_entries
-from shelfcast.operators.joins import look_up, stack
+from shelfcast.operators.joins import look_up, stack, with_group_values
 from shelfcast.operators.weekly import weekly_totals, within
 from shelfcast.session import materialize
 from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
@@ -94,8 +94,8 @@ def merge_into_features(
 
     marked, week = series, F.col("week")
     for owner in SERIES_KEY:
-        earliest = series.rows.groupBy(owner).agg(F.min("stale_from").alias(f"{owner}_from"))
-        marked = marked.transform(look_up, earliest, [owner], f"{owner}_from")
+        earliest = F.min("stale_from").alias(f"{owner}_from")
+        marked = marked.transform(with_group_values, [owner], earliest, over=series.rows)
     is_stale = (week >= F.col("stale_from")) | (week > F.least("store_id_from", "product_id_from"))
     table.merge(load, with_features(marked, features).where(is_stale))
 

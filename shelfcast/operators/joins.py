@@ -10,12 +10,14 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.session import shuffle_partitions
 from shelfcast.settings import UNKNOWN_CATEGORY
 
+MAX_MATCHES_IN_ONE_TASK = 100_000
+
 
 class RepeatedKeyError(ValueError):
     """A table that should have one row per key has several."""
@@ -39,6 +41,31 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *columns: st
     return joined.select(*rows.columns, *columns)
 
 
+def look_up_all(rows: DataFrame, table: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """:func:`look_up` in a table whose keys may repeat: one row per match. Runs a job.
+
+    Spark cannot split a hot key on the right of a left join. If the table has one, the matches
+    come from an inner join, which it can split on either side.
+    """
+    sizes = table.dropna(subset=list(keys)).groupBy(*keys).count()
+    if sizes.where(F.col("count") > MAX_MATCHES_IN_ONE_TASK).isEmpty():
+        return look_up(rows, table, keys, *columns)
+    matched = rows.join(table.select(*keys, *columns), list(keys))
+    unmatched = rows.join(_detached(sizes), list(keys), "left_anti")
+    return stack([matched, unmatched]).select(*rows.columns, *columns)
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, over: DataFrame | None = None
+) -> DataFrame:
+    """Append aggregates of each row's group, taken ``over`` another table or the rows themselves.
+
+    Unlike a window, this never brings a hot group into one task.
+    """
+    groups = (rows if over is None else over).groupBy(*keys).agg(*aggregates)
+    return look_up(rows, _detached(groups), keys, *groups.columns[len(keys) :])
+
+
 def with_city(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Append each store's ``city``, or the unknown category if it has none."""
     return look_up(rows, stores, ["store_id"], "city").fillna({"city": UNKNOWN_CATEGORY})
@@ -74,3 +101,8 @@ def assortment_grid(stores: DataFrame, products: DataFrame) -> DataFrame:
         for ids, own in ((stores, row), (products, column))
     )
     return left.join(right.hint("merge"), "tile").select("store_id", "product_id")
+
+
+def _detached(groups: DataFrame) -> DataFrame:
+    """Spark splits no hot key in a join that reuses an aggregation's partitions, so drop those."""
+    return groups.hint("rebalance")

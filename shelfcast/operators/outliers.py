@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import total
 from shelfcast.functions.quantiles import array_quantile, fence_direction, fences
 from shelfcast.operators.histories import Histories
+from shelfcast.operators.joins import with_group_values
 from shelfcast.operators.sales import QUANTILE_ACCURACY
 from shelfcast.settings import SERIES_KEY
 
@@ -67,12 +68,10 @@ def series_outliers(histories: Histories) -> DataFrame:
 def approx_fence_report(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group of any size: sketched quartiles, their fences and exact counts outside those."""
     quartiles = F.percentile_approx(value, list(_LEVELS), QUANTILE_ACCURACY).alias("quartiles")
-    limits = rows.groupBy(*by).agg(quartiles)
-    limits = limits.withColumns(fences(F.col("quartiles")[0], F.col("quartiles")[1]))
-    counts = rows.groupBy(*by, value).count()
     direction, count = fence_direction(value), F.col("count")
     report = (
-        counts.join(limits, list(by))
+        with_group_values(rows.groupBy(*by, value).count(), by, quartiles, over=rows)
+        .withColumns(fences(F.col("quartiles")[0], F.col("quartiles")[1]))
         .groupBy(*by, *_FENCE_COLUMNS)
         .agg(
             F.sum(count).alias("n"),

@@ -12,9 +12,9 @@ from shelfcast.session import materialize
 
 
 def running_total(
-    rows: DataFrame, order: Sequence[Column], weight: Column, name: str, by: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[Column], weight: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the sum of ``weight`` up to and including each row, within the groups of ``by``.
+    """Append ``running``, the sum of ``weight`` through each row, and its group's ``overall`` sum.
 
     A window would sort each group in one task. Instead the rows are cut into ranges of the order,
     each range is summed on its own, and only one total per range is accumulated across them.
@@ -22,21 +22,23 @@ def running_total(
     ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so both readers below must see the same saved cut.
     ranged = materialize(ranged)
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*by, "_range")
         .agg(F.sum(weight).alias("_weight"))
-        .select(*by, "_range", zero_if_null(F.sum("_weight").over(earlier)).alias("_offset"))
+        .withColumn("_offset", zero_if_null(F.sum("_weight").over(earlier)))
+        .withColumn("overall", F.sum("_weight").over(group))
     )
     so_far = Window.partitionBy(*by, "_range").orderBy(*order)
     within = F.sum(weight).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     joined = ranged.join(offsets, [*by, "_range"])
-    return joined.select(*rows.columns, (F.col("_offset") + within).alias(name))
+    return joined.select(*rows.columns, (F.col("_offset") + within).alias("running"), "overall")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, however many there are."""
-    return running_total(rows, order, F.lit(1), name)
+    return running_total(rows, order, F.lit(1)).withColumnRenamed("running", name).drop("overall")
 
 
 def place(*order: Column | str, by: Sequence[str] = ()) -> Column:
@@ -53,17 +55,16 @@ def exact_quantiles(
     ranks the values across tasks and picks out those at the wanted positions.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*by, value).count()
-    ranked = running_total(counts, [F.col(value)], F.col("count"), "_through", by)
-    sizes = ranked.groupBy(*by).agg(F.sum("count").alias("_size"))
+    ranked = running_total(counts, [F.col(value)], F.col("count"), by)
 
     def value_at(rank: Column) -> Column:
-        holds = rank.between(F.col("_through") - F.col("count"), F.col("_through") - 1)
+        holds = rank.between(F.col("running") - F.col("count"), F.col("running") - 1)
         return F.max(F.when(holds, F.col(value)))
 
     def quantile(level: float) -> Column:
-        position = (F.col("_size") - 1) * level
+        position = (F.col("overall") - 1) * level
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + F.max(position - F.floor(position)) * (above - below)
 
     quantiles = (quantile(level).alias(name) for name, level in levels.items())
-    return ranked.join(sizes, list(by)).groupBy(*by).agg(*quantiles)
+    return ranked.groupBy(*by).agg(*quantiles)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import newsvendor
 from shelfcast.functions.numeric import finite, positive_part, total, zero_if_null
 from shelfcast.functions.quantiles import all_known, quantile_columns, quantile_labels
-from shelfcast.operators.joins import look_up, require_unique, with_city
+from shelfcast.operators.joins import look_up, look_up_all, require_unique, with_city
 from shelfcast.operators.stock import with_usable_stock
 from shelfcast.settings import QUANTILES, SERIES_KEY
 from shelfcast.sources.schema import ESTIMATES, require_columns
@@ -96,7 +96,7 @@ def wide_plan(forecasts: DataFrame, products: DataFrame, stock: DataFrame) -> Da
     """
     priced = look_up(default_to_median(forecasts), products, ["product_id"], *PRICES)
     targets = (
-        look_up(priced, stock, SERIES_KEY, "stock")
+        look_up_all(priced, stock, SERIES_KEY, "stock")
         .withColumns({"stock": zero_if_null("stock"), "critical_ratio": newsvendor.wide_ratio()})
         .withColumn("target_demand", newsvendor.wide_target(F.col("critical_ratio")))
     )

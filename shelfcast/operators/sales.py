@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import total
 from shelfcast.functions.weeks import week_start
-from shelfcast.operators.joins import look_up, with_city_and_name
+from shelfcast.operators.joins import look_up, look_up_all, with_city_and_name
 from shelfcast.operators.profile import QUARTILES, moments, summary_columns
 from shelfcast.operators.weekly import (
     PRODUCT_ATTRIBUTES,
@@ -43,7 +43,7 @@ def star_join(sources: Sources) -> DataFrame:
     """Every sales row with its product, store and stock; once for each stock line of its pair."""
     rows = sources.sales.select("sale_date", *SERIES_KEY, "units")
     # Stock is the largest side, so it is joined while the rows are still narrow.
-    rows = look_up(rows, sources.stock, SERIES_KEY, "stock")
+    rows = look_up_all(rows, sources.stock, SERIES_KEY, "stock")
     rows = look_up(rows, sources.stores, ["store_id"], *STORE_ATTRIBUTES)
     rows = look_up(rows, sources.products, ["product_id"], *PRODUCT_ATTRIBUTES)
     return rows.select(

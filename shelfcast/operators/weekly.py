@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.newsvendor import margins
 from shelfcast.functions.numeric import total, zero_if_null
 from shelfcast.functions.weeks import next_period, week_start
-from shelfcast.operators.joins import look_up, require_unique, stack
+from shelfcast.operators.joins import look_up, require_unique, stack, with_group_values
 from shelfcast.session import materialize, run_together
 from shelfcast.settings import SERIES_KEY, DateRange
 from shelfcast.sources.schema import PRODUCTS, STORES, require_columns
@@ -94,8 +94,9 @@ def densify(weekly: DataFrame, history: DateRange) -> DataFrame:
         .groupBy(*keys)
         .agg(*(F.max_by(c, F.when(F.isnotnull(c), F.col("nearness"))).alias(c) for c in inherited))
     )
+    dated = versions.withColumn("week", F.array_min("weeks"))
     for owner, names in INHERITED_ATTRIBUTES.items():
-        added = added.join(_earliest_values(versions, owner, names), owner, "left")
+        added = with_group_values(added, [owner], *map(_earliest, names), over=dated)
     added = added.select(
         *keys,
         F.lit(0.0).alias("demand"),
@@ -120,11 +121,6 @@ def append_next_period(panel: DataFrame, period: str = "week") -> DataFrame:
     return stack([panel, added])
 
 
-def _earliest_values(versions: DataFrame, owner: str, names: Sequence[str]) -> DataFrame:
-    """Per product or store, the earliest non-null value of each attribute; the least on a tie."""
-    values = versions.groupBy(owner, *names).agg(F.min(F.array_min("weeks")).alias("week"))
-    earliest = (
-        F.min(F.when(F.isnotnull(name), F.struct("week", name)))[name].alias(f"_earliest_{name}")
-        for name in names
-    )
-    return values.groupBy(owner).agg(*earliest)
+def _earliest(name: str) -> Column:
+    """Aggregate: an attribute's non-null value of the earliest week; the least on a tie."""
+    return F.min(F.when(F.isnotnull(name), F.struct("week", name)))[name].alias(f"_earliest_{name}")

@@ -3,14 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import assortment_grid
+from shelfcast.operators.joins import assortment_grid, look_up, look_up_all, with_group_values
 from shelfcast.operators.sales import star_join
 from shelfcast.plans import backtests, exploration, features
 from shelfcast.session import materialize
+from shelfcast.settings import SERIES_KEY
 from shelfcast.sources.deliveries import load_files
 from shelfcast.sources.schema import DELIVERIES, SALES, Sources
 from shelfcast.sources.tables import read_sources
-from tests.support import physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan, session_settings
 from tests.tables import HEADERS, SALES_FILE
 
 
@@ -52,14 +53,9 @@ def test_one_giant_file_is_parsed_by_many_tasks(spark):
     assert largest_share(load_files(deliveries, SALES)) < 0.25
 
 
-def test_a_hot_pair_is_split_when_nothing_can_be_broadcast(spark, steady_dir):
-    sources = read_sources(spark, steady_dir)
-    sales = spark.range(600_000, numPartitions=16).selectExpr(
-        "DATE '2024-01-01' AS sale_date",
-        "concat('S', if(id % 3 = 0, 0, id % 2003)) AS store_id",
-        "concat('P', if(id % 3 = 0, 0, id % 701)) AS product_id",
-        "double(hash(id)) AS units",
-    )
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which one pair holds a third, in a session that treats every table as huge."""
     as_if_huge = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500k",
@@ -67,8 +63,34 @@ def test_a_hot_pair_is_split_when_nothing_can_be_broadcast(spark, steady_dir):
         "spark.sql.shuffle.partitions": "64",
     }
     with session_settings(spark, as_if_huge):
-        joined = star_join(Sources(sales, sources.stock, sources.products, sources.stores))
-        assert "Broadcast" not in physical_plan(joined)
-        assert largest_share(joined) < 0.1
-        with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
-            assert largest_share(joined.select("*")) > 1 / 3
+        yield spark.range(600_000, numPartitions=16).selectExpr(
+            "DATE '2024-01-01' AS sale_date",
+            "concat('S', if(id % 3 = 0, 0, id % 2003)) AS store_id",
+            "concat('P', if(id % 3 = 0, 0, id % 701)) AS product_id",
+            "double(hash(id)) AS units",
+        )
+
+
+def test_a_hot_pair_in_the_sales_is_split(spark, hot_rows, steady_dir):
+    sources = read_sources(spark, steady_dir)
+    joined = star_join(Sources(hot_rows, sources.stock, sources.products, sources.stores))
+    assert "Broadcast" not in physical_plan(joined)
+    assert largest_share(joined) < 0.1
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_share(joined.select("*")) > 1 / 3
+
+
+def test_a_hot_group_is_split_when_it_gets_its_aggregates(hot_rows):
+    mean = F.avg("units").alias("mean")
+    plain = look_up(hot_rows, hot_rows.groupBy("product_id").agg(mean), ["product_id"], "mean")
+    split = with_group_values(hot_rows, ["product_id"], mean)
+    assert largest_share(split) < 0.1 < 1 / 3 < largest_share(plain)
+    assert_same_rows(split, plain)
+
+
+def test_a_hot_key_in_the_looked_up_table_is_split(hot_rows):
+    pairs = hot_rows.selectExpr("if(store_id = 'S5', NULL, store_id) store_id", "product_id")
+    arguments = (materialize(pairs.distinct()), hot_rows, SERIES_KEY, "units")
+    plain, split = look_up(*arguments), look_up_all(*arguments)
+    assert largest_share(split) < 0.1 < 1 / 3 < largest_share(plain)
+    assert_same_rows(split, plain)
