@@ -1,8 +1,8 @@
 """Statistics of a series' earlier periods. None reads the row's own period or a later one.
 
-A row holds its series' whole ``history`` and its own ``slot`` in it, so looking back is an array
-lookup and needs neither a sort nor a window. The statistics of a window read the columns ``lag_1``
-to ``lag_<window>``, of which those from before the history began are null.
+A row holds its series' array of ``demands`` and its own ``slot`` in it, so looking back is an
+array lookup and needs neither a sort nor a window. The statistics of a window read the columns
+``lag_1`` to ``lag_<window>``, of which those from before the history began are null.
 
 A feature set has hundreds of terms, which Spark takes in far faster as SQL text than call by call.
 """
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 def lag_columns(steps: Iterable[int]) -> dict[str, Column]:
     """``lag_<step>``: the demand that many periods before the row's."""
-    return {f"lag_{step}": F.expr(f"get(history, slot - {step})") for step in steps}
+    return {f"lag_{step}": F.expr(f"get(demands, slot - {step})") for step in steps}
 
 
 def recent(window: int) -> Column:
     """The array of the up to ``window`` demands before the row's."""
-    return F.expr(f"slice(history, slot - {_known(window)} + 1, {_known(window)})")
+    return F.expr(f"slice(demands, slot - {_known(window)} + 1, {_known(window)})")
 
 
 def rolling_mean(window: int) -> Column:

@@ -16,6 +16,7 @@ from shelfcast.functions import metrics
 from shelfcast.functions.numeric import floor_at_zero, total, zero_if_null
 from shelfcast.functions.quantiles import all_known, is_crossed, quantile_columns, quantile_labels
 from shelfcast.operators.histories import Histories
+from shelfcast.operators.joins import series_sized
 from shelfcast.operators.ranking import place
 from shelfcast.settings import QUANTILES, SERIES_KEY
 
@@ -54,8 +55,8 @@ def quantile_predictions(
 def with_actual_demand(forecasts: DataFrame, histories: Histories) -> DataFrame:
     """The forecasts of series and weeks that the panel covers, with their ``demand``."""
     covered = forecasts.where(F.col("week").isin(list(histories.periods)))
-    demand = F.get("history", histories.slot_of(F.col("week"))).alias("demand")
-    series = histories.rows.select(*SERIES_KEY, "history")
+    demand = F.get("demands", histories.slot_of(F.col("week"))).alias("demand")
+    series = series_sized(histories.rows.select(*SERIES_KEY, "demands"))
     return covered.join(series, list(SERIES_KEY)).select(*forecasts.columns, demand)
 
 

@@ -143,7 +143,7 @@ def _with_own_history(panel: DataFrame, features: FeatureSet) -> DataFrame:
 
 def _with_peer_histories(series: DataFrame, slots: range) -> DataFrame:
     """Add, under each peer feature's name, the mean history of the series' product or store."""
-    mean_history = F.expr(f"array({', '.join(f'avg(history[{slot}])' for slot in slots)})")
+    mean_history = F.expr(f"array({', '.join(f'avg(demands[{slot}])' for slot in slots)})")
     joined = series
     for name, owner in PEER_FEATURES.items():
         joined = with_group_values(joined, [owner], mean_history.alias(name), over=series)

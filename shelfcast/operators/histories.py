@@ -33,8 +33,8 @@ class Histories:
     """A panel with one row per series. A *slot* is a position in its list of periods.
 
     Attributes:
-        rows: The series' ids and two arrays with a value per slot: ``history`` holds the demand,
-            and ``sums`` the plain net units, null where there was no sales row.
+        rows: The series' ids and two arrays with a value per slot: ``demands`` has no gaps,
+            and ``sums`` holds the plain net units, null where there was no sales row.
         period: Name and type of the column that tells a panel row's period.
         periods: The dates, week labels or numbers that the slots stand for, ascending.
     """
@@ -66,7 +66,7 @@ class Histories:
         slots = self.observed if slots is None else slots
         known = self._period_list()
         following = next_period(F.try_element_at(known, F.lit(-1)), self.period.dataType)
-        demand, net_units = F.get("history", "slot"), F.get("sums", "slot")
+        demand, net_units = F.get("demands", "slot"), F.get("sums", "slot")
         return self.rows.withColumn("slot", F.explode(_array(slots, "int"))).withColumns(
             {
                 self.period.name: F.get(F.concat(known, F.array(following)), "slot"),
@@ -127,8 +127,8 @@ def grid_histories(sales: DataFrame) -> Histories:
 
     stores, products = (sold.select(key).where(F.isnotnull(key)).distinct() for key in SERIES_KEY)
     grid = assortment_grid(stores, products).join(sold, list(SERIES_KEY), "left")
-    history = F.coalesce("history", F.array_repeat(F.lit(0.0), len(labels)))
-    return Histories(grid.withColumn("history", history), WEEK_LABEL, list(labels.values()))
+    demands = F.coalesce("demands", F.array_repeat(F.lit(0.0), len(labels)))
+    return Histories(grid.withColumn("demands", demands), WEEK_LABEL, list(labels.values()))
 
 
 def _observed_weeks(sales: DataFrame) -> tuple[Column, dict]:
@@ -149,8 +149,8 @@ def _sum_into_slots(entries: DataFrame, keys: Sequence[str], slots: int, demand:
     """Total ``net_units`` by series and ``slot``; ``demand`` is the SQL from a sum to a demand."""
     if slots <= _MAX_WEEKS_SHUFFLED_WIDE:
         terms = [f"sum(net_units) FILTER (WHERE slot = {slot})" for slot in range(slots)]
-        sums, history = _array(terms, "double"), _array(map(demand.format, terms), "double")
-        return entries.groupBy(*keys).agg(sums.alias("sums"), history.alias("history"))
+        sums, demands = _array(terms, "double"), _array(map(demand.format, terms), "double")
+        return entries.groupBy(*keys).agg(sums.alias("sums"), demands.alias("demands"))
     return (
         entries.where(F.isnotnull("slot"))
         .groupBy(*keys, "slot")
@@ -158,7 +158,7 @@ def _sum_into_slots(entries: DataFrame, keys: Sequence[str], slots: int, demand:
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "net_units"))).alias("sums"))
         .withColumn("sums", F.expr(f"transform(sequence(0, {slots - 1}), slot -> sums[slot])"))
-        .withColumn("history", F.expr(f"transform(sums, units -> {demand.format('units')})"))
+        .withColumn("demands", F.expr(f"transform(sums, units -> {demand.format('units')})"))
     )
 
 

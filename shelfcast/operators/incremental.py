@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import positive_part, zero_if_null
 from shelfcast.operators.features import history_columns, with_features
 from shelfcast.operators.histories import calendar_histories, sum_entries
-from shelfcast.operators.joins import look_up, stack, with_group_values
+from shelfcast.operators.joins import look_up, series_sized, stack, with_group_values
 from shelfcast.operators.weekly import weekly_totals, within
 from shelfcast.session import materialize
 from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
@@ -38,7 +38,7 @@ def merge_into_panel(table: KeyedTable, load: str, sales: DataFrame, history: Da
     stored = table.read().select(*PANEL_KEY, F.struct("net_units").alias("stored"))
     changed = (
         arrived.select(*PANEL_KEY, "net_units")
-        .join(stored, PANEL_KEY, "left")
+        .join(series_sized(stored), PANEL_KEY, "left")
         .where(F.isnotnull("net_units") | F.isnull("stored"))
         .withColumn("net_units", F.col("net_units") + zero_if_null("stored.net_units"))
         .withColumn("demand", positive_part("net_units"))
@@ -57,7 +57,7 @@ def panel_changes(table: KeyedTable, load: str) -> DataFrame:
         .when(F.col("before") != F.struct("demand", "is_imputed"), "updated")
         .otherwise("unchanged")
     )
-    compared = table.read().join(before, PANEL_KEY, "left")
+    compared = table.read().join(series_sized(before), PANEL_KEY, "left")
     return compared.select(
         *PANEL_KEY,
         "demand",
@@ -103,7 +103,8 @@ def merge_into_features(
 def with_is_new(table: KeyedTable, load: str) -> DataFrame:
     """The current rows, with whether their key was absent before a load."""
     before = table.read(before=load).select(*table.keys, F.lit(False).alias("is_new"))
-    return table.read().join(before, list(table.keys), "left").fillna({"is_new": True})
+    compared = table.read().join(series_sized(before), list(table.keys), "left")
+    return compared.fillna({"is_new": True})
 
 
 def _first_stale_weeks(stored: DataFrame, arrived: DataFrame, history: DateRange) -> DataFrame:

@@ -35,6 +35,14 @@ def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> None:
         raise RepeatedKeyError(f"{table} repeats the key {repeat.asDict()}")
 
 
+def series_sized(rows: DataFrame) -> DataFrame:
+    """Mark a join of two tables that both grow with the series, so that neither is broadcast.
+
+    Such tables compress so well that millions of rows can pass for small.
+    """
+    return rows.hint("merge")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Append some columns of ``table``; they are null where a key is null or unknown."""
     joined = rows.join(table.select(*keys, *columns), list(keys), "left")

@@ -60,7 +60,7 @@ def outlier_weeks(weekly: DataFrame, by: Sequence[str], value: str) -> DataFrame
 
 def series_outliers(histories: Histories) -> DataFrame:
     """The panel rows strictly outside their own series' fences, filled zeros included."""
-    panel = histories.transform(with_fences, "history").unfold()
+    panel = histories.transform(with_fences, "demands").unfold()
     judged = _judged(panel, [*SERIES_KEY, "week", "demand", "is_imputed"], "demand")
     return judged.where(F.isnotnull("direction"))
 

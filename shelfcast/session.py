@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,8 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="shelfcast-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if context.getCheckpointDir() is None:
+        in_use = context.getCheckpointDir()
+        if in_use is None or urlparse(folder).path not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -12,6 +12,7 @@ from shelfcast.functions.numeric import floor_at_zero, positive_part, total
 from shelfcast.operators.baselines import BASELINE_WEEKS
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.histories import Histories
+from shelfcast.operators.joins import series_sized
 from shelfcast.operators.outliers import with_fences
 from shelfcast.operators.weekly import weekly_entries, weekly_totals, within
 from shelfcast.settings import SERIES_KEY, DateRange
@@ -64,7 +65,7 @@ def outlier_alerts_job(
     spark = sales.sparkSession
     fence_schema = "store_id string, product_id string, upper_fence double"
     fences = KeyedTable(spark, f"{folder}/fences", fence_schema, SERIES_KEY)
-    fences.merge("history", with_fences(past.rows, "history"))
+    fences.merge("history", with_fences(past.rows, "demands"))
     alert_schema = f"{_WEEK_SCHEMA}, units double, upper_fence double"
     alerts = KeyedTable(spark, f"{folder}/alerts", alert_schema, _WEEK_KEY)
 
@@ -97,7 +98,8 @@ def estimate_accuracy_job(sales: DataFrame, estimates: DataFrame, folder: str) -
 
     def rescore(load: str, weeks: list) -> None:
         is_due = F.col("week").isin(weeks)
-        judged = medians.where(is_due).join(actuals.read().where(is_due), _WEEK_KEY, "left")
+        sold = series_sized(actuals.read().where(is_due))
+        judged = medians.where(is_due).join(sold, _WEEK_KEY, "left")
         accuracy.merge(load, score(judged.withColumn("demand", positive_part("net_units"))))
 
     def apply(load: str, changed: DataFrame) -> None:
@@ -112,10 +114,10 @@ def estimate_accuracy_job(sales: DataFrame, estimates: DataFrame, folder: str) -
         .withColumn("week", F.explode(F.lit(estimated).cast("array<date>")))
         .select("week", F.date_add("week", F.col("id").cast("int")).alias("sale_date"))
     )
-    sold = (
+    running = (
         sales.dropna(subset=list(SERIES_KEY))
         .join(F.broadcast(calendar), "sale_date")
         .groupBy(*_WEEK_KEY)
         .agg(total("units").alias("net_units"))
     )
-    return StreamJob(sold, apply, accuracy, folder)
+    return StreamJob(running, apply, accuracy, folder)
