@@ -1,3 +1,19 @@
 """Weekly demand forecasting and replenishment for store chains, on Apache Spark."""
 
-__version__ = "0.1.0"
+from shelfcast.learning.booster import QuantileBooster
+from shelfcast.plans.exploration import exploratory_analysis_run
+from shelfcast.plans.runs import forecast_and_order_run, run_inference
+from shelfcast.session import build_session
+from shelfcast.settings import BoostingSettings, DateRange, FeatureSet, RunSettings
+
+__all__ = [
+    "BoostingSettings",
+    "DateRange",
+    "FeatureSet",
+    "QuantileBooster",
+    "RunSettings",
+    "build_session",
+    "exploratory_analysis_run",
+    "forecast_and_order_run",
+    "run_inference",
+]

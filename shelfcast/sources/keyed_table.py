@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 
-_MARKER = re.compile(r"/_version=(\d+)/_load-([^/]*)$")
+_MARKER = re.compile(r"/_version=(?P<version>\d+)/_load-(?P<load>[^/]*)$")
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,10 @@ class KeyedTable:
     that stops halfway is invisible, and a load that is offered again is skipped.
 
     Every ``snapshot_every``-th load writes the whole table instead, which bounds the folders that
-    a reader opens. Earlier folders are then only needed to read old versions, and are left to the
-    owner's retention policy. Keys are never null; a table without ``keys`` is append-only.
+    a reader opens. Folders from before the last snapshot but one serve only to read old versions
+    and to recognise their loads, and the owner may delete them.
+
+    Keys are never null; a table without ``keys`` is append-only.
     """
 
     spark: SparkSession
@@ -35,35 +37,36 @@ class KeyedTable:
     keys: Sequence[str] = ()
     snapshot_every: int = 16
 
-    def loads(self) -> list[str]:
-        """The names of the finished loads, oldest first."""
+    def loads(self) -> dict[str, int]:
+        """The version number of each finished load."""
         markers = map(_MARKER.search, files.glob(self.spark, f"{self.path}/_version=*/_load-*"))
-        return [unquote(found[2]) for found in sorted(markers, key=lambda found: int(found[1]))]
+        return {unquote(found["load"]): int(found["version"]) for found in markers}
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from before a load, whether or not it has finished."""
         loads = self.loads()
-        versions = loads.index(before) if before in loads else len(loads)
+        versions = loads.get(before, _next_version(loads))
         if versions == 0:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self._without_marks(self._latest(versions))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one finished load added to an append-only table."""
-        return self._without_marks(self._stored([self.loads().index(load)]))
+        return self._without_marks(self._stored([self.loads()[load]]))
 
     def merge(self, load: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the keys in ``removed``, unless already done."""
         loads = self.loads()
         if load in loads:
             return
-        version, folder = len(loads), self._folder(len(loads))
+        version = _next_version(loads)
         changes = rows.to(self._type).withColumn("_removed", F.lit(False))
         if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if self.keys and version > 0 and version % self.snapshot_every == 0:
             changes = self._overlay(self._latest(version), changes).where(~F.col("_removed"))
+        folder = self._folder(version)
         changes.drop("_version").write.mode("overwrite").parquet(folder)
         files.write_text(self.spark, f"{folder}/_load-{quote(load, safe='')}", "")
 
@@ -100,3 +103,7 @@ class KeyedTable:
     @staticmethod
     def _without_marks(changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_removed")).drop("_removed", "_version")
+
+
+def _next_version(loads: dict[str, int]) -> int:
+    return max(loads.values(), default=-1) + 1

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pandas as pd
 import pytest
 
+from shelfcast import forecast_and_order_run
 from shelfcast.cli import main
 from shelfcast.operators.joins import RepeatedKeyError
 from shelfcast.plans import deliveries, exploration_sql, quality, stock_sql
@@ -104,6 +105,7 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
         lambda: BoostingSettings(learning_rate=0),
         lambda: RunSettings(folds=0),
         lambda: RunSettings(features=FeatureSet("no first lag", (2,), (2,))),
+        lambda: forecast_and_order_run(Mock(), "unread", settings=RunSettings(quantiles=(0.5,))),
     ],
 )
 def test_senseless_settings_are_refused(build):

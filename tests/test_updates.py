@@ -1,6 +1,7 @@
 """Stored tables under many loads, repeated loads and stops. The tests stage the failures."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,6 +65,10 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         assert as_tuples(table.read(before=f"load {load}/x")) == sorted(versions[load].items())
     opened = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert opened == {"_version=6", "_version=7"}
+    for expired in range(3):
+        shutil.rmtree(tmp_path / f"_version={expired}")
+    table.merge("after clean-up", spark.createDataFrame([(0, 99)], table.schema))
+    assert as_tuples(table.read()) == sorted({**versions[-1], 0: 99}.items())
 
 
 @pytest.mark.parametrize(
