@@ -45,8 +45,8 @@ class NgramHasher:
     Character n-grams run across words and include the line feed that is put after each text.
     """
 
-    word_orders: tuple[int, ...] = (1, 2)
-    char_orders: tuple[int, ...] = (2, 3)
+    word_orders: tuple[int, ...] = (1, 2, 3)
+    char_orders: tuple[int, ...] = (3,)
     bits: int = 18
     lowercase: bool = False
 

@@ -30,7 +30,7 @@ class EmbeddingSettings:
         hasher: The n-grams that get a vector.
         dimensions: The length of those vectors.
         epochs: Passes of stochastic gradient descent over the sample.
-        learning_rate: The first step of each vector; Adagrad shortens the later ones.
+        learning_rate: The size of the first step. Steps shrink evenly to nothing.
         sample: The bound on the labelled documents to learn from.
         seed: Fixes the starting weights and the order of the documents.
     """
@@ -86,28 +86,21 @@ def fit_embedding_classifier(
     """
     texts, values = collect_sample(labelled_sample(docs, labels, [label], settings.sample), [label])
     rows, targets = settings.hasher.shares(texts), np.eye(_CLASSES, dtype=np.float32)
-    random, rate = np.random.default_rng(settings.seed), np.float32(settings.learning_rate)
+    random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((settings.hasher.size, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, _CLASSES))
     output, biases = output.astype(np.float32), np.zeros(_CLASSES, np.float32)
-    # Adagrad's sums of squared gradients. A bucket's gradient is scaled by its small share.
-    bucket_history = np.full(settings.hasher.size, 1e-5, np.float32)
-    output_history, bias_history = np.ones_like(output), np.ones_like(biases)
-
-    for _ in range(settings.epochs):
-        for row in random.permutation(len(rows)):
-            buckets, shares = rows[row]
-            vectors = embeddings.take(buckets, axis=0)
-            mean = shares @ vectors
-            error = softmax(mean @ output + biases) - targets[int(values[row, 0] > 0)]
-            mean_gradient, output_gradient = output @ error, np.outer(mean, error)
-
-            history = bucket_history.take(buckets) + shares**2 * (mean_gradient @ mean_gradient)
-            bucket_history[buckets] = history
-            steps = (rate * shares / np.sqrt(history))[:, None]
-            embeddings[buckets] = vectors - np.dot(steps, mean_gradient[None])
-            output_history += output_gradient**2
-            output -= rate * output_gradient / np.sqrt(output_history)
-            bias_history += error**2
-            biases -= rate * error / np.sqrt(bias_history)
+
+    order = np.concatenate([random.permutation(len(rows)) for _ in range(settings.epochs)])
+    rates = np.linspace(settings.learning_rate, 0, len(order), endpoint=False, dtype=np.float32)
+    for row, rate in zip(order, rates):
+        buckets, shares = rows[row]
+        vectors = embeddings.take(buckets, axis=0)
+        mean = shares @ vectors
+        error = softmax(mean @ output + biases) - targets[int(values[row, 0] > 0)]
+        # Scaled so that the mean moves equally far whether the text has few n-grams or many.
+        steps = shares * (rate / max(shares @ shares, np.finfo(np.float32).eps))
+        embeddings[buckets] = vectors - np.dot(steps[:, None], (output @ error)[None])
+        output -= rate / (1 + mean @ mean) * np.outer(mean, error)
+        biases -= rate / (1 + mean @ mean) * error
     return EmbeddingClassifier(settings.hasher, embeddings, output, biases)
