@@ -4,13 +4,14 @@ Categories are predicted one after another, each by a logistic regression on the
 on the probabilities of the categories before it. In training those probabilities come from models
 that never saw the row, so a later link learns how far they can really be trusted.
 
-A few words make a long text toxic. So a link reads whether an n-gram is present, not its share,
-and only those n-grams that go with its category far more often than chance allows.
+A link reads only the n-grams that go with its category far more often than chance allows. Each
+has a value from 0 to 1 for how far the text outdoes other texts of its length in using it. So one
+slur counts in full however long the text is, and a merely suggestive n-gram only if it piles up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of
+from shelfcast.llm.arrays import bounds_of, run_sums
 from shelfcast.llm.logistic import Logistic, fit_logistic
-from shelfcast.llm.ngrams import NO_NGRAM, NgramHasher, Occurrences
+from shelfcast.llm.ngrams import NO_NGRAM, Counts, NgramHasher
 from shelfcast.llm.samples import SampleBound, collect_sample, labelled_sample
 from shelfcast.llm.texts import text_or_empty, text_portions, with_computed
 
@@ -31,6 +32,10 @@ CATEGORY_WORDS = {
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
     "threat": ("hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
+# An n-gram has the value one half where a text uses it this many times as often as is usual.
+_STRIKING_EXCESS = 100
+# The uses outside a category that an n-gram is credited with beyond those in the sample.
+_SMOOTHING = 0.25
 
 
 @dataclass(frozen=True)
@@ -41,24 +46,28 @@ class ChainSettings:
         hasher: The n-grams that links choose their features from.
         features_per_link: The most n-grams that one link reads.
         min_evidence: The likelihood-ratio statistic that an n-gram needs. By chance about one in
-            a hundred million reaches the default.
+            30,000 reaches the default.
         l2: The penalty on squared weights.
         folds: Parts of the sample for the out-of-fold probabilities.
         sample: The bound on the labelled documents to learn from.
     """
 
-    hasher: NgramHasher = NgramHasher((1, 2), (5,), bits=22, lowercase=True)
+    hasher: NgramHasher = NgramHasher((1,), (5,), bits=22, lowercase=True)
     features_per_link: int = 512
-    min_evidence: float = 32.0
-    l2: float = 0.3
+    min_evidence: float = 16.0
+    l2: float = 0.1
     folds: int = 3
     sample: SampleBound = SampleBound()
 
 
 class Link(NamedTuple):
-    """One category's model. Its features are these ``buckets``, then the earlier categories."""
+    """One category's model. Its features are these ``buckets``, then the earlier categories.
+
+    ``usual_shares`` are the buckets' shares of the n-grams in texts outside the category.
+    """
 
     buckets: np.ndarray
+    usual_shares: np.ndarray
     model: Logistic
 
 
@@ -78,10 +87,10 @@ class ClassifierChain:
         read = np.unique(np.concatenate([link.buckets for link in self.links.values()]))
 
         def score(texts: pa.Array) -> dict[str, np.ndarray]:
-            present = _presence(self.hasher.occurrences(texts), len(texts), read, self.hasher)
-            scores = {}
+            ngrams, scores = self.hasher.counts(texts), {}
+            uses, sizes = _uses(ngrams, read, self.hasher), run_sums(ngrams.counts, ngrams.bounds)
             for category, link in self.links.items():
-                own = present[:, np.searchsorted(read, link.buckets)]
+                own = _excess(uses[:, read.searchsorted(link.buckets)], sizes, link.usual_shares)
                 features = np.column_stack([own, *scores.values()])
                 scores[f"{category}_score"] = link.model.probabilities(features)
             return scores
@@ -128,8 +137,8 @@ def fit_toxicity_chain(
 
 def _fit(sample: DataFrame, categories: Sequence[str], settings: ChainSettings) -> ClassifierChain:
     texts, values = collect_sample(sample, categories)
-    ngrams = _distinct_ngrams(texts, settings.hasher)
-    folds = np.arange(len(texts)) % settings.folds
+    ngrams = _count_all(texts, settings.hasher)
+    sizes, folds = run_sums(ngrams.counts, ngrams.bounds), np.arange(len(texts)) % settings.folds
     # One model without each fold, and lastly the one on all rows.
     training_sets = [folds != fold for fold in range(settings.folds + 1)]
     texts_with = [_texts_with(ngrams, rows, settings.hasher) for rows in training_sets]
@@ -138,25 +147,24 @@ def _fit(sample: DataFrame, categories: Sequence[str], settings: ChainSettings)
         out_of_fold = np.zeros(len(texts))
         for rows, totals in zip(training_sets, texts_with):
             buckets = _telling_buckets(ngrams, rows, is_member, totals, settings)
-            present = _presence([ngrams], len(texts), buckets, settings.hasher)
-            features = np.column_stack([present, *earlier])
+            uses, outside = _uses(ngrams, buckets, settings.hasher), rows & ~is_member
+            usual = (uses[outside].sum(axis=0) + _SMOOTHING) / max(sizes[outside].sum(), 1)
+            features = np.column_stack([_excess(uses, sizes, usual), *earlier])
             model = fit_logistic(features[rows], is_member[rows], settings.l2)
             out_of_fold[~rows] = model.probabilities(features[~rows])
-        links[category] = Link(buckets, model)
+        links[category] = Link(buckets, usual, model)
         earlier.append(out_of_fold)
     return ClassifierChain(settings.hasher, links)
 
 
-def _distinct_ngrams(texts: pa.Array, hasher: NgramHasher) -> Occurrences:
-    buckets, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-    for portion in text_portions(texts):
-        counted = hasher.counts(texts[portion])
-        buckets.append(counted.buckets)
-        sizes.append(np.diff(counted.bounds))
-    return Occurrences(np.concatenate(buckets), bounds_of(np.concatenate(sizes)))
+def _count_all(texts: pa.Array, hasher: NgramHasher) -> Counts:
+    parts = [hasher.counts(texts[portion]) for portion in [slice(0), *text_portions(texts)]]
+    buckets, counts, bounds = zip(*parts)
+    sizes = np.concatenate([np.diff(part) for part in bounds])
+    return Counts(np.concatenate(buckets), np.concatenate(counts), bounds_of(sizes))
 
 
-def _texts_with(ngrams: Occurrences, rows: np.ndarray, hasher: NgramHasher) -> np.ndarray:
+def _texts_with(ngrams: Counts, rows: np.ndarray, hasher: NgramHasher) -> np.ndarray:
     """Per bucket, how many of the marked texts have it."""
     counts = np.zeros(hasher.size, np.int32)
     np.add.at(counts, ngrams.buckets[rows.repeat(np.diff(ngrams.bounds))], np.int32(1))
@@ -164,7 +172,7 @@ def _texts_with(ngrams: Occurrences, rows: np.ndarray, hasher: NgramHasher) -> n
 
 
 def _telling_buckets(
-    ngrams: Occurrences,
+    ngrams: Counts,
     rows: np.ndarray,
     is_member: np.ndarray,
     totals: np.ndarray,
@@ -184,13 +192,17 @@ def _telling_buckets(
     return np.sort(buckets[best])
 
 
-def _presence(
-    found: Iterable[Occurrences], texts: int, wanted: np.ndarray, hasher: NgramHasher
-) -> np.ndarray:
-    """Whether each text has each of the ``wanted`` buckets, which are ascending."""
-    present, is_wanted = np.zeros((texts, len(wanted)), bool), np.zeros(hasher.size, bool)
-    is_wanted[wanted] = True
-    for buckets, bounds in found:
-        hits = np.flatnonzero(is_wanted[buckets])
-        present[bounds.searchsorted(hits, "right") - 1, wanted.searchsorted(buckets[hits])] = True
-    return present
+def _uses(ngrams: Counts, wanted: np.ndarray, hasher: NgramHasher) -> np.ndarray:
+    """How often each text has each of the ``wanted`` buckets, which are ascending."""
+    uses = np.zeros((len(ngrams.bounds) - 1, len(wanted)), np.float32)
+    if len(wanted):
+        is_wanted = np.zeros(hasher.size, bool)
+        is_wanted[wanted] = True
+        hits = np.flatnonzero(is_wanted[ngrams.buckets])
+        texts = ngrams.bounds.searchsorted(hits, "right") - 1
+        uses[texts, wanted.searchsorted(ngrams.buckets[hits])] = ngrams.counts[hits]
+    return uses
+
+
+def _excess(uses: np.ndarray, sizes: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:
+    return uses / (uses + _STRIKING_EXCESS * np.outer(np.maximum(sizes, 1), usual_shares))
