@@ -32,6 +32,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`write_text` by way of a rename, so that a stop never leaves half a file."""
+    write_text(spark, f"{path}.next", text)
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    target = system.makeQualified(location)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), system.getConf())
+    context.rename(target.suffix(".next"), target, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     return read_bytes(spark, path).decode()

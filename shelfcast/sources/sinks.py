@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfcast.session import output_folder
+from shelfcast.sources import files
 
 # Standard quoting, and white space kept: ids that differ by a trailing space are different ids.
 _CSV_OPTIONS = {
@@ -24,7 +26,8 @@ _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, optionally with a subfolder per value of some columns."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def write_scratch(rows: DataFrame) -> DataFrame:
@@ -36,8 +39,23 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, output_folder(rows.sparkSession, None))
 
 
+def write_scratch_parts(rows: DataFrame, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """:func:`write_scratch` as one table, with its own size, per name in ``column``."""
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = output_folder(spark, None)
+    rows.write.partitionBy(column).parquet(folder)
+    parts = {name: files.glob(spark, f"{folder}/{column}={name}") for name in names}
+    return {name: spark.read.schema(schema).parquet(*paths) for name, paths in parts.items()}
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a folder of CSV files with headers, one per task. Every value reads back exactly."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write a folder of CSV files with headers, one per task. Every value reads back exactly.
+
+    Several tasks can read one of the files, unless some value holds a line break.
+    """
+    texts = F.concat_ws("", *(rows[name] for name, kind in rows.dtypes if kind == "string"))
+    written = Observation()
+    watched = rows.observe(written, F.count_if(texts.contains("\n") | texts.contains("\r")))
+    watched.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS)
-    return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(path, multiLine=any(written.get.values()), nullValue=_UNUSED_NULL_MARKER)
