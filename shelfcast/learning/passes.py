@@ -1,7 +1,7 @@
-"""One pass over the training blocks: tasks count, Spark sums the counts, and the sums decide.
+"""Boosting over the whole cluster: in each pass tasks count, Spark sums, and the sums decide.
 
-Only splits and leaf values leave the executors. A pass keeps no state of its own, so a lost task
-is simply run again.
+All models share every pass. Only splits and leaf values leave the executors. A pass keeps no state
+of its own, so a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -18,208 +18,176 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.learning.binning import BLOCK_SCHEMA, Batches
+from shelfcast.learning.binning import BLOCK_SCHEMA, Batches, Block, read_blocks
 from shelfcast.learning.kernels import (
-    BANDS,
     BINS,
     SIDES,
+    Learner,
+    Trees,
     add_trees,
-    count_by_leaf,
+    count_bands,
+    count_sides,
     leaf_numbers,
-    leaf_quantiles,
-    residual_bands,
-    sided_bins,
-    split_scores,
+    merge_bands,
 )
-from shelfcast.settings import BoostingSettings
+from shelfcast.session import materialize
 
-# No task adds up more partial counts per step than this; beyond it they are summed in layers.
+# No task adds up more partial counts per model than this; beyond it they are summed in layers.
 MAX_FAN_IN = 64
-_COUNTS_SCHEMA = "step int, item_type string, counts binary"
+_COUNTS_SCHEMA = "model int, item_type string, counts binary"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class Step(NamedTuple):
-    """A wave of equally deep trees, each due a split among its ``candidates``, or its leaves."""
-
-    number: int
-    features: np.ndarray
-    cuts: np.ndarray
-    candidates: np.ndarray | None
-    seed: tuple[int, ...]
-
-
-class ModelWork(NamedTuple):
-    """One model's part of a pass.
+class Progress(NamedTuple):
+    """What tasks need to bring the residuals in the blocks up to date.
 
     Attributes:
-        slot: The model's row of residuals in its fit's blocks.
-        unit: The size of a typical residual.
-        unapplied: Features, cuts and leaf values of the finished trees that the stored residuals
-            do not reflect yet.
+        unapplied: Each learner's finished trees that the stored residuals do not reflect yet.
+        is_own: Whether each learner has its own row of stored residuals. Until the first
+            checkpoint they share the misses of the first guess.
     """
 
-    fit: int
-    slot: int
-    quantile: float
-    unit: float
-    unapplied: Sequence[np.ndarray]
-    steps: Sequence[Step]
-
-
-def run_pass(
-    blocks: DataFrame, tasks: int, work: Sequence[ModelWork], settings: BoostingSettings
-) -> dict[int, np.ndarray]:
-    """Per step, a row for each tree: its leaf values, or its best ``(candidate, cut)``."""
-    counts = blocks.mapInArrow(partial(_count, work), _COUNTS_SCHEMA)
-    steps = sum(len(model.steps) for model in work)
-    senders, sender = tasks, F.spark_partition_id()
-    while senders > MAX_FAN_IN:
-        senders = math.ceil(senders / MAX_FAN_IN)
-        receiver = F.col("step") * senders + sender % senders
-        counts = counts.withColumn("receiver", receiver).repartitionById(tasks, "receiver")
-        counts = counts.mapInArrow(_combine, _COUNTS_SCHEMA)
-    decide = partial(
-        _decide,
-        [model._replace(unapplied=()) for model in work],
-        settings.l2,
-        settings.learning_rate,
-        settings.random_strength,
-    )
-    decided = counts.repartitionById(min(steps, tasks), "step")
-    rows = decided.mapInArrow(decide, "step int, trees int, outcome binary").collect()
-    return {row.step: np.frombuffer(row.outcome).reshape(row.trees, -1) for row in rows}
+    learners: Sequence[Learner]
+    unapplied: Sequence[Trees]
+    is_own: bool
 
+    def replay(self, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The number, the bins and the current residuals of each learner of a block's fold."""
+        own = [model for model, learner in enumerate(self.learners) if learner.fold == block.fold]
+        for slot, model in enumerate(own):
+            learner, (features, cuts, values) = self.learners[model], self.unapplied[model]
+            if self.is_own:
+                stored = block.residuals[slot]
+            else:
+                stored = block.residuals[learner.residual] - np.float32(learner.base)
+            bins = block.bins[learner.columns]
+            yield model, bins, add_trees(stored, bins, features, cuts, -values)
 
-def apply_trees(blocks: DataFrame, work: Sequence[ModelWork]) -> DataFrame:
-    """The blocks with each model's unapplied trees taken off its residuals."""
-    return blocks.mapInArrow(partial(_apply, work), BLOCK_SCHEMA)
 
+class Step(NamedTuple):
+    """A pass for one ``tree`` of every model. ``splits`` has each one's levels so far."""
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
+    tree: int
+    depth: int
+    splits: np.ndarray
 
+    @property
+    def level(self) -> int:
+        """The level to split; at the tree's depth it is due its leaf values instead."""
+        return self.splits.shape[1]
 
-def _unpack(block: dict, work: Sequence[ModelWork]) -> tuple[np.ndarray, np.ndarray, list]:
-    """A block's bins and copies, and the current residuals of each model of its fit."""
-    copies = np.frombuffer(block["copies"])
-    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(copies))
-    stored = np.frombuffer(block["residuals"], np.float32).reshape(-1, len(copies))
-    residuals = []
-    for model in work:
-        if model.fit == block["fit"]:
-            features, cuts, values = model.unapplied
-            residuals.append((model, add_trees(stored[model.slot], bins, features, cuts, -values)))
-    return bins, copies, residuals
 
+def grow_by_passes(
+    blocks: DataFrame,
+    tasks: int,
+    learners: Sequence[Learner],
+    trees: Sequence[Trees],
+    stops: Sequence[int],
+) -> Iterator[list[Trees]]:
+    """Every learner's trees after each number of rounds in ``stops``.
 
-def _apply(work: Sequence[ModelWork], batches: Batches) -> Batches:
-    for batch in batches:
-        for block in batch.to_pylist():
-            _, _, residuals = _unpack(block, work)
-            block["residuals"] = np.array([values for _, values in residuals]).tobytes()
-            yield pa.RecordBatch.from_pylist([block], batch.schema)
+    Tasks replay the trees that the stored residuals do not reflect yet. At each stop the residuals
+    are stored anew, which keeps that replay short.
+    """
+    blocks, applied, depth = blocks.persist(), 0, trees[0].features.shape[1]
+
+    def progress() -> Progress:
+        return Progress(learners, [own.since(applied) for own in trees], applied > 0)
+
+    try:
+        for stop in stops:
+            for tree in range(len(trees[0].features), stop):
+                splits = np.empty((len(learners), 0, 2), np.int64)
+                for _ in range(depth):
+                    chosen = run_pass(blocks, tasks, progress(), Step(tree, depth, splits))
+                    splits = np.concatenate([splits, chosen.astype(np.int64)[:, None]], axis=1)
+                values = run_pass(blocks, tasks, progress(), Step(tree, depth, splits))
+                added = zip(splits[..., 0], splits[..., 1], values)
+                trees = [earlier.then(new) for earlier, new in zip(trees, added)]
+            yield trees
+            if stop < stops[-1]:
+                current = materialize(blocks.mapInArrow(partial(_apply, progress()), BLOCK_SCHEMA))
+                blocks.unpersist()
+                blocks, applied = current.persist(), stop
+    finally:
+        blocks.unpersist()
+
+
+def run_pass(blocks: DataFrame, tasks: int, progress: Progress, step: Step) -> np.ndarray:
+    """A row per model: its best ``(feature, cut)``, or its leaf values."""
+    counts = blocks.mapInArrow(partial(_count, progress, step), _COUNTS_SCHEMA)
+    senders, sender = tasks, F.spark_partition_id()
+    while senders > MAX_FAN_IN:
+        senders = math.ceil(senders / MAX_FAN_IN)
+        receiver = F.col("model") * senders + sender % senders
+        counts = counts.withColumn("receiver", receiver).repartitionById(tasks, "receiver")
+        counts = counts.mapInArrow(partial(_combine, step), _COUNTS_SCHEMA)
+    summed = counts.repartitionById(min(len(progress.learners), tasks), "model")
+    decide = partial(_decide, progress.learners, step)
+    rows = summed.mapInArrow(decide, "model int, outcome array<double>").collect()
+    return np.array([outcome for _, outcome in sorted(rows)])
 
 
-def _shape(step: Step) -> tuple[int, int, int, int]:
-    trees, level = step.features.shape
-    if step.candidates is None:
-        return trees, 1, 2**level, BANDS
-    return trees, step.candidates.shape[1], 2**level, SIDES * BINS
+def _apply(progress: Progress, batches: Batches) -> Batches:
+    for block in read_blocks(batches):
+        current = np.array([residuals for *_, residuals in progress.replay(block)])
+        yield block._replace(residuals=current).to_batch()
 
 
-def _count(work: Sequence[ModelWork], batches: Batches) -> Batches:
+def _count(progress: Progress, step: Step, batches: Batches) -> Batches:
     totals: dict[int, np.ndarray] = {}
-    for block in _rows(batches):
-        bins, copies, residuals = _unpack(block, work)
-        for model, values in residuals:
-            bands = residual_bands(values, model.unit)
-            sided = sided_bins(bins, bands)
-            for step in model.steps:
-                if step.number not in totals:
-                    totals[step.number] = np.zeros(_shape(step))
-                if step.candidates is None:
-                    _count_bands(totals[step.number], step, bins, bands, copies)
-                else:
-                    _count_sides(totals[step.number], step, bins, sided, copies, block["lots"])
+    for block in read_blocks(batches):
+        for model, bins, residuals in progress.replay(block):
+            features, cuts = step.splits[model].T
+            (leaves,) = leaf_numbers(bins, features[None], cuts.astype(np.uint8)[None])
+            if step.level == step.depth:
+                counts = count_bands(leaves, residuals, block.copies)
+            else:
+                sides = progress.learners[model].sides(residuals)
+                counts = count_sides(bins, leaves, sides, block.copies, step.level)
+            _add(totals, model, counts, step)
     return _send(totals)
 
 
-def _count_bands(
-    counts: np.ndarray, step: Step, bins: np.ndarray, bands: np.ndarray, copies: np.ndarray
-) -> None:
-    """For leaf values, every tree counts every row."""
-    trees = len(counts)
-    leaves = leaf_numbers(bins, step.features, step.cuts)
-    count_by_leaf(counts, leaves, bands[None], np.zeros((trees, 1), int), [copies] * trees)
-
-
-def _count_sides(
-    counts: np.ndarray,
-    step: Step,
-    bins: np.ndarray,
-    sided: np.ndarray,
-    copies: np.ndarray,
-    lots: int,
-) -> None:
-    """For splits, the wave's trees share out the lots, and move on by one at every level."""
-    trees, level = step.features.shape
-    own, length = (np.arange(trees)[:, None] + level) % lots, len(copies) // lots
-    # Cut into rows of one lot's length, a matrix holds a feature's lot in row feature * lots + lot.
-    bins, sided, copies = (values.reshape(-1, length) for values in (bins, sided, copies))
-    leaves = leaf_numbers(bins, step.features * lots + own, step.cuts)
-    own_copies = [copies[lot] for lot in own.flat]
-    count_by_leaf(counts, leaves, sided, step.candidates * lots + own, own_copies)
+def _add(totals: dict[int, np.ndarray], model: int, counts: np.ndarray, step: Step) -> None:
+    if step.level == step.depth:
+        totals[model] = merge_bands([totals.get(model, np.empty((2, 0))), counts.reshape(2, -1)])
+    else:
+        totals[model] = totals.get(model, 0.0) + counts.reshape(-1, 2**step.level, SIDES, BINS)
 
 
 def _send(totals: dict[int, np.ndarray]) -> Batches:
     """Counts in the narrowest type that holds them."""
-    for number, counts in totals.items():
+    for model, counts in totals.items():
         narrow = counts.astype(np.min_scalar_type(int(counts.max())))
         yield pa.record_batch(
             {
-                "step": pa.array([number], pa.int32()),
+                "model": pa.array([model], pa.int32()),
                 "item_type": [narrow.dtype.name],
                 "counts": [narrow.tobytes()],
             }
         )
 
 
-def _receive(batches: Batches) -> dict[int, np.ndarray]:
+def _receive(step: Step, batches: Batches) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
-    for part in _rows(batches):
-        counts = np.frombuffer(part["counts"], part["item_type"])
-        if part["step"] in totals:
-            totals[part["step"]] += counts
-        else:
-            totals[part["step"]] = counts.astype(np.float64)
+    for batch in batches:
+        for part in batch.to_pylist():
+            counts = np.frombuffer(part["counts"], part["item_type"]).astype(np.float64)
+            _add(totals, part["model"], counts, step)
     return totals
 
 
-def _combine(batches: Batches) -> Batches:
-    return _send(_receive(batches))
+def _combine(step: Step, batches: Batches) -> Batches:
+    return _send(_receive(step, batches))
 
 
-def _decide(
-    work: Sequence[ModelWork], l2: float, rate: float, random_strength: float, batches: Batches
-) -> Batches:
-    steps = {step.number: (model, step) for model in work for step in model.steps}
-    for number, counts in _receive(batches).items():
-        model, step = steps[number]
-        counts, quantile = counts.reshape(_shape(step)), model.quantile
-        if step.candidates is None:
-            outcome = leaf_quantiles(counts, quantile, l2) * model.unit * rate
+def _decide(learners: Sequence[Learner], step: Step, batches: Batches) -> Batches:
+    for model, counts in _receive(step, batches).items():
+        if step.level == step.depth:
+            outcome = learners[model].leaf_values(counts, step.depth)
         else:
-            scores = split_scores(counts, quantile, l2).reshape(len(counts), -1)
-            noise = np.random.default_rng(step.seed).standard_normal(scores.shape)
-            best = (scores + noise * random_strength * quantile * (1 - quantile)).argmax(axis=1)
-            outcome = np.column_stack(np.divmod(best, BINS))
-        yield pa.record_batch(
-            {
-                "step": pa.array([number], pa.int32()),
-                "trees": pa.array([len(counts)], pa.int32()),
-                "outcome": [outcome.astype(np.float64).tobytes()],
-            }
-        )
+            outcome = learners[model].best_split(counts, step.tree)
+        number = pa.array([model], pa.int32())
+        yield pa.record_batch({"model": number, "outcome": [np.array(outcome, np.float64)]})

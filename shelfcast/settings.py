@@ -73,15 +73,13 @@ class BoostingSettings:
     """Settings of the quantile booster.
 
     Attributes:
-        rounds: Trees per model.
+        rounds: Boosting rounds. Each fits one tree to the residuals that the earlier ones left.
         depth: Splits per tree; a tree has ``2 ** depth`` leaves.
         learning_rate: Share of a leaf's best correction that its tree applies.
         l2: Rows of zero correction added to every leaf, which shrinks the small ones.
         random_strength: Noise on split scores, in units of one row's gradient variance.
-        features_per_split: Features drawn at random to compete for each split.
-        min_split_rows: A wave's trees share out the rows only so far that each keeps this many.
-        seed: Fixes those draws and that noise.
-        checkpoint_interval: Trees after which the residuals are saved to shared storage.
+        seed: Fixes that noise.
+        checkpoint_interval: Rounds after which the progress is secured against lost executors.
     """
 
     rounds: int = 400
@@ -89,13 +87,11 @@ class BoostingSettings:
     learning_rate: float = 0.05
     l2: float = 5.0
     random_strength: float = 1.0
-    features_per_split: int = 3
-    min_split_rows: int = 10_000
     seed: int = 42
     checkpoint_interval: int = 100
 
     def __post_init__(self) -> None:
-        for name in ("rounds", "features_per_split", "min_split_rows", "checkpoint_interval"):
+        for name in ("rounds", "checkpoint_interval"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         if not 1 <= self.depth <= MAX_TREE_DEPTH:
@@ -105,11 +101,6 @@ class BoostingSettings:
         if min(self.l2, self.random_strength, self.seed) < 0:
             raise ValueError("l2, random_strength and seed cannot be negative")
 
-    @property
-    def trees_per_wave(self) -> int:
-        """Trees fitted to the same residuals: as many as add up to one full, safe step."""
-        return min(int(1 / self.learning_rate + 1e-9), self.rounds)
-
 
 GRID_BOOSTING = BoostingSettings(rounds=500, learning_rate=0.03, l2=3.0)
 
