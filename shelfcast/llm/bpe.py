@@ -86,18 +86,20 @@ def with_token_ids(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text")
     No special token is added, but one that is spelled out in a text is recognized. Null and empty
     texts give an empty array. Rows are independent, so repeated rows repeat.
     """
-    rows = docs.drop("token_ids")
+    kept = docs.drop("token_ids")
+    # Columns travel by position, as Spark would read a dot in a name as part of a path.
+    rows, place = kept.toDF(*map(str, range(len(kept.columns)))), kept.columns.index(text)
     schema = rows.withColumn("token_ids", F.lit(None).cast("array<int>")).schema
 
     def encode(batches: Batches) -> Batches:
         encoder = Encoder(tokenizer)
         for batch in batches:
-            texts = batch[text].cast(pa.string()).fill_null("")
+            texts = batch.column(place).cast(pa.string()).fill_null("")
             for portion in text_portions(texts, _PORTION_BYTES):
                 yield batch[portion].append_column("token_ids", encoder.encode(texts[portion]))
         encoder.forget()
 
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, schema).toDF(*kept.columns, "token_ids")
 
 
 def with_decoded_text(
