@@ -78,9 +78,11 @@ def repeated_ranges(
     of one id are ordered by their hash. Rows with the same id and text count as one document.
     """
     rank = (F.lit(0) if rank is None else rank).cast("long").alias("rank")
-    units = identified(docs, rank).mapInArrow(partial(_find_units, settings), _UNITS)
-    order = (F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "version", "start")
-    group = Window.partitionBy("digest").orderBy(*order)
+    order = (F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "version")
+    # Sorted, a task that is run again forms the same portions and so settles the same repeats.
+    ranked = identified(docs, rank).sortWithinPartitions(*order)
+    units = ranked.mapInArrow(partial(_find_units, settings), _UNITS)
+    group = Window.partitionBy("digest").orderBy(*order, "start")
     group = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_other_text, at_other_place = (
         F.col(name) != F.nth_value(name, 1).over(group) for name in ("version", "start")
@@ -116,8 +118,7 @@ def remove_repeats(
 
 def _find_units(settings: UnitSettings, batches: Batches) -> Batches:
     for batch in batch_portions(batches, "text", _PORTION_BYTES):
-        docs = batch.sort_by([(name, "ascending") for name in ("rank", "doc_id", "version")])
-        docs = docs.filter(~seen_before(docs["version"].to_numpy()))
+        docs = batch.filter(~seen_before(batch["version"].to_numpy()))
         parts = [_units_of(docs["text"], rows, settings) for rows in text_portions(docs["text"])]
         texts, digests, starts, ends = map(np.concatenate, zip(*parts))
         is_repeat = seen_before(digests)
