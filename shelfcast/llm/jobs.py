@@ -34,7 +34,8 @@ from shelfcast.llm.toxicity import fit_toxicity_chain
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 MIN_QUALITY_SCORE = 0.3
-MAX_HARMLESS_SCORE = 0.5
+# Keeping a toxic document is taken to cost three times as much as losing a harmless one.
+MAX_HARMLESS_SCORE = 0.25
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -115,7 +116,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is more likely toxic than not, and its score in every category."""
+    """Whether each document counts as toxic, and its score in every category."""
     docs = _documents(spark, folder)
     chain = fit_toxicity_chain(docs, read_corpus_table(spark, folder, "labels"))
     is_toxic = (F.col("toxic_score") > MAX_HARMLESS_SCORE).alias("is_toxic")

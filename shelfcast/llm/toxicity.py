@@ -34,8 +34,6 @@ CATEGORY_WORDS = {
 }
 # An n-gram has the value one half where a text uses it this many times as often as is usual.
 _STRIKING_EXCESS = 100
-# The uses outside a category that an n-gram is credited with beyond those in the sample.
-_SMOOTHING = 0.25
 
 
 @dataclass(frozen=True)
@@ -148,7 +146,7 @@ def _fit(sample: DataFrame, categories: Sequence[str], settings: ChainSettings)
         for rows, totals in zip(training_sets, texts_with):
             buckets = _telling_buckets(ngrams, rows, is_member, totals, settings)
             uses, outside = _uses(ngrams, buckets, settings.hasher), rows & ~is_member
-            usual = (uses[outside].sum(axis=0) + _SMOOTHING) / max(sizes[outside].sum(), 1)
+            usual = uses[outside].sum(axis=0) / max(sizes[outside].sum(), 1)
             features = np.column_stack([_excess(uses, sizes, usual), *earlier])
             model = fit_logistic(features[rows], is_member[rows], settings.l2)
             out_of_fold[~rows] = model.probabilities(features[~rows])
@@ -205,4 +203,4 @@ def _uses(ngrams: Counts, wanted: np.ndarray, hasher: NgramHasher) -> np.ndarray
 
 
 def _excess(uses: np.ndarray, sizes: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:
-    return uses / (uses + _STRIKING_EXCESS * np.outer(np.maximum(sizes, 1), usual_shares))
+    return uses / np.maximum(uses + _STRIKING_EXCESS * np.outer(sizes, usual_shares), 1)
