@@ -13,6 +13,7 @@ _FIRST_LINE = r"\A\ufeff?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_SCIENTIFIC = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(\.0+)?\z"
 
 
@@ -44,18 +45,20 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw_fields(line), unquote)
 
 
-def parse_value(text: Column, data_type: str) -> Column:
+def parse_value(text: Column, data_type: str, exponents: bool = False) -> Column:
     """Read a field as ``string``, ``date``, ``double`` or ``bigint``; nothing is trimmed.
 
     Empty text is null. So is a date other than a real ``yyyy-MM-dd``, a number other than a plain
-    decimal (no exponent, decimal comma or ``NaN``), and a ``bigint`` with a fraction.
+    decimal (no decimal comma or ``NaN``, and ``exponents`` only if allowed), and a ``bigint`` with
+    a fraction.
     """
     if data_type == "string":
         return F.when(text != "", text)
     if data_type == "date":
         return F.when(text.rlike(_DATE), text.try_cast("date"))
     if data_type == "double":
-        return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+        is_number = text.rlike(_SCIENTIFIC if exponents else _DECIMAL)
+        return F.when(is_number, finite(text.try_cast("double")))
     if data_type == "bigint":
         return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
     raise ValueError(f"cannot parse CSV text as {data_type}")

@@ -9,7 +9,7 @@ from shelfcast.operators import weekly
 from shelfcast.operators.histories import Histories, calendar_histories, grid_histories
 from shelfcast.session import materialize, output_folder
 from shelfcast.settings import HISTORY, SERIES_KEY, DateRange
-from shelfcast.sources.schema import PRODUCTS, SALES, STORES
+from shelfcast.sources.schema import GRID_SALES, PRODUCTS, SALES, STORES
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import read_table, read_tables
 
@@ -66,8 +66,8 @@ def read_described_histories(spark: SparkSession, data_dir: str, history: DateRa
 
 
 def read_grid(spark: SparkSession, data_dir: str) -> Histories:
-    """The grid panel of a folder's sales."""
-    return grid_histories(read_table(spark, data_dir, SALES))
+    """The grid panel of a folder's sales, which may have week labels in place of dates."""
+    return grid_histories(read_table(spark, data_dir, GRID_SALES))
 
 
 def write_panel(histories: Histories, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,9 +11,11 @@ from pyspark.sql import types as T
 from shelfcast.functions.parsing import parse_value
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.schema import (
+    GRID_SALES,
     PRODUCTS,
     SALES,
     STOCK,
+    Field,
     MissingColumnsError,
     Sources,
     SourceSpec,
@@ -29,42 +33,62 @@ def read_csv(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
 
     A missing required column fails; an unreadable value becomes null.
     """
-    return _typed(_text_columns(spark, path, spec, check_header=True), spec)
+    return _typed(*_text_columns(spark, path, spec))
 
 
 def read_csv_strict(
-    spark: SparkSession, sales_path: str, stock_path: str, products_path: str
+    spark: SparkSession,
+    sales_path: str,
+    stock_path: str,
+    products_path: str,
+    multi_line: bool = False,
 ) -> Sources:
-    """The three files of an inference run. Absent columns are null, but one bad date fails."""
-    sales, stock, products = (
-        _text_columns(spark, path, spec, check_header=False)
-        for path, spec in ((sales_path, SALES), (stock_path, STOCK), (products_path, PRODUCTS))
+    """The three files of an inference run. Absent columns are null, but one bad date fails.
+
+    The sales need a week label or else a date. With ``multi_line``, quoted values may hold line
+    breaks, at the price of one task per file.
+    """
+    paths = {GRID_SALES: sales_path, STOCK: stock_path, PRODUCTS: products_path}
+    (sales, spec), stock, products = (
+        _text_columns(spark, path, spec, needed=SALES.fields[:1], multi_line=multi_line)
+        for spec, path in paths.items()
     )
-    written = F.col("sale_date")
-    unreadable = sales.where(written.isNotNull() & parse_value(written, "date").isNull()).first()
-    if unreadable is not None:
-        raise UnreadableDateError(f"{sales_path} holds the date {unreadable.sale_date!r}")
-    return Sources(_typed(sales, SALES), _typed(stock, STOCK), _typed(products, PRODUCTS))
+    if spec == SALES:
+        written = F.col("sale_date")
+        bad = sales.where(written.isNotNull() & parse_value(written, "date").isNull()).first()
+        if bad is not None:
+            raise UnreadableDateError(f"{sales_path} holds the date {bad.sale_date!r}")
+    return Sources(_typed(sales, spec), _typed(*stock), _typed(*products))
 
 
 def _text_columns(
-    spark: SparkSession, path: str, spec: SourceSpec, check_header: bool
-) -> DataFrame:
-    """The declared columns as text, and each line's ``position`` among the files."""
-    header = list(spark.read.csv(path, escape='"').first() or [None])
+    spark: SparkSession,
+    path: str,
+    spec: SourceSpec,
+    needed: Sequence[Field] | None = None,
+    multi_line: bool = False,
+) -> tuple[DataFrame, SourceSpec]:
+    """The declared columns as text with each line's ``position``, and the description that fits.
+
+    Fails if one of its ``needed`` fields is absent, by default any required one.
+    """
+    options = {"escape": '"', "multiLine": multi_line}
+    header = list(spark.read.csv(path, **options).first() or [None])
+    spec = spec.fitting(header)
     places = {
         field: next((place for place, name in enumerate(header) if name in field.headers), None)
         for field in spec.fields
     }
-    missing = [field.headers[0] for field in places if field.required and places[field] is None]
-    if check_header and missing:
+    absent = (field for field in places if field.required and places[field] is None)
+    missing = [field.headers[0] for field in absent if needed is None or field in needed]
+    if missing:
         raise MissingColumnsError(spec.file_name, missing)
 
     # Under its own names, Spark checks the header of every file. Those must be distinct.
     distinct = len({name.lower() for name in header if name}) == len(header)
     names = header if distinct else [f"field_{place}" for place in range(len(header))]
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    lines = spark.read.csv(path, schema, header=True, escape='"', enforceSchema=not distinct)
+    lines = spark.read.csv(path, schema, header=True, enforceSchema=not distinct, **options)
 
     columns = []
     for field, place in places.items():
@@ -75,11 +99,14 @@ def _text_columns(
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    return lines.select(*columns, position.alias("position"))
+    return lines.select(*columns, position.alias("position")), spec
 
 
 def _typed(text: DataFrame, spec: SourceSpec) -> DataFrame:
-    values = [parse_value(F.col(f.name), f.data_type).alias(f.name) for f in spec.fields]
+    values = [
+        parse_value(F.col(field.name), field.data_type, exponents=True).alias(field.name)
+        for field in spec.fields
+    ]
     if spec == STOCK:
         return number_rows(text, [F.col("position")], "line_no").select("line_no", *values)
     return text.select(*values)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,19 +30,29 @@ class Field:
 
 @dataclass(frozen=True)
 class SourceSpec:
-    """A source table. ``load_marks`` record how rows arrived and are no part of the data."""
+    """A source table. ``load_marks`` record how rows arrived and are no part of the data.
+
+    A table that lacks the first field is described by the ``fallback`` instead, if there is one.
+    """
 
     table: str
     fields: tuple[Field, ...]
     file_name: str | None = None
     key: tuple[str, ...] = ()
     load_marks: tuple[Field, ...] = ()
+    fallback: SourceSpec | None = None
 
     @property
     def columns(self) -> list[str]:
         """Names of the data columns."""
         return [field.name for field in self.fields]
 
+    def fitting(self, names: Iterable[str | None]) -> SourceSpec:
+        """The description that applies to a table with these column or header names."""
+        first = self.fields[0]
+        has_first = not {first.name, *first.headers}.isdisjoint(names)
+        return self if has_first or self.fallback is None else self.fallback
+
 
 # File names and header names are those of the files that the stores send.
 _STORE_ID = Field("store_id", "string", ("id_tienda", "tienda_id"))
@@ -59,6 +69,12 @@ SALES = SourceSpec(
     ),
     load_marks=(Field("received_at", "timestamp_ntz", required=False),),
 )
+# The grid panel needs only each sale's week, so a label such as 2024-W05 may stand in for its date.
+GRID_SALES = replace(
+    SALES,
+    fields=(Field("week_label", "string", ("semana_anio",)), *SALES.fields[1:]),
+    fallback=SALES,
+)
 STOCK = SourceSpec(
     table="stock_snapshot",
     file_name="inventario_actual.csv",

@@ -13,8 +13,8 @@ from shelfcast.session import run_together
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_csv, read_csv_strict
 from shelfcast.sources.schema import (
+    GRID_SALES,
     PRODUCTS,
-    SALES,
     SOURCE_SPECS,
     STOCK,
     Sources,
@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:
     path, csv_path = table_path(folder, spec), f"{folder}/{spec.file_name}"
     if spec.file_name and not files.exists(spark, path) and files.exists(spark, csv_path):
         return read_csv(spark, csv_path, spec)
-    return conform(spark.read.parquet(path), spec)
+    rows = spark.read.parquet(path)
+    return conform(rows, spec.fitting(rows.columns))
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: SourceSpec) -> list[DataFrame]:
@@ -48,7 +49,7 @@ def read_sources(spark: SparkSession, folder: str) -> Sources:
 
 def read_strict_sources(spark: SparkSession, folder: str) -> Sources:
     """Sales, stock and products. From CSV files they are loaded strictly: a bad date fails."""
-    specs = (SALES, STOCK, PRODUCTS)
+    specs = (GRID_SALES, STOCK, PRODUCTS)
     if any(files.exists(spark, table_path(folder, spec)) for spec in specs):
         return Sources(*read_tables(spark, folder, *specs))
     return read_csv_strict(spark, *(f"{folder}/{spec.file_name}" for spec in specs))
