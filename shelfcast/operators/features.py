@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions import rolling
 from shelfcast.functions.numeric import total, zero_if_null
 from shelfcast.functions.weeks import label_week_number
 from shelfcast.operators.histories import Histories
-from shelfcast.operators.joins import with_group_values
+from shelfcast.operators.joins import look_up
 from shelfcast.settings import SERIES_KEY, FeatureSet
 from shelfcast.sources.schema import require_columns
+from shelfcast.sources.sinks import write_scratch_parts
 
 # Per style, the statistics of each window after its mean.
 ROLLING_STATISTICS = {
@@ -61,27 +63,41 @@ def has_trend(features: FeatureSet) -> bool:
     return set(TREND_WINDOWS) <= set(features.windows)
 
 
+def trend(features: FeatureSet) -> Column:
+    """The short mean less the long one; null if the feature set lacks either."""
+    short, long = (F.col(f"mean_{window}") for window in TREND_WINDOWS)
+    return short - long if has_trend(features) else F.lit(None).cast("double")
+
+
 def with_features(
     histories: Histories, features: FeatureSet, slots: range | None = None
 ) -> DataFrame:
     """The panel's rows of some slots, by default the observed ones, with their features.
 
-    The full style reads ``histories`` three times, so pass them saved.
+    The full style runs a job for the peer means and reads ``histories`` twice, so pass them saved.
     """
     if features.style == "compact":
-        described = _with_own_history(histories.unfold(slots), features)
+        return with_own_features(histories, features, slots)
+    with_peers = histories.transform(_with_peer_histories, histories.observed).spread()
+    previous = {name: F.get(name, F.col("slot") - 1) for name in PEER_FEATURES}
+    return with_own_features(with_peers, features, slots).withColumns(previous)
+
+
+def with_own_features(
+    histories: Histories, features: FeatureSet, slots: range | None = None
+) -> DataFrame:
+    """:func:`with_features` without the peer means: all that a series tells by itself."""
+    described = _with_own_history(histories.unfold(slots), features)
+    if features.style == "compact":
         return described.withColumn("week_number", label_week_number("week_label"))
+    calendar = {"iso_week": F.weekofyear("week"), "week_index": F.col("slot") + 1}
+    return described.withColumns({"trend": trend(features), **calendar})
 
-    with_peers = histories.transform(_with_peer_histories, histories.observed).spread()
-    short, long = (F.col(f"mean_{window}") for window in TREND_WINDOWS)
-    return _with_own_history(with_peers.unfold(slots), features).withColumns(
-        {
-            "trend": short - long if has_trend(features) else F.lit(None).cast("double"),
-            "iso_week": F.weekofyear("week"),
-            "week_index": F.col("slot") + 1,
-            **{name: F.get(name, F.col("slot") - 1) for name in PEER_FEATURES},
-        }
-    )
+
+def peer_owners() -> Column:
+    """Generator: a row per peer ``feature``, with the series' product or store as its ``owner``."""
+    owners = F.create_map(*chain(*((F.lit(name), owner) for name, owner in PEER_FEATURES.items())))
+    return F.explode(owners).alias("feature", "owner")
 
 
 def require_series(histories: Histories) -> None:
@@ -90,22 +106,22 @@ def require_series(histories: Histories) -> None:
         raise EmptyPeriodError("the coming week has no rows: sales lack dates, stores or products")
 
 
-def series_order() -> WindowSpec:
+def series_order(period: str = "week") -> WindowSpec:
     """The weekly rows of each series in time order."""
-    return Window.partitionBy(*SERIES_KEY).orderBy("week")
+    return Window.partitionBy(*SERIES_KEY).orderBy(F.asc_nulls_last(period))
 
 
-def leakage_audit(described: DataFrame) -> DataFrame:
+def leakage_audit(described: DataFrame, period: str = "week") -> DataFrame:
     """One row that judges a feature table from its own rows.
 
     ``duplicate_keys`` counts rows beyond the first per series and week. ``lag_mismatches`` counts
     rows whose ``lag_1`` is not the demand of the row before; it is null if keys repeat, as "the row
     before" then has no meaning.
     """
-    weeks = described.groupBy(*SERIES_KEY, "week").agg(
+    weeks = described.groupBy(*SERIES_KEY, period).agg(
         F.count("*").alias("copies"), F.max("demand").alias("demand"), F.max("lag_1").alias("lag_1")
     )
-    counted = weeks.withColumn("previous", F.lag("demand").over(series_order())).agg(
+    counted = weeks.withColumn("previous", F.lag("demand").over(series_order(period))).agg(
         total("copies").alias("row_count"),
         total(F.col("copies") - 1).alias("duplicate_keys"),
         F.count_if(~F.col("lag_1").eqNullSafe(F.col("previous"))).alias("lag_mismatches"),
@@ -119,10 +135,10 @@ def leakage_audit(described: DataFrame) -> DataFrame:
     )
 
 
-def require_no_leakage(described: DataFrame, lags: Sequence[int]) -> None:
+def require_no_leakage(described: DataFrame, lags: Sequence[int], period: str = "week") -> None:
     """Fail if a lag column is absent or the table does not pass :func:`leakage_audit`."""
     require_columns(described, {"lag_1", *(f"lag_{lag}" for lag in lags)}, "the feature table")
-    audit = leakage_audit(described).first()
+    audit = leakage_audit(described, period).first()
     if audit.duplicate_keys:
         raise LeakageError(f"{audit.duplicate_keys} rows repeat a store, product and week")
     if audit.lag_mismatches:
@@ -144,7 +160,11 @@ def _with_own_history(panel: DataFrame, features: FeatureSet) -> DataFrame:
 def _with_peer_histories(series: DataFrame, slots: range) -> DataFrame:
     """Add, under each peer feature's name, the mean history of the series' product or store."""
     mean_history = F.expr(f"array({', '.join(f'avg(demands[{slot}])' for slot in slots)})")
-    joined = series
-    for name, owner in PEER_FEATURES.items():
-        joined = with_group_values(joined, [owner], mean_history.alias(name), over=series)
-    return joined
+    groups = series.select("demands", peer_owners()).groupBy("feature", "owner")
+    means = groups.agg(mean_history.alias("means"))
+    # Stored apart, each table has a known size: a small one is joined without moving the series.
+    for name, table in write_scratch_parts(means, "feature", list(PEER_FEATURES)).items():
+        owner = series.schema[PEER_FEATURES[name]]
+        ids = F.col("owner").cast(owner.dataType).alias(owner.name)
+        series = look_up(series, table.select(ids, F.col("means").alias(name)), [owner.name], name)
+    return series

@@ -42,6 +42,14 @@ FULL_FEATURE_SET = f"""{WITH_FEATURES}
 SELECT * EXCLUDE (lag_6) FROM features WHERE demand IS NOT NULL
 """
 
+DESCRIBED_PANEL = f"""{WITH_FEATURES}
+SELECT store_id, product_id, week, panel.demand, is_imputed, product_name, category, unit_cost,
+       price, holding_cost, city, store_size, unit_margin, margin_pct,
+       features.* EXCLUDE (store_id, product_id, week, demand, lag_6)
+FROM panel JOIN features USING (store_id, product_id, week)
+LEFT JOIN products USING (product_id) LEFT JOIN stores USING (store_id)
+"""
+
 _MATRIX = """
        price, unit_cost, holding_cost, unit_margin, margin_pct, store_size, iso_week, week_index,
        product_prev_mean, store_prev_mean, lag_1, lag_2, lag_3, lag_4, lag_6,

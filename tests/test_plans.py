@@ -1,15 +1,20 @@
 """The shape of the physical plans, and how they take one key that holds a third of all rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.learning.booster import TrainingSet
 from shelfcast.operators.joins import assortment_grid, look_up, look_up_all, with_group_values
+from shelfcast.operators.matrix import model_inputs
 from shelfcast.operators.sales import star_join
-from shelfcast.plans import backtests, exploration, features
+from shelfcast.plans import backtests, exploration, features, quality
 from shelfcast.session import materialize
-from shelfcast.settings import SERIES_KEY
+from shelfcast.settings import SERIES_KEY, SIX_LAGS
 from shelfcast.sources.deliveries import load_files
 from shelfcast.sources.schema import DELIVERIES, SALES, Sources
+from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.tables import read_sources
 from tests.support import assert_same_rows, physical_plan, session_settings
 from tests.tables import HEADERS, SALES_FILE
@@ -40,6 +45,33 @@ def test_features_need_no_window_and_no_second_scan_of_sales(spark, small_dir, j
     assert "Window" not in plan and "sale_date" not in plan
 
 
+def final_plan(rows) -> str:
+    rows.collect()
+    return physical_plan(rows).split("== Initial Plan ==")[0]
+
+
+def test_peer_means_and_encodings_move_no_series_by_product_or_city(spark, medium_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40k"}):
+        matrix = features.training_matrix(spark, medium_dir)
+        plan = final_plan(TrainingSet(matrix, model_inputs(SIX_LAGS)).rows)
+    assert plan.count("BroadcastHashJoin") == 5
+    assert len(re.findall(r"\bExchange hashpartitioning", plan)) == 1
+    assert re.search(r"hashpartitioning\(product_id#\d+, store_id", plan)
+
+
+def test_the_integrity_report_scans_the_sales_once(spark, small_dir):
+    plan = final_plan(quality.sales_integrity_report(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*units", plan)) == 1
+
+
+def test_written_csv_is_read_by_many_tasks_unless_a_value_breaks_the_line(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=1).selectExpr("string(id) AS name")
+    broken = rows.selectExpr("concat(name, chr(10), name) AS name")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert largest_share(write_csv(rows, str(tmp_path / "plain"))) < 0.5
+        assert_same_rows(write_csv(broken, str(tmp_path / "broken")), broken)
+
+
 def test_the_grid_is_built_in_equal_shares(spark):
     stores = spark.range(400, numPartitions=1).toDF("store_id")
     grid = assortment_grid(stores, spark.range(30).toDF("product_id"))
