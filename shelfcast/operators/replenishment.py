@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import newsvendor
 from shelfcast.functions.numeric import finite, positive_part, total, zero_if_null
 from shelfcast.functions.quantiles import all_known, quantile_columns, quantile_labels
-from shelfcast.operators.joins import look_up, look_up_all, require_unique, with_city
+from shelfcast.operators.joins import look_up, look_up_all, require_unique, series_sized, with_city
 from shelfcast.operators.stock import with_usable_stock
 from shelfcast.settings import QUANTILES, SERIES_KEY
 from shelfcast.sources.schema import ESTIMATES, require_columns
@@ -96,13 +97,38 @@ def wide_plan(forecasts: DataFrame, products: DataFrame, stock: DataFrame) -> Da
     """
     priced = look_up(default_to_median(forecasts), products, ["product_id"], *PRICES)
     targets = (
-        look_up_all(priced, stock, SERIES_KEY, "stock")
+        look_up_all(priced, series_sized(stock), SERIES_KEY, "stock")
         .withColumns({"stock": zero_if_null("stock"), "critical_ratio": newsvendor.wide_ratio()})
         .withColumn("target_demand", newsvendor.wide_target(F.col("critical_ratio")))
     )
     return with_order(targets).drop(*PRICES)
 
 
+def order_outcomes(plan: DataFrame, sales: DataFrame, week: date | None) -> DataFrame:
+    """Append each pair's ``demand`` in the seven days from ``week``, and what its order missed.
+
+    The order counts as delivered when the week starts. Units short and over, and their costs, are
+    null where there is no order; an unknown unit cost counts as 0.
+    """
+    first_day = F.lit(week).cast("date")
+    sold = (
+        sales.where(F.col("sale_date").between(first_day, F.date_add(first_day, 6)))
+        .groupBy(*SERIES_KEY)
+        .agg(F.sum("units").alias("demand"))
+    )
+    demand, supply = F.col("demand"), F.col("stock").cast("double") + F.col("order_qty")
+    is_ordered = F.isnotnull("order_qty")
+    return (
+        look_up(plan, series_sized(sold), SERIES_KEY, "demand")
+        .withColumn("demand", positive_part("demand"))
+        .withColumn("units_short", F.when(is_ordered, positive_part(demand - supply)))
+        .withColumn("units_over", F.when(is_ordered, positive_part(supply - demand)))
+        .withColumn("stockout_cost", F.col("units_short") * zero_if_null("underage_cost"))
+        .withColumn("overstock_cost", F.col("units_over") * zero_if_null("overage_cost"))
+        .withColumn("total_cost", F.col("stockout_cost") + F.col("overstock_cost"))
+    )
+
+
 def product_economics(products: DataFrame) -> DataFrame:
     """Each product's margins, unit costs and service level under both rules."""
     return with_service_level(products.withColumns(newsvendor.margins())).select(

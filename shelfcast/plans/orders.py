@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.quantiles import quantile_columns
 from shelfcast.operators import replenishment
@@ -11,11 +12,12 @@ from shelfcast.operators.evaluation import with_actual_demand
 from shelfcast.plans.panels import read_histories
 from shelfcast.session import output_folder
 from shelfcast.settings import HISTORY, QUANTILES, SERIES_KEY, DateRange
-from shelfcast.sources.schema import ESTIMATES, PRODUCTS, STOCK, STORES, conform
+from shelfcast.sources.schema import ESTIMATES, PRODUCTS, SALES, STOCK, STORES, conform
 from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.tables import read_table, read_tables, table_path
 
 ORDER_COLUMNS = ("stock", "critical_ratio", "target_demand", "order_qty")
+_OUTCOMES = ("units_short", "units_over", "stockout_cost", "overstock_cost", "total_cost")
 
 
 def order_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,6 +95,15 @@ def order_totals_by_city_product(spark: SparkSession, data_dir: str) -> DataFram
     return replenishment.order_totals(plan, stores, ["model"])
 
 
+def order_outcome_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Once the ordered week's sales are in, show where each order fell short or was too large."""
+    specs = (ESTIMATES, PRODUCTS, STOCK, SALES)
+    estimates, products, stock, sales = read_tables(spark, data_dir, *specs)
+    plan = replenishment.bounded_plan(current_forecast(estimates, products), stock)
+    reviewed = replenishment.order_outcomes(plan, sales, estimates.agg(F.max("week")).first()[0])
+    return reviewed.select("model", "week", *SERIES_KEY, "stock", "order_qty", "demand", *_OUTCOMES)
+
+
 def current_forecast(estimates: DataFrame, products: DataFrame) -> DataFrame:
     """The latest week's supplied forecasts, repaired and with their product's economics."""
     latest = replenishment.latest_week(estimates).select(*ESTIMATES.columns)

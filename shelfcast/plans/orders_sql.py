@@ -140,3 +140,19 @@ SELECT model, coalesce(city, 'DESCONOCIDO') AS city, product_id, count(*) AS ser
        sum(order_qty * unit_cost) AS purchase_cost
 FROM plan LEFT JOIN stores USING (store_id) WHERE order_qty IS NOT NULL GROUP BY ALL
 """
+
+ORDER_OUTCOME_REVIEW = f"""{WITH_PLAN},
+met AS (
+    SELECT *, (SELECT greatest(0, coalesce(sum(units), 0)) FROM sales
+               WHERE sales.store_id = plan.store_id AND sales.product_id = plan.product_id
+                 AND sale_date BETWEEN plan.week AND plan.week + 6) AS demand
+    FROM plan
+)
+SELECT model, week, store_id, product_id, stock, order_qty, demand,
+       if(order_qty IS NULL, NULL, greatest(0, demand - stock - order_qty)) AS units_short,
+       if(order_qty IS NULL, NULL, greatest(0, stock + order_qty - demand)) AS units_over,
+       units_short * coalesce(underage_cost, 0) AS stockout_cost,
+       units_over * coalesce(overage_cost, 0) AS overstock_cost,
+       stockout_cost + overstock_cost AS total_cost
+FROM met
+"""

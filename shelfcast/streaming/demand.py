@@ -70,7 +70,8 @@ def outlier_alerts_job(
     alerts = KeyedTable(spark, f"{folder}/alerts", alert_schema, _WEEK_KEY)
 
     def apply(load: str, weeks: DataFrame) -> None:
-        judged = fences.read().join(weeks.withColumnRenamed("net_units", "units"), list(SERIES_KEY))
+        sold = series_sized(weeks.withColumnRenamed("net_units", "units"))
+        judged = fences.read().join(sold, list(SERIES_KEY))
         is_high = F.col("units") > F.col("upper_fence")
         withdrawn = alerts.read(before=load).join(judged.where(~is_high), _WEEK_KEY, "left_semi")
         alerts.merge(load, judged.where(is_high), removed=withdrawn)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import series_sized
 from shelfcast.operators.replenishment import with_order
 from shelfcast.operators.stock import first_per_pair
 from shelfcast.settings import SERIES_KEY
@@ -29,7 +30,7 @@ def order_plan_job(stock: DataFrame, targets: DataFrame, folder: str) -> StreamJ
         counted = counts.select(*SERIES_KEY, "usable_stock")
         changed = (
             plan.read(before=load)
-            .join(counted, list(SERIES_KEY))
+            .join(series_sized(counted), list(SERIES_KEY))
             .where(F.col("usable_stock") != F.col("stock"))
             .withColumn("stock", F.col("usable_stock"))
         )

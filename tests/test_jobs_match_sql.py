@@ -32,6 +32,7 @@ STATEMENTS = {
     panels.cartesian_panel: panels_sql.CARTESIAN_PANEL,
     panels.panel_with_next_week: panels_sql.PANEL_WITH_NEXT_WEEK,
     features.full_feature_set: features_sql.FULL_FEATURE_SET,
+    features.stored_panel_features: features_sql.DESCRIBED_PANEL,
     features.compact_feature_set: features_sql.COMPACT_FEATURE_SET,
     features.compact_next_period_features: features_sql.COMPACT_NEXT_PERIOD_FEATURES,
     features.training_matrix: features_sql.TRAINING_MATRIX,
@@ -78,6 +79,7 @@ STATEMENTS = {
     backtests.quantile_crossing_rate: backtests_sql.QUANTILE_CROSSING_RATE,
     orders.order_plan: orders_sql.ORDER_PLAN,
     orders.order_plan_extrapolated: orders_sql.ORDER_PLAN_EXTRAPOLATED,
+    orders.order_outcome_review: orders_sql.ORDER_OUTCOME_REVIEW,
     orders.product_economics: orders_sql.PRODUCT_ECONOMICS,
     orders.quantile_crossing_repair: orders_sql.QUANTILE_CROSSING_REPAIR,
     orders.policy_cost_report: orders_sql.POLICY_COST_REPORT,
