@@ -9,19 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import positive_part, zero_if_null
-from shelfcast.operators.features import history_columns, with_features
+from shelfcast.functions.numeric import positive_part, total, zero_if_null
+from shelfcast.operators.features import (
+    PEER_FEATURES,
+    history_columns,
+    peer_owners,
+    with_own_features,
+)
 from shelfcast.operators.histories import calendar_histories, sum_entries
-from shelfcast.operators.joins import look_up, series_sized, stack, with_group_values
+from shelfcast.operators.joins import look_up, series_sized, stack
 from shelfcast.operators.weekly import weekly_totals, within
-from shelfcast.session import materialize
+from shelfcast.session import materialize, run_together
 from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.sinks import write_scratch, write_scratch_parts
 
 PANEL_KEY = [*SERIES_KEY, "week"]
 _PANEL_SCHEMA = (
     "store_id string, product_id string, week date, demand double, is_imputed int, net_units double"
 )
+_PEER_KEY = ["feature", "owner", "week"]
+_PEER_SCHEMA = "feature string, owner string, week date, demand double, series bigint"
 
 
 def panel_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -34,6 +42,8 @@ def merge_into_panel(table: KeyedTable, load: str, sales: DataFrame, history: Da
 
     Only the weeks that the load touches are written, and all weeks of the series that it brings.
     """
+    if load in table.loads():
+        return
     arrived = calendar_histories(sales, history).spread().unfold()
     stored = table.read().select(*PANEL_KEY, F.struct("net_units").alias("stored"))
     changed = (
@@ -82,22 +92,28 @@ def merge_into_features(
 ) -> None:
     """Add a load of sales to a feature table and extend it to ``history``.
 
-    Features are derived from the stored weekly sums, for the stale rows only. A series is stale
-    from its first week that is new or that the load touches. Through the peer means, so are all
-    other series of its product and its store from the week after.
+    Only the series that the load touches or that gain weeks are rebuilt, from their stored weekly
+    sums. The peer means are kept as sums and counts beside the table and are corrected by what
+    changed. Any other stored row is rewritten only if one of its two peer means moved.
     """
-    stored = table.read().select(*PANEL_KEY, "net_units")
-    arrived = materialize(weekly_totals(within(sales, history)).drop("row_count"))
-    stale = _first_stale_weeks(stored, arrived, history)
-    merged = sum_entries(stored.unionByName(arrived), history)
-    series = merged.transform(look_up, stale, SERIES_KEY, "stale_from").saved()
-
-    marked, week = series, F.col("week")
-    for owner in SERIES_KEY:
-        earliest = F.min("stale_from").alias(f"{owner}_from")
-        marked = marked.transform(with_group_values, [owner], earliest, over=series.rows)
-    is_stale = (week >= F.col("stale_from")) | (week > F.least("store_id_from", "product_id_from"))
-    table.merge(load, with_features(marked, features).where(is_stale))
+    if load in table.loads():
+        return
+    stored = table.read()
+    rebuilt, touched = _rebuild_series(stored, sales, history, features)
+    peers = KeyedTable(table.spark, f"{table.path}/_peers", _PEER_SCHEMA, _PEER_KEY)
+    moved = _merge_peer_totals(peers, load, rebuilt)
+    means = peers.read().withColumn("mean", F.col("demand") / F.col("series"))
+
+    rows = stack([rebuilt, stored.join(touched, list(SERIES_KEY), "left_anti")])
+    for name, owner in PEER_FEATURES.items():
+        flags = _for_next_week(moved[name], owner).withColumn("has_moved", F.lit(True))
+        rows = look_up(rows, flags, [owner, "week"], "has_moved")
+        rows = rows.withColumn("is_stale", F.col("is_stale") | F.col("has_moved")).drop("has_moved")
+    rows = rows.where("is_stale").drop(*PEER_FEATURES)
+    for name, owner in PEER_FEATURES.items():
+        own = means.where(F.col("feature") == name).withColumnRenamed("mean", name)
+        rows = look_up(rows, _for_next_week(own, owner), [owner, "week"], name)
+    table.merge(load, rows)
 
 
 def with_is_new(table: KeyedTable, load: str) -> DataFrame:
@@ -107,8 +123,53 @@ def with_is_new(table: KeyedTable, load: str) -> DataFrame:
     return compared.fillna({"is_new": True})
 
 
-def _first_stale_weeks(stored: DataFrame, arrived: DataFrame, history: DateRange) -> DataFrame:
-    """Per series, the first week that is not stored yet or for which sales have arrived."""
-    weeks = stack([stored.withColumnRenamed("week", "stored_week"), arrived])
-    first_new = F.coalesce(F.date_add(F.max("stored_week"), 7), F.lit(history.weeks[0]))
-    return weeks.groupBy(*SERIES_KEY).agg(F.least(first_new, F.min("week")).alias("stale_from"))
+def _rebuild_series(
+    stored: DataFrame, sales: DataFrame, history: DateRange, features: FeatureSet
+) -> tuple[DataFrame, DataFrame]:
+    """All weeks of the series that have new sales or lack a week, and the keys of those series.
+
+    ``earlier_demand`` is null in a week that was not stored, and ``is_stale`` holds from a series'
+    first such week, or first with new sales.
+    """
+    arrived = materialize(weekly_totals(within(sales, history)).drop("row_count"))
+    last_stored = stored.agg(F.max("week")).first()[0]
+    keys = arrived.select(*SERIES_KEY)
+    if last_stored is not None and last_stored < history.weeks[-1]:
+        keys = keys.union(stored.where(F.col("week") == last_stored).select(*SERIES_KEY))
+    touched = write_scratch(keys.distinct())
+    earlier = stored.join(touched, list(SERIES_KEY), "left_semi")
+    earlier = materialize(earlier.select(*PANEL_KEY, "net_units", "demand"))
+
+    firsts = arrived.groupBy(*SERIES_KEY).agg(F.min("week").alias("first_arrival"))
+    series = sum_entries(earlier.drop("demand").unionByName(arrived), history)
+    series = series.transform(look_up, series_sized(firsts), SERIES_KEY, "first_arrival")
+    before = series_sized(earlier.withColumnRenamed("demand", "earlier_demand"))
+    rows = look_up(with_own_features(series, features), before, PANEL_KEY, "earlier_demand")
+    is_stale = F.isnull("earlier_demand") | (F.col("week") >= F.col("first_arrival"))
+    return materialize(rows.withColumn("is_stale", is_stale).drop("demands", "sums")), touched
+
+
+def _merge_peer_totals(peers: KeyedTable, load: str, rebuilt: DataFrame) -> dict[str, DataFrame]:
+    """Correct the weekly totals of products and stores; returns the changed keys per feature."""
+    changed = rebuilt.where(~F.col("demand").eqNullSafe(F.col("earlier_demand")))
+    differences = materialize(
+        changed.select("week", "demand", "earlier_demand", peer_owners())
+        .groupBy(*_PEER_KEY)
+        .agg(
+            (total("demand") - total("earlier_demand")).alias("demand"),
+            F.count_if(F.isnull("earlier_demand")).alias("series"),
+        )
+    )
+    affected = peers.read(before=load).join(series_sized(differences), _PEER_KEY, "left_semi")
+    sums = (F.sum(name).alias(name) for name in ("demand", "series"))
+    corrected = affected.unionByName(differences).groupBy(*_PEER_KEY).agg(*sums)
+    return run_together(
+        peers.spark,
+        lambda: write_scratch_parts(differences.select(*_PEER_KEY), "feature", list(PEER_FEATURES)),
+        lambda: peers.merge(load, corrected),
+    )[0]
+
+
+def _for_next_week(peer_rows: DataFrame, owner: str) -> DataFrame:
+    """Rows about a product's or store's week, keyed like the panel rows that look back on it."""
+    return peer_rows.withColumnRenamed("owner", owner).withColumn("week", F.date_add("week", 7))

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from shelfcast.sources import files
 
 _MARKER = re.compile(r"/_version=(?P<version>\d+)/_load-(?P<load>[^/]*)$")
+_MARKS = "_removed boolean, _carried boolean, _version int"
+# Keys compress so well that their files say little about their number, so they are counted.
+_MAX_KEYS_BROADCAST = 500_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,10 @@ class KeyedTable:
     a reader opens. Folders from before the last snapshot but one serve only to read old versions
     and to recognise their loads, and the owner may delete them.
 
-    Keys are never null; a table without ``keys`` is append-only.
+    Keys are never null; a table without ``keys`` is append-only. Its folders are compacted in
+    tiers: each ``snapshot_every`` folders of one tier are rewritten as one of the next, in ranges
+    of the columns ``clustered_by``. So a row is rewritten only a few times, and a reader opens
+    fewer than ``snapshot_every`` folders per tier and skips the ranges that it does not need.
     """
 
     spark: SparkSession
@@ -36,6 +42,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str] = ()
     snapshot_every: int = 16
+    clustered_by: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.snapshot_every < 2:
+            raise ValueError("snapshot_every must be at least 2")
 
     def loads(self) -> dict[str, int]:
         """The version number of each finished load."""
@@ -52,7 +63,8 @@ class KeyedTable:
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one finished load added to an append-only table."""
-        return self._without_marks(self._stored([self.loads()[load]]))
+        stored = self._stored([self.loads()[load]])
+        return self._without_marks(stored.where(F.isnull("_carried")))
 
     def merge(self, load: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the keys in ``removed``, unless already done."""
@@ -66,6 +78,9 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if self.keys and version > 0 and version % self.snapshot_every == 0:
             changes = self._overlay(self._latest(version), changes).where(~F.col("_removed"))
+        absorbed = set(self._tiers(version)) - set(self._tiers(version + 1))
+        if absorbed and not self.keys:
+            changes = self._compacted(sorted(absorbed), changes)
         folder = self._folder(version)
         changes.drop("_version").write.mode("overwrite").parquet(folder)
         files.write_text(self.spark, f"{folder}/_load-{quote(load, safe='')}", "")
@@ -78,31 +93,50 @@ class KeyedTable:
         return f"{self.path}/_version={version}"
 
     def _stored(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version int")
+        reader = self.spark.read.schema(f"{self.schema}, {_MARKS}")
         return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
 
+    def _tiers(self, versions: int) -> list[int]:
+        """The folders that hold the first ``versions`` loads of an append-only table."""
+        folders, span = [], 1
+        while versions:
+            while versions % (span * self.snapshot_every):
+                folders.append(versions - 1)
+                versions -= span
+            span *= self.snapshot_every
+        return folders
+
+    def _compacted(self, versions: Sequence[int], added: DataFrame) -> DataFrame:
+        carried = self._stored(versions).withColumn("_carried", F.lit(True))
+        rows = added.unionByName(carried, allowMissingColumns=True)
+        if not self.clustered_by:
+            return rows
+        return rows.repartitionByRange(*self.clustered_by).sortWithinPartitions(*self.clustered_by)
+
     def _latest(self, versions: int) -> DataFrame:
         """The last change to each key among the first ``versions`` loads."""
         if not self.keys:
-            return self._stored(range(versions))
+            return self._stored(self._tiers(versions))
         snapshot = (versions - 1) // self.snapshot_every * self.snapshot_every
         later = range(snapshot + 1, versions)
         if not later:
             return self._stored([snapshot])
         changes = self._stored(later)
+        are_few = changes.count() <= _MAX_KEYS_BROADCAST
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return self._overlay(self._stored([snapshot]), changes)
+        return self._overlay(self._stored([snapshot]), changes, are_few)
 
-    def _overlay(self, older: DataFrame, changes: DataFrame) -> DataFrame:
+    def _overlay(self, older: DataFrame, changes: DataFrame, are_few: bool = False) -> DataFrame:
         """An anti-join, so that the bulk of the table stays in place while changes are few."""
-        kept = older.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        changed = changes.select(*self.keys)
+        kept = older.join(changed if are_few else changed.hint("merge"), list(self.keys), "anti")
         return changes.unionByName(kept, allowMissingColumns=True)
 
     @staticmethod
     def _without_marks(changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_removed")).drop("_removed", "_version")
+        return changes.where(~F.col("_removed")).drop("_removed", "_carried", "_version")
 
 
 def _next_version(loads: dict[str, int]) -> int:

@@ -16,6 +16,7 @@ from shelfcast.streaming.job import StreamJob, distinct_dates
 # A row is late if it arrives more than this many days after its sale.
 GRACE_DAYS = 1
 
+_FOLDERS_PER_TIER = 8
 _SIGHTINGS_SCHEMA = (
     "sale_date date, store_id string, product_id string, units double, "
     "first_received date, replaces date"
@@ -27,14 +28,16 @@ def sales_quality_job(sales: DataFrame, folder: str) -> StreamJob:
 
     Of equal rows the one received first is the original, even if a later batch brings it. So the
     first sighting of every different row is logged in a table, which unlike a state store may grow
-    as large as the sales history. A batch looks up only the sale dates that it holds.
+    as large as the sales history. The log is compacted into ranges of sale dates, and a batch looks
+    up only the dates that it holds.
     """
     require_columns(sales, ["received_at"], SALES.table)
     spark, faults = sales.sparkSession, _faults()
     names = ["row_count", *faults, "duplicate_rows"]
     schema = ", ".join(["received_date date", *(f"{name} bigint" for name in names)])
     counters = KeyedTable(spark, f"{folder}/counters", schema, ["received_date"])
-    sightings = KeyedTable(spark, f"{folder}/sightings", _SIGHTINGS_SCHEMA)
+    log = f"{folder}/sightings"
+    sightings = KeyedTable(spark, log, _SIGHTINGS_SCHEMA, (), _FOLDERS_PER_TIER, SALES.columns)
 
     def apply(load: str, rows: DataFrame) -> None:
         sightings.merge(load, _earlier_sightings(rows, sightings.read(before=load)))

@@ -71,6 +71,17 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert as_tuples(table.read()) == sorted({**versions[-1], 0: 99}.items())
 
 
+def test_a_log_is_compacted_so_that_readers_open_few_folders(spark, tmp_path):
+    log = KeyedTable(spark, str(tmp_path), "id bigint", snapshot_every=4, clustered_by=["id"])
+    for load in range(40):
+        log.merge(str(load), spark.range(load, load + 1, numPartitions=1))
+        assert len({path.split("/")[-2] for path in log.read().inputFiles()}) <= 7
+    for load in (3, 15, 16, 39):
+        assert as_tuples(log.read_load(str(load))) == [(load,)]
+        assert as_tuples(log.read(before=str(load))) == [(earlier,) for earlier in range(load)]
+    assert log.read().count() == 40
+
+
 @pytest.mark.parametrize(
     ("job", "source", "result", "statement"), STREAMS, ids=[case[2] for case in STREAMS]
 )
@@ -150,3 +161,23 @@ def test_feature_merges_are_repeatable_and_write_only_changes(spark, tmp_path, a
     assert_same_rows(merged, run_sql(awkward_dir, features_sql.FULL_FEATURE_SET))
     rewritten = spark.read.parquet(str(tmp_path / "_version=1"))
     assert as_tuples(rewritten.select("product_id").distinct()) == [("P2",)]
+
+
+def test_a_repeated_load_starts_no_spark_job(spark, tmp_path, awkward_dir):
+    sales, context = read_table(spark, awkward_dir, SALES), spark.sparkContext
+    panel = incremental.panel_table(spark, str(tmp_path / "panel"))
+    features = incremental.feature_table(spark, str(tmp_path / "features"), FOUR_LAGS)
+
+    def jobs_of_merging():
+        before = set(context.statusTracker().getJobIdsForGroup())
+        incremental.merge_into_panel(panel, "all", sales, HISTORY)
+        incremental.merge_into_features(features, "all", sales, HISTORY, FOUR_LAGS)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(context.statusTracker().getJobIdsForGroup()) - before
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        stop_at_marker(patch, "features/_version=0", written=False)
+        jobs_of_merging()
+    assert jobs_of_merging() and not jobs_of_merging()
+    merged = features.read().drop("is_imputed", "net_units")
+    assert_same_rows(merged, run_sql(awkward_dir, features_sql.FULL_FEATURE_SET))
