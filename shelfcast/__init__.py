@@ -2,7 +2,7 @@
 
 from shelfcast.learning.booster import QuantileBooster
 from shelfcast.plans.exploration import exploratory_analysis_run
-from shelfcast.plans.runs import forecast_and_order_run, run_inference
+from shelfcast.plans.runs import forecast_and_order_run, run_inference, run_inference_on_files
 from shelfcast.session import build_session
 from shelfcast.settings import BoostingSettings, DateRange, FeatureSet, RunSettings
 
@@ -16,4 +16,5 @@ __all__ = [
     "exploratory_analysis_run",
     "forecast_and_order_run",
     "run_inference",
+    "run_inference_on_files",
 ]

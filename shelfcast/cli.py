@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 
 from shelfcast.plans import updates
 from shelfcast.plans.exploration import exploratory_analysis_run
+from shelfcast.plans.features import read_panel_features
 from shelfcast.plans.models import model_experiment_run, train_grid_models
-from shelfcast.plans.runs import forecast_and_order_run, run_inference
+from shelfcast.plans.runs import forecast_and_order_run, run_inference, run_inference_on_files
 from shelfcast.session import build_session
-from shelfcast.settings import DEFAULTS, BoostingSettings, DateRange, RunSettings
+from shelfcast.settings import COMPACT, DEFAULTS, FOUR_LAGS, BoostingSettings, DateRange, RunSettings
+from shelfcast.sources.sinks import write_parquet
 
 STREAMS = {
     "demand": updates.stream_weekly_demand,
@@ -28,6 +30,12 @@ STREAMS_OVER_HISTORY = {
     "baselines": updates.stream_next_week_baselines,
     "alerts": updates.stream_outlier_alerts,
 }
+_SOURCE_FOLDER = {"sources": "folder of tables or CSV files"}
+_INPUTS = {
+    "infer-files": dict.fromkeys(["sales", "products", "stock"], "CSV file or folder of CSV files"),
+    "features": {"panel": "Parquet table of a weekly panel"},
+}
+_STYLES = {features.style: features for features in (FOUR_LAGS, COMPACT)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,10 +48,13 @@ def build_parser() -> argparse.ArgumentParser:
         ("plan", _plan, [_add_output, _add_history, _add_folds, _add_boosting]),
         ("train-grid", _train_grid, [_add_models, _add_boosting]),
         ("infer", _infer, [_add_models, _add_output, _add_history]),
+        ("infer-files", _infer_files, [_add_models, _add_output]),
+        ("features", _features, [_add_output, _add_style]),
         ("catch-up", _catch_up, [_add_stream, _add_output, _add_history]),
     ):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--sources", required=True, help="folder of tables or CSV files")
+        for flag, meaning in _INPUTS.get(name, _SOURCE_FOLDER).items():
+            command.add_argument(f"--{flag}", required=True, help=meaning)
         command.add_argument("--master", help="Spark master; leave out under spark-submit")
         for add in add_options:
             add(command)
@@ -84,6 +95,18 @@ def _infer(spark: SparkSession, options: argparse.Namespace) -> None:
     run_inference(spark, options.sources, options.models, options.output, _history(options))
 
 
+def _infer_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forecast and order with saved grid models, from three CSV sources of any name."""
+    sources = (options.sales, options.products, options.stock)
+    run_inference_on_files(spark, *sources, options.models, options.output)
+
+
+def _features(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a stored weekly panel with its model features."""
+    described = read_panel_features(spark, options.panel, _STYLES[options.style])
+    write_parquet(described, f"{options.output}/features")
+
+
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update a stored table with the files that have arrived since the last run."""
     folders = (options.sources, options.output)
@@ -101,6 +124,11 @@ def _add_models(command: argparse.ArgumentParser) -> None:
     command.add_argument("--models", required=True, help="folder of the model set")
 
 
+def _add_style(command: argparse.ArgumentParser) -> None:
+    text = "full for a panel by week, compact for one by week label (default %(default)s)"
+    command.add_argument("--style", choices=list(_STYLES), default="full", help=text)
+
+
 def _add_stream(command: argparse.ArgumentParser) -> None:
     command.add_argument("stream", choices=[*STREAMS, *STREAMS_OVER_HISTORY])
 
