@@ -54,13 +54,16 @@ _ARTICLE_WORDS = set("article body content entry main post story text".split())
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{8})[0-9]*")
 
 _COMMAS = ",،、，"
 _FULL_PARAGRAPH_CHARS = 25
 # The share of a paragraph's points that its parent, grandparent and further ancestors get.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
-_SIBLING_SHARE = 0.2
+# A sibling needs this share of the best score and this many points, or else to rival the best.
+_SIBLING_SHARE, _SIBLING_POINTS, _RIVAL_SHARE = 0.2, 10, 0.75
 _PROSE_LINK_DENSITY = 0.25
 _LINK_LIST_DENSITY = 0.5
 
@@ -149,8 +152,7 @@ class _Page(HTMLParser):
         self.elements, self.blocks = [_Element("html", None)], []
         self._open, self._open_tags = self.elements[:], Counter()
         self._pieces, self._link_chars = [], 0
-        # To a browser a marked section is a comment, whereas this parser may raise on it.
-        self.feed(source.replace("<![", "<! ["))
+        self.feed(_mended(source))
         self.close()
         self._end_block()
         self._settle_furniture()
@@ -232,6 +234,14 @@ class _Page(HTMLParser):
             element.is_furniture |= element.parent.is_furniture
 
 
+def _mended(source: str) -> str:
+    """The page as a browser reads it, where the parser would raise or take markup for text."""
+    if unfinished := _TAG_START.search(source, source.rfind(">") + 1):
+        source = source[: unfinished.start()]
+    source = _OVERLONG_REFERENCE.sub(r"&#\1", source).replace("<![", "<! [")
+    return f"{source}<!-- ends a comment that was left open -->"
+
+
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for owner, text, link_chars in blocks:
         owner.chars += len(text)
@@ -264,7 +274,8 @@ def _continues(best: _Element, sibling: _Element) -> bool:
         return False
     if best.tag in ("article", "main"):
         return sibling.tag == best.tag and sibling.points >= _SIBLING_SHARE * best.points
-    is_strong = sibling.score >= _SIBLING_SHARE * best.score
+    needed = max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)
+    is_strong = sibling.score >= min(needed, _RIVAL_SHARE * best.score)
     is_alike = bool(best.names) and (sibling.tag, sibling.names) == (best.tag, best.names)
     is_prose = sibling.tag in _PARAGRAPHS | _FIGURES and sibling.chars >= _FULL_PARAGRAPH_CHARS
     return is_strong or is_alike or is_prose or sibling.tag in _HEADINGS

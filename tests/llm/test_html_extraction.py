@@ -31,8 +31,11 @@ LINKS = "".join(f'<li><a href="/{n}">A rather long headline, number {n}</a>' for
         f'<div><p><b>{FIRST}<br><p hidden>{NOISE}<p>{SECOND}</b></i><!-- {NOISE} --></div></div>',
         f'<div>{STORY}<p style="display: none">{NOISE}</p><svg><text>x</text></svg><![bad]></div>',
         "<div>" * 20_000 + STORY,
+        f"<div><p>This site stores small files, as most do.</p></div><div>{STORY}</div>",
+        f"{STORY}<!-- never closed <p>{NOISE}</p>",
+        STORY + '<a href="cut off ' * 20_000,
     ],
-    ids=range(16),
+    ids=range(19),
 )
 def test_the_article_is_found_among_the_furniture(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
@@ -52,6 +55,10 @@ def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
 
 
+def test_absurd_character_references_do_not_fail():
+    assert main_text(f"a &#{'9' * 5000}; &#{'0' * 5000}66; 1 < 2 &amp") == "a \ufffd B 1 < 2 &"
+
+
 def test_a_very_long_article_is_whole():
     assert main_text(f"<div>{STORY * 5000}</div>").count("\n") == 9999
 
