@@ -16,7 +16,14 @@ from shelfcast.plans.features import read_panel_features
 from shelfcast.plans.models import model_experiment_run, train_grid_models
 from shelfcast.plans.runs import forecast_and_order_run, run_inference, run_inference_on_files
 from shelfcast.session import build_session
-from shelfcast.settings import COMPACT, DEFAULTS, FOUR_LAGS, BoostingSettings, DateRange, RunSettings
+from shelfcast.settings import (
+    COMPACT,
+    DEFAULTS,
+    FOUR_LAGS,
+    BoostingSettings,
+    DateRange,
+    RunSettings,
+)
 from shelfcast.sources.sinks import write_parquet
 
 STREAMS = {
