@@ -1,8 +1,8 @@
 """Encoding documents as token ids and decoding them again, with a byte-level BPE tokenizer file.
 
-The ``tokenizers`` library only normalizes the text and cuts it into words, as the file prescribes.
-Words are merged into tokens by the streaming transducer of :mod:`shelfcast.llm.bpe_transducer`.
-Neither direction shuffles, and a task's memory does not grow with its input.
+Texts are normalized and cut into words as the file prescribes (``bpe_words``), and the words are
+merged into tokens by a streaming transducer (``bpe_transducer``). Neither direction shuffles,
+and a task's memory does not grow with its input.
 """
 
 from __future__ import annotations
@@ -10,37 +10,26 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from shelfcast.llm.arrays import portions
 from shelfcast.llm.bpe_transducer import Merge, MergeTransducer
-from shelfcast.llm.texts import (
-    MEGABYTE,
-    Batches,
-    binary_column,
-    is_white_space,
-    raw_bytes,
-    text_portions,
-)
+from shelfcast.llm.bpe_words import WordCutter, byte_alphabet, chunk_bounds, special_word
+from shelfcast.llm.texts import MEGABYTE, Batches, binary_column, raw_bytes, text_portions
 from shelfcast.sources import files
 
-_PORTION_BYTES = 4 * MEGABYTE
-_MEMO_BYTES = 64 * MEGABYTE
-_MEMO_ENTRY_OVERHEAD = 130
+_PORTION_BYTES = 16 * MEGABYTE
+_SYMBOLS_IN_STEP = 2**16
 _IDS_PER_STEP = 2**14
 _REFUSED_MODEL_OPTIONS = ("byte_fallback", "continuing_subword_prefix", "dropout", "ignore_merges")
 _REFUSED_TOKEN_OPTIONS = ("lstrip", "normalized", "rstrip", "single_word")
-# The white space characters beyond ASCII.
-_WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-# The bytes that a byte-level vocabulary spells as themselves. The others become U+0100 and up.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class BpeTokenizer:
@@ -60,7 +49,7 @@ class BpeTokenizer:
             or any(model.get(option) for option in _REFUSED_MODEL_OPTIONS)
             or any(token.get(option) for token in added for option in _REFUSED_TOKEN_OPTIONS)
             or any(re.search(r"\s", token["content"]) for token in added)
-            or not _byte_alphabet().keys() <= model["vocab"].keys()
+            or not byte_alphabet().keys() <= model["vocab"].keys()
         ):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         ids = self.vocabulary = model["vocab"]
@@ -70,8 +59,8 @@ class BpeTokenizer:
         self.word_end = model.get("end_of_word_suffix") or ""
         self.decodes_bytes = decoder == "ByteLevel"
         self.word_rules = json.dumps({**file, "model": {**model, "vocab": {}, "merges": []}})
-        chunks, encoder = ["One", " word,", "\n then", "\n2", "\tmore"], Encoder(self)
-        if encoder.words("".join(chunks)) != list(chain(*map(encoder.words, chunks))):
+        chunks, cutter = ["One", " word,", "\n then", "\n2", "\tmore"], WordCutter(self.word_rules)
+        if cutter.words("".join(chunks)) != list(chain(*map(cutter.words, chunks))):
             raise ValueError("the tokenizer's words must end where white space begins")
 
 
@@ -97,7 +86,6 @@ def with_token_ids(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text")
             texts = batch.column(place).cast(pa.string()).fill_null("")
             for portion in text_portions(texts, _PORTION_BYTES):
                 yield batch[portion].append_column("token_ids", encoder.encode(texts[portion]))
-        encoder.forget()
 
     return rows.mapInArrow(encode, schema).toDF(*kept.columns, "token_ids")
 
@@ -126,58 +114,48 @@ def with_decoded_text(
 
 
 class Encoder:
-    """One task's encoder. It remembers the tokens of recent words, up to a fixed size."""
+    """Turns texts into token ids. A chunk or word that repeats among them is encoded once."""
 
     def __init__(self, tokenizer: BpeTokenizer) -> None:
-        rules = Tokenizer.from_str(tokenizer.word_rules)
-        self._tokenizer = tokenizer
-        self._normalize = rules.normalizer.normalize_str if rules.normalizer is not None else str
-        self._pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
-        specials = "|".join(map(re.escape, sorted(tokenizer.special_ids, key=len, reverse=True)))
-        self._split_specials = re.compile(f"({specials or '(?!)'})").split
-        self._chunk_ids, self._word_ids = _Memo(self._encode_chunk), _Memo(self._encode_word)
-
-    def words(self, text: str) -> list[str]:
-        """The normalized words of a text, spelled with one character per byte."""
-        return [word for word, _ in self._pre_tokenize(self._normalize(text))]
+        self._cutter, self._transducer = WordCutter(tokenizer.word_rules), tokenizer.transducer
+        spellings, ids = sorted(byte_alphabet(), key=byte_alphabet().get), tokenizer.vocabulary
+        self._inner_symbols, self._last_symbols = (
+            np.array([ids[spelling + ending] for spelling in spellings], np.int32)
+            for ending in ("", tokenizer.word_end)
+        )
+        self._special_words = pa.array(list(map(special_word, tokenizer.special_ids)), pa.binary())
+        special_ids = np.array(list(tokenizer.special_ids.values()), np.int32)
+        self._special_tokens = binary_column(special_ids, np.arange(len(special_ids) + 1))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Chunks that repeat among the texts are encoded once."""
+        """The token ids of each text."""
         data, text_bounds = raw_bytes(texts)
-        cuts = _chunk_bounds(data, text_bounds)
+        cuts = chunk_bounds(data, text_bounds)
         chunks = binary_column(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._chunk_ids.__getitem__, distinct)), pa.large_binary())
-        packed, byte_bounds = raw_bytes(encoded.take(chunks.indices))
-        ids = packed.view(np.int32)
-        bounds = byte_bounds[np.searchsorted(cuts, text_bounds)] // ids.itemsize
+        words = self._cutter.cut(chunks.dictionary.cast(pa.string()))
+        by_word = self._word_tokens(words.values)
+        by_chunk = binary_column(*_joined(by_word, words.offsets.to_numpy()))
+        ids, bounds = _joined(by_chunk.take(chunks.indices), cuts.searchsorted(text_bounds))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
-    def forget(self) -> None:
-        """Free the remembered words, as the worker lives on after its task."""
-        self._chunk_ids.clear()
-        self._word_ids.clear()
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        encoded = []
-        for place, part in enumerate(self._split_specials(chunk)):
-            if place % 2:
-                encoded.append(array("i", [self._tokenizer.special_ids[part]]))
-            elif part:
-                encoded += map(self._word_ids.__getitem__, self.words(part))
-        return b"".join(encoded)
-
-    def _encode_word(self, word: str) -> bytes:
-        spellings = chain(word[:-1], [word[-1] + self._tokenizer.word_end])
-        symbols = map(self._tokenizer.vocabulary.__getitem__, spellings)
-        return array("i", self._tokenizer.transducer.tokens(symbols)).tobytes()
+    def _word_tokens(self, words: pa.Array) -> pa.Array:
+        """Each word's token ids, packed as bytes."""
+        specials = len(self._special_words)
+        distinct = pa.concat_arrays([self._special_words, words]).dictionary_encode()
+        ordinary, encoded = distinct.dictionary[specials:], [self._special_tokens]
+        for portion in portions(pc.binary_length(ordinary).to_numpy(), _SYMBOLS_IN_STEP):
+            data, bounds = raw_bytes(ordinary[portion])
+            symbols, lasts = self._inner_symbols[data], bounds[1:] - 1
+            symbols[lasts] = self._last_symbols[data[lasts]]
+            encoded.append(binary_column(*self._transducer.encode(symbols, bounds)))
+        return pa.concat_arrays(encoded).take(distinct.indices[specials:])
 
 
 class Decoder:
     """Turns a stream of token ids back into text."""
 
     def __init__(self, tokenizer: BpeTokenizer) -> None:
-        tokens, alphabet = {**tokenizer.vocabulary, **tokenizer.special_ids}, _byte_alphabet()
+        tokens, alphabet = {**tokenizer.vocabulary, **tokenizer.special_ids}, byte_alphabet()
         self._separator = b"" if tokenizer.decodes_bytes else b" "
         self._unknown = max(tokens.values()) + 1
         spellings = [b""] * (self._unknown + 1)
@@ -203,38 +181,12 @@ class Decoder:
         yield characters.decode(b"", final=True)
 
 
-class _Memo(dict):
-    """The results of a function, all forgotten whenever they outgrow their allowance."""
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self._compute, self._size = compute, 0
-
-    def __missing__(self, key: str) -> bytes:
-        if self._size > _MEMO_BYTES:
-            self.clear()
-            self._size = 0
-        value = self[key] = self._compute(key)
-        self._size += len(key) + len(value) + _MEMO_ENTRY_OVERHEAD
-        return value
+def _joined(packed_ids: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column, and their bounds for each run of its rows."""
+    data, byte_bounds = raw_bytes(packed_ids)
+    ids = data.view(np.int32)
+    return ids, byte_bounds[bounds] // ids.itemsize
 
 
 def _steps(ids: np.ndarray) -> Iterator[np.ndarray]:
     return (ids[start : start + _IDS_PER_STEP] for start in range(0, len(ids), _IDS_PER_STEP))
-
-
-def _byte_alphabet() -> dict[str, int]:
-    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    moved = {chr(256 + place): byte for place, byte in enumerate(others)}
-    return {**{chr(byte): byte for byte in _PRINTABLE_BYTES}, **moved}
-
-
-def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cuts that no word spans: between texts, and where a run of white space begins in ASCII."""
-    is_space = is_white_space(data)
-    starts = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
-    endings = [int.from_bytes(chr(space).encode()[-2:], "big") for space in _WIDE_SPACES]
-    follows_space = np.isin(data[starts - 2].astype(np.int32) * 256 + data[starts - 1], endings)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[starts[~follows_space]] = is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)

@@ -1,4 +1,4 @@
-"""Byte-pair encoding of a stream of symbols in constant memory.
+"""Byte-pair encoding of streams of symbols, in constant memory for each.
 
 What follows a point in a word can change the tokens before it, but only so far back: each step of
 the change needs a later merge than the step before (Berglund and van der Merwe, 2023). That
@@ -8,10 +8,13 @@ distance is the merge list's *lookahead*. Tokens that end further back are final
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise, repeat
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+from shelfcast.llm.arrays import bounds_of, equal_runs, owners, run_positions
+
 
 class Merge(NamedTuple):
     """The rule that two neighbouring tokens become one."""
@@ -24,47 +27,85 @@ class Merge(NamedTuple):
 class MergeTransducer:
     """Applies a merge list, earlier rules first and from the left, to streams of any length.
 
+    Each word is a stream of its own, and many advance in step so that the work is done on arrays.
     Every token may be made by only one rule, which must come before the rules that use it.
 
     Attributes:
         lookahead: A token is final once this many symbols follow it.
-        capacity: The most symbols that are held at a time.
+        capacity: The most symbols of a stream that are held at a time.
     """
 
-    def __init__(self, merges: Sequence[Merge]) -> None:
-        self._ranks = {(merge.left, merge.right): rank for rank, merge in enumerate(merges)}
-        self._merged = [merge.merged for merge in merges]
-        self._lengths = _token_lengths(merges)
-        self.lookahead = _sufficient_lookahead(merges, self._lengths)
-        self.capacity = 2 * self.lookahead + max(self._lengths.values(), default=1)
-
-    def tokens(self, symbols: Iterable[int]) -> Iterator[int]:
-        """The tokens of one word, read from ``symbols`` no further ahead than ``capacity``."""
-        symbols = iter(symbols)
-        window = list(islice(symbols, self.capacity))
-        while len(window) == self.capacity:
-            settled = 0
-            for token in self._apply_merges(window[:]):
-                end = settled + self._lengths.get(token, 1)
-                if end > self.capacity - self.lookahead:
-                    break
-                settled = end
-                yield token
-            window = [*window[settled:], *islice(symbols, settled)]
-        yield from self._apply_merges(window)
-
-    def _apply_merges(self, tokens: list[int]) -> list[int]:
-        rank_of, merged, never = self._ranks.get, self._merged, len(self._merged)
-        ranks = list(map(rank_of, pairwise(tokens), repeat(never)))
-        while ranks and (rank := min(ranks)) < never:
-            place = ranks.index(rank)
-            token = tokens[place] = merged[rank]
-            del tokens[place + 1], ranks[place]
-            if place:
-                ranks[place - 1] = rank_of((tokens[place - 1], token), never)
-            if place < len(ranks):
-                ranks[place] = rank_of((token, tokens[place + 1]), never)
-        return tokens
+    def __init__(self, merges: Sequence[Merge], stride: int = 4096) -> None:
+        lengths = _token_lengths(merges)
+        self.lookahead = _sufficient_lookahead(merges, lengths)
+        self.capacity = self.lookahead + max(stride, *lengths.values(), 1)
+        lefts, rights, self._merged = np.array(merges, np.int32).reshape(-1, 3).T
+        pairs = np.append(_pair_keys(lefts, rights), np.iinfo(np.int64).max)
+        self._pair_ranks, self._pairs = np.argsort(pairs).astype(np.int32), np.sort(pairs)
+
+    def stream(
+        self, symbols: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Step by step, where the tokens that have become final start, and those tokens.
+
+        ``bounds`` parts ``symbols`` into words, none of them empty. A step reads no more than
+        ``capacity`` symbols beyond the tokens that a word has emitted.
+        """
+        starts, ends = bounds[:-1], bounds[1:]
+        while len(starts):
+            sizes = np.minimum(ends - starts, self.capacity)
+            held, windows = run_positions(starts, sizes), bounds_of(sizes)
+            firsts, tokens = self._apply_merges(symbols[held], windows)
+            window, token_ends = owners(windows)[firsts], np.append(firsts[1:], len(held))
+            settled = windows[1:] - self.lookahead * (starts + sizes < ends)
+            is_final = token_ends <= settled[window]
+            yield held[firsts[is_final]], tokens[is_final]
+            starts = starts + np.bincount(window, (token_ends - firsts) * is_final).astype(np.int64)
+            starts, ends = starts[starts < ends], ends[starts < ends]
+
+    def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All that :meth:`stream` emits, in order, and the bounds of each word's tokens."""
+        placed = np.full(len(symbols), -1, np.int32)
+        for places, tokens in self.stream(symbols, bounds):
+            placed[places] = tokens
+        places = np.flatnonzero(placed >= 0)
+        return placed[places], places.searchsorted(bounds)
+
+    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        keys = _pair_keys(lefts, rights)
+        found = self._pairs.searchsorted(keys)
+        return np.where(self._pairs[found] == keys, self._pair_ranks[found], len(self._merged))
+
+    def _apply_merges(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Merge each window as if nothing followed it: where its tokens start, and the tokens."""
+        never, finished = len(self._merged), np.full(len(tokens), -1, np.int32)
+        places, ranks = np.arange(len(tokens)), self._ranks(tokens, np.roll(tokens, -1))
+        ranks[bounds[1:] - 1] = never
+        while len(tokens):
+            lowest = np.minimum.reduceat(ranks, bounds[:-1])
+            is_kept = (lowest < never).repeat(np.diff(bounds))
+            done = np.flatnonzero(~is_kept)
+            finished[places[done]] = tokens[done]
+            hits = np.flatnonzero((ranks == lowest.repeat(np.diff(bounds))) & is_kept)
+            # Where a rule's occurrences overlap, as in "aaa", every other one applies.
+            runs = equal_runs(hits - np.arange(len(hits)))
+            hits = hits[(np.arange(len(hits)) - runs[:-1].repeat(np.diff(runs))) & 1 == 0]
+            tokens[hits], ranks[hits], is_kept[hits + 1] = self._merged[ranks[hits]], -1, False
+
+            kept = np.flatnonzero(is_kept)
+            bounds = bounds_of(np.diff(bounds - hits.searchsorted(bounds))[lowest < never])
+            tokens, ranks, places = tokens[kept], ranks[kept], places[kept]
+            is_stale = ranks < 0
+            is_stale[:-1] |= ranks[1:] < 0
+            is_stale[bounds[1:] - 1], ranks[bounds[1:] - 1] = False, never
+            stale = np.flatnonzero(is_stale)
+            ranks[stale] = self._ranks(tokens[stale], tokens[stale + 1])
+        firsts = np.flatnonzero(finished >= 0)
+        return firsts, finished[firsts]
+
+
+def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    return lefts.astype(np.int64) << 32 | rights
 
 
 def _token_lengths(merges: Sequence[Merge]) -> dict[int, int]:

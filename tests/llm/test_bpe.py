@@ -2,9 +2,9 @@
 
 import json
 import random
+import re
 import struct
 from hashlib import sha256
-from itertools import cycle, islice
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm import jobs
 from shelfcast.llm.bpe import BpeTokenizer, Decoder, Encoder, with_decoded_text, with_token_ids
 from shelfcast.llm.bpe_transducer import Merge, MergeTransducer
+from shelfcast.llm.bpe_words import SETTLED_CHARACTERS
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LOSSLESS_FILE = "byte_bpe_50k.json"
@@ -44,7 +45,7 @@ def assert_like_the_library(coders, texts):
 
 def test_odd_texts_and_words_far_longer_than_the_lookahead(coders):
     unbroken = prose(1, 1500, "etaoinshré").replace(" ", "")
-    assert_like_the_library(coders, [*ODD_TEXTS[1:], unbroken, "!" * 3001, "ha" * 999 + "h"])
+    assert_like_the_library(coders, [*ODD_TEXTS[1:], unbroken, "!" * 9001, "ha" * 4999 + "h"])
 
 
 @settings(max_examples=150, deadline=None)
@@ -59,6 +60,15 @@ def test_every_mix_of_spaces_marks_and_letters(coders):
     assert_like_the_library(coders, texts)
 
 
+def test_every_character_that_is_cut_without_the_library(coders):
+    settled = re.findall(f"[{SETTLED_CHARACTERS}]", "".join(map(chr, range(0xD000))))
+    assert_like_the_library(coders, [f"a{c}{c}1{c}.{c}'s" for c in settled])
+
+
+def streamed(transducer, word):
+    return transducer.encode(np.array(word), np.array([0, len(word)]))[0].tolist()
+
+
 def apply_in_order(merges, symbols):
     for left, right, merged in merges:
         result = []
@@ -76,23 +86,25 @@ def test_streaming_equals_merging_the_whole_word_for_random_merge_lists():
         while len(pairs) < 2 + seed % 15:
             pairs.setdefault(tuple(draw.choices(range(3 + len(pairs)), k=2)), 3 + len(pairs))
         merges = [Merge(*pair, merged) for pair, merged in pairs.items()]
-        word = draw.choices(range(3), k=200)
-        assert list(MergeTransducer(merges).tokens(word)) == apply_in_order(merges, word)
+        word = draw.choices(range(3), k=60)
+        assert streamed(MergeTransducer(merges, stride=1), word) == apply_in_order(merges, word)
 
 
 def test_the_lookahead_is_no_longer_than_a_chain_of_merges_needs():
     merges = [Merge(left, left + 1, 100 + left) for left in reversed(range(9))]
-    transducer = MergeTransducer(merges)
+    transducer = MergeTransducer(merges, stride=1)
     assert transducer.lookahead == 9
     assert apply_in_order(merges, range(9))[0] != apply_in_order(merges, range(10))[0]
     for padding in range(2 * transducer.capacity):
         word = [50] * padding + [*range(10), *range(9), *range(10)]
-        assert list(transducer.tokens(word)) == apply_in_order(merges, word)
+        assert streamed(transducer, word) == apply_in_order(merges, word)
 
 
-def test_an_endless_word_yields_tokens():
-    endless = MergeTransducer([Merge(0, 1, 2), Merge(2, 2, 3)]).tokens(cycle([0, 1]))
-    assert list(islice(endless, 1000)) == [3] * 1000
+def test_tokens_are_emitted_long_before_a_word_is_read_to_its_end():
+    transducer = MergeTransducer([Merge(0, 0, 1), Merge(1, 1, 2)], stride=100)
+    endless = np.broadcast_to(np.int32(0), 2**50)
+    _, tokens = next(transducer.stream(endless, np.array([0, len(endless)])))
+    assert tokens.tolist() == [2] * 25
 
 
 def test_tokenizers_that_cannot_be_followed_exactly_are_refused():
