@@ -32,6 +32,10 @@ _PEER_KEY = ["feature", "owner", "week"]
 _PEER_SCHEMA = "feature string, owner string, week date, demand double, series bigint"
 
 
+class UnfinishedLoadError(RuntimeError):
+    """An earlier load has changed the peer totals but not yet the feature table."""
+
+
 def panel_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored calendar panel."""
     return KeyedTable(spark, path, _PANEL_SCHEMA, PANEL_KEY)
@@ -94,13 +98,18 @@ def merge_into_features(
 
     Only the series that the load touches or that gain weeks are rebuilt, from their stored weekly
     sums. The peer means are kept as sums and counts beside the table and are corrected by what
-    changed. Any other stored row is rewritten only if one of its two peer means moved.
+    changed. Any other stored row is rewritten only if one of its two peer means moved. A load
+    that stopped halfway stays invisible, and has to be merged again before any other.
     """
     if load in table.loads():
         return
+    peers = KeyedTable(table.spark, f"{table.path}/_peers", _PEER_SCHEMA, _PEER_KEY)
+    begun = peers.loads()
+    latest = max(begun, key=begun.get, default=load)
+    if latest != load and latest not in table.loads():
+        raise UnfinishedLoadError(f"the load {latest} stopped halfway; merge it again first")
     stored = table.read()
     rebuilt, touched = _rebuild_series(stored, sales, history, features)
-    peers = KeyedTable(table.spark, f"{table.path}/_peers", _PEER_SCHEMA, _PEER_KEY)
     moved = _merge_peer_totals(peers, load, rebuilt)
     means = peers.read().withColumn("mean", F.col("demand") / F.col("series"))
 

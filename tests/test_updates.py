@@ -178,6 +178,8 @@ def test_a_repeated_load_starts_no_spark_job(spark, tmp_path, awkward_dir):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         stop_at_marker(patch, "features/_version=0", written=False)
         jobs_of_merging()
+    with pytest.raises(incremental.UnfinishedLoadError):
+        incremental.merge_into_features(features, "another", sales, HISTORY, FOUR_LAGS)
     assert jobs_of_merging() and not jobs_of_merging()
     merged = features.read().drop("is_imputed", "net_units")
     assert_same_rows(merged, run_sql(awkward_dir, features_sql.FULL_FEATURE_SET))
