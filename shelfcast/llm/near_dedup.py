@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.shingle_weights import BLOCK_BYTES, VECTORS, weighted_vectors
+from shelfcast.llm.shingle_weights import BLOCK_BYTES, weighted_vectors
 from shelfcast.llm.tables import (
     identified,
     unused_name,
@@ -30,13 +30,11 @@ from shelfcast.llm.tables import (
     without,
     write_and_release,
 )
-from shelfcast.llm.texts import MEGABYTE, Batches, batch_portions
-from shelfcast.llm.weighted_minhash import Comparer, band_keys, read_vectors
+from shelfcast.llm.weighted_minhash import Comparer, band_buckets, read_vectors
 from shelfcast.session import materialize
 
 # Keeps rounding from deciding about a similarity that lies exactly on the threshold.
 _ROUNDING = 1e-9
-_SAMPLING_BYTES = MEGABYTE // 8
 
 
 @dataclass(frozen=True)
@@ -82,9 +80,10 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
     corpus = distinct.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
     threshold, width = settings.threshold - _ROUNDING, settings.shingle_words
-    vectors = weighted_vectors(texts, *corpus, width, threshold, settings.block_bytes)
-    schema = f"{VECTORS}, size long, buckets array<long>"
-    vectors = write_and_release(vectors.mapInArrow(partial(_with_buckets, settings), schema))
+    buckets = partial(band_buckets, settings.bands, settings.samples_per_band)
+    vectors = write_and_release(
+        weighted_vectors(texts, *corpus, width, threshold, buckets, settings.block_bytes)
+    )
     members = materialize(
         connected_components(_links(vectors, threshold, settings.tile_shingles))
         .join(vectors.select("node", "digest"), "node")
@@ -119,15 +118,6 @@ def drop_near_duplicates(
     return kept.withColumn(name, version()).dropDuplicates(["doc_id", name]).drop(name)
 
 
-def _with_buckets(settings: MinHashSettings, batches: Batches) -> Batches:
-    for batch in batch_portions(batches, "shingles", _SAMPLING_BYTES):
-        vectors = read_vectors(batch)
-        keys = band_keys(vectors, settings.bands, settings.samples_per_band).ravel()
-        bounds = np.arange(0, len(keys) + 1, settings.bands, dtype=np.int32)
-        sized = batch.append_column("size", pa.array(np.diff(vectors.bounds)))
-        yield sized.append_column("buckets", pa.ListArray.from_arrays(bounds, keys.view(np.int64)))
-
-
 def _links(vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
     """Links that connect any two similar texts that share a bucket, directly or through others."""
     node, label = F.col("node"), F.col("label")

@@ -12,6 +12,7 @@ weight that it cannot reach the threshold with any other text needs no vector at
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -31,7 +32,9 @@ from shelfcast.llm.texts import (
     raw_bytes,
 )
 
-VECTORS = "node long, digest binary, shingles binary, weights binary"
+_VECTORS = (
+    "node long, digest binary, size long, shingles binary, weights binary, buckets array<long>"
+)
 BLOCK_BYTES = 4 * MEGABYTE
 _TEXT_OVERHEAD = 64
 # Within a range of up to a million shingles, this many bytes of the hash tell them apart.
@@ -64,9 +67,10 @@ def weighted_vectors(
     distinct_bytes: int,
     width: int,
     threshold: float,
+    buckets: Callable[[pa.Table], pa.Array],
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The vector of every distinct text that could be ``threshold`` similar to another.
+    """The vector and ``buckets`` of every text that could be ``threshold`` similar to another.
 
     ``texts`` has ``digest`` and ``text``. A shingle's weight is its count in the text times
     ``1 + ln((1 + distinct_texts) / (1 + texts that have it))``. Shingles are ``width`` lower-cased
@@ -88,11 +92,12 @@ def weighted_vectors(
         return _block_counts(rows, width, parts)
 
     def weigh(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        return _weigh(rows, replies, width, parts, distinct_texts, threshold)
+        vectors = _weigh(rows, replies, width, parts, distinct_texts, threshold)
+        return vectors.append_column("buckets", buckets(vectors))
 
     told = blocks.applyInArrow(tell, "range long, sender long, keys binary, counts binary")
     heard = told.groupBy("range").applyInArrow(_totals, "range long, sender long, counts binary")
-    return blocks.cogroup(heard.groupBy("sender")).applyInArrow(weigh, VECTORS)
+    return blocks.cogroup(heard.groupBy("sender")).applyInArrow(weigh, _VECTORS)
 
 
 def _first_of_each_text(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
@@ -217,6 +222,7 @@ def _weigh(
         {
             "node": nodes,
             "digest": digests,
+            "size": np.diff(vector_bounds),
             "shingles": binary_column(shingles[order], vector_bounds),
             "weights": binary_column(weights[order], vector_bounds),
         }

@@ -57,7 +57,9 @@ def text_or_empty(name: str = "text") -> Column:
 
 def text_portions(texts: pa.Array, limit: int = MEGABYTE) -> Iterator[slice]:
     """Slices that cut a column without nulls into portions of about ``limit`` bytes."""
-    return portions(pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD, limit)
+    yield from portions(pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD, limit)
+    # Workers outlive their tasks, and Arrow would hold on to the most memory it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_portions(batches: Batches, column: str, limit: int = MEGABYTE) -> Batches:

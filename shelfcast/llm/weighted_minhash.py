@@ -12,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 
 from shelfcast.llm.arrays import GOLDEN, bounds_of, mix, owners, run_positions, run_sums
-from shelfcast.llm.texts import raw_bytes
+from shelfcast.llm.texts import MEGABYTE, batch_portions, raw_bytes
+
+_SAMPLING_BYTES = MEGABYTE // 8
 
 
 class Vectors(NamedTuple):
@@ -47,13 +49,17 @@ def consistent_samples(vectors: Vectors, count: int) -> np.ndarray:
     return mix(samples)
 
 
-def band_keys(vectors: Vectors, bands: int, samples_per_band: int) -> np.ndarray:
-    """Per vector and band, a hash of the band's number and samples."""
-    samples = consistent_samples(vectors, bands * samples_per_band)
-    keys = np.arange(bands, dtype=np.uint64)[:, None]
-    for row in samples.reshape(samples_per_band, bands, -1):
-        keys = mix(keys * GOLDEN + row)
-    return keys.T
+def band_buckets(bands: int, samples_per_band: int, rows: pa.Table) -> pa.Array:
+    """Per vector, a list with a hash of each band's number and samples."""
+    found = [np.empty(0, np.uint64)]
+    for batch in batch_portions(iter(rows.to_batches()), "shingles", _SAMPLING_BYTES):
+        samples = consistent_samples(read_vectors(batch), bands * samples_per_band)
+        keys = np.arange(bands, dtype=np.uint64)[:, None]
+        for row in samples.reshape(samples_per_band, bands, -1):
+            keys = mix(keys * GOLDEN + row)
+        found.append(keys.T.ravel())
+    bounds = np.arange(len(rows) + 1, dtype=np.int32) * bands
+    return pa.ListArray.from_arrays(bounds, np.concatenate(found).view(np.int64))
 
 
 class Comparer:
