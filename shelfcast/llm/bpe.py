@@ -10,7 +10,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import portions
 from shelfcast.llm.bpe_transducer import Merge, MergeTransducer
@@ -25,7 +26,7 @@ from shelfcast.llm.bpe_words import WordCutter, byte_alphabet, chunk_bounds, spe
 from shelfcast.llm.texts import MEGABYTE, Batches, binary_column, raw_bytes, text_portions
 from shelfcast.sources import files
 
-_PORTION_BYTES = 16 * MEGABYTE
+_PORTION_BYTES = 8 * MEGABYTE
 _SYMBOLS_IN_STEP = 2**16
 _IDS_PER_STEP = 2**14
 _REFUSED_MODEL_OPTIONS = ("byte_fallback", "continuing_subword_prefix", "dropout", "ignore_merges")
@@ -75,19 +76,21 @@ def with_token_ids(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text")
     No special token is added, but one that is spelled out in a text is recognized. Null and empty
     texts give an empty array. Rows are independent, so repeated rows repeat.
     """
-    kept = docs.drop("token_ids")
-    # Columns travel by position, as Spark would read a dot in a name as part of a path.
-    rows, place = kept.toDF(*map(str, range(len(kept.columns)))), kept.columns.index(text)
-    schema = rows.withColumn("token_ids", F.lit(None).cast("array<int>")).schema
+    return _with_encoding(docs, tokenizer, text, "token_ids array<int>", lambda ids: [ids])
 
-    def encode(batches: Batches) -> Batches:
-        encoder = Encoder(tokenizer)
-        for batch in batches:
-            texts = batch.column(place).cast(pa.string()).fill_null("")
-            for portion in text_portions(texts, _PORTION_BYTES):
-                yield batch[portion].append_column("token_ids", encoder.encode(texts[portion]))
 
-    return rows.mapInArrow(encode, schema).toDF(*kept.columns, "token_ids")
+def with_round_trip(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text") -> DataFrame:
+    """:func:`with_token_ids` and :func:`with_decoded_text` in one pass and one worker per task.
+
+    Appends ``decoded`` and ``packed_ids``, the tokens as little-endian unsigned 32-bit integers.
+    """
+    decoder = Decoder(tokenizer)
+
+    def both(lists: pa.ListArray) -> list[pa.Array]:
+        packed = binary_column(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy())
+        return [decoder.decode(lists), packed]
+
+    return _with_encoding(docs, tokenizer, text, "decoded string, packed_ids binary", both)
 
 
 def with_decoded_text(
@@ -103,12 +106,7 @@ def with_decoded_text(
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        ids, data, bounds = lists.values.fill_null(-1).to_numpy(), bytearray(), [0]
-        for start, end in pairwise(lists.offsets.to_pylist()):
-            for text in decoder.stream(_steps(ids[start:end])):
-                data += text.encode()
-            bounds.append(len(data))
-        return binary_column(np.frombuffer(data, np.uint8), np.array(bounds)).view(pa.string())
+        return decoder.decode(lists)
 
     return rows.withColumn("decoded", decode(F.col(token_ids)))
 
@@ -165,6 +163,15 @@ class Decoder:
             spellings[number] = self._separator + spelled
         self._spellings = pa.array(spellings, pa.large_binary())
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ids, data, bounds = lists.values.fill_null(-1).to_numpy(), bytearray(), [0]
+        for start, end in pairwise(lists.offsets.to_pylist()):
+            for text in self.stream(_steps(ids[start:end])):
+                data += text.encode()
+            bounds.append(len(data))
+        return binary_column(np.frombuffer(data, np.uint8), np.array(bounds)).view(pa.string())
+
     def stream(self, steps: Iterable[np.ndarray]) -> Iterator[str]:
         """For each array of ids, the text that it completes; lastly what is left.
 
@@ -181,6 +188,31 @@ class Decoder:
         yield characters.decode(b"", final=True)
 
 
+def _with_encoding(
+    docs: DataFrame,
+    tokenizer: BpeTokenizer,
+    text: str,
+    schema: str,
+    derive: Callable[[pa.ListArray], list[pa.Array]],
+) -> DataFrame:
+    """Append the columns of ``schema``, which ``derive`` makes of each portion's token ids."""
+    added = StructType.fromDDL(schema)
+    kept = docs.drop(*added.names)
+    # Columns travel by position, as Spark would read a dot in a name as part of a path.
+    rows, place = kept.toDF(*map(str, range(len(kept.columns)))), kept.columns.index(text)
+    result = StructType([*rows.schema, *added])
+
+    def encode(batches: Batches) -> Batches:
+        encoder = Encoder(tokenizer)
+        for batch in batches:
+            texts = batch.column(place).cast(pa.string()).fill_null("")
+            for portion in text_portions(texts, _PORTION_BYTES):
+                derived = derive(encoder.encode(texts[portion]))
+                yield pa.record_batch([*batch[portion].columns, *derived], names=result.names)
+
+    return rows.mapInArrow(encode, result).toDF(*kept.columns, *added.names)
+
+
 def _joined(packed_ids: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a column, and their bounds for each run of its rows."""
     data, byte_bounds = raw_bytes(packed_ids)

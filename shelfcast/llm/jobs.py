@@ -12,14 +12,11 @@ well they do on text they never saw. A document with a null id is never held out
 from __future__ import annotations
 
 import os
-from hashlib import sha256
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bpe import load_tokenizer, with_decoded_text, with_token_ids
+from shelfcast.llm.bpe import load_tokenizer, with_round_trip
 from shelfcast.llm.decontamination import with_contamination
 from shelfcast.llm.html_extraction import with_main_text
 from shelfcast.llm.language_id import fit_language_identifier, load_pieces
@@ -70,19 +67,11 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     The digests let a tokenized corpus be audited without storing it twice. Ids are hashed as
     little-endian unsigned 32-bit integers.
     """
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.values.to_numpy(), pairwise(lists.offsets.to_pylist())
-        digests = [sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in bounds]
-        return pa.array(digests, pa.string())
-
     tokenizer = load_tokenizer(spark, tokenizer_file(BPE_FILE, tokenizer_dir))
-    encoded = with_token_ids(_documents(spark, folder), tokenizer)
-    return with_decoded_text(encoded, tokenizer).select(
+    return with_round_trip(_documents(spark, folder), tokenizer).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
