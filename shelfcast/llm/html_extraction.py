@@ -49,6 +49,8 @@ _FURNITURE_WORDS = set(
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+# These also name the layout around an article, as in "content-sidebar-wrap" or "header-fixed".
+_LAYOUT_WORDS = set("aside footer header menu nav navbar navigation sidebar".split())
 _ARTICLE_WORDS = set("article body content entry main post story text".split())
 # Class names such as "has-sidebar" or "tag-social" do not say what the element is.
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
@@ -124,6 +126,11 @@ class _Element:
         holds_blocks = self.tag not in _PARAGRAPHS and self.tag not in ("td", "th", "tr")
         return holds_blocks and self.link_density > _LINK_LIST_DENSITY
 
+    @property
+    def may_be_layout(self) -> bool:
+        is_layout_name = self.names & _FURNITURE_WORDS <= _LAYOUT_WORDS and len(self.names) > 1
+        return self.tag == "article" or (is_layout_name and self.tag not in _FURNITURE)
+
     @property
     def score(self) -> float:
         if not self.points:
@@ -188,7 +195,9 @@ class _Page(HTMLParser):
         element = _Element(tag, self._block(), is_link=around.is_link)
         element.is_unread = around.is_unread or tag in _UNREAD
         if attributes and tag not in ("body", "html"):
-            label = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+            # A heading's id repeats its wording, as in "social-history".
+            telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+            label = " ".join(attributes.get(name, "") for name in telling)
             element.names = frozenset(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", label))))
             element.is_link |= tag == "a" and "href" in attributes
             element.is_unread |= (
@@ -221,8 +230,16 @@ class _Page(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def _settle_furniture(self) -> None:
-        """What wraps the main content is no furniture, and what lies in furniture is."""
-        around_main, around_article = set(), set()
+        """What wraps the main content is no furniture, and what lies in furniture is.
+
+        Where no tag names the main content, a headline with several paragraphs shows it.
+        """
+        around_main, around_article, around_headline = set(), set(), set()
+        paragraphs = Counter(
+            owner
+            for owner, text, link_chars in self.blocks
+            if owner.tag not in _HEADINGS and len(text) - link_chars >= _FULL_PARAGRAPH_CHARS
+        )
         for element in reversed(self.elements):
             if element.tag == "main" or element in around_main:
                 element.is_furniture = False
@@ -230,6 +247,11 @@ class _Page(HTMLParser):
             if element.tag in ("article", "h1") or element in around_article:
                 element.is_furniture &= element.tag != "form"
                 around_article.add(element.parent)
+            if element.tag == "h1" or element in around_headline:
+                element.is_furniture &= not (element.may_be_layout and paragraphs[element] > 1)
+                around_headline.add(element.parent)
+            if not element.is_furniture:
+                paragraphs[element.parent] += paragraphs[element]
         for element in self.elements[1:]:
             element.is_furniture |= element.parent.is_furniture
 

@@ -41,6 +41,27 @@ def test_the_article_is_found_among_the_furniture(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><div>{}</div><div class="sidebar">{noise}</div></div>',
+        '<div class="page header-fixed"><div class="nav-open"><article>{}</article></div></div>',
+        '<article class="post comments-open">{}</article><div id="comments">{noise}</div>',
+        '<div>{}</div><div class="comments-area"><h1>Comments</h1>{noise}</div>',
+        '<div class="sidebar"><h1>About us</h1>{noise}</div><div>{}</div>',
+        '<header class="site top"><h1>Site</h1>{noise}</header><div>{}</div>',
+    ],
+)
+def test_a_name_that_describes_the_layout_does_not_hide_the_article(layout):
+    page = layout.format(f"<h1>Harbour</h1>{STORY}", noise=f"<p>{NOISE}</p>" * 5)
+    assert main_text(page) == f"Harbour\n{FIRST}\n{SECOND}"
+
+
+def test_a_heading_is_not_judged_by_its_anchor():
+    page = f'<div><p>{FIRST}<h2 id="social-history">Social history</h2><p>{SECOND}</div>'
+    assert main_text(page) == f"{FIRST}\nSocial history\n{SECOND}"
+
+
 def test_blocks_keep_their_order_and_inline_markup_leaves_no_trace():
     page = (
         "<article><header><h1>Fish &amp;\n chips</h1></header>Loose"
