@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,21 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def column_profile(rows: DataFrame, spec: SourceSpec) -> DataFrame:
     """Type, row count and number of filled values of each data column, from one pass."""
-    types = dict(rows.dtypes)
+    counts = {name: F.count(name) for name in ("*", *spec.columns)}
+    return summed_profile(rows, spec, dict(rows.dtypes), counts)
+
+
+def summed_profile(
+    rows: DataFrame, spec: SourceSpec, types: Mapping[str, str], counts: Mapping[str, Column]
+) -> DataFrame:
+    """:func:`column_profile` from aggregates that count the rows (``*``) and each column."""
     columns = (
         F.struct(
             F.lit(spec.table).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.lit(types[name]).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("non_null_count"),
+            counts["*"].alias("row_count"),
+            counts[name].alias("non_null_count"),
         )
         for name in spec.columns
     )

@@ -6,19 +6,16 @@ a fraction of the rows and no busy series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import total
 from shelfcast.functions.weeks import week_start
 from shelfcast.operators.joins import look_up, look_up_all, with_city_and_name
 from shelfcast.operators.profile import QUARTILES, moments, summary_columns
-from shelfcast.operators.weekly import (
-    PRODUCT_ATTRIBUTES,
-    STORE_ATTRIBUTES,
-    weekly_entries,
-    weekly_totals,
-)
+from shelfcast.operators.weekly import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES, weekly_entries
 from shelfcast.settings import SERIES_KEY
 from shelfcast.sources.schema import Sources
 
@@ -26,6 +23,49 @@ from shelfcast.sources.schema import Sources
 SKETCH_BITS = 14
 # Approximate quantiles miss their rank by at most one row in this many.
 QUANTILE_ACCURACY = 1000
+# The days of this many weeks fit the bits of one long.
+MAX_STRETCH_WEEKS = 9
+_ANY_MONDAY = date(1970, 1, 5)
+
+
+def stretch_totals(sales: DataFrame, weeks: int = 1) -> DataFrame:
+    """All that the summaries need of the sales, per store, product and stretch of some weeks.
+
+    A stretch is named by the Monday that is its ``start``. Null ids and dates form groups too.
+    The ``days`` with sales rows are held as bits, so they merge across stores like any other sum
+    and no daily row has to be shuffled to count them.
+    """
+    if not 1 <= weeks <= MAX_STRETCH_WEEKS:
+        raise ValueError(f"weeks must lie between 1 and {MAX_STRETCH_WEEKS}")
+    day = F.pmod(F.datediff("sale_date", F.lit(_ANY_MONDAY)), F.lit(7 * weeks))
+    return sales.groupBy(*SERIES_KEY, F.date_sub("sale_date", day).alias("start")).agg(
+        F.count("*").alias("row_count"),
+        F.sum("units").alias("units"),
+        F.count("units").alias("units_count"),
+        F.max("units").alias("units_max"),
+        F.min("units").alias("units_min"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day)).alias("days"),
+    )
+
+
+def selling_days(totals: DataFrame) -> DataFrame:
+    """Each ``sale_date`` that occurs in :func:`stretch_totals`."""
+    day = F.explode(F.sequence(F.lit(0), F.lit(7 * MAX_STRETCH_WEEKS - 1)))
+    return (
+        totals.groupBy("start")
+        .agg(F.bit_or("days").alias("days"))
+        .withColumn("day", day)
+        .where(F.bit_get("days", "day") == 1)
+        .select(F.date_add("start", "day").alias("sale_date"))
+    )
+
+
+def filled_counts() -> dict[str, Column]:
+    """Aggregates of :func:`stretch_totals`: the sales rows (``*``) and each column's values."""
+    keys = {"sale_date": "start", **{key: key for key in SERIES_KEY}}
+    filled = {name: F.when(F.isnotnull(key), F.col("row_count")) for name, key in keys.items()}
+    counted = {"*": "row_count", "units": "units_count", **filled}
+    return {name: total(rows) for name, rows in counted.items()}
 
 
 def date_coverage(sales: DataFrame) -> DataFrame:
@@ -57,31 +97,20 @@ def star_join(sources: Sources) -> DataFrame:
     )
 
 
-def by_city_product(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def by_city_product(totals: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Statistics of single sales rows, and the number of selling days, per city and product name.
 
-    Days are held as bits, 64 to a stretch, so they merge across stores like any other sum and no
-    daily row has to be shuffled for the distinct count.
+    ``totals`` are the :func:`stretch_totals` of any number of weeks.
     """
-    day = F.unix_date("sale_date")
-    stretch = F.shiftright(day, 6).alias("stretch")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))
-    pairs = sales.groupBy(*SERIES_KEY, stretch).agg(
-        F.sum("units").alias("units"),
-        F.count("units").alias("rows"),
-        F.max("units").alias("units_max"),
-        F.min("units").alias("units_min"),
-        F.bit_or(day_bit).alias("days"),
-    )
     merged = (
         F.sum("units").alias("units"),
-        F.sum("rows").alias("rows"),
+        F.sum("units_count").alias("units_count"),
         F.max("units_max").alias("units_max"),
         F.min("units_min").alias("units_min"),
     )
     cities = (
-        with_city_and_name(pairs, products, stores)
-        .groupBy("city", "product_name", "stretch")
+        with_city_and_name(totals, products, stores)
+        .groupBy("city", "product_name", "start")
         .agg(*merged, F.bit_or("days").alias("days"))
         .groupBy("city", "product_name")
         .agg(*merged, total(F.bit_count("days")).alias("selling_days"))
@@ -90,19 +119,19 @@ def by_city_product(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
         "city",
         "product_name",
         F.coalesce("units", F.lit(0.0)).alias("units_total"),
-        F.try_divide("units", "rows").alias("units_mean"),
+        F.try_divide("units", "units_count").alias("units_mean"),
         "units_max",
         "units_min",
         "selling_days",
     )
 
 
-def weekly_by_city_product(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Net units per week, city and product name, for the weeks that have sales rows."""
+def weekly_by_city_product(totals: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Net units per week, city and product name, from the :func:`stretch_totals` of one week."""
     weekly = (
-        with_city_and_name(weekly_totals(sales), products, stores)
-        .groupBy("week", "city", "product_name")
-        .agg(F.sum("net_units").alias("units"))
+        with_city_and_name(totals.where(F.isnotnull("start")), products, stores)
+        .groupBy(F.col("start").alias("week"), "city", "product_name")
+        .agg(total("units").alias("units"))
     )
     iso_week = F.weekofyear("week").alias("iso_week")
     return weekly.select("week", iso_week, "city", "product_name", "units")

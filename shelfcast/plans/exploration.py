@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from shelfcast.plans.stock import stock_by_city_product, store_stock_extremes, t
 from shelfcast.session import output_folder, run_together
 from shelfcast.settings import HISTORY, DateRange
 from shelfcast.sources.schema import PRODUCTS, SALES, STOCK, STORES
-from shelfcast.sources.sinks import write_parquet
+from shelfcast.sources.sinks import write_parquet, write_scratch
 from shelfcast.sources.tables import read_sources, read_table, read_tables
 
 _CITY_PRODUCT = ("city", "product_name")
@@ -24,35 +25,57 @@ def exploratory_analysis_run(
 ) -> DataFrame:
     """Write every profile and summary as a table named after its job.
 
-    Returns the weeks with unusual sales per city and product, which are written as well.
+    Returns the weeks with unusual sales per city and product, which are written as well. The sales
+    are read once, into weekly totals that serve all reports.
     """
-    folder = output_folder(spark, output_dir)
+    folder, sources = output_folder(spark, output_dir), read_sources(spark, data_dir)
+    masters = (sources.products, sources.stores)
 
-    def write_report(job) -> DataFrame:
-        return write_parquet(job(spark, data_dir), f"{folder}/{job.__name__}")
+    def write_as(job: Callable, rows: DataFrame) -> DataFrame:
+        return write_parquet(rows, f"{folder}/{job.__name__}")
 
-    def write_unusual_weeks() -> DataFrame:
-        weekly = write_report(weekly_city_product_sales).drop("iso_week")
-        fences = outliers.fence_report(weekly, _CITY_PRODUCT, "units")
-        write_parquet(fences, f"{folder}/{weekly_sales_fences.__name__}")
+    def write_report(job: Callable) -> DataFrame:
+        return write_as(job, job(spark, data_dir))
+
+    def write_unusual_weeks(totals: DataFrame) -> DataFrame:
+        weekly = sales.weekly_by_city_product(totals, *masters)
+        weekly = write_as(weekly_city_product_sales, weekly).drop("iso_week")
         unusual = outliers.outlier_weeks(weekly, _CITY_PRODUCT, "units")
-        return write_parquet(unusual, f"{folder}/unusual_city_weeks")
+        fences = outliers.fence_report(weekly, _CITY_PRODUCT, "units")
+        return run_together(
+            spark,
+            partial(write_parquet, unusual, f"{folder}/unusual_city_weeks"),
+            partial(write_as, weekly_sales_fences, fences),
+        )[0]
+
+    def write_sales_reports() -> DataFrame:
+        totals = write_scratch(sales.stretch_totals(sources.sales))
+        profiles = (
+            profile.summed_profile(totals, spec, dict(rows.dtypes), sales.filled_counts())
+            if spec is SALES
+            else profile.column_profile(rows, spec)
+            for spec, rows in sources.by_spec().items()
+        )
+        return run_together(
+            spark,
+            partial(write_unusual_weeks, totals),
+            partial(write_as, sales_by_city_product, sales.by_city_product(totals, *masters)),
+            partial(write_as, sales_date_coverage, sales.date_coverage(sales.selling_days(totals))),
+            partial(write_as, source_column_profile, stack(profiles)),
+        )[0]
 
     reports = (
-        sales_by_city_product,
         store_size_summary,
         stores_per_city,
-        source_column_profile,
         source_cardinalities,
         source_distinct_values,
         catalog_extremes,
         store_stock_extremes,
         top_stocked_products,
         stock_by_city_product,
-        sales_date_coverage,
     )
     writers = (partial(write_report, job) for job in reports)
-    return run_together(spark, write_unusual_weeks, *writers)[0]
+    return run_together(spark, write_sales_reports, *writers)[0]
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +129,14 @@ def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_city_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise units and selling days per city and product name."""
-    return sales.by_city_product(*read_tables(spark, data_dir, SALES, PRODUCTS, STORES))
+    rows, *masters = read_tables(spark, data_dir, SALES, PRODUCTS, STORES)
+    return sales.by_city_product(sales.stretch_totals(rows, sales.MAX_STRETCH_WEEKS), *masters)
 
 
 def weekly_city_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the units sold per week, city and product name."""
-    return sales.weekly_by_city_product(*read_tables(spark, data_dir, SALES, PRODUCTS, STORES))
+    rows, *masters = read_tables(spark, data_dir, SALES, PRODUCTS, STORES)
+    return sales.weekly_by_city_product(sales.stretch_totals(rows), *masters)
 
 
 def weekly_sales_fences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shape of the physical plans, and how they take one key that holds a third of all rows."""
 
 import re
+from threading import Lock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shelfcast.operators.sales import star_join
 from shelfcast.plans import backtests, exploration, features, quality
 from shelfcast.session import materialize
 from shelfcast.settings import SERIES_KEY, SIX_LAGS
+from shelfcast.sources import sinks
 from shelfcast.sources.deliveries import load_files
 from shelfcast.sources.schema import DELIVERIES, SALES, Sources
 from shelfcast.sources.sinks import write_csv
@@ -64,6 +66,33 @@ def test_the_integrity_report_scans_the_sales_once(spark, small_dir):
     assert len(re.findall(r"FileScan parquet \[[^\]]*units", plan)) == 1
 
 
+def test_the_exploration_scans_the_sales_once(spark, small_dir, monkeypatch):
+    plans, write_parquet, printing = [], sinks.write_parquet, Lock()
+
+    def record(rows, *arguments):
+        with printing:
+            plans.append(physical_plan(rows))
+        return write_parquet(rows, *arguments)
+
+    for module in (sinks, exploration):
+        monkeypatch.setattr(module, "write_parquet", record)
+    exploration.exploratory_analysis_run(spark, small_dir)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*sale_date", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_reports_from_shared_totals_equal_those_made_alone(spark, tables, request, tmp_path):
+    folder = request.getfixturevalue(tables)
+    exploration.exploratory_analysis_run(spark, folder, str(tmp_path))
+    for job in (
+        exploration.source_column_profile,
+        exploration.sales_date_coverage,
+        exploration.sales_by_city_product,
+        exploration.weekly_sales_fences,
+    ):
+        assert_same_rows(spark.read.parquet(str(tmp_path / job.__name__)), job(spark, folder))
+
+
 def test_written_csv_is_read_by_many_tasks_unless_a_value_breaks_the_line(spark, tmp_path):
     rows = spark.range(5000, numPartitions=1).selectExpr("string(id) AS name")
     broken = rows.selectExpr("concat(name, chr(10), name) AS name")
