@@ -7,16 +7,22 @@ that never saw the row, so a later link learns how far they can really be truste
 A link reads only the n-grams that go with its category far more often than chance allows. Each
 has a value from 0 to 1 for how far the text outdoes other texts of its length in using it. So one
 slur counts in full however long the text is, and a merely suggestive n-gram only if it piles up.
+
+Toxic training texts mostly hold several slurs, from which a regression would learn that one is not
+enough. So a link also reads the highest value of its *decisive* n-grams, which hardly any text
+outside the category has. A lone slur can still be missed if every example holds many. Case and
+punctuation are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +51,8 @@ class ChainSettings:
         features_per_link: The most n-grams that one link reads.
         min_evidence: The likelihood-ratio statistic that an n-gram needs. By chance about one in
             30,000 reaches the default.
+        decisive_share: An n-gram is decisive if this share of the texts that have it are in the
+            category, counting two more that are not. The default takes at least 38 texts.
         l2: The penalty on squared weights.
         folds: Parts of the sample for the out-of-fold probabilities.
         sample: The bound on the labelled documents to learn from.
@@ -53,19 +61,21 @@ class ChainSettings:
     hasher: NgramHasher = NgramHasher((1,), (5,), bits=22, lowercase=True)
     features_per_link: int = 512
     min_evidence: float = 16.0
+    decisive_share: float = 0.95
     l2: float = 0.1
     folds: int = 3
     sample: SampleBound = SampleBound()
 
 
 class Link(NamedTuple):
-    """One category's model. Its features are these ``buckets``, then the earlier categories.
+    """One category's model, of these ``buckets``, the top decisive one and earlier categories.
 
     ``usual_shares`` are the buckets' shares of the n-grams in texts outside the category.
     """
 
     buckets: np.ndarray
     usual_shares: np.ndarray
+    is_decisive: np.ndarray
     model: Logistic
 
 
@@ -85,11 +95,11 @@ class ClassifierChain:
         read = np.unique(np.concatenate([link.buckets for link in self.links.values()]))
 
         def score(texts: pa.Array) -> dict[str, np.ndarray]:
-            ngrams, scores = self.hasher.counts(texts), {}
+            ngrams, scores = _count(texts, self.hasher), {}
             uses, sizes = _uses(ngrams, read, self.hasher), run_sums(ngrams.counts, ngrams.bounds)
             for category, link in self.links.items():
                 own = _excess(uses[:, read.searchsorted(link.buckets)], sizes, link.usual_shares)
-                features = np.column_stack([own, *scores.values()])
+                features = _features(own, link.is_decisive, scores.values())
                 scores[f"{category}_score"] = link.model.probabilities(features)
             return scores
 
@@ -144,19 +154,23 @@ def _fit(sample: DataFrame, categories: Sequence[str], settings: ChainSettings)
     for category, is_member in zip(categories, values.T > 0):
         out_of_fold = np.zeros(len(texts))
         for rows, totals in zip(training_sets, texts_with):
-            buckets = _telling_buckets(ngrams, rows, is_member, totals, settings)
+            buckets, is_decisive = _telling_buckets(ngrams, rows, is_member, totals, settings)
             uses, outside = _uses(ngrams, buckets, settings.hasher), rows & ~is_member
             usual = uses[outside].sum(axis=0) / max(sizes[outside].sum(), 1)
-            features = np.column_stack([_excess(uses, sizes, usual), *earlier])
+            features = _features(_excess(uses, sizes, usual), is_decisive, earlier)
             model = fit_logistic(features[rows], is_member[rows], settings.l2)
             out_of_fold[~rows] = model.probabilities(features[~rows])
-        links[category] = Link(buckets, usual, model)
+        links[category] = Link(buckets, usual, is_decisive, model)
         earlier.append(out_of_fold)
     return ClassifierChain(settings.hasher, links)
 
 
+def _count(texts: pa.Array, hasher: NgramHasher) -> Counts:
+    return hasher.counts(pc.replace_substring_regex(texts, r"\pP", " "))
+
+
 def _count_all(texts: pa.Array, hasher: NgramHasher) -> Counts:
-    parts = [hasher.counts(texts[portion]) for portion in [slice(0), *text_portions(texts)]]
+    parts = [_count(texts[portion], hasher) for portion in [slice(0), *text_portions(texts)]]
     buckets, counts, bounds = zip(*parts)
     sizes = np.concatenate([np.diff(part) for part in bounds])
     return Counts(np.concatenate(buckets), np.concatenate(counts), bounds_of(sizes))
@@ -175,8 +189,11 @@ def _telling_buckets(
     is_member: np.ndarray,
     totals: np.ndarray,
     settings: ChainSettings,
-) -> np.ndarray:
-    """The buckets most clearly commoner in a category, by the G-test (Dunning, 1993); ascending."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets most clearly commoner in a category, ascending, and whether each is decisive.
+
+    They are ranked by the G-test (Dunning, 1993).
+    """
     inside = _texts_with(ngrams, rows & is_member, settings.hasher)
     inside[NO_NGRAM] = 0
     buckets, members, size = np.flatnonzero(inside > 1), np.sum(rows & is_member), rows.sum()
@@ -187,7 +204,8 @@ def _telling_buckets(
     evidence = 2 * np.sum(observed * np.log(ratios), axis=(0, 1)) * (ratios[0, 0] > 1)
     passing = np.flatnonzero(evidence >= settings.min_evidence)
     best = passing[np.argsort(-evidence[passing], kind="stable")[: settings.features_per_link]]
-    return np.sort(buckets[best])
+    best.sort()
+    return buckets[best], both[best] / (having[best] + 2) >= settings.decisive_share
 
 
 def _uses(ngrams: Counts, wanted: np.ndarray, hasher: NgramHasher) -> np.ndarray:
@@ -202,5 +220,9 @@ def _uses(ngrams: Counts, wanted: np.ndarray, hasher: NgramHasher) -> np.ndarray
     return uses
 
 
+def _features(own: np.ndarray, is_decisive: np.ndarray, earlier: Iterable) -> np.ndarray:
+    return np.column_stack([own, own[:, is_decisive].max(axis=1, initial=0), *earlier])
+
+
 def _excess(uses: np.ndarray, sizes: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:
     return uses / np.maximum(uses + _STRIKING_EXCESS * np.outer(sizes, usual_shares), 1)

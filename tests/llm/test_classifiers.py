@@ -103,6 +103,29 @@ def test_a_chain_finds_a_few_words_at_the_end_of_a_long_text(spark):
         assert ((found[f"{category}_score"] > 0.5) == (found.doc_id % 10).isin(kinds)).all()
 
 
+def flagged_with_one_slur(spark, slurs_per_example: int, **settings) -> Counter:
+    """The flagged among 12 unseen texts with one invented slur (1) and 100 clean ones (0)."""
+    slurs = prose(1000, 12, "qrstuvwxyz").split()
+    abuse = {n: random.Random(n).sample(slurs, slurs_per_example) for n in range(0, 900, 5)}
+    docs = documents(spark, [(n, " ".join([prose(n, 40), *abuse.get(n, [])])) for n in range(900)])
+    labels = spark.range(900).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    unseen = [(1, f'{prose(1001, 20)} "{slur.upper()}!" {prose(1002, 20)}') for slur in slurs]
+    unseen += [(0, prose(n, 40)) for n in range(2000, 2100)]
+    chain = fit_toxicity_chain(docs, labels, settings=toxicity.ChainSettings(**settings))
+    found = as_pandas(chain.transform(documents(spark, unseen)))
+    return Counter(found.doc_id[found.toxic_score > jobs.MAX_HARMLESS_SCORE])
+
+
+def test_decisive_ngrams_find_more_lone_slurs_and_no_clean_text(spark):
+    flagged = flagged_with_one_slur(spark, 3)
+    assert flagged[1] > flagged_with_one_slur(spark, 3, decisive_share=1)[1] and not flagged[0]
+
+
+@pytest.mark.xfail(strict=True, reason="the weights are spread over the many slurs of an example")
+def test_every_lone_slur_is_found_although_all_examples_hold_many(spark):
+    assert flagged_with_one_slur(spark, 6) == {1: 12}
+
+
 def test_a_later_link_learns_from_out_of_fold_probabilities(spark, monkeypatch):
     fits = []
 
