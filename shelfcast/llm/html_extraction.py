@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from shelfcast.llm.texts import text_or_empty, with_computed
 
 # Elements that start a new block of text, by what they hold.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_HEADINGS = {"h1"} | _SUBHEADINGS
 _PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption legend li p pre summary".split())
 _FIGURES = set("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 _CONTAINERS = set("article body center details div hgroup html main section td th".split())
@@ -43,15 +45,24 @@ _CLOSES = {
 }
 # Words in a class, id or role that mark page furniture, and those that mark the article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice notices notification pager pagination popup promo recommended related "
+    "replies reply respond share sharing sidebar signup social sponsor sponsored submenu subscribe "
+    "toolbar topbar trending widget widgets".split()
 )
 # These also name the layout around an article, as in "content-sidebar-wrap" or "header-fixed".
 _LAYOUT_WORDS = set("aside footer header menu nav navbar navigation sidebar".split())
-_ARTICLE_WORDS = set("article body content entry main post story text".split())
+# A header with one of these in its name, as in "entry-header", holds the article's own title.
+_STORY_WORDS = set("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | set("body content main text".split())
+# What readers' comments are headed in English, French, German and Spanish, with any count.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments?|leave a (?:comment|reply)|commentaires?|kommentare?"
+    r"|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 # Class names such as "has-sidebar" or "tag-social" do not say what the element is.
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -74,9 +85,10 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Append ``text``: each page's article, with one line per block, in page order.
 
     Character references are decoded, white space inside a block becomes one space, and ``<br>``
-    ends a block. Null or empty HTML, and a page with nothing but furniture, give the empty text.
-    Broken markup of any depth or length is read to its end. Rows are independent, so repeated rows
-    repeat; of equally good containers the first wins. An existing ``text`` column is replaced.
+    ends a block. A closing subheading above nothing but furniture or links goes with them. Null or
+    empty HTML, and a page with nothing but furniture, give the empty text. Broken markup of any
+    depth or length is read to its end. Rows are independent, so repeated rows repeat; of equally
+    good containers the first wins. An existing ``text`` column is replaced.
     """
 
     def extract(sources: pa.Array) -> dict[str, list[str]]:
@@ -100,6 +112,7 @@ def main_text(source: str) -> str:
                 kept.add(element)
         elif element.parent in kept and not element.is_link_list:
             kept.add(element)
+    kept -= _emptied_headings(page.blocks, kept)
     return "\n".join(block.text for block in blocks if block.owner in kept)
 
 
@@ -162,6 +175,7 @@ class _Page(HTMLParser):
         self.feed(_mended(source))
         self.close()
         self._end_block()
+        self._mark_comment_sections()
         self._settle_furniture()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -206,8 +220,8 @@ class _Page(HTMLParser):
                 or bool(_HIDING_STYLE.search(attributes.get("style", "")))
             )
         marks = (element.names & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
-        is_title = marks == {"header"} and (self._open_tags["article"] or tag in _HEADINGS)
-        if marks and not is_title:
+        is_of_story = self._open_tags["article"] or tag in _HEADINGS or element.names & _STORY_WORDS
+        if marks and not (marks == {"header"} and is_of_story):
             element.is_furniture = True
             element.is_unread |= tag not in _BLOCKS and not self._open_tags["pre"]
         return element
@@ -229,6 +243,15 @@ class _Page(HTMLParser):
             self.blocks.append(_Block(self._block(), text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
+    def _mark_comment_sections(self) -> None:
+        """A section is furniture, whatever its name, if it opens with a subheading for comments."""
+        begun = set()
+        for owner, text, _ in self.blocks:
+            opened = list(takewhile(lambda element: element not in begun, owner.lineage()))
+            begun.update(opened)
+            if owner.tag in _SUBHEADINGS and len(opened) > 1 and _COMMENTS_HEADING.fullmatch(text):
+                owner.parent.is_furniture |= owner.parent.tag in ("div", "section")
+
     def _settle_furniture(self) -> None:
         """What wraps the main content is no furniture, and what lies in furniture is.
 
@@ -290,6 +313,19 @@ def _whole_article(best: _Element) -> _Element:
     return best
 
 
+def _emptied_headings(blocks: list[_Block], kept: set[_Element]) -> set[_Element]:
+    """The subheadings that end the article only because what they headed was dropped."""
+    emptied, following = set(), None
+    for owner, *_ in reversed(blocks):
+        if owner in kept and not owner.is_furniture:
+            headed_something = following is not None and owner.parent in following.lineage()
+            if not (owner.tag in _SUBHEADINGS and headed_something):
+                break
+            emptied.add(owner)
+        following = owner
+    return emptied
+
+
 def _continues(best: _Element, sibling: _Element) -> bool:
     """Whether a sibling of the best container is more of the same article."""
     if sibling.link_density > _PROSE_LINK_DENSITY:

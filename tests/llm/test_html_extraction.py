@@ -57,6 +57,45 @@ def test_a_name_that_describes_the_layout_does_not_hide_the_article(layout):
     assert main_text(page) == f"Harbour\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div><section><h2>20 Comments</h2>{COMMENTS}</section>",
+        f"<article>{STORY}<div><h3>Comentarios (20)</h3>{COMMENTS}</div></article>",
+        f'<div>{STORY}</div><div id="disqus_thread">{COMMENTS}</div>',
+        f'<div>{STORY}<ol class="commentlist"><li>{NOISE}</ol></div>',
+        f'<article>{STORY}<ins class="adsbygoogle">{NOISE}</ins></article>',
+        f'<div>{STORY}<p class="copyright">{NOISE}</p></div>',
+        f"<article>{STORY}<h3>More from the coast</h3><ul>{LINKS}</ul></article>",
+        f'<div>{STORY}</div><h3>Have your say</h3><div class="comments">{COMMENTS}</div>',
+    ],
+    ids=range(8),
+)
+def test_appendages_go_with_their_headings(page):
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    ("page", "title"),
+    [
+        (f'<div><header class="entry-header"><h1>Harbour</h1></header>{STORY}</div>', "Harbour"),
+        (f'<article><h2>Harbour</h2><div class="ad">{NOISE}</div>{STORY}</article>', "Harbour"),
+        (f"<div><h2>Comments on the harbour</h2>{STORY}</div>", "Comments on the harbour"),
+        (f"<div><h1>Comments</h1>{STORY}</div>", "Comments"),
+        (f"<article><h2>Comments</h2>{STORY}</article>", "Comments"),
+    ],
+    ids=range(5),
+)
+def test_the_articles_own_heading_stays(page, title):
+    assert main_text(page) == f"{title}\n{FIRST}\n{SECOND}"
+
+
+def test_a_heading_stays_above_an_advert_and_its_subsection_or_at_the_very_end():
+    advert = f'<div class="ad">{NOISE}</div>'
+    page = f"<article><h2>A</h2>{advert}<h3>B</h3>{STORY}<h2>C</h2></article>{advert}"
+    assert main_text(page) == f"A\nB\n{FIRST}\n{SECOND}\nC"
+
+
 def test_a_heading_is_not_judged_by_its_anchor():
     page = f'<div><p>{FIRST}<h2 id="social-history">Social history</h2><p>{SECOND}</div>'
     assert main_text(page) == f"{FIRST}\nSocial history\n{SECOND}"
