@@ -9,9 +9,11 @@ has a value from 0 to 1 for how far the text outdoes other texts of its length i
 slur counts in full however long the text is, and a merely suggestive n-gram only if it piles up.
 
 Toxic training texts mostly hold several slurs, from which a regression would learn that one is not
-enough. So a link also reads the highest value of its *decisive* n-grams, which hardly any text
-outside the category has. A lone slur can still be missed if every example holds many. Case and
-punctuation are ignored.
+enough. So of its *decisive* n-grams, which hardly any text outside the category has, a link reads
+only the few highest values (k-max pooling; Kalchbrenner et al., 2014). The n-grams of one whole
+slur fill those as well as many slurs do, and a chance match of a single n-gram does not. It also
+reads the highest values of all its n-grams, which serve where labels are too few to show any as
+decisive. Case and punctuation are ignored.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ CATEGORY_WORDS = {
 }
 # An n-gram has the value one half where a text uses it this many times as often as is usual.
 _STRIKING_EXCESS = 100
+# A word of four letters has this many n-grams of its own: itself and two with a space at one end.
+_POOLED_VALUES = 3
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,8 @@ class ChainSettings:
     """Settings of the classifier chain.
 
     Attributes:
-        hasher: The n-grams that links choose their features from.
+        hasher: The n-grams that links choose their features from. With few buckets, a long text
+            would hit decisive ones by chance. Only those that occur take up memory.
         features_per_link: The most n-grams that one link reads.
         min_evidence: The likelihood-ratio statistic that an n-gram needs. By chance about one in
             30,000 reaches the default.
@@ -58,7 +63,7 @@ class ChainSettings:
         sample: The bound on the labelled documents to learn from.
     """
 
-    hasher: NgramHasher = NgramHasher((1,), (5,), bits=22, lowercase=True)
+    hasher: NgramHasher = NgramHasher((1,), (5,), bits=30, lowercase=True)
     features_per_link: int = 512
     min_evidence: float = 16.0
     decisive_share: float = 0.95
@@ -68,7 +73,7 @@ class ChainSettings:
 
 
 class Link(NamedTuple):
-    """One category's model, of these ``buckets``, the top decisive one and earlier categories.
+    """One category's model, of these ``buckets``, their highest values and earlier categories.
 
     ``usual_shares`` are the buckets' shares of the n-grams in texts outside the category.
     """
@@ -96,7 +101,7 @@ class ClassifierChain:
 
         def score(texts: pa.Array) -> dict[str, np.ndarray]:
             ngrams, scores = _count(texts, self.hasher), {}
-            uses, sizes = _uses(ngrams, read, self.hasher), run_sums(ngrams.counts, ngrams.bounds)
+            uses, sizes = _uses(ngrams, read), run_sums(ngrams.counts, ngrams.bounds)
             for category, link in self.links.items():
                 own = _excess(uses[:, read.searchsorted(link.buckets)], sizes, link.usual_shares)
                 features = _features(own, link.is_decisive, scores.values())
@@ -145,22 +150,22 @@ def fit_toxicity_chain(
 
 def _fit(sample: DataFrame, categories: Sequence[str], settings: ChainSettings) -> ClassifierChain:
     texts, values = collect_sample(sample, categories)
-    ngrams = _count_all(texts, settings.hasher)
+    seen, ngrams = _count_all(texts, settings.hasher)
     sizes, folds = run_sums(ngrams.counts, ngrams.bounds), np.arange(len(texts)) % settings.folds
     # One model without each fold, and lastly the one on all rows.
     training_sets = [folds != fold for fold in range(settings.folds + 1)]
-    texts_with = [_texts_with(ngrams, rows, settings.hasher) for rows in training_sets]
+    texts_with = [_texts_with(ngrams, rows, len(seen)) for rows in training_sets]
     links, earlier = {}, []
     for category, is_member in zip(categories, values.T > 0):
         out_of_fold = np.zeros(len(texts))
         for rows, totals in zip(training_sets, texts_with):
             buckets, is_decisive = _telling_buckets(ngrams, rows, is_member, totals, settings)
-            uses, outside = _uses(ngrams, buckets, settings.hasher), rows & ~is_member
+            uses, outside = _uses(ngrams, buckets), rows & ~is_member
             usual = uses[outside].sum(axis=0) / max(sizes[outside].sum(), 1)
             features = _features(_excess(uses, sizes, usual), is_decisive, earlier)
             model = fit_logistic(features[rows], is_member[rows], settings.l2)
             out_of_fold[~rows] = model.probabilities(features[~rows])
-        links[category] = Link(buckets, usual, is_decisive, model)
+        links[category] = Link(seen[buckets], usual, is_decisive, model)
         earlier.append(out_of_fold)
     return ClassifierChain(settings.hasher, links)
 
@@ -169,16 +174,20 @@ def _count(texts: pa.Array, hasher: NgramHasher) -> Counts:
     return hasher.counts(pc.replace_substring_regex(texts, r"\pP", " "))
 
 
-def _count_all(texts: pa.Array, hasher: NgramHasher) -> Counts:
+def _count_all(texts: pa.Array, hasher: NgramHasher) -> tuple[np.ndarray, Counts]:
+    """The buckets that occur, ascending from ``NO_NGRAM``, and the counts by place among those."""
     parts = [_count(texts[portion], hasher) for portion in [slice(0), *text_portions(texts)]]
     buckets, counts, bounds = zip(*parts)
     sizes = np.concatenate([np.diff(part) for part in bounds])
-    return Counts(np.concatenate(buckets), np.concatenate(counts), bounds_of(sizes))
+    seen = np.union1d(pa.chunked_array(buckets).unique().to_numpy(), np.int32(NO_NGRAM))
+    for part in buckets:
+        part[:] = seen.searchsorted(part)
+    return seen, Counts(np.concatenate(buckets), np.concatenate(counts), bounds_of(sizes))
 
 
-def _texts_with(ngrams: Counts, rows: np.ndarray, hasher: NgramHasher) -> np.ndarray:
+def _texts_with(ngrams: Counts, rows: np.ndarray, buckets: int) -> np.ndarray:
     """Per bucket, how many of the marked texts have it."""
-    counts = np.zeros(hasher.size, np.int32)
+    counts = np.zeros(buckets, np.int32)
     np.add.at(counts, ngrams.buckets[rows.repeat(np.diff(ngrams.bounds))], np.int32(1))
     return counts
 
@@ -194,7 +203,7 @@ def _telling_buckets(
 
     They are ranked by the G-test (Dunning, 1993).
     """
-    inside = _texts_with(ngrams, rows & is_member, settings.hasher)
+    inside = _texts_with(ngrams, rows & is_member, len(totals))
     inside[NO_NGRAM] = 0
     buckets, members, size = np.flatnonzero(inside > 1), np.sum(rows & is_member), rows.sum()
     both, having = inside[buckets], totals[buckets]
@@ -208,20 +217,26 @@ def _telling_buckets(
     return buckets[best], both[best] / (having[best] + 2) >= settings.decisive_share
 
 
-def _uses(ngrams: Counts, wanted: np.ndarray, hasher: NgramHasher) -> np.ndarray:
+def _uses(ngrams: Counts, wanted: np.ndarray) -> np.ndarray:
     """How often each text has each of the ``wanted`` buckets, which are ascending."""
     uses = np.zeros((len(ngrams.bounds) - 1, len(wanted)), np.float32)
     if len(wanted):
-        is_wanted = np.zeros(hasher.size, bool)
-        is_wanted[wanted] = True
-        hits = np.flatnonzero(is_wanted[ngrams.buckets])
+        hits = np.flatnonzero(pc.is_in(pa.array(ngrams.buckets), pa.array(wanted, pa.int32())))
         texts = ngrams.bounds.searchsorted(hits, "right") - 1
         uses[texts, wanted.searchsorted(ngrams.buckets[hits])] = ngrams.counts[hits]
     return uses
 
 
 def _features(own: np.ndarray, is_decisive: np.ndarray, earlier: Iterable) -> np.ndarray:
-    return np.column_stack([own, own[:, is_decisive].max(axis=1, initial=0), *earlier])
+    pooled = _highest(own[:, is_decisive]), _highest(own)
+    return np.column_stack([own[:, ~is_decisive], *pooled, *earlier])
+
+
+def _highest(values: np.ndarray) -> np.ndarray:
+    """The highest values of each row, ascending, with zeros for any that it lacks."""
+    padded = np.pad(values, [(0, 0), (0, _POOLED_VALUES)])
+    padded.sort(axis=1)
+    return padded[:, -_POOLED_VALUES:]
 
 
 def _excess(uses: np.ndarray, sizes: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:

@@ -121,7 +121,6 @@ def test_decisive_ngrams_find_more_lone_slurs_and_no_clean_text(spark):
     assert flagged[1] > flagged_with_one_slur(spark, 3, decisive_share=1)[1] and not flagged[0]
 
 
-@pytest.mark.xfail(strict=True, reason="the weights are spread over the many slurs of an example")
 def test_every_lone_slur_is_found_although_all_examples_hold_many(spark):
     assert flagged_with_one_slur(spark, 6) == {1: 12}
 
