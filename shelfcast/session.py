@@ -49,22 +49,27 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it.
 
-    The library's SQL defaults apply only where neither ``settings`` nor the cluster say otherwise.
+    The library's defaults apply only where neither ``settings`` nor the cluster say otherwise.
     """
     builder = SparkSession.builder.appName("shelfcast")
     builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if _is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        defaults = {**_SQL_DEFAULTS, **_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-    else:
-        defaults = {**_SQL_DEFAULTS, **_CLUSTER_DEFAULTS}
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+        _set_if_unset(spark, {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores})
+    prepare_for_scale(spark)
     return spark
 
 
+def prepare_for_scale(spark: SparkSession) -> None:
+    """Have a session split hot join keys and, on a cluster, keep stream state off the heap.
+
+    Opening a source table does this, so jobs are safe in a caller's own session too. A setting that
+    the caller or the cluster has made is left alone.
+    """
+    _set_if_unset(spark, _SQL_DEFAULTS if _is_local(spark) else _SQL_DEFAULTS | _CLUSTER_DEFAULTS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -111,5 +116,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import run_together
+from shelfcast.session import prepare_for_scale, run_together
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_csv, read_csv_strict
 from shelfcast.sources.schema import (
@@ -30,6 +30,7 @@ def table_path(folder: str, spec: SourceSpec) -> str:
 
 def read_table(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:
     """One source table, typed. Fails, naming the table, if it lacks a required column."""
+    prepare_for_scale(spark)
     path, csv_path = table_path(folder, spec), f"{folder}/{spec.file_name}"
     if spec.file_name and not files.exists(spark, path) and files.exists(spark, csv_path):
         return read_csv(spark, csv_path, spec)
@@ -49,6 +50,7 @@ def read_sources(spark: SparkSession, folder: str) -> Sources:
 
 def read_strict_sources(spark: SparkSession, folder: str) -> Sources:
     """Sales, stock and products. From CSV files they are loaded strictly: a bad date fails."""
+    prepare_for_scale(spark)
     specs = (GRID_SALES, STOCK, PRODUCTS)
     if any(files.exists(spark, table_path(folder, spec)) for spec in specs):
         return Sources(*read_tables(spark, folder, *specs))
@@ -59,6 +61,7 @@ def stream_table(
     spark: SparkSession, folder: str, spec: SourceSpec, files_per_batch: int = 1000
 ) -> DataFrame:
     """One Parquet source table as a stream of its files, present and future."""
+    prepare_for_scale(spark)
     path = table_path(folder, spec)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     # A file stream refuses the plain path of a single file but takes a pattern that matches it.

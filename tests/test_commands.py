@@ -10,7 +10,7 @@ from shelfcast import forecast_and_order_run
 from shelfcast.cli import main
 from shelfcast.operators.joins import RepeatedKeyError
 from shelfcast.plans import deliveries, exploration_sql, quality, stock_sql
-from shelfcast.session import run_together, shared_folder
+from shelfcast.session import prepare_for_scale, run_together, shared_folder
 from shelfcast.settings import BoostingSettings, DateRange, FeatureSet, RunSettings
 from tests.support import assert_same_rows, read_output, run_sql
 from tests.tables import PRODUCTS_FILE, SALES_FILE, STORES_FILE, steady_chain, write_csv_folder
@@ -89,6 +89,24 @@ def test_a_cluster_uses_only_its_named_shared_folder(setting):
         cluster.sparkContext.setCheckpointDir.assert_called_once_with(setting)
 
 
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_a_callers_own_session_splits_hot_keys_unless_it_says_otherwise(spark, steady_dir, chosen):
+    own, name = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert own.conf.get(name, None) is None
+    if chosen:
+        own.conf.set(name, chosen)
+    quality.unmatched_keys_report(own, steady_dir)
+    assert own.conf.get(name) == (chosen or "true")
+
+
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_only_a_cluster_keeps_stream_state_off_the_heap(master):
+    session = Mock()
+    session.conf.get.return_value, session.sparkContext.master = None, master
+    prepare_for_scale(session)
+    assert ("RocksDB" in str(session.conf.set.call_args_list)) == (master == "yarn")
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
