@@ -18,9 +18,10 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
-    # A task gets a second attempt, as on a cluster, so that tests can make one fail.
+    # Tasks and stages get further attempts, as on a cluster, so that tests can make them fail.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

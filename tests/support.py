@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import threading
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -58,6 +60,30 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def executor_losses(spark: SparkSession, times: int, seconds_apart: float = 1.0) -> Iterator[None]:
+    """During a block, tell the scheduler up to that many times that its executors' host has died.
+
+    Each time it forgets all shuffle output, and must compute again whatever it still needs.
+    """
+    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def report_losses() -> None:
+        for _ in range(times):
+            if finished.wait(seconds_apart):
+                return
+            context.dagScheduler().workerRemoved("worker", host, "made up by a test")
+
+    with ThreadPoolExecutor(1) as pool:
+        reports = pool.submit(report_losses)
+        try:
+            yield
+        finally:
+            finished.set()
+    reports.result()
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
