@@ -5,9 +5,11 @@ import pytest
 import corpus_pipeline
 from shelfcast.llm.jobs import read_corpus_table
 from tests.llm.corpus import CLASHING, odd_tables, prose, with_words_replaced, write_corpus
+from tests.support import executor_losses
 
 
-def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("losses", [0, 30])
+def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path, losses):
     tables, footer, passage = odd_tables(), prose(50, 9), prose(51, 80)
     cases = {
         100: prose(52, 200),
@@ -23,7 +25,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     tables["documents"] += [(n, text, "aa", "web", len(text)) for n, text in cases.items()]
     tables["benchmark"].append((9, prose(59, 30)))
     folder = write_corpus(tmp_path, **tables)
-    result = corpus_pipeline.run(spark, folder)
+    with executor_losses(spark, losses):
+        result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*read_corpus_table(spark, folder, "documents").columns, "token_ids"]
 
     rows = result.collect()
