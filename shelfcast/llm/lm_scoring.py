@@ -1,9 +1,9 @@
 """Scoring documents by how likely a language model of the corpus finds them.
 
 A text's *tokens* are its words, with A to Z in lower case, and one end token. A log-bilinear model
-predicts *units*: each of the commonest tokens is one, and all others share the last. That unit's
-probability is divided among its tokens by their exact counts (Schwenk, 2007), so every token of an
-open vocabulary gets a probability and they add up to 1.
+predicts each token from those before it: the commonest directly, and all others by a path of their
+own through a tree that grows with the vocabulary. One leaf stands for the tokens never seen in
+training, so every token of an open vocabulary gets a probability and they add up to 1.
 
 All training tokens are counted and trained on. Tasks train copies of the model on shards of a fixed
 size, and Spark averages the copies several times along the way (McDonald, Hall and Mann, 2010).
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import run_sums, seen_before
+from shelfcast.llm.arrays import bounds_of, run_sums, seen_before
 from shelfcast.llm.log_bilinear import LogBilinear
 from shelfcast.llm.tables import identified, write_and_release
 from shelfcast.llm.texts import (
@@ -35,6 +35,7 @@ from shelfcast.llm.texts import (
     split_words,
     with_computed,
 )
+from shelfcast.llm.token_tree import TokenTree
 
 # No word is empty, so this stands for the end of a text.
 END = ""
@@ -42,11 +43,12 @@ END = ""
 SMOOTHING = 0.5
 _COUNTING_BYTES = 32 * MEGABYTE
 _ENCODING_BYTES = 16 * MEGABYTE
-_SCORING_BYTES = 8 * MEGABYTE
-_ENCODED = (
-    "doc_id long, version long, held_out boolean, is_repeat boolean, units binary, "
-    "rare_log_count double, unlisted array<string>"
-)
+_SCORING_BYTES = 2 * MEGABYTE
+_PARAMETERS_PER_PIECE = 4096
+# Spark's increasing ids keep the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
+_KEPT = ("doc_id", "version", "held_out", "is_repeat")
+_ENCODED = "doc_id long, version long, held_out boolean, is_repeat boolean, ranks binary"
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,9 @@ class LanguageModelSettings:
     """Settings of the language model.
 
     Attributes:
-        shortlist: The most tokens that are units of their own.
-        context: The units that a prediction looks back on.
-        dimensions: The length of a unit's vectors.
+        shortlist: The most tokens that are predicted directly instead of through the tree.
+        context: The tokens that a prediction looks back on.
+        dimensions: The length of a token's vectors.
         noise_samples: Noise units to tell each true unit from.
         batch_size: Tokens per gradient step.
         learning_rate: Adagrad's first step; it shrinks after every averaging.
@@ -64,6 +66,8 @@ class LanguageModelSettings:
         shard_tokens: The tokens that one copy trains on before it is averaged.
         listed_tokens: The most token counts sent to every task. It does not affect the result.
         seed: Fixes the starting vectors, the order of the tokens and the noise.
+        tree_vectors: The most vectors for the tree's tokens as context, and for its forks. In a
+            larger tree the rarer ones share vectors by hash; each token keeps its own path.
     """
 
     shortlist: int = 1023
@@ -76,35 +80,45 @@ class LanguageModelSettings:
     shard_tokens: int = 1_000_000
     listed_tokens: int = 400_000
     seed: int = 42
+    tree_vectors: int = 2**17
 
     def __post_init__(self) -> None:
         if not 1 <= self.shortlist <= min(self.listed_tokens, 2**16 - 2):
             raise ValueError("shortlist must be at least 1, and at most 65,534 and listed_tokens")
-        if self.context < 1 or (self.shortlist + 2) ** self.context >= 2**63:
-            raise ValueError("context must be at least 1, and short enough to number in 63 bits")
+        if min(self.context, self.tree_vectors) < 1:
+            raise ValueError("context and tree_vectors must be at least 1")
 
 
 @dataclass(frozen=True, eq=False)
 class _Vocabulary:
-    """The commonest ``tokens`` and their ``counts``, descending, and the totals of all tokens.
+    """The commonest ``tokens`` by rank, and all ``counts``, descending, with their ``sizes``.
 
-    The first ``shortlist`` tokens are units of their own, and the rest are *rare*.
+    A size is the number of tokens with that count. The last count is the unseen token's 0.
     """
 
     tokens: pa.Array
     counts: np.ndarray
-    shortlist: int
-    total: int
-    distinct: int
+    sizes: np.ndarray
+
+    @property
+    def total(self) -> int:
+        return int(self.counts @ self.sizes)
+
+    @property
+    def unseen(self) -> int:
+        return int(self.sizes.sum()) - 1
 
     @property
-    def smoothed_total(self) -> float:
-        return self.total + SMOOTHING * (self.distinct + 1)
+    def rank_type(self) -> np.dtype:
+        return np.min_scalar_type(self.unseen)
 
     @property
-    def unit_counts(self) -> np.ndarray:
-        own = self.counts[: self.shortlist] + SMOOTHING
-        return np.append(own, self.smoothed_total - own.sum())
+    def frequencies(self) -> np.ndarray:
+        return (self.counts + SMOOTHING) / (self.total + SMOOTHING * (self.unseen + 1))
+
+    def read_ranks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, byte_bounds = raw_bytes(column)
+        return data.view(self.rank_type), byte_bounds // self.rank_type.itemsize
 
 
 def language_model_scores(
@@ -124,35 +138,24 @@ def language_model_scores(
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = identified(docs, is_held_out.alias("held_out"))
-    counts = write_and_release(token_counts(texts.where(~F.col("held_out"))))
-    vocabulary = _read_vocabulary(counts, settings)
-    encoded = texts.mapInArrow(partial(_encode, vocabulary), _ENCODED)
-    encoded = write_and_release(encoded.withColumn("row", F.monotonically_increasing_id()))
+    ranked = _ranked(token_counts(texts.where(~F.col("held_out"))))
+    vocabulary = _read_vocabulary(ranked, settings)
+    encoded = _encoded(texts, ranked, vocabulary)
+    # From here on tasks see only ranks, and need no spellings.
+    vocabulary = replace(vocabulary, tokens=pa.array([], pa.string()))
     model = _train(encoded.where("NOT held_out AND NOT is_repeat"), vocabulary, settings)
 
-    log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
-    unlisted = (
-        encoded.select("row", F.explode("unlisted").alias("token"))
-        .join(counts.hint("merge"), "token", "left")
-        .groupBy("row")
-        .agg(F.sum(log_count).alias("log_count"), F.count_if(F.isnull("count")).alias("unseen"))
-    )
-    score_units = partial(_score_units, model, vocabulary.unit_counts)
-    schema = "n_tokens long, base_score double, score double"
-    scored = with_computed(encoded, F.col("units"), score_units, schema, _SCORING_BYTES)
-    rare_log_count = F.col("rare_log_count") + F.coalesce("log_count", F.lit(0.0))
-    return (
-        scored.join(unlisted, "row", "left")
-        .select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            (F.col("n_tokens") - F.coalesce("unseen", F.lit(0))).alias("n_known"),
-            F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-            (F.col("base_score") + rare_log_count).alias("base_score"),
-            (F.col("score") + rare_log_count).alias("score"),
-        )
-        .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    score = partial(_score, model, vocabulary)
+    schema = "n_tokens long, n_known long, base_score double, score double"
+    return with_computed(encoded, F.col("ranks"), score, schema, _SCORING_BYTES).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -169,46 +172,62 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": [END], "count": [len(batch)]})
 
 
-def _read_vocabulary(counts: DataFrame, settings: LanguageModelSettings) -> _Vocabulary:
-    """Tokens of equal count are listed, and shortlisted, all together or not at all."""
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Append each token's ``rank`` from 0, by descending count and then by spelling."""
+    ordered = counts.orderBy(F.desc("count"), "token")
+    ordered = write_and_release(ordered.withColumn("id", F.monotonically_increasing_id()))
+    part = F.shiftright("id", _ROW_BITS).cast("int")
+    sizes = dict(ordered.groupBy(part).count().collect())
+    starts = bounds_of(np.array([sizes.get(own, 0) for own in range(max(sizes, default=0) + 1)]))
+    rank = F.get(F.lit(starts.tolist()), part) + F.col("id") % 2**_ROW_BITS
+    return ordered.select("token", "count", rank.alias("rank"))
+
+
+def _read_vocabulary(ranked: DataFrame, settings: LanguageModelSettings) -> _Vocabulary:
     # Among n tokens there are fewer than sqrt(2 n) different counts.
-    levels = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
+    levels = ranked.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
     levels = levels.sort_by([("count", "descending")])
-    values, sizes = levels["count"].to_numpy(), levels["tokens"].to_numpy()
-    through = sizes.cumsum()
-    highest_unlisted = int(values[through > settings.listed_tokens].max(initial=0))
-    listed = counts.where(F.col("count") > highest_unlisted).toArrow()
-    listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
+    listed = ranked.where(F.col("rank") < settings.listed_tokens).select("token", "rank").toArrow()
     return _Vocabulary(
-        tokens=listed["token"].combine_chunks(),
-        counts=listed["count"].to_numpy(),
-        shortlist=int(through[through <= settings.shortlist].max(initial=0)),
-        total=int(values @ sizes),
-        distinct=int(sizes.sum()),
+        tokens=listed.sort_by("rank")["token"].combine_chunks(),
+        counts=np.append(levels["count"].to_numpy(), 0),
+        sizes=np.append(levels["tokens"].to_numpy(), 1),
+    )
+
+
+def _encoded(texts: DataFrame, ranked: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Each text as the ``ranks`` of its tokens. Those of the unlisted tokens are joined."""
+    listed = texts.mapInArrow(partial(_encode, vocabulary), f"{_ENCODED}, unlisted array<string>")
+    listed = write_and_release(listed.withColumn("row", F.monotonically_increasing_id()))
+    found = F.struct("place", F.coalesce("rank", F.lit(vocabulary.unseen)).alias("rank"))
+    joined = write_and_release(
+        listed.select("row", F.posexplode("unlisted").alias("place", "token"))
+        .join(ranked.hint("merge"), "token", "left")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(found))["rank"].alias("joined"))
     )
+    both = listed.drop("unlisted").join(joined.hint("merge"), "row", "left")
+    return write_and_release(both.mapInArrow(partial(_fill_in, vocabulary), _ENCODED))
 
 
 def _encode(vocabulary: _Vocabulary, batches: Batches) -> Batches:
-    """Each text as units, with the log counts of its listed rare tokens and its unlisted tokens."""
-    unlisted = len(vocabulary.tokens)
-    log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)
-    log_counts[: vocabulary.shortlist] = 0
+    """Each text as ranks, in which its ``unlisted`` tokens stand as unseen for now."""
+    rank_type = pa.from_numpy_dtype(vocabulary.rank_type)
     for batch in batch_portions(batches, "text", _ENCODING_BYTES):
         words, word_bounds = split_words(pc.ascii_lower(batch["text"]))
         words = pa.concat_arrays([words, pa.array([END])])
         end = len(words) - 1
         tokens = np.insert(np.arange(end, dtype=np.int32), word_bounds[1:], end)
         bounds = word_bounds + np.arange(len(word_bounds))
-        ranks = pc.index_in(words, vocabulary.tokens).fill_null(unlisted).to_numpy()[tokens]
-        missing = np.flatnonzero(ranks == unlisted)
-        units = np.minimum(ranks, vocabulary.shortlist).astype(np.uint16)
+        ranks = pc.index_in(words, vocabulary.tokens).cast(rank_type)
+        ranks = ranks.fill_null(vocabulary.unseen).to_numpy()[tokens]
+        missing = np.flatnonzero(ranks == vocabulary.unseen)
         identities = batch["version"].to_numpy() ^ np.asarray(batch["held_out"])
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("doc_id", "version", "held_out")},
                 "is_repeat": seen_before(identities),
-                "units": binary_column(units, bounds),
-                "rare_log_count": run_sums(log_counts[ranks], bounds),
+                "ranks": binary_column(ranks, bounds),
                 "unlisted": pa.ListArray.from_arrays(
                     missing.searchsorted(bounds).astype(np.int32), words.take(tokens[missing])
                 ),
@@ -216,61 +235,84 @@ def _encode(vocabulary: _Vocabulary, batches: Batches) -> Batches:
         )
 
 
-def _read_units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, byte_bounds = raw_bytes(column)
-    return data.view(np.uint16), byte_bounds // 2
+def _fill_in(vocabulary: _Vocabulary, batches: Batches) -> Batches:
+    for batch in batch_portions(batches, "ranks", _ENCODING_BYTES):
+        ranks, bounds = vocabulary.read_ranks(batch["ranks"])
+        ranks = ranks.copy()
+        ranks[ranks == vocabulary.unseen] = batch["joined"].flatten().to_numpy()
+        kept = {name: batch[name] for name in _KEPT}
+        yield pa.record_batch({**kept, "ranks": binary_column(ranks, bounds)})
+
+
+def _untrained(vocabulary: _Vocabulary, settings: LanguageModelSettings) -> LogBilinear:
+    """Tokens of equal count are shortlisted all together or not at all."""
+    counts, sizes, shares = vocabulary.counts, vocabulary.sizes, vocabulary.frequencies
+    common = np.count_nonzero(sizes[:-1].cumsum() <= settings.shortlist)
+    units = np.append(shares[:common].repeat(sizes[:common]), shares[common:] @ sizes[common:])
+    tree = TokenTree(counts[common:] + SMOOTHING, sizes[common:], settings.tree_vectors)
+    return LogBilinear.untrained(units, settings.context, settings.dimensions, settings.seed, tree)
 
 
 def _train(
     encoded: DataFrame, vocabulary: _Vocabulary, settings: LanguageModelSettings
 ) -> LogBilinear:
-    frequencies = vocabulary.unit_counts / vocabulary.smoothed_total
-    model = LogBilinear.untrained(frequencies, settings.context, settings.dimensions, settings.seed)
+    model = _untrained(vocabulary, settings)
     copies = max(1, math.ceil(vocabulary.total / settings.shard_tokens / settings.averagings))
     shard = F.pmod("version", F.lit(copies * settings.averagings))
-    sharded = encoded.select("version", "units", shard.alias("shard"))
+    sharded = encoded.select("version", "ranks", shard.alias("shard"))
     for turn in range(settings.averagings):
         own = sharded.where(F.col("shard") % settings.averagings == turn)
-        model = _average_copies(own, model, settings, settings.learning_rate / (turn + 1))
+        # A shard is few bytes but much work, so Spark must not merge shards into one task.
+        own = own.withColumn("copy", (F.col("shard") / settings.averagings).cast("int"))
+        own, rate = own.repartitionById(copies, "copy"), settings.learning_rate / (turn + 1)
+        model = _average_copies(own, model, vocabulary, settings, rate)
     return model
 
 
 def _average_copies(
-    sharded: DataFrame, model: LogBilinear, settings: LanguageModelSettings, learning_rate: float
+    sharded: DataFrame,
+    model: LogBilinear,
+    vocabulary: _Vocabulary,
+    settings: LanguageModelSettings,
+    learning_rate: float,
 ) -> LogBilinear:
     """Train a copy of the model on each shard, and average the copies by their tokens."""
+    size = len(model.parameters)
+    pieces = np.append(np.arange(0, size, _PARAMETERS_PER_PIECE), size)
 
     def train_copy(shard: pa.Table) -> pa.Table:
-        texts = shard["units"].take(np.unique(shard["version"].to_numpy(), return_index=True)[1])
-        units, bounds = _read_units(texts.combine_chunks())
+        texts = shard["ranks"].take(np.unique(shard["version"].to_numpy(), return_index=True)[1])
+        ranks, bounds = vocabulary.read_ranks(texts.combine_chunks())
         random = np.random.default_rng([settings.seed, shard["shard"][0].as_py()])
         steps = (settings.batch_size, settings.noise_samples, learning_rate)
-        copy = model.trained(model.contexts(units, bounds), units, *steps, random)
-        return pa.table({"tokens": [len(units)], "parameters": [copy.parameters]})
-
-    weighted = F.col("value").cast("double") * F.col("tokens")
-    means = (
-        sharded.groupBy("shard")
-        .applyInArrow(train_copy, "tokens long, parameters array<float>")
-        .select("tokens", F.posexplode("parameters").alias("place", "value"))
-        .groupBy("place")
-        .agg((F.sum(weighted) / F.sum("tokens")).alias("mean"))
-        .toArrow()
+        copy = model.trained(model.contexts(ranks, bounds), ranks, *steps, random)
+        values, starts = binary_column(copy.parameters, pieces), pieces[:-1]
+        return pa.table({"start": starts, "tokens": [len(ranks)] * len(starts), "values": values})
+
+    def average(piece: pa.Table) -> pa.Table:
+        values = raw_bytes(piece["values"].combine_chunks())[0].view(np.float32)
+        mean = np.average(values.reshape(len(piece), -1), 0, piece["tokens"].to_numpy())
+        return pa.table({"start": piece["start"][:1], "values": [np.float32(mean).tobytes()]})
+
+    means = write_and_release(
+        sharded.groupBy("copy")
+        .applyInArrow(train_copy, "start long, tokens long, values binary")
+        .groupBy("start")
+        .applyInArrow(average, "start long, values binary")
     )
     parameters = model.parameters.copy()
-    parameters[means["place"].to_numpy()] = means["mean"].to_numpy()
+    for start, values in means.collect():
+        parameters[start : start + _PARAMETERS_PER_PIECE] = np.frombuffer(values, np.float32)
     return replace(model, parameters=parameters)
 
 
-def _score_units(
-    model: LogBilinear, unit_counts: np.ndarray, column: pa.Array
-) -> dict[str, np.ndarray]:
-    """Both scores of each text, except for the log counts of its rare tokens."""
-    units, bounds = _read_units(column)
-    shared = run_sums(units == len(unit_counts) - 1, bounds) * np.log10(unit_counts[-1])
-    predicted = model.log_probabilities(model.contexts(units, bounds), units)
+def _score(model: LogBilinear, vocabulary: _Vocabulary, column: pa.Array) -> dict[str, np.ndarray]:
+    ranks, bounds = vocabulary.read_ranks(column)
+    levels = vocabulary.sizes.cumsum().searchsorted(ranks, side="right")
+    predicted = model.log_probabilities(model.contexts(ranks, bounds), ranks)
     return {
         "n_tokens": np.diff(bounds),
-        "base_score": run_sums(np.log10(model.frequencies)[units], bounds) - shared,
-        "score": run_sums(predicted, bounds) / np.log(10) - shared,
+        "n_known": run_sums(ranks != vocabulary.unseen, bounds),
+        "base_score": run_sums(np.log10(vocabulary.frequencies)[levels], bounds),
+        "score": run_sums(predicted, bounds) / np.log(10),
     }

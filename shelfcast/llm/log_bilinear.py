@@ -1,14 +1,18 @@
-"""A log-bilinear model of the next unit, given the few before it (Mnih and Hinton, 2007).
+"""A log-bilinear model of the next token, given the few before it (Mnih and Hinton, 2007).
 
 The context's vectors, each through the matrix of its position, add up to a predicted vector. A
 unit's score is that vector times its own, plus its bias. Training is by noise-contrastive
 estimation (Mnih and Teh, 2012), which needs no sum over all units. Scoring does take that sum, so
 its probabilities are normalized exactly.
+
+Tokens are numbered by descending count. The first ones are units of their own, and the last unit is
+the root of a tree over all others, the *rare* ones. The predicted vector also decides every turn on
+the way down (Mnih and Hinton, 2009), so each token is predicted from its context and serves as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,26 +20,32 @@ import numpy as np
 import pyarrow as pa
 
 from shelfcast.llm.logistic import sigmoid
+from shelfcast.llm.token_tree import Paths, TokenTree
 
 _CONTEXTS_PER_PRODUCT = 128
 _UNITS_PER_PRODUCT = 16_384
+_PATHS_PER_PRODUCT = 1024
+_MAX_PLAIN_LOG = 40
 _STARTING_SPREAD = 0.1
+_ONE_TOKEN = TokenTree(np.ones(1), np.ones(1, np.int64), max_vectors=1)
 
 
 class Layers(NamedTuple):
     """Views of a flat array of parameters, or of their gradient.
 
     Attributes:
-        inputs: Each unit's vector as context, and lastly that of the places before a text.
+        inputs: The vectors of the tokens as context, and that of the places before a text.
         positions: The positions' matrices, one above the other.
         outputs: Each unit's vector as the one to predict.
         biases: Each unit's bias, over and above its log frequency.
+        forks: The vectors of the tree's forks.
     """
 
     inputs: np.ndarray
     positions: np.ndarray
     outputs: np.ndarray
     biases: np.ndarray
+    forks: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,65 +56,85 @@ class LogBilinear:
     context: int
     dimensions: int
     parameters: np.ndarray
+    tree: TokenTree
 
     @classmethod
     def untrained(
-        cls, frequencies: np.ndarray, context: int, dimensions: int, seed: int
+        cls,
+        frequencies: np.ndarray,
+        context: int,
+        dimensions: int,
+        seed: int,
+        tree: TokenTree = _ONE_TOKEN,
     ) -> LogBilinear:
-        """A model that predicts every unit by its frequency alone."""
+        """A model that predicts every token by its frequency alone."""
         units = len(frequencies)
-        size = (2 * units + 1 + context * dimensions) * dimensions + units
-        model = cls(frequencies, context, dimensions, np.zeros(size, np.float32))
+        size = (2 * (units + tree.vectors) + context * dimensions) * dimensions + units
+        model = cls(frequencies, context, dimensions, np.zeros(size, np.float32), tree)
         layers, random = model.layers(model.parameters), np.random.default_rng(seed)
         layers.inputs[:] = random.normal(0, _STARTING_SPREAD, layers.inputs.shape)
         layers.positions[:] = random.normal(0, dimensions**-0.5, layers.positions.shape)
         return model
 
+    @property
+    def root(self) -> int:
+        """The last unit, whose number is also that of the first rare token."""
+        return len(self.frequencies) - 1
+
     def layers(self, flat: np.ndarray) -> Layers:
         """The parts of an array that is laid out like the parameters."""
         units, width = len(self.frequencies), self.dimensions
-        vectors, outputs_start = flat[:-units].reshape(-1, width), units + 1 + self.context * width
-        inputs, positions = vectors[: units + 1], vectors[units + 1 : outputs_start]
-        return Layers(inputs, positions, vectors[outputs_start:], flat[-units:])
-
-    def contexts(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each unit of some texts, the units before it in its text, the nearest first."""
-        blank = len(self.frequencies)
-        contexts = np.empty((len(units), self.context), units.dtype)
+        limits = np.cumsum([units + self.tree.vectors, self.context * width, units])
+        inputs, positions, outputs, forks = np.split(flat[:-units].reshape(-1, width), limits)
+        return Layers(inputs, positions, outputs, flat[-units:], forks)
+
+    def contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each token of some texts, the inputs of those before it there, the nearest first."""
+        blank, rows, rare = len(self.frequencies), tokens.astype(np.int64), tokens >= self.root
+        rows[rare] = self.root + self.tree.slots(rows[rare] - self.root)
+        rows += rows >= blank
+        contexts = np.empty((len(rows), self.context), np.int32)
         for back in range(self.context):
-            units = np.roll(units, 1)
-            units[bounds[:-1]] = blank
-            contexts[:, back] = units
+            rows = np.roll(rows, 1)
+            rows[bounds[:-1]] = blank
+            contexts[:, back] = rows
         return contexts
 
-    def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The natural log of each unit's probability. Each distinct context is normalized once."""
-        layers, shape = self.layers(self.parameters), (len(self.frequencies) + 1,) * self.context
+    def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The natural log of each token's probability. Each distinct context is normalized once."""
+        layers, kinds = self.layers(self.parameters), np.zeros(len(tokens), np.int64)
         biases = layers.biases + np.log(self.frequencies).astype(np.float32)
-        keys = pa.array(np.ravel_multi_index(contexts.T, shape)).dictionary_encode()
-        distinct = np.column_stack(np.unravel_index(keys.dictionary.to_numpy(), shape))
+        for column in contexts.T:
+            keys = pa.array(kinds * len(layers.inputs) + column).dictionary_encode()
+            kinds = keys.indices.to_numpy().astype(np.int64)
+        distinct = np.empty((len(keys.dictionary), self.context), contexts.dtype)
+        distinct[kinds] = contexts
         predicted = np.empty((len(distinct), self.dimensions), np.float32)
-        log_sums = np.empty(len(distinct), np.float32)
-        for start in range(0, len(distinct), _CONTEXTS_PER_PRODUCT):
-            rows = slice(start, start + _CONTEXTS_PER_PRODUCT)
+        for start in range(0, len(distinct), _UNITS_PER_PRODUCT):
+            rows = slice(start, start + _UNITS_PER_PRODUCT)
             inputs = layers.inputs.take(distinct[rows], axis=0).reshape(-1, len(layers.positions))
-            scores = np.matmul(inputs, layers.positions, out=predicted[rows]) @ layers.outputs.T
-            scores += biases
-            highest = scores.max(axis=1)
-            scores -= highest[:, None]
-            log_sums[rows] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
+            np.matmul(inputs, layers.positions, out=predicted[rows])
+        log_sums = _log_sums(predicted, layers.outputs.T.copy(), biases)
 
-        kinds, result = keys.indices.to_numpy(), np.empty(len(units), np.float32)
+        units, result = np.minimum(tokens, self.root), np.empty(len(tokens), np.float32)
         for start in range(0, len(units), _UNITS_PER_PRODUCT):
             rows = slice(start, start + _UNITS_PER_PRODUCT)
             pairs = predicted.take(kinds[rows], axis=0), layers.outputs.take(units[rows], axis=0)
             result[rows] = np.einsum("ij,ij->i", *pairs)
-        return np.minimum(result + biases[units] - log_sums[kinds], 0)
+        result = np.minimum(result + biases[units] - log_sums[kinds], 0)
+
+        (paths, places), rare = self._paths(tokens), np.flatnonzero(units == self.root)
+        for start in range(0, len(rare), _PATHS_PER_PRODUCT):
+            rows = rare[start : start + _PATHS_PER_PRODUCT]
+            own = paths.take(places[rows])
+            odds = _turn_log_odds(own, layers.forks.take(own.slots, axis=0), predicted[kinds[rows]])
+            result[rows] += (np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))).sum(axis=1)
+        return result
 
     def trained(
         self,
         contexts: np.ndarray,
-        units: np.ndarray,
+        tokens: np.ndarray,
         batch_size: int,
         noise_samples: int,
         learning_rate: float,
@@ -112,22 +142,44 @@ class LogBilinear:
     ) -> LogBilinear:
         """The model after one Adagrad pass over the examples, in random order."""
         model = replace(self, parameters=self.parameters.copy())
-        history, limits = np.ones_like(self.parameters), self.frequencies.cumsum()[:-1]
-        for rows in _batches(random.permutation(len(units)), batch_size, noise_samples):
+        layers, history = map(self.layers, (model.parameters, np.ones_like(self.parameters)))
+        (paths, places), limits = self._paths(tokens), self.frequencies.cumsum()[:-1]
+        for rows in _batches(random.permutation(len(tokens)), batch_size, noise_samples):
             # Evenly spaced draws are cheap to look up and give every group all kinds of units.
             size = len(rows) * noise_samples
             noise = limits.searchsorted((np.arange(size) + random.random()) / size)
             grouped = noise.reshape(noise_samples, -1).T
-            gradient = model.gradient(contexts.take(rows, axis=0), units[rows], grouped)
-            history += gradient**2
-            model.parameters[:] -= np.float32(learning_rate) * gradient / np.sqrt(history)
+            batch = tokens[rows]
+            own = paths.take(places[rows[batch >= self.root]])
+            slopes = model._slopes(contexts.take(rows, axis=0), batch, grouped, own)
+            for layer, squares, (used, slope) in zip(layers, history, slopes):
+                squares[used] = summed = squares.take(used, axis=0) + slope**2
+                step = np.float32(learning_rate) * slope / np.sqrt(summed)
+                layer[used] = layer.take(used, axis=0) - step
         return model
 
-    def gradient(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log loss of telling true units from noise units.
+    def gradient(self, contexts: np.ndarray, tokens: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """The gradient of the log loss of telling true units from noise, and of the tree's turns.
 
-        ``units`` and ``noise`` have a row per group of examples, which share their noise.
+        ``tokens`` and ``noise`` have a row per group of examples, which share their noise.
         """
+        (paths, places), flat = self._paths(tokens), np.zeros_like(self.parameters)
+        slopes = self._slopes(contexts, tokens, noise, paths.take(places[tokens >= self.root]))
+        for layer, (used, slope) in zip(self.layers(flat), slopes):
+            layer[used] = slope
+        return flat
+
+    def _paths(self, tokens: np.ndarray) -> tuple[Paths, np.ndarray]:
+        """The paths of the distinct rare tokens, and for each rare token its row among them."""
+        rare, places = tokens >= self.root, np.zeros(tokens.shape, np.int32)
+        distinct, places[rare] = np.unique(tokens[rare], return_inverse=True)
+        return self.tree.paths(distinct.astype(np.int64) - self.root), places
+
+    def _slopes(
+        self, contexts: np.ndarray, tokens: np.ndarray, noise: np.ndarray, paths: Paths
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per layer, the rows that the examples use and the gradient of those rows."""
+        units, rare = np.minimum(tokens, self.root), tokens >= self.root
         layers, log_ratio = self.layers(self.parameters), np.float32(np.log(noise.shape[1]))
         inputs = layers.inputs.take(contexts, axis=0).reshape(units.size, -1)
         predicted = (inputs @ layers.positions).reshape(*units.shape, -1)
@@ -137,17 +189,41 @@ class LogBilinear:
         true_errors = sigmoid(true_scores - log_ratio)[..., None] - 1
         noise_errors = sigmoid(noise_scores - log_ratio)
         towards = true_errors * true_vectors + noise_errors @ noise_vectors
+
+        forks, above = layers.forks.take(paths.slots, axis=0), predicted[rare]
+        turn_errors = paths.signs * (sigmoid(_turn_log_odds(paths, forks, above)) - 1)
+        towards[rare] += (turn_errors[:, None] @ forks)[:, 0]
         towards = towards.reshape(units.size, -1)
 
-        flat = np.zeros_like(self.parameters)
-        gradient = self.layers(flat)
-        _add_rows(gradient.inputs, contexts, towards @ layers.positions.T)
-        gradient.positions[:] = inputs.T @ towards
-        _add_rows(gradient.outputs, units, true_errors * predicted)
-        _add_rows(gradient.outputs, noise, noise_errors.swapaxes(1, 2) @ predicted)
-        _add_rows(gradient.biases, units, true_errors)
-        _add_rows(gradient.biases, noise, np.einsum("gik->gk", noise_errors))
-        return flat
+        outputs, width = np.append(units, noise), self.dimensions
+        pulls = np.append(true_errors * predicted, noise_errors.swapaxes(1, 2) @ predicted)
+        used, biases = _row_sums(outputs, [np.append(true_errors, noise_errors.sum(axis=1))])
+        return [
+            _row_sums(contexts, (towards @ layers.positions.T).reshape(-1, width).T),
+            (np.arange(len(layers.positions)), inputs.T @ towards),
+            _row_sums(outputs, pulls.reshape(-1, width).T),
+            (used, biases[:, 0]),
+            _row_sums(paths.slots.T, above.T.copy()[:, None] * turn_errors.T.copy()),
+        ]
+
+
+def _log_sums(predicted: np.ndarray, outputs: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """Each softmax's log denominator. Only those near the limits of a float are summed as logs."""
+    sums = np.empty(len(predicted), np.float32)
+    with np.errstate(all="ignore"):
+        weights = np.exp(biases)
+        for start in range(0, len(predicted), _CONTEXTS_PER_PRODUCT):
+            rows = slice(start, start + _CONTEXTS_PER_PRODUCT)
+            scores = predicted[rows] @ outputs
+            sums[rows] = np.exp(scores, out=scores) @ weights
+        logs = np.log(sums)
+    for row in np.flatnonzero(~(np.abs(logs) < _MAX_PLAIN_LOG)):
+        logs[row] = np.logaddexp.reduce(predicted[row] @ outputs + biases, dtype=np.float64)
+    return logs
+
+
+def _turn_log_odds(paths: Paths, forks: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    return paths.log_odds + paths.signs * (forks @ predicted[..., None])[..., 0]
 
 
 def _batches(order: np.ndarray, batch_size: int, group_size: int) -> Iterator[np.ndarray]:
@@ -160,6 +236,9 @@ def _batches(order: np.ndarray, batch_size: int, group_size: int) -> Iterator[np
         yield order[None, whole:]
 
 
-def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = np.arange(sums.size).reshape(sums.shape).take(rows, axis=0)
-    sums += np.bincount(cells.ravel(), values.ravel(), sums.size).reshape(sums.shape)
+def _row_sums(rows: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its entries in every column."""
+    keys = pa.array(rows.ravel()).dictionary_encode()
+    used, places = (part.to_numpy().astype(np.int64) for part in (keys.dictionary, keys.indices))
+    sums = [np.bincount(places, column.ravel()) for column in columns]
+    return used, np.array(sums, columns[0].dtype).T.copy()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import jobs
 from shelfcast.llm.lm_scoring import LanguageModelSettings, language_model_scores
 from shelfcast.llm.log_bilinear import LogBilinear
+from shelfcast.llm.token_tree import TokenTree
 from tests.llm.corpus import documents
 from tests.support import as_pandas
 
@@ -38,6 +39,13 @@ def test_probabilities_are_the_full_softmax_and_contexts_stay_within_texts(model
     np.testing.assert_allclose(found, expected, rtol=1e-4)
 
 
+def test_very_large_scores_do_not_overflow(model):
+    steep = replace(model, parameters=np.float32(5 * model.parameters))
+    for context in np.ndindex(5, 5):
+        found = steep.log_probabilities(np.tile(context, (4, 1)), np.arange(4))
+        assert np.exp(found).sum() == pytest.approx(1, rel=1e-3)
+
+
 def test_the_gradient_is_that_of_the_contrastive_loss(model):
     draw = np.random.default_rng(3)
     contexts, units, noise = (draw.integers(0, 4, shape) for shape in [(2, 3, 2), (2, 3), (2, 5)])
@@ -73,6 +81,38 @@ def test_word_order_is_learned_from_the_training_rows_however_they_are_divided(s
     pd.testing.assert_frame_equal(again.drop(-3), found)
 
 
+def test_the_order_of_words_outside_the_shortlist_is_learned(spark):
+    draw, words = random.Random(1), [f"w{number}" for number in range(40)]
+    texts = [" ".join(["the"] * 9 + (words * 4)[draw.randrange(40) :]) for _ in range(200)]
+    # Made up for the test: a text, and the same words deliberately scrambled.
+    rows = [*enumerate(texts), (-1, " ".join(words)), (-2, " ".join(draw.sample(words, 40)))]
+    settings = LanguageModelSettings(shortlist=1, listed_tokens=9, batch_size=64, averagings=2)
+    found = language_model_scores(documents(spark, rows), F.col("doc_id") < 0, settings)
+    found = as_pandas(found).set_index("doc_id")
+    assert found.base_score[-1] == pytest.approx(found.base_score[-2])
+    assert found.perplexity[-1] < 3 and found.perplexity[-2] > 40
+
+
+@pytest.mark.parametrize("vectors", [6, 100])
+def test_all_tokens_add_up_to_one_and_their_turns_have_the_right_gradient(vectors):
+    tree, draw = TokenTree(np.array([4, 1.5]), np.array([3, 8]), vectors), np.random.default_rng(4)
+    start = LogBilinear.untrained(np.array([0.5, 0.26, 0.24]), 2, 3, seed=1, tree=tree)
+    tokens, contexts = np.arange(13), np.tile([7, 1], (13, 1))
+    shares = [0.5, 0.26, *[0.04] * 3, *[0.015] * 8]
+    np.testing.assert_allclose(np.exp(start.log_probabilities(contexts, tokens)), shares, rtol=1e-5)
+    model = replace(start, parameters=draw.normal(0, 0.7, len(start.parameters)))
+    chances = np.exp(model.log_probabilities(contexts, tokens))
+    assert chances.sum() == pytest.approx(1, rel=1e-5) and len(set(chances)) == 13
+
+    def lead(step):
+        moved = replace(model, parameters=model.parameters + step)
+        return np.subtract(*moved.log_probabilities(contexts, tokens)[[12, 3]])
+
+    slopes = [(lead(step) - lead(-step)) / 0.02 for step in 0.01 * np.eye(len(model.parameters))]
+    ours, theirs = (model.gradient(contexts[None, :1], *np.array([[[n]], [[0]]])) for n in (12, 3))
+    np.testing.assert_allclose(theirs - ours, slopes, atol=1e-3)
+
+
 def test_the_model_beats_the_token_counts_on_held_out_documents(spark, medium_dir):
     found = as_pandas(jobs.likelihood_scores(spark, medium_dir).where("held_out"))
     assert found.score.sum() > found.base_score.sum()
