@@ -6,6 +6,8 @@ of a line shares no whole line with its source, so texts are also covered with *
 fixed number of words, placed by their content so that copies of a passage get the same ones
 (Schleimer, Wilkerson and Aiken, 2003).
 
+Short lines also repeat by chance, so they are cut only if many documents of the corpus have them.
+
 A task first settles the repeats within each portion of its input, so even a line that is in every
 document sends its group just one row per portion.
 """
@@ -26,6 +28,7 @@ from shelfcast.llm.arrays import (
     equal_runs,
     mix,
     owners,
+    run_sums,
     seen_before,
     span_hashes,
     window_hashes,
@@ -41,7 +44,10 @@ from shelfcast.llm.texts import (
     text_portions,
 )
 
-_UNITS = "rank long, doc_id long, version long, digest long, start int, end int, is_repeat boolean"
+_UNITS = (
+    "rank long, doc_id long, version long, digest long, start int, end int, is_unit boolean, "
+    "is_repeat boolean"
+)
 _CUTS = "array<struct<start: int, end: int>>"
 _PORTION_BYTES = 16 * MEGABYTE
 
@@ -51,19 +57,27 @@ class UnitSettings:
     """Which units are compared. Case and the kind and amount of white space never matter.
 
     Attributes:
-        min_line_words: Shorter lines, which repeat by chance, are not units.
+        min_line_words: A line with this many words is a unit.
         passage_words: Every repeated passage this long loses a span, wherever it starts; at most
             ``passage_words - span_words`` words stay at each end. ``None`` compares only lines.
         span_words: The length of a span. No shorter repeat is cut from within a line.
+        min_line_chars: A line with this many characters other than white space is a unit however
+            few its words, as in scripts without spaces.
+        boilerplate_documents: A shorter line is a unit if this many documents have it. Blank lines
+            never are.
     """
 
     min_line_words: int = 5
     passage_words: int | None = 50
     span_words: int = 36
+    min_line_chars: int = 40
+    boilerplate_documents: int = 10
 
     def __post_init__(self) -> None:
         if min(self.min_line_words, self.span_words) < 1:
             raise ValueError("a unit needs at least one word")
+        if min(self.min_line_chars, self.boilerplate_documents) < 1:
+            raise ValueError("a unit needs at least one character and one document")
         if self.passage_words is not None and self.passage_words < self.span_words:
             raise ValueError("a passage cannot be shorter than a span")
 
@@ -87,9 +101,13 @@ def repeated_ranges(
     in_other_text, at_other_place = (
         F.col(name) != F.nth_value(name, 1).over(group) for name in ("version", "start")
     )
+    everywhere = Window.partitionBy("digest")
+    is_common = F.dense_rank().over(everywhere.orderBy("version")) >= settings.boilerplate_documents
     return (
         units.withColumn("is_repeat", F.col("is_repeat") | in_other_text | at_other_place)
-        .where("is_repeat")
+        .withColumn("is_unit", F.col("is_unit") | is_common)
+        .withColumn("is_unit", F.max("is_unit").over(everywhere))
+        .where("is_unit AND is_repeat")
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
         .withColumn("removed", F.arrow_udf(_join_ranges, _CUTS)("removed"))
@@ -120,8 +138,10 @@ def _find_units(settings: UnitSettings, batches: Batches) -> Batches:
     for batch in batch_portions(batches, "text", _PORTION_BYTES):
         docs = batch.filter(~seen_before(batch["version"].to_numpy()))
         parts = [_units_of(docs["text"], rows, settings) for rows in text_portions(docs["text"])]
-        texts, digests, starts, ends = map(np.concatenate, zip(*parts))
-        is_repeat = seen_before(digests)
+        texts, digests, starts, ends, is_unit = map(np.concatenate, zip(*parts))
+        short = np.flatnonzero(~is_unit)
+        is_unit[short] = _texts_with(digests[short], texts[short]) >= settings.boilerplate_documents
+        is_repeat = is_unit & seen_before(digests)
         # Known repeats need no group. Digests of their own spread them evenly over the shuffle.
         versions = docs["version"].to_numpy().view(np.uint64)[texts]
         digests = np.where(is_repeat, mix(versions + starts.view(np.uint64) * GOLDEN), digests)
@@ -131,32 +151,42 @@ def _find_units(settings: UnitSettings, batches: Batches) -> Batches:
                 "digest": digests.view(np.int64),
                 "start": starts.astype(np.int32),
                 "end": ends.astype(np.int32),
+                "is_unit": is_unit,
                 "is_repeat": is_repeat,
             }
         )
 
 
+def _texts_with(digests: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each occurrence of a digest, in how many different texts that digest occurs."""
+    kinds = np.unique(digests, return_inverse=True)[1]
+    return np.bincount(kinds[~seen_before((kinds << 32) + texts)])[kinds]
+
+
 def _units_of(column: pa.Array, rows: slice, settings: UnitSettings) -> tuple[np.ndarray, ...]:
-    """The row, digest, start and end of each unit of some rows, in reading order."""
+    """Per line and span, in reading order: its row, digest, start, end and whether it is long."""
     words = find_words(column[rows], ignore_case=True)
     found = [_lines(words, settings)]
     if settings.passage_words is not None:
         found.append(_spans(words, settings))
-    digests, starts, ends = map(np.concatenate, zip(*found))
+    digests, starts, ends, is_long = map(np.concatenate, zip(*found))
     order = np.argsort(starts, kind="stable")
     texts = np.searchsorted(words.text_bounds, starts[order], side="right") - 1
     ends = np.minimum(ends[order], words.text_bounds[texts + 1] - 1)
     offsets = np.array([words.text_bounds[texts], starts[order], ends])
     origins, starts, ends = code_point_offsets(words.data, offsets)
-    return texts + rows.start, digests[order], starts - origins, ends - origins
+    return texts + rows.start, digests[order], starts - origins, ends - origins, is_long[order]
 
 
 def _lines(words: Words, settings: UnitSettings) -> tuple[np.ndarray, ...]:
     byte_bounds, word_bounds = words.lines()
-    lines = np.flatnonzero(np.diff(word_bounds) >= settings.min_line_words)
+    starts, ends = code_point_offsets(words.data, np.array([words.starts, words.ends]))
+    sizes, chars = np.diff(word_bounds), run_sums(ends - starts, word_bounds)
+    is_long = (sizes >= settings.min_line_words) | (chars >= settings.min_line_chars)
+    lines = np.flatnonzero(sizes)
     limits = word_bounds * words.hashes.itemsize
     digests = span_hashes(words.hashes.view(np.uint8), limits[lines], limits[lines + 1])
-    return digests, byte_bounds[lines], byte_bounds[lines + 1]
+    return digests, byte_bounds[lines], byte_bounds[lines + 1], is_long[lines]
 
 
 def _spans(words: Words, settings: UnitSettings) -> tuple[np.ndarray, ...]:
@@ -170,7 +200,7 @@ def _spans(words: Words, settings: UnitSettings) -> tuple[np.ndarray, ...]:
     chosen = lowest[texts[: len(lowest)] == texts[settings.passage_words - 1 :]]
     firsts = (chosen[equal_runs(chosen)[:-1]] & low_half).view(np.int64)
     following = np.append(words.starts, len(words.data))[firsts + settings.span_words]
-    return digests[firsts], words.starts[firsts], following
+    return digests[firsts], words.starts[firsts], following, np.ones(len(firsts), bool)
 
 
 def _join_ranges(ranges: pa.Array) -> pa.Array:

@@ -37,6 +37,25 @@ def test_each_line_stays_only_where_it_first_occurs(spark, partitions):
     assert all(a.end < b.start for row in found for a, b in zip(row.removed, row.removed[1:]))
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_short_lines_go_once_enough_documents_have_them(spark, partitions):
+    def text(number, is_cut):
+        common = "All rights reserved.\n" + "Log in\n" * (number < 10)
+        return common * (not is_cut) + "Yes.\nYes.\n" * (number < 9) + f"\n{prose(number, 8)}"
+
+    numbers = [*range(29), 8, 8]
+    docs = documents(spark, [(n, text(n, False)) for n in numbers]).repartition(partitions)
+    found = as_tuples(remove_repeats(docs), "doc_id", "text")
+    assert sorted(found) == sorted((n, text(n, n > 0)) for n in numbers)
+
+
+def test_a_line_without_spaces_is_a_unit_by_its_characters(spark):
+    line = "".join(map(chr, range(0x4E00, 0x4E00 + 40)))
+    texts = [f"{line}\n{line[1:]}\n{number}" for number in range(2)]
+    found = as_tuples(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert found == [(0, texts[0]), (1, f"{line[1:]}\n1")]
+
+
 def test_passages_inside_lines_are_cut_and_nothing_else(spark):
     sizes, rows = [35, 50, 51, 60, 200], []
     for number in range(40):
