@@ -24,6 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the rows that have a ``lang``, and every row is judged by its
     text. Null texts and texts without a letter go; so does everything if no row has a ``lang``.
+    Texts that no learned language explains better than chance go too, such as random characters
+    and unrelated languages. A close relative of a learned language can still pass for it.
     """
     pieces = load_pieces(spark, tokenizer_file(PIECES_FILE))
     return fit_language_identifier(docs, pieces).keep_identified(docs)

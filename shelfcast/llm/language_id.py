@@ -41,6 +41,7 @@ _SPACE_MARK = "▁"
 _PORTION_BYTES = 32 * MEGABYTE
 _LATTICE_BYTES = 4 * MEGABYTE
 _DRAWS = 2**40
+_RANDOM_BYTE_LOG_PROBABILITY = -np.log(256)
 
 
 @dataclass(frozen=True)
@@ -83,31 +84,59 @@ class LanguageIdentifier:
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.5, text: str = "text"
     ) -> DataFrame:
-        """The rows whose language is determined with at least that score, unchanged."""
-        rows = self.transform(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
-        is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-        return rows.where(is_identified).select("row.*")
+        """The rows whose language is determined with at least that score, unchanged.
+
+        The score only compares the learned languages with each other. So the likeliest must also
+        explain the text better than evenly drawn pieces do, and some word must be likelier than
+        random bytes. One word is enough, as numbers and keys can outweigh the rest of a short text.
+        """
+        rows = docs.select(F.struct("*").alias("row"), text_or_empty(text).alias("text"))
+        judge = partial(self._judge, min_score)
+        rows = with_computed(rows, F.col("text"), judge, "is_identified boolean", _PORTION_BYTES)
+        return rows.where("is_identified").select("row.*")
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log likelihood of each text in each language."""
+        scores, _, kinds, bounds = self._score_words(texts, self.log_probabilities)
+        return np.column_stack([run_sums(own[kinds], bounds) for own in scores])
+
+    def _score_words(self, texts: pa.Array, models: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct words' scores and spelled bytes, each word's kind, and the texts' bounds."""
         words, bounds = split_words(texts)
         words = words.dictionary_encode()
         lowered = pc.utf8_lower(words.dictionary).dictionary_encode()
-        scores = np.empty((len(self.languages), len(lowered.dictionary)))
+        scores = np.empty((models.shape[1], len(lowered.dictionary)))
         for portion in text_portions(lowered.dictionary, _LATTICE_BYTES):
             lattice = Lattice(lowered.dictionary[portion], self.pieces)
-            scores[:, portion] = lattice.log_likelihoods(self.log_probabilities).T
+            scores[:, portion] = lattice.log_likelihoods(models).T
         kinds = lowered.indices.take(words.indices).to_numpy()
-        return np.column_stack([run_sums(own[kinds], bounds) for own in scores])
+        return scores, pc.binary_length(lowered.dictionary).to_numpy() + 1, kinds, bounds
 
     def _predict(self, texts: pa.Array) -> dict[str, object]:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            readable = _has_letter(texts)
             posteriors = softmax(self.log_likelihoods(texts) + self.log_priors)[readable]
             best[readable], scores[readable] = posteriors.argmax(axis=1), posteriors.max(axis=1)
         return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": scores}
 
+    def _judge(self, min_score: float, texts: pa.Array) -> dict[str, object]:
+        if not self.languages:
+            return {"is_identified": np.zeros(len(texts), bool)}
+        even = np.full(self.pieces.size, -np.log(self.pieces.size))
+        models = np.column_stack([self.log_probabilities, even])
+        scores, sizes, kinds, bounds = self._score_words(texts, models)
+        found = np.column_stack([run_sums(own[kinds], bounds) for own in scores])
+        learned, by_chance = found[:, :-1], found[:, -1]
+        is_word = scores[:-1].max(axis=0) > sizes * _RANDOM_BYTE_LOG_PROBABILITY
+        is_language = (learned.max(axis=1) > by_chance) & (run_sums(is_word[kinds], bounds) > 0)
+        is_sure = softmax(learned + self.log_priors).max(axis=1) >= min_score
+        return {"is_identified": _has_letter(texts) & is_language & is_sure}
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
 
 def load_pieces(spark: SparkSession, path: str) -> Pieces:
     """The ordinary pieces of a SentencePiece model file. Its scores are not used."""

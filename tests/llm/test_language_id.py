@@ -5,6 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from shelfcast.llm import jobs
 from shelfcast.llm.language_id import LanguageSettings, fit_language_identifier
 from shelfcast.llm.lattice import Lattice, Pieces
@@ -44,6 +45,24 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert len(judged) > 200 and (judged.lang == judged.lang_pred).mean() > 0.98
 
 
+def test_junk_and_unlearned_languages_go_and_all_other_documents_stay(spark, small_dir):
+    # Made up for the test: random letters, random digits and sentences in unlearned languages.
+    strange = [
+        prose(1, 60, "abcdefghijklmnopqrstuvwxyz"),
+        np.random.default_rng(1).bytes(200).hex(),
+        "Это обычный текст на русском языке для проверки",
+        "日本語のテキストです",
+    ]
+    docs = jobs.read_corpus_table(spark, small_dir, "documents")
+    # Made up for the test: a short text with a key and a card number, which has to stay.
+    keyed = documents(spark, [(-9, f'The token = "{"9d3c8f" * 7}" and 4000123412341234.')])
+    docs = docs.unionByName(keyed, allowMissingColumns=True)
+    added = documents(spark, enumerate(strange, -len(strange)))
+    both = docs.unionByName(added, allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, both, small_dir)
+    assert as_tuples(kept, "doc_id") == as_tuples(docs, "doc_id")
+
+
 def test_whole_texts_ties_and_texts_without_letters(spark):
     first, second = prose(1, 200, "abc"), prose(2, 200, "xyz")
     rows = [(first, "aa"), (second, "zz"), (second, "yy"), (None, "no"), (first, None)]
