@@ -4,6 +4,11 @@ Distinct texts are dealt into *blocks*, and shingles into hash *ranges*, both of
 block tells each range its own counts, and hears back where the corpus has more. So a shingle that
 is in every text costs one entry per block, and no text is shuffled twice.
 
+A group of near copies counts as one document, or its size would make what its texts share weigh
+ever less than their edits. So a second such exchange adds up *shares*: a text counts as ``1 / n``
+of a document, for the largest ``n`` such that over a third of its shingles are in ``n`` texts each.
+A passage that is a smaller part of many texts still counts once for each of them.
+
 A shingle that only one text has can match nothing. All such shingles of a text are merged into one
 of their total weight, which changes no weighted Jaccard similarity. A text with so much of that
 weight that it cannot reach the threshold with any other text needs no vector at all.
@@ -22,7 +27,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, equal_runs, mix, owners, run_positions, window_hashes
+from shelfcast.llm.arrays import (
+    bounds_of,
+    equal_runs,
+    mix,
+    owners,
+    run_positions,
+    run_sums,
+    window_hashes,
+)
 from shelfcast.llm.texts import (
     MEGABYTE,
     Batches,
@@ -39,10 +52,13 @@ BLOCK_BYTES = 4 * MEGABYTE
 _TEXT_OVERHEAD = 64
 # Within a range of up to a million shingles, this many bytes of the hash tell them apart.
 _KEY_BYTES = 6
-# A node number is made of the mean weight of the text's shingles, its block and its place there.
+# A node number is made of the mean rarity of the text's shingles, its block and its place there.
 _PLACE_BITS, _BLOCK_BITS, _WEIGHT_STEPS = 22, 28, 256
 # Counts other than 1 are sent as a place in the list of keys and a count.
 _COUNT = np.dtype([("place", "<u4"), ("count", "<i8")])
+_COUNT_BITS = 40
+# Shares are whole parts of this, so that their sums do not depend on how texts fall into blocks.
+_DOCUMENT = 2**30
 
 
 class _Block(NamedTuple):
@@ -73,8 +89,9 @@ def weighted_vectors(
     """The vector and ``buckets`` of every text that could be ``threshold`` similar to another.
 
     ``texts`` has ``digest`` and ``text``. A shingle's weight is its count in the text times
-    ``1 + ln((1 + distinct_texts) / (1 + texts that have it))``. Shingles are ``width`` lower-cased
-    words, or all words of a shorter text.
+    ``1 + ln((1 + distinct_texts) / (1 + documents))``, where ``documents`` is the rounded sum of
+    the shares of the texts that have it, and at least 1. Shingles are ``width`` lower-cased words,
+    or all words of a shorter text.
 
     ``shingles`` and ``weights`` hold 64-bit hashes and doubles. ``node`` numbers the texts, those
     made of commoner shingles first: the lowest of a group of near copies is its most typical one.
@@ -91,13 +108,21 @@ def weighted_vectors(
     def tell(rows: pa.Table) -> pa.Table:
         return _block_counts(rows, width, parts)
 
+    def share(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        return _block_shares(rows, replies, width, parts)
+
     def weigh(rows: pa.Table, replies: pa.Table) -> pa.Table:
         vectors = _weigh(rows, replies, width, parts, distinct_texts, threshold)
         return vectors.append_column("buckets", buckets(vectors))
 
     told = blocks.applyInArrow(tell, "range long, sender long, keys binary, counts binary")
     heard = told.groupBy("range").applyInArrow(_totals, "range long, sender long, counts binary")
-    return blocks.cogroup(heard.groupBy("sender")).applyInArrow(weigh, _VECTORS)
+    with_shares = "range long, sender long, counts binary, shares binary"
+    retold = blocks.cogroup(heard.groupBy("sender")).applyInArrow(
+        share, f"{with_shares}, keys binary"
+    )
+    summed = retold.groupBy("range").applyInArrow(_total_shares, with_shares)
+    return blocks.cogroup(summed.groupBy("sender")).applyInArrow(weigh, _VECTORS)
 
 
 def _first_of_each_text(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
@@ -160,16 +185,36 @@ def _unpack_counts(column: pa.ChunkedArray, starts: np.ndarray, counts: np.ndarr
     return counts
 
 
+def _pack_keys(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    keys = shingles.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
+    return binary_column(keys, bounds * _KEY_BYTES)
+
+
+def _unpack_keys(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, byte_bounds = raw_bytes(column.combine_chunks())
+    bounds = byte_bounds // _KEY_BYTES
+    keys = np.zeros(bounds[-1], np.uint64)
+    keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES] = data.reshape(-1, _KEY_BYTES)
+    return keys, bounds
+
+
+def _key_sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the sum of all that have its key."""
+    order = np.argsort(keys)
+    runs, sums = equal_runs(keys[order]), np.empty_like(values)
+    sums[order] = run_sums(values[order], runs).repeat(np.diff(runs))
+    return sums
+
+
 def _block_counts(rows: pa.Table, width: int, ranges: int) -> pa.Table:
     block = _read_block(rows, width)
     numbers, bounds = _range_bounds(block.shingles, ranges)
-    keys = block.shingles.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
     counts = np.diff(block.bounds)
     return pa.table(
         {
             "range": numbers,
             "sender": pa.repeat(rows["block"][0], len(numbers)),
-            "keys": binary_column(keys, bounds * _KEY_BYTES),
+            "keys": _pack_keys(block.shingles, bounds),
             "counts": _pack_counts(counts, counts > 1, bounds),
         }
     )
@@ -177,36 +222,73 @@ def _block_counts(rows: pa.Table, width: int, ranges: int) -> pa.Table:
 
 def _totals(told: pa.Table) -> pa.Table:
     """For each block that wrote to a range, the corpus-wide counts that exceed its own."""
-    data, byte_bounds = raw_bytes(told["keys"].combine_chunks())
-    bounds = byte_bounds // _KEY_BYTES
-    keys = np.zeros(bounds[-1], np.uint64)
-    keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES] = data.reshape(-1, _KEY_BYTES)
+    keys, bounds = _unpack_keys(told["keys"])
     counts = _unpack_counts(told["counts"], bounds, np.ones(len(keys), np.int64))
-    order = np.argsort(keys)
-    runs, totals = equal_runs(keys[order]), np.empty_like(counts)
-    totals[order] = np.diff(bounds_of(counts[order])[runs]).repeat(np.diff(runs))
+    totals = _key_sums(keys, counts)
     replies = _pack_counts(totals, totals > counts, bounds)
     return told.select(["range", "sender"]).append_column("counts", replies)
 
 
+def _read_totals(block: _Block, replies: pa.Table, ranges: int) -> tuple[np.ndarray, ...]:
+    """The texts that have each shingle, which shingles the replies name, and their bounds."""
+    numbers, bounds = _range_bounds(block.shingles, ranges)
+    starts = bounds[np.searchsorted(numbers, replies["range"].to_numpy())]
+    data, byte_bounds = raw_bytes(replies["counts"].combine_chunks())
+    packed, reply_bounds = data.view(_COUNT), byte_bounds // _COUNT.itemsize
+    having, named = np.diff(block.bounds), starts[owners(reply_bounds)] + packed["place"]
+    having[named] = packed["count"]
+    return having, named, reply_bounds
+
+
+def _own_shares(block: _Block, having: np.ndarray) -> np.ndarray:
+    """Per shingle, the sum of the shares of the block's texts that have it."""
+    ordered = np.sort(block.texts << _COUNT_BITS | having.repeat(np.diff(block.bounds)))
+    sizes = np.bincount(block.texts)
+    copies = ordered[sizes.cumsum() - 1 - sizes // 3] & (2**_COUNT_BITS - 1)
+    return run_sums(((_DOCUMENT + copies - 1) // copies)[block.texts], block.bounds)
+
+
+def _block_shares(rows: pa.Table, replies: pa.Table, width: int, ranges: int) -> pa.Table:
+    """The replies, with the block's ``shares`` in the shingles that other blocks have too."""
+    shares = keys = pa.array([], pa.binary())
+    if len(replies):
+        block = _read_block(rows, width)
+        having, named, bounds = _read_totals(block, replies, ranges)
+        shares = binary_column(_own_shares(block, having)[named], bounds)
+        keys = _pack_keys(block.shingles[named], bounds)
+    return replies.append_column("shares", shares).append_column("keys", keys)
+
+
+def _total_shares(told: pa.Table) -> pa.Table:
+    keys, bounds = _unpack_keys(told["keys"])
+    shares = raw_bytes(told["shares"].combine_chunks())[0].view(np.int64)
+    totals = binary_column(_key_sums(keys, shares), bounds)
+    return told.select(["range", "sender", "counts"]).append_column("shares", totals)
+
+
 def _weigh(
     rows: pa.Table, replies: pa.Table, width: int, ranges: int, corpus: int, threshold: float
 ) -> pa.Table:
     block = _read_block(rows, width)
-    numbers, bounds = _range_bounds(block.shingles, ranges)
-    having = np.diff(block.bounds)
+    # Only a block without shingles gets no replies.
+    having = shares = np.empty(0, np.int64)
     if len(replies):
-        starts = bounds[np.searchsorted(numbers, replies["range"].to_numpy())]
-        having = _unpack_counts(replies["counts"], starts, having)
-    kinds = owners(block.bounds)
-    weights = block.frequencies * (1 + np.log((1 + corpus) / (1 + having)))[kinds]
+        having, named, _ = _read_totals(block, replies, ranges)
+        shares = _own_shares(block, having)
+        shares[named] = raw_bytes(replies["shares"].combine_chunks())[0].view(np.int64)
+    kinds, documents = owners(block.bounds), np.maximum((shares + _DOCUMENT // 2) // _DOCUMENT, 1)
+    weights, rarities = (
+        block.frequencies * (1 + np.log((1 + corpus) / (1 + count)))[kinds]
+        for count in (documents, having)
+    )
     is_shared = (having > 1)[kinds]
 
     by_text = partial(np.bincount, block.texts, minlength=len(block.digests))
     total, shared = by_text(weights), by_text(weights * is_shared)
     may_match = (shared > 0) & (shared >= threshold * total)
     chosen = np.flatnonzero(may_match)
-    rarity = (total[chosen] / by_text(block.frequencies)[chosen] * _WEIGHT_STEPS).astype(np.int64)
+    mean_rarity = by_text(rarities)[chosen] / by_text(block.frequencies)[chosen]
+    rarity = (mean_rarity * _WEIGHT_STEPS).astype(np.int64)
     nodes = (((rarity << _BLOCK_BITS) | rows["block"][0].as_py()) << _PLACE_BITS) | chosen
 
     entries = np.flatnonzero(is_shared & may_match[block.texts])

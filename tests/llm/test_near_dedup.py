@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +26,12 @@ def exact_classes(rows):
         starts = range(max(len(words) - 4, bool(words)))
         shingles[text] = Counter(tuple(words[start : start + 5]) for start in starts)
     having = Counter(shingle for own in shingles.values() for shingle in own)
-    rarity = {key: 1 + math.log((1 + len(shingles)) / (1 + n)) for key, n in having.items()}
+    shares = Counter()
+    for own in filter(None, shingles.values()):
+        copies = sorted((having[key] for key in own), reverse=True)[len(own) // 3]
+        shares.update(dict.fromkeys(own, Fraction(1, copies)))
+    counted = {key: max(1, math.floor(share + Fraction(1, 2))) for key, share in shares.items()}
+    rarity = {key: 1 + math.log((1 + len(shingles)) / (1 + n)) for key, n in counted.items()}
     groups = {text: {text} for text in shingles}
     for (one, ours), (other, theirs) in combinations(shingles.items(), 2):
         if not ours.keys().isdisjoint(theirs):
@@ -56,6 +62,18 @@ def test_classes_are_those_of_brute_force(spark, settings):
     assert as_tuples(found.drop("version")) == sorted(expected)
 
 
+def test_a_large_group_keeps_its_near_copies_while_boilerplate_weighs_little(spark):
+    # Made up for the test: copies with two words changed, and pages that end in the same footer.
+    original, footer, draw = prose(1, 200), prose(2, 50), random.Random(3)
+    places = (draw.sample(range(200), 2) for _ in range(300))
+    copies = [with_words_replaced(original, own, f"edit{n}x") for n, own in enumerate(places)]
+    pages = [f"{prose(seed, 150)} {footer}" for seed in range(10, 110)]
+    rows = list(enumerate([original, *copies, *pages, prose(10, 150)]))
+    found = duplicate_classes(documents(spark, rows), MinHashSettings(block_bytes=100_000))
+    expected = [*[0] * 301, *range(301, 401), 301]
+    assert as_tuples(found, "doc_id", "class_id") == list(enumerate(expected))
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity_says():
     draw = np.random.default_rng(1)
     shingles, weights = draw.integers(0, 2**63, 60).astype(np.uint64), draw.uniform(1, 30, 60)
