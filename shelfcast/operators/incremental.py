@@ -16,9 +16,8 @@ from shelfcast.operators.features import (
     peer_owners,
     with_own_features,
 )
-from shelfcast.operators.histories import calendar_histories, sum_entries
+from shelfcast.operators.histories import Histories, calendar_histories, sum_entries
 from shelfcast.operators.joins import look_up, series_sized, stack
-from shelfcast.operators.weekly import weekly_totals, within
 from shelfcast.session import materialize, run_together
 from shelfcast.settings import SERIES_KEY, DateRange, FeatureSet
 from shelfcast.sources.keyed_table import KeyedTable
@@ -30,6 +29,8 @@ _PANEL_SCHEMA = (
 )
 _PEER_KEY = ["feature", "owner", "week"]
 _PEER_SCHEMA = "feature string, owner string, week date, demand double, series bigint"
+# Per peer feature, rows about the weeks of its products or stores.
+_PeerTables = dict[str, DataFrame]
 
 
 class UnfinishedLoadError(RuntimeError):
@@ -109,19 +110,17 @@ def merge_into_features(
     if latest != load and latest not in table.loads():
         raise UnfinishedLoadError(f"the load {latest} stopped halfway; merge it again first")
     stored = table.read()
-    rebuilt, touched = _rebuild_series(stored, sales, history, features)
-    moved = _merge_peer_totals(peers, load, rebuilt)
-    means = peers.read().withColumn("mean", F.col("demand") / F.col("series"))
-
-    rows = stack([rebuilt, stored.join(touched, list(SERIES_KEY), "left_anti")])
-    for name, owner in PEER_FEATURES.items():
-        flags = _for_next_week(moved[name], owner).withColumn("has_moved", F.lit(True))
-        rows = look_up(rows, flags, [owner, "week"], "has_moved")
-        rows = rows.withColumn("is_stale", F.col("is_stale") | F.col("has_moved")).drop("has_moved")
-    rows = rows.where("is_stale").drop(*PEER_FEATURES)
-    for name, owner in PEER_FEATURES.items():
-        own = means.where(F.col("feature") == name).withColumnRenamed("mean", name)
-        rows = look_up(rows, _for_next_week(own, owner), [owner, "week"], name)
+    rebuilt, touched = _rebuild_series(stored, sales, history)
+    moved = _merge_peer_totals(peers, load, _with_earlier_demand(rebuilt.unfold()))
+    totals = peers.read().withColumn("mean", F.col("demand") / F.col("series"))
+    means = {name: totals.where(F.col("feature") == name) for name in PEER_FEATURES}
+
+    rows = _rebuilt_rows(rebuilt, features, means, moved)
+    # A new week touches every series, which the keys tell without moving the stored features.
+    untouched = stored.select(*SERIES_KEY).distinct().join(touched, list(SERIES_KEY), "left_anti")
+    if not untouched.isEmpty():
+        others = stored.join(touched, list(SERIES_KEY), "left_anti")
+        rows = stack([rows, _rows_with_moved_peers(others, means, moved)])
     table.merge(load, rows)
 
 
@@ -133,29 +132,69 @@ def with_is_new(table: KeyedTable, load: str) -> DataFrame:
 
 
 def _rebuild_series(
-    stored: DataFrame, sales: DataFrame, history: DateRange, features: FeatureSet
-) -> tuple[DataFrame, DataFrame]:
-    """All weeks of the series that have new sales or lack a week, and the keys of those series.
+    stored: DataFrame, sales: DataFrame, history: DateRange
+) -> tuple[Histories, DataFrame]:
+    """The histories of the series that have new sales or lack a week, and the keys of those series.
 
-    ``earlier_demand`` is null in a week that was not stored, and ``is_stale`` holds from a series'
-    first such week, or first with new sales.
+    ``earlier_demands`` is null in a slot that was not stored, and ``first_arrival`` is a series'
+    first slot with new sales.
     """
-    arrived = materialize(weekly_totals(within(sales, history)).drop("row_count"))
+    arrived = calendar_histories(sales, history).saved()
     last_stored = stored.agg(F.max("week")).first()[0]
-    keys = arrived.select(*SERIES_KEY)
+    keys = arrived.rows.select(*SERIES_KEY)
     if last_stored is not None and last_stored < history.weeks[-1]:
         keys = keys.union(stored.where(F.col("week") == last_stored).select(*SERIES_KEY))
     touched = write_scratch(keys.distinct())
     earlier = stored.join(touched, list(SERIES_KEY), "left_semi")
     earlier = materialize(earlier.select(*PANEL_KEY, "net_units", "demand"))
 
-    firsts = arrived.groupBy(*SERIES_KEY).agg(F.min("week").alias("first_arrival"))
-    series = sum_entries(earlier.drop("demand").unionByName(arrived), history)
+    entries = arrived.unfold().where(F.isnotnull("net_units"))
+    booked = stack(rows.select(*PANEL_KEY, "net_units") for rows in (earlier, entries))
+    series = sum_entries(booked, history)
+    firsts = entries.groupBy(*SERIES_KEY).agg(F.min("slot").alias("first_arrival"))
+    before = sum_entries(earlier.withColumn("net_units", F.col("demand")), history).rows
+    before = before.withColumnRenamed("sums", "earlier_demands")
     series = series.transform(look_up, series_sized(firsts), SERIES_KEY, "first_arrival")
-    before = series_sized(earlier.withColumnRenamed("demand", "earlier_demand"))
-    rows = look_up(with_own_features(series, features), before, PANEL_KEY, "earlier_demand")
-    is_stale = F.isnull("earlier_demand") | (F.col("week") >= F.col("first_arrival"))
-    return materialize(rows.withColumn("is_stale", is_stale).drop("demands", "sums")), touched
+    series = series.transform(look_up, series_sized(before), SERIES_KEY, "earlier_demands")
+    return series.saved(), touched
+
+
+def _with_earlier_demand(weeks: DataFrame) -> DataFrame:
+    return weeks.withColumn("earlier_demand", F.get("earlier_demands", "slot"))
+
+
+def _rebuilt_rows(
+    rebuilt: Histories, features: FeatureSet, means: _PeerTables, moved: _PeerTables
+) -> DataFrame:
+    """The features of the weeks that are new, follow new sales or have a peer mean that moved.
+
+    All is joined to a series before it unfolds, so the wide weekly rows are never shuffled.
+    """
+    is_stale = F.isnull("earlier_demand") | (F.col("slot") >= F.col("first_arrival"))
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", "mean")))
+    for name, owner in reversed(PEER_FEATURES.items()):
+        own, changed = (_for_next_week(rows[name], owner).groupBy(owner) for rows in (means, moved))
+        moves = f"{name}_moves"
+        weeks = changed.agg(F.collect_list("week").alias(moves))
+        peers = write_scratch(look_up(own.agg(by_week.alias(name)), weeks, [owner], moves))
+        rebuilt = rebuilt.transform(look_up, peers, [owner], name, moves)
+        is_stale |= F.array_contains(moves, F.col("week"))
+    rows = _with_earlier_demand(with_own_features(rebuilt, features)).where(is_stale)
+    return rows.withColumns({name: F.try_element_at(name, F.col("week")) for name in PEER_FEATURES})
+
+
+def _rows_with_moved_peers(rows: DataFrame, means: _PeerTables, moved: _PeerTables) -> DataFrame:
+    """The stored rows of which a peer mean moved, with both means brought up to date."""
+    rows = rows.withColumn("is_stale", F.lit(False))
+    for name, owner in PEER_FEATURES.items():
+        flags = _for_next_week(moved[name], owner).withColumn("has_moved", F.lit(True))
+        rows = look_up(rows, flags, [owner, "week"], "has_moved")
+        rows = rows.withColumn("is_stale", F.col("is_stale") | F.col("has_moved")).drop("has_moved")
+    rows = rows.where("is_stale").drop(*PEER_FEATURES)
+    for name, owner in PEER_FEATURES.items():
+        own = means[name].withColumnRenamed("mean", name)
+        rows = look_up(rows, _for_next_week(own, owner), [owner, "week"], name)
+    return rows
 
 
 def _merge_peer_totals(peers: KeyedTable, load: str, rebuilt: DataFrame) -> dict[str, DataFrame]:

@@ -10,11 +10,12 @@ from shelfcast.learning.booster import TrainingSet
 from shelfcast.operators.joins import assortment_grid, look_up, look_up_all, with_group_values
 from shelfcast.operators.matrix import model_inputs
 from shelfcast.operators.sales import star_join
-from shelfcast.plans import backtests, exploration, features, quality
+from shelfcast.plans import backtests, exploration, features, quality, updates
 from shelfcast.session import materialize
 from shelfcast.settings import SERIES_KEY, SIX_LAGS
 from shelfcast.sources import sinks
 from shelfcast.sources.deliveries import load_files
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schema import DELIVERIES, SALES, Sources
 from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.tables import read_sources
@@ -61,6 +62,23 @@ def test_peer_means_and_encodings_move_no_series_by_product_or_city(spark, mediu
     assert re.search(r"hashpartitioning\(product_id#\d+, store_id", plan)
 
 
+def test_rolling_features_forward_shuffles_no_weekly_rows(spark, steady_dir, monkeypatch):
+    plans, merge = [], KeyedTable.merge
+
+    def record(table, load, rows):
+        if "lag_1" in rows.columns:
+            plans.append(physical_plan(rows))
+        merge(table, load, rows)
+
+    monkeypatch.setattr(KeyedTable, "merge", record)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        updates.weekly_feature_upsert(spark, steady_dir)
+    assert len(plans) == 2
+    for plan in plans:
+        after_unfolding = plan.split("Generate")[0]
+        assert "Exchange" not in after_unfolding and "Union" not in after_unfolding
+
+
 def test_the_integrity_report_scans_the_sales_once(spark, small_dir):
     plan = final_plan(quality.sales_integrity_report(spark, small_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*units", plan)) == 1
