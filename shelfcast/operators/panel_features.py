@@ -6,6 +6,8 @@ and looked back on with windows. A series has at most a row per week, which keep
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,16 @@ from shelfcast.operators.features import (
     series_order,
     trend,
 )
-from shelfcast.operators.joins import look_up
+from shelfcast.operators.joins import look_up, series_sized
+from shelfcast.session import shuffle_partitions
 from shelfcast.settings import FOUR_LAGS, SERIES_KEY, FeatureSet
 from shelfcast.sources.schema import require_columns
 from shelfcast.sources.sinks import write_scratch
 
+# Spark sizes tasks and broadcasts by compressed bytes, of which a panel has very few. So its rows
+# are counted, and a task sorts or looks up about this many at most.
+MAX_ROWS_PER_TASK = 250_000
+
 
 def with_panel_features(panel: DataFrame, features: FeatureSet = FOUR_LAGS) -> DataFrame:
     """Append a feature set to a panel with both ids, ``demand`` and a period; other columns stay.
@@ -37,20 +44,32 @@ def with_panel_features(panel: DataFrame, features: FeatureSet = FOUR_LAGS) -> D
     names = feature_columns(features)
     rows = panel.drop(*names).withColumn("demand", finite_number("demand"))
     history = _history(features, period)
-    require_no_leakage(rows.withColumns(history), features.lags, period)
-    described = rows.withColumns({name: history[name] for name in history_columns(features)})
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / MAX_ROWS_PER_TASK))
+    audited = rows.repartition(tasks, *SERIES_KEY).withColumns(history)
+    require_no_leakage(audited, features.lags, period)
+    own = {name: history[name] for name in history_columns(features)}
     if features.style == "compact":
+        described = rows.repartition(tasks, *SERIES_KEY).withColumns(own)
         return described.withColumn("week_number", label_week_number(period))
 
+    described = _with_context(rows, tasks).repartition(tasks, *SERIES_KEY).withColumns(own)
+    return described.withColumn("trend", trend(features)).select(*rows.columns, *names)
+
+
+def _with_context(rows: DataFrame, tasks: int) -> DataFrame:
+    """Append the calendar and the peer means, while the rows are still narrow."""
     # The calendar bounds the number of weeks.
     weeks = sorted(week for (week,) in rows.select("week").dropna().distinct().collect())
     week_index = F.array_position(F.lit(weeks).cast("array<date>"), F.col("week").cast("date"))
     calendar = {"iso_week": F.weekofyear("week"), "week_index": week_index.cast("int")}
-    described = described.withColumns({"trend": trend(features), **calendar})
+    described = rows.withColumns(calendar)
     for name, owner in PEER_FEATURES.items():
         means = rows.groupBy(owner, "week").agg(F.avg("demand").alias(name))
         following = write_scratch(means.withColumn("week_index", calendar["week_index"] + 1))
-        described = look_up(described, following, [owner, "week_index"], name)
+        keys = [owner, "week_index"]
+        if following.count() > MAX_ROWS_PER_TASK:
+            described, following = described.repartition(tasks, *keys), series_sized(following)
+        described = look_up(described, following, keys, name)
     return described
 
 

@@ -5,12 +5,14 @@ from datetime import date
 import pyarrow.csv
 import pyarrow.parquet
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import cli
 from shelfcast.learning import booster
 from shelfcast.operators.features import LeakageError
 from shelfcast.operators.panel_features import with_panel_features
 from shelfcast.plans import features, features_sql, models, panels, panels_sql, runs
+from shelfcast.session import materialize
 from shelfcast.settings import COMPACT, BoostingSettings, FeatureSet
 from shelfcast.sources.schema import MissingColumnsError
 from tests.support import as_tuples, assert_same_rows, read_output, run_sql
@@ -87,3 +89,18 @@ def test_a_supplied_panel_is_taken_as_it_is(spark):
         with_panel_features(panel.union(panel.limit(1)))
     with pytest.raises(MissingColumnsError, match="week_label"):
         with_panel_features(panel, COMPACT)
+
+
+def test_a_larger_panel_gets_more_tasks_and_the_same_features(spark, monkeypatch):
+    panel = spark.range(24_000).selectExpr(
+        "string(id div 12) AS store_id",
+        "string(id div 6 % 2) AS product_id",
+        "date_add(DATE '2024-01-01', int(id % 6 * 7)) AS week",
+        "double(id % 11) AS demand",
+    )
+    expected = with_panel_features(panel)
+    monkeypatch.setattr("shelfcast.operators.panel_features.MAX_ROWS_PER_TASK", 1_000)
+    found = with_panel_features(panel)
+    tasks = materialize(found).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 1_500
+    assert_same_rows(found, expected)
