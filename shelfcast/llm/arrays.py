@@ -80,6 +80,22 @@ def equal_runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sorted_with_places(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers from 0 up in ascending order, and where each stood. The sort is stable.
+
+    Sorting a number and its place as one key is several times as fast as an argsort.
+    """
+    bits = len(numbers).bit_length()
+    width = int(numbers.max(initial=0)).bit_length() + bits
+    if width > 64:
+        places = numbers.argsort(kind="stable")
+        return numbers[places].astype(np.int64), places
+    keys = numbers.astype(np.uint32 if width <= 32 else np.uint64) << bits
+    keys |= np.arange(len(keys), dtype=keys.dtype)
+    keys.sort()
+    return (keys >> bits).astype(np.int64), (keys & (2**bits - 1)).astype(np.int64)
+
+
 def seen_before(values: np.ndarray) -> np.ndarray:
     """Which values equal an earlier one."""
     order, is_seen = np.argsort(values), np.ones(len(values), bool)

@@ -12,19 +12,25 @@ the way down (Mnih and Hinton, 2009), so each token is predicted from its contex
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from numpy.lib.introspect import opt_func_info
 
+from shelfcast.llm.arrays import bounds_of, equal_runs, owners, run_positions, sorted_with_places
 from shelfcast.llm.logistic import sigmoid
 from shelfcast.llm.token_tree import Paths, TokenTree
 
-_CONTEXTS_PER_PRODUCT = 128
+_CACHE_LINE_BYTES = 64
+_ROWS_PER_STEP = 2048
+_FEW_ENTRIES = 4
+_CONTEXTS_PER_PRODUCT = 48
 _UNITS_PER_PRODUCT = 16_384
-_PATHS_PER_PRODUCT = 1024
+_PATHS_PER_PRODUCT = 512
 _MAX_PLAIN_LOG = 40
 _STARTING_SPREAD = 0.1
 _ONE_TOKEN = TokenTree(np.ones(1), np.ones(1, np.int64), max_vectors=1)
@@ -105,10 +111,8 @@ class LogBilinear:
         layers, kinds = self.layers(self.parameters), np.zeros(len(tokens), np.int64)
         biases = layers.biases + np.log(self.frequencies).astype(np.float32)
         for column in contexts.T:
-            keys = pa.array(kinds * len(layers.inputs) + column).dictionary_encode()
-            kinds = keys.indices.to_numpy().astype(np.int64)
-        distinct = np.empty((len(keys.dictionary), self.context), contexts.dtype)
-        distinct[kinds] = contexts
+            examples, kinds = _kinds(kinds * len(layers.inputs) + column)
+        distinct = contexts.take(examples, axis=0)
         predicted = np.empty((len(distinct), self.dimensions), np.float32)
         for start in range(0, len(distinct), _UNITS_PER_PRODUCT):
             rows = slice(start, start + _UNITS_PER_PRODUCT)
@@ -124,11 +128,14 @@ class LogBilinear:
         result = np.minimum(result + biases[units] - log_sums[kinds], 0)
 
         (paths, places), rare = self._paths(tokens), np.flatnonzero(units == self.root)
+        # In the order of the tree, neighbours read the same forks.
+        rare = rare[sorted_with_places(places[rare])[1]]
         for start in range(0, len(rare), _PATHS_PER_PRODUCT):
             rows = rare[start : start + _PATHS_PER_PRODUCT]
-            own = paths.take(places[rows])
-            odds = _turn_log_odds(own, layers.forks.take(own.slots, axis=0), predicted[kinds[rows]])
-            result[rows] += (np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))).sum(axis=1)
+            own, above = paths.take(places[rows]), predicted.take(kinds[rows], axis=0)
+            odds = _turn_log_odds(own, layers.forks.take(own.slots, axis=0), above)
+            turns = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+            result[rows] += np.einsum("ij->i", turns)
         return result
 
     def trained(
@@ -141,8 +148,9 @@ class LogBilinear:
         random: np.random.Generator,
     ) -> LogBilinear:
         """The model after one Adagrad pass over the examples, in random order."""
-        model = replace(self, parameters=self.parameters.copy())
-        layers, history = map(self.layers, (model.parameters, np.ones_like(self.parameters)))
+        model = replace(self, parameters=_aligned(self.parameters))
+        layers = self.layers(model.parameters)
+        history = self.layers(_aligned(np.ones_like(self.parameters)))
         (paths, places), limits = self._paths(tokens), self.frequencies.cumsum()[:-1]
         for rows in _batches(random.permutation(len(tokens)), batch_size, noise_samples):
             # Evenly spaced draws are cheap to look up and give every group all kinds of units.
@@ -151,11 +159,9 @@ class LogBilinear:
             grouped = noise.reshape(noise_samples, -1).T
             batch = tokens[rows]
             own = paths.take(places[rows[batch >= self.root]])
-            slopes = model._slopes(contexts.take(rows, axis=0), batch, grouped, own)
+            slopes = self._slopes(layers, contexts.take(rows, axis=0), batch, grouped, own)
             for layer, squares, (used, slope) in zip(layers, history, slopes):
-                squares[used] = summed = squares.take(used, axis=0) + slope**2
-                step = np.float32(learning_rate) * slope / np.sqrt(summed)
-                layer[used] = layer.take(used, axis=0) - step
+                _descend(layer, squares, used, slope, np.float32(learning_rate))
         return model
 
     def gradient(self, contexts: np.ndarray, tokens: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -164,64 +170,93 @@ class LogBilinear:
         ``tokens`` and ``noise`` have a row per group of examples, which share their noise.
         """
         (paths, places), flat = self._paths(tokens), np.zeros_like(self.parameters)
-        slopes = self._slopes(contexts, tokens, noise, paths.take(places[tokens >= self.root]))
+        own = paths.take(places[tokens >= self.root])
+        slopes = self._slopes(self.layers(self.parameters), contexts, tokens, noise, own)
         for layer, (used, slope) in zip(self.layers(flat), slopes):
             layer[used] = slope
         return flat
 
     def _paths(self, tokens: np.ndarray) -> tuple[Paths, np.ndarray]:
         """The paths of the distinct rare tokens, and for each rare token its row among them."""
-        rare, places = tokens >= self.root, np.zeros(tokens.shape, np.int32)
-        distinct, places[rare] = np.unique(tokens[rare], return_inverse=True)
-        return self.tree.paths(distinct.astype(np.int64) - self.root), places
+        rare, places = np.flatnonzero(tokens >= self.root), np.zeros(tokens.shape, np.int32)
+        numbers = tokens.take(rare).astype(np.int64) - self.root
+        examples, kinds = _kinds(numbers)
+        places.put(rare, kinds)
+        return self.tree.paths(numbers[examples]), places
 
     def _slopes(
-        self, contexts: np.ndarray, tokens: np.ndarray, noise: np.ndarray, paths: Paths
+        self,
+        layers: Layers,
+        contexts: np.ndarray,
+        tokens: np.ndarray,
+        noise: np.ndarray,
+        paths: Paths,
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per layer, the rows that the examples use and the gradient of those rows."""
-        units, rare = np.minimum(tokens, self.root), tokens >= self.root
-        layers, log_ratio = self.layers(self.parameters), np.float32(np.log(noise.shape[1]))
+        units, rare = np.minimum(tokens, self.root), np.flatnonzero(tokens >= self.root)
+        width, log_ratio = self.dimensions, np.float32(np.log(noise.shape[1]))
         inputs = layers.inputs.take(contexts, axis=0).reshape(units.size, -1)
         predicted = (inputs @ layers.positions).reshape(*units.shape, -1)
         true_vectors, noise_vectors = (layers.outputs.take(ids, axis=0) for ids in (units, noise))
-        true_scores = np.einsum("gij,gij->gi", predicted, true_vectors) + layers.biases[units]
-        noise_scores = predicted @ noise_vectors.swapaxes(1, 2) + layers.biases[noise][:, None]
+        true_biases, noise_biases = (layers.biases.take(ids) for ids in (units, noise))
+        true_scores = np.einsum("gij,gij->gi", predicted, true_vectors) + true_biases
+        noise_scores = predicted @ noise_vectors.swapaxes(1, 2).copy() + noise_biases[:, None]
         true_errors = sigmoid(true_scores - log_ratio)[..., None] - 1
         noise_errors = sigmoid(noise_scores - log_ratio)
-        towards = true_errors * true_vectors + noise_errors @ noise_vectors
+        towards = (true_errors * true_vectors + noise_errors @ noise_vectors).reshape(-1, width)
 
-        forks, above = layers.forks.take(paths.slots, axis=0), predicted[rare]
+        forks = layers.forks.take(paths.slots, axis=0)
+        above = predicted.reshape(-1, width).take(rare, axis=0)
         turn_errors = paths.signs * (sigmoid(_turn_log_odds(paths, forks, above)) - 1)
-        towards[rare] += (turn_errors[:, None] @ forks)[:, 0]
-        towards = towards.reshape(units.size, -1)
+        _put_rows(towards, rare, towards.take(rare, axis=0) + (turn_errors[:, None] @ forks)[:, 0])
 
-        outputs, width = np.append(units, noise), self.dimensions
+        outputs = np.append(units, noise)
         pulls = np.append(true_errors * predicted, noise_errors.swapaxes(1, 2) @ predicted)
-        used, biases = _row_sums(outputs, [np.append(true_errors, noise_errors.sum(axis=1))])
+        used, pulls = _row_sums(outputs, partial(pulls.reshape(-1, width).take, axis=0))
+        biases = np.bincount(outputs, np.append(true_errors, np.einsum("gij->gj", noise_errors)))
+        backwards = (towards @ layers.positions.T.copy()).reshape(-1, width)
         return [
-            _row_sums(contexts, (towards @ layers.positions.T).reshape(-1, width).T),
+            _row_sums(contexts, partial(backwards.take, axis=0)),
             (np.arange(len(layers.positions)), inputs.T @ towards),
-            _row_sums(outputs, pulls.reshape(-1, width).T),
-            (used, biases[:, 0]),
-            _row_sums(paths.slots.T, above.T.copy()[:, None] * turn_errors.T.copy()),
+            (used, pulls),
+            (used, biases[used].astype(pulls.dtype)),
+            _fork_sums(paths.slots, above, turn_errors, self.tree.leftmost_slots),
         ]
 
 
+def _kinds(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct number, the smallest first, and each number's rank among those."""
+    ordered, places = sorted_with_places(numbers)
+    bounds, kinds = equal_runs(ordered), np.empty(len(numbers), np.int64)
+    kinds[places] = owners(bounds)
+    return places[bounds[:-1]], kinds
+
+
 def _log_sums(predicted: np.ndarray, outputs: np.ndarray, biases: np.ndarray) -> np.ndarray:
     """Each softmax's log denominator. Only those near the limits of a float are summed as logs."""
-    sums = np.empty(len(predicted), np.float32)
+    sums, (power, log_base) = np.empty(len(predicted), np.float32), _fastest_power()
+    scaled = _aligned(outputs / log_base)
+    buffer = _aligned(np.zeros((_CONTEXTS_PER_PRODUCT, len(biases)), outputs.dtype))
     with np.errstate(all="ignore"):
-        weights = np.exp(biases)
+        weights = _aligned(np.exp(biases))
         for start in range(0, len(predicted), _CONTEXTS_PER_PRODUCT):
-            rows = slice(start, start + _CONTEXTS_PER_PRODUCT)
-            scores = predicted[rows] @ outputs
-            sums[rows] = np.exp(scores, out=scores) @ weights
+            own = predicted[start : start + _CONTEXTS_PER_PRODUCT]
+            scores = np.matmul(own, scaled, out=buffer[: len(own)])
+            sums[start : start + len(own)] = power(scores, out=scores) @ weights
         logs = np.log(sums)
     for row in np.flatnonzero(~(np.abs(logs) < _MAX_PLAIN_LOG)):
         logs[row] = np.logaddexp.reduce(predicted[row] @ outputs + biases, dtype=np.float64)
     return logs
 
 
+def _fastest_power() -> tuple[np.ufunc, float]:
+    """An exponential function and the log of its base. Base 2 wins only where it is vectorized."""
+    loops = opt_func_info("^exp2$", "float32").get("exp2", {}).values()
+    if any(not loop["current"].startswith("baseline") for loop in loops):
+        return np.exp2, math.log(2)
+    return np.exp, 1.0
+
+
 def _turn_log_odds(paths: Paths, forks: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     return paths.log_odds + paths.signs * (forks @ predicted[..., None])[..., 0]
 
@@ -236,9 +271,79 @@ def _batches(order: np.ndarray, batch_size: int, group_size: int) -> Iterator[np
         yield order[None, whole:]
 
 
-def _row_sums(rows: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its entries in every column."""
-    keys = pa.array(rows.ravel()).dictionary_encode()
-    used, places = (part.to_numpy().astype(np.int64) for part in (keys.dictionary, keys.indices))
-    sums = [np.bincount(places, column.ravel()) for column in columns]
-    return used, np.array(sums, columns[0].dtype).T.copy()
+def _fork_sums(
+    slots: np.ndarray, predicted: np.ndarray, errors: np.ndarray, leftmost: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The forks on some paths and their gradients.
+
+    Most paths begin along the ``leftmost`` one, so a single product sums up that part of them.
+    """
+    is_leftmost = slots == leftmost
+    others, summed = np.flatnonzero(~is_leftmost), (errors * is_leftmost).T @ predicted
+    vectors = np.concatenate([predicted, summed])
+    sources = np.append(others // max(len(leftmost), 1), np.arange(len(predicted), len(vectors)))
+    factors = np.append(errors.take(others), np.ones(len(summed), errors.dtype))
+
+    def terms(entries: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,i->ij", vectors.take(sources[entries], axis=0), factors[entries])
+
+    return _row_sums(np.append(slots.take(others), leftmost), terms)
+
+
+def _row_sums(
+    rows: np.ndarray, terms: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of the vectors that ``terms`` gives its entries.
+
+    Most rows have few entries. Those are added for all rows at once: the second, the third, and on.
+    """
+    ordered, entries = sorted_with_places(rows.ravel())
+    bounds = equal_runs(ordered)
+    sizes = np.diff(bounds)
+    kinds = np.minimum(sizes, _FEW_ENTRIES + 1).astype(np.uint8)
+    order = kinds.argsort(kind="stable")
+    starts, limits = bounds[order], np.arange(1, _FEW_ENTRIES + 1, dtype=np.uint8)
+    *longer, many = kinds[order].searchsorted(limits, side="right")
+    sums = terms(entries[starts])
+    for place, first in enumerate(longer, start=1):
+        sums[first:many] += terms(entries[starts[first:many] + place])
+    sizes = sizes[order[many:]]
+    crowded = terms(entries[run_positions(starts[many:], sizes)])
+    sums[many:] = _run_totals(crowded, bounds_of(sizes)[:-1])
+    return ordered[starts], sums
+
+
+def _run_totals(vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of vectors. As complex numbers, two columns are added in one go."""
+    if vectors.shape[1] % 2:
+        return np.add.reduceat(vectors, starts)
+    return np.add.reduceat(vectors.view(f"c{2 * vectors.itemsize}"), starts).view(vectors.dtype)
+
+
+def _descend(
+    layer: np.ndarray, squares: np.ndarray, used: np.ndarray, slopes: np.ndarray, rate: float
+) -> None:
+    """One Adagrad step on distinct rows, in pieces that stay in the processor's cache."""
+    for start in range(0, len(used), _ROWS_PER_STEP):
+        rows, slope = (part[start : start + _ROWS_PER_STEP] for part in (used, slopes))
+        summed, step = squares.take(rows, axis=0), np.square(slope)
+        summed += step
+        _put_rows(squares, rows, summed)
+        np.multiply(slope, rate, out=step)
+        step /= np.sqrt(summed, out=summed)
+        _put_rows(layer, rows, np.subtract(layer.take(rows, axis=0), step, out=step))
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, with each row copied as one item."""
+    whole = np.dtype(f"V{table.strides[0]}")
+    table.view(whole).reshape(-1)[rows] = values.view(whole).reshape(-1)
+
+
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that reading a short vector fetches just one."""
+    space = np.empty(values.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    start = -space.ctypes.data % _CACHE_LINE_BYTES
+    copy = space[start : start + values.nbytes].view(values.dtype).reshape(values.shape)
+    copy[:] = values
+    return copy

@@ -7,11 +7,12 @@ fork follows from how many tokens have each count, so the tree itself is never s
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.llm.arrays import bounds_of, mix
+from shelfcast.llm.arrays import bounds_of, equal_runs, mix, owners
 
 
 class Paths(NamedTuple):
@@ -50,6 +51,11 @@ class TokenTree:
         """The rows of a table with a vector for each token, or for each fork."""
         return min(self.tokens, self.max_vectors)
 
+    @cached_property
+    def leftmost_slots(self) -> np.ndarray:
+        """The vectors of the forks on the way to the commonest token."""
+        return self.paths(np.zeros(1, np.int64)).slots[0]
+
     def slots(self, numbers: np.ndarray) -> np.ndarray:
         """Rows in such a table. If it is too short, the later numbers hash into its second half."""
         if self.tokens <= self.max_vectors:
@@ -59,20 +65,27 @@ class TokenTree:
         return np.where(numbers < own, numbers, own + hashed.view(np.int64))
 
     def paths(self, numbers: np.ndarray) -> Paths:
-        """The paths of some tokens. A fork is numbered like the first token to its right."""
+        """The paths of some tokens. A fork is numbered like the first token to its right.
+
+        A turn that neighbouring tokens share is worked out once, so ascending numbers are fastest.
+        """
         bounds, summed = bounds_of(self.sizes), np.append(0, np.cumsum(self.weights * self.sizes))
 
-        def weight(height: int) -> np.ndarray:
-            first = numbers >> height << height
+        def weight(branches: np.ndarray, height: int) -> np.ndarray:
+            first = branches << height
             return np.interp(first + 2**height, bounds, summed) - np.interp(first, bounds, summed)
 
-        shape, own = (len(numbers), (self.tokens - 1).bit_length()), weight(0)
-        paths = Paths(*(np.empty(shape, kind) for kind in (np.int32, np.int8, np.float32)))
-        for height in range(shape[1]):
-            branch, both = numbers >> height, weight(height + 1)
-            paths.slots[:, height] = self.slots(np.minimum((branch | 1) << height, self.tokens - 1))
-            paths.signs[:, height] = 2 * (branch & 1) - 1
+        shape = ((self.tokens - 1).bit_length(), len(numbers))
+        turns = Paths(*(np.empty(shape, kind) for kind in (np.int32, np.int8, np.float32)))
+        branches, places, own = numbers, np.arange(len(numbers)), weight(numbers, 0)
+        for height in range(shape[0]):
+            siblings = equal_runs(branches >> 1)
+            parents, upwards = branches[siblings[:-1]] >> 1, owners(siblings)
+            both = weight(parents, height + 1)
+            slots = self.slots(np.minimum((branches | 1) << height, self.tokens - 1))
             with np.errstate(divide="ignore"):
-                paths.log_odds[:, height] = np.log(own / (both - own))
-            own = both
-        return paths
+                log_odds = np.log(own / (both[upwards] - own))
+            for part, values in zip(turns, (slots, 2 * (branches & 1) - 1, log_odds)):
+                values.astype(part.dtype).take(places, out=part[height], mode="clip")
+            branches, places, own = parents, upwards.take(places), both
+        return Paths(*(part.T.copy() for part in turns))

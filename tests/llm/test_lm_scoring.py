@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, log_bilinear
+from shelfcast.llm.arrays import sorted_with_places
 from shelfcast.llm.lm_scoring import LanguageModelSettings, language_model_scores
 from shelfcast.llm.log_bilinear import LogBilinear
 from shelfcast.llm.token_tree import TokenTree
@@ -113,6 +114,48 @@ def test_all_tokens_add_up_to_one_and_their_turns_have_the_right_gradient(vector
     np.testing.assert_allclose(theirs - ours, slopes, atol=1e-3)
 
 
+def test_turns_that_tokens_share_are_worked_out_once(monkeypatch):
+    tree, numbers = TokenTree(np.array([4, 1.5]), np.array([300, 2**20]), 512), np.arange(1000)
+    alone = [tree.paths(numbers[place : place + 1]) for place in range(0, 1000, 37)]
+    looked_up, slots = [], TokenTree.slots
+
+    def record(self, forks):
+        looked_up.append(len(forks))
+        return slots(self, forks)
+
+    monkeypatch.setattr(TokenTree, "slots", record)
+    for found, expected in zip(tree.paths(numbers), zip(*alone)):
+        np.testing.assert_array_equal(found[::37], np.concatenate(expected))
+    assert sum(looked_up) < 3 * len(numbers)
+
+
+@pytest.mark.parametrize(("vectors", "dimensions"), [(8, 3), (8, 4), (5000, 16)])
+def test_the_gradient_of_a_batch_is_the_sum_of_its_examples(vectors, dimensions):
+    tree, draw = TokenTree(np.ones(1), np.array([3000]), vectors), np.random.default_rng(5)
+    start = LogBilinear.untrained(np.full(10, 0.1), 2, dimensions, seed=1, tree=tree)
+    model = replace(start, parameters=draw.normal(0, 0.3, len(start.parameters)))
+    tokens, noise = draw.zipf(1.2, (1, 300)) % 3009, draw.integers(0, 10, (1, 4))
+    contexts = model.contexts(tokens[0], np.array([0, 300]))[None]
+    alone = sum(model.gradient(contexts[:, [n]], tokens[:, [n]], noise) for n in range(300))
+    np.testing.assert_allclose(model.gradient(contexts, tokens, noise), alone, atol=1e-9)
+
+
+def test_either_exponential_function_gives_the_same_probabilities(model, monkeypatch):
+    contexts, found = np.array(list(np.ndindex(5, 5))), []
+    for power in [(np.exp, 1.0), (np.exp2, float(np.log(2)))]:
+        monkeypatch.setattr(log_bilinear, "_fastest_power", lambda power=power: power)
+        found.append(model.log_probabilities(contexts, np.arange(25) % 4))
+    np.testing.assert_allclose(*found, atol=1e-5)
+
+
+@pytest.mark.parametrize("scale", [1, 2**22, 2**54, 2**60])
+def test_numbers_of_any_size_are_sorted_with_their_places(scale):
+    numbers = np.random.default_rng(6).integers(0, 8, 100) * scale
+    ordered, places = sorted_with_places(numbers)
+    assert places.tolist() == numbers.argsort(kind="stable").tolist()
+    assert ordered.tolist() == sorted(numbers)
+
+
 def test_the_model_beats_the_token_counts_on_held_out_documents(spark, medium_dir):
     found = as_pandas(jobs.likelihood_scores(spark, medium_dir).where("held_out"))
     assert found.score.sum() > found.base_score.sum()
