@@ -43,7 +43,8 @@ END = ""
 SMOOTHING = 0.5
 _COUNTING_BYTES = 32 * MEGABYTE
 _ENCODING_BYTES = 16 * MEGABYTE
-_SCORING_BYTES = 2 * MEGABYTE
+# The more tokens are scored at once, the more of their contexts have a token in common.
+_SCORING_BYTES = 12 * MEGABYTE
 _PARAMETERS_PER_PIECE = 4096
 # Spark's increasing ids keep the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
@@ -116,6 +117,15 @@ class _Vocabulary:
     def frequencies(self) -> np.ndarray:
         return (self.counts + SMOOTHING) / (self.total + SMOOTHING * (self.unseen + 1))
 
+    def log_frequencies(self, ranks: np.ndarray) -> np.ndarray:
+        """In base 10. Most ranks are small, and each of those is searched for just once."""
+        ends, logs = self.sizes.cumsum()[:-1], np.log10(self.frequencies)
+        small = np.arange(len(ranks) // 8 + 1)
+        found = logs[ends.searchsorted(small, side="right")].take(ranks, mode="clip")
+        large = np.flatnonzero(ranks >= len(small))
+        found[large] = logs[ends.searchsorted(ranks[large], side="right")]
+        return found
+
     def read_ranks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, byte_bounds = raw_bytes(column)
         return data.view(self.rank_type), byte_bounds // self.rank_type.itemsize
@@ -308,11 +318,10 @@ def _average_copies(
 
 def _score(model: LogBilinear, vocabulary: _Vocabulary, column: pa.Array) -> dict[str, np.ndarray]:
     ranks, bounds = vocabulary.read_ranks(column)
-    levels = vocabulary.sizes.cumsum().searchsorted(ranks, side="right")
     predicted = model.log_probabilities(model.contexts(ranks, bounds), ranks)
     return {
         "n_tokens": np.diff(bounds),
         "n_known": run_sums(ranks != vocabulary.unseen, bounds),
-        "base_score": run_sums(np.log10(vocabulary.frequencies)[levels], bounds),
+        "base_score": run_sums(vocabulary.log_frequencies(ranks), bounds),
         "score": run_sums(predicted, bounds) / np.log(10),
     }

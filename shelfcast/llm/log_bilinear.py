@@ -13,25 +13,26 @@ the way down (Mnih and Hinton, 2009), so each token is predicted from its contex
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.introspect import opt_func_info
 
-from shelfcast.llm.arrays import bounds_of, equal_runs, owners, run_positions, sorted_with_places
+from shelfcast.llm.arrays import equal_runs, owners, sorted_with_places
 from shelfcast.llm.logistic import sigmoid
 from shelfcast.llm.token_tree import Paths, TokenTree
 
 _CACHE_LINE_BYTES = 64
 _ROWS_PER_STEP = 2048
-_FEW_ENTRIES = 4
 _CONTEXTS_PER_PRODUCT = 48
-_UNITS_PER_PRODUCT = 16_384
+_UNITS_PER_PRODUCT = 32_768
 _PATHS_PER_PRODUCT = 512
 _MAX_PLAIN_LOG = 40
+_FACTOR_TABLE_BYTES = 64 * 2**20
 _STARTING_SPREAD = 0.1
 _ONE_TOKEN = TokenTree(np.ones(1), np.ones(1, np.int64), max_vectors=1)
 
@@ -108,34 +109,23 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural log of each token's probability. Each distinct context is normalized once."""
-        layers, kinds = self.layers(self.parameters), np.zeros(len(tokens), np.int64)
+        layers = self.layers(_aligned(self.parameters))
         biases = layers.biases + np.log(self.frequencies).astype(np.float32)
-        for column in contexts.T:
-            examples, kinds = _kinds(kinds * len(layers.inputs) + column)
-        distinct = contexts.take(examples, axis=0)
-        predicted = np.empty((len(distinct), self.dimensions), np.float32)
-        for start in range(0, len(distinct), _UNITS_PER_PRODUCT):
-            rows = slice(start, start + _UNITS_PER_PRODUCT)
-            inputs = layers.inputs.take(distinct[rows], axis=0).reshape(-1, len(layers.positions))
-            np.matmul(inputs, layers.positions, out=predicted[rows])
-        log_sums = _log_sums(predicted, layers.outputs.T.copy(), biases)
-
-        units, result = np.minimum(tokens, self.root), np.empty(len(tokens), np.float32)
-        for start in range(0, len(units), _UNITS_PER_PRODUCT):
-            rows = slice(start, start + _UNITS_PER_PRODUCT)
-            pairs = predicted.take(kinds[rows], axis=0), layers.outputs.take(units[rows], axis=0)
-            result[rows] = np.einsum("ij,ij->i", *pairs)
-        result = np.minimum(result + biases[units] - log_sums[kinds], 0)
-
-        (paths, places), rare = self._paths(tokens), np.flatnonzero(units == self.root)
+        result = -_log_denominators(layers, biases, contexts)
         # In the order of the tree, neighbours read the same forks.
-        rare = rare[sorted_with_places(places[rare])[1]]
-        for start in range(0, len(rare), _PATHS_PER_PRODUCT):
-            rows = rare[start : start + _PATHS_PER_PRODUCT]
-            own, above = paths.take(places[rows]), predicted.take(kinds[rows], axis=0)
-            odds = _turn_log_odds(own, layers.forks.take(own.slots, axis=0), above)
-            turns = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
-            result[rows] += np.einsum("ij->i", turns)
+        order = sorted_with_places(tokens)[1]
+        for start in range(0, len(order), _UNITS_PER_PRODUCT):
+            rows = order[start : start + _UNITS_PER_PRODUCT]
+            units, (paths, places) = np.minimum(tokens[rows], self.root), self._paths(tokens[rows])
+            predicted = _predicted(layers.inputs, layers.positions, contexts.take(rows, axis=0))
+            scores = np.einsum("ij,ij->i", predicted, layers.outputs.take(units, axis=0))
+            logs = np.minimum(scores + biases[units] + result[rows], 0)
+            for first in range(units.searchsorted(self.root), len(rows), _PATHS_PER_PRODUCT):
+                rare = slice(first, first + _PATHS_PER_PRODUCT)
+                own = paths.take(places[rare])
+                forks = layers.forks.take(own.slots, axis=0)
+                logs[rare] += _log_chances(_turn_log_odds(own, forks, predicted[rare]))
+            result[rows] = logs
         return result
 
     def trained(
@@ -211,7 +201,10 @@ class LogBilinear:
         _put_rows(towards, rare, towards.take(rare, axis=0) + (turn_errors[:, None] @ forks)[:, 0])
 
         outputs = np.append(units, noise)
-        pulls = np.append(true_errors * predicted, noise_errors.swapaxes(1, 2) @ predicted)
+        pulls = np.empty((len(outputs), width), predicted.dtype)
+        true_pulls, noise_pulls = pulls[: units.size], pulls[units.size :]
+        np.multiply(true_errors, predicted, out=true_pulls.reshape(predicted.shape))
+        np.matmul(noise_errors.swapaxes(1, 2), predicted, out=noise_pulls.reshape(*noise.shape, -1))
         used, pulls = _row_sums(outputs, partial(pulls.reshape(-1, width).take, axis=0))
         biases = np.bincount(outputs, np.append(true_errors, np.einsum("gij->gj", noise_errors)))
         backwards = (towards @ layers.positions.T.copy()).reshape(-1, width)
@@ -232,21 +225,120 @@ def _kinds(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[bounds[:-1]], kinds
 
 
-def _log_sums(predicted: np.ndarray, outputs: np.ndarray, biases: np.ndarray) -> np.ndarray:
+def _context_kinds(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the contexts in which equal ones follow each other, and the bounds of those."""
+    keys, limit, inputs = np.zeros(len(contexts), np.int64), 1, int(contexts.max(initial=0)) + 1
+    for column in contexts.T:
+        if limit * inputs >= 2**63:
+            keys, limit = _kinds(keys)[1], len(keys)
+        keys *= inputs
+        keys += column
+        limit *= inputs
+    keys, order = sorted_with_places(keys)
+    return order, equal_runs(keys)
+
+
+def _predicted(inputs: np.ndarray, positions: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return inputs.take(contexts, axis=0).reshape(len(contexts), len(positions)) @ positions
+
+
+def _log_denominators(layers: Layers, biases: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """Each softmax's log denominator. Only those near the limits of a float are summed as logs."""
-    sums, (power, log_base) = np.empty(len(predicted), np.float32), _fastest_power()
-    scaled = _aligned(outputs / log_base)
-    buffer = _aligned(np.zeros((_CONTEXTS_PER_PRODUCT, len(biases)), outputs.dtype))
+    order, bounds = _context_kinds(contexts)
+    distinct = contexts.take(order[bounds[:-1]], axis=0)
     with np.errstate(all="ignore"):
-        weights = _aligned(np.exp(biases))
-        for start in range(0, len(predicted), _CONTEXTS_PER_PRODUCT):
-            own = predicted[start : start + _CONTEXTS_PER_PRODUCT]
-            scores = np.matmul(own, scaled, out=buffer[: len(own)])
-            sums[start : start + len(own)] = power(scores, out=scores) @ weights
-        logs = np.log(sums)
+        logs = np.log(_denominators(layers, np.exp(biases), distinct))
     for row in np.flatnonzero(~(np.abs(logs) < _MAX_PLAIN_LOG)):
-        logs[row] = np.logaddexp.reduce(predicted[row] @ outputs + biases, dtype=np.float64)
-    return logs
+        predicted = _predicted(layers.inputs, layers.positions, distinct[row, None])[0]
+        logs[row] = np.logaddexp.reduce(layers.outputs @ predicted + biases, dtype=np.float64)
+    result = np.empty(len(contexts), logs.dtype)
+    result[order] = logs.repeat(np.diff(bounds))
+    return result
+
+
+def _denominators(layers: Layers, weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Per context, the sum over all units of their weight times e to their score.
+
+    A score is a sum over positions, so that power is a product of two *factors*: one for the
+    context's commonest token, which is looked up, and one for its other tokens, which all contexts
+    with those share. Only where even the commonest is too rare for the table is nothing shared.
+    """
+    sums, is_open = np.empty(len(contexts), weights.dtype), np.ones(len(contexts), bool)
+    powers, positions = _Powers(layers), np.arange(contexts.shape[1])
+    listed = np.minimum(reduce(np.minimum, contexts.T), _FACTOR_TABLE_BYTES // weights.nbytes - 1)
+    table = np.empty((listed.max(initial=0) + 1, len(weights)), weights.dtype)
+    for position, column in enumerate(contexts.T):
+        rows, rest = np.flatnonzero(is_open & (column == listed)), np.delete(positions, position)
+        used = np.flatnonzero(np.bincount(column[rows]))
+        for part, factors in powers.of([position], used[:, None]):
+            factors *= weights
+            # A factor near the limits of a float may meet one beyond them, so its sums are void.
+            is_plain = np.abs(np.log([factors.min(axis=1), factors.max(axis=1)])) < _MAX_PLAIN_LOG
+            factors[~is_plain.all(axis=0)] = np.nan
+            table[used[part]] = factors
+        others = contexts.take(rows, axis=0).take(rest, axis=1)
+        sums[rows] = _shared_sums(table, column[rows], powers, rest, others)
+        is_open[rows] = False
+    rows = np.flatnonzero(is_open)
+    for part, factors in powers.of(positions, contexts.take(rows, axis=0)):
+        sums[rows[part]] = factors @ weights
+    return sums
+
+
+class _Powers:
+    """Raises e to the scores that some of the positions give all units."""
+
+    def __init__(self, layers: Layers) -> None:
+        (self._power, log_base), (units, width) = _fastest_power(), layers.outputs.shape
+        self._inputs, self._matrices = layers.inputs, layers.positions.reshape(-1, width, width)
+        self._outputs = _aligned(layers.outputs.T / log_base)
+        self._buffer = _aligned(np.zeros((_CONTEXTS_PER_PRODUCT, units), layers.outputs.dtype))
+
+    def of(self, positions: Sequence[int], rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the rows of inputs, and their powers, which the next slice overwrites."""
+        matrix = self._matrices[positions].reshape(-1, len(self._outputs))
+        for first in range(0, len(rows), _UNITS_PER_PRODUCT):
+            predicted = _predicted(self._inputs, matrix, rows[first : first + _UNITS_PER_PRODUCT])
+            for start in range(0, len(predicted), _CONTEXTS_PER_PRODUCT):
+                own = predicted[start : start + _CONTEXTS_PER_PRODUCT]
+                scores = np.matmul(own, self._outputs, out=self._buffer[: len(own)])
+                self._power(scores, out=scores)
+                yield slice(first + start, first + start + len(own)), scores
+
+
+def _shared_sums(
+    table: np.ndarray, rows: np.ndarray, powers: _Powers, positions: np.ndarray, others: np.ndarray
+) -> np.ndarray:
+    """Some rows of a table, each times the powers of its ``others``, which equal ones share.
+
+    Groups of equal ``others`` are taken by size, so that those of one size form a matrix.
+    """
+    sums, (order, bounds) = np.empty(len(rows), table.dtype), _context_kinds(others)
+    sizes, groups = sorted_with_places(np.diff(bounds))
+    for first, last in pairwise(equal_runs(sizes).tolist()):
+        members = order[bounds[groups[first:last], None] + np.arange(sizes[first])]
+        looked_up, found = rows[members], np.empty(members.shape, sums.dtype)
+        for part, factors in powers.of(positions, others.take(members[:, 0], axis=0)):
+            _dot_rows(table, looked_up[part], factors, found[part])
+        sums[members] = found
+    return sums
+
+
+def _dot_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray, out: np.ndarray) -> None:
+    """``out[i, j] = table[rows[i, j]] @ vectors[i]``, in pieces that stay in the cache."""
+    step = max(1, _CONTEXTS_PER_PRODUCT // rows.shape[1])
+    for first in range(0, len(rows), step):
+        own = vectors[first : first + step, None]
+        for start in range(0, rows.shape[1], _CONTEXTS_PER_PRODUCT):
+            piece = slice(first, first + step), slice(start, start + _CONTEXTS_PER_PRODUCT)
+            np.vecdot(table.take(rows[piece], axis=0), own, out=out[piece])
+
+
+def _log_chances(log_odds: np.ndarray) -> np.ndarray:
+    """The log probability of taking all turns of a path, with one logarithm for them all."""
+    turns = log_odds.T.copy()
+    surplus = np.prod(1 + np.exp(-np.abs(turns)), axis=0)
+    return np.minimum(turns, 0).sum(axis=0) - np.log(surplus)
 
 
 def _fastest_power() -> tuple[np.ufunc, float]:
@@ -285,7 +377,8 @@ def _fork_sums(
     factors = np.append(errors.take(others), np.ones(len(summed), errors.dtype))
 
     def terms(entries: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,i->ij", vectors.take(sources[entries], axis=0), factors[entries])
+        own = vectors.take(sources.take(entries), axis=0)
+        return np.multiply(own, factors.take(entries)[:, None], out=own)
 
     return _row_sums(np.append(slots.take(others), leftmost), terms)
 
@@ -295,29 +388,25 @@ def _row_sums(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows``, and for each the sum of the vectors that ``terms`` gives its entries.
 
-    Most rows have few entries. Those are added for all rows at once: the second, the third, and on.
+    One entry of each row starts its sum and the others are added to that, which takes no sorting.
     """
-    ordered, entries = sorted_with_places(rows.ravel())
-    bounds = equal_runs(ordered)
-    sizes = np.diff(bounds)
-    kinds = np.minimum(sizes, _FEW_ENTRIES + 1).astype(np.uint8)
-    order = kinds.argsort(kind="stable")
-    starts, limits = bounds[order], np.arange(1, _FEW_ENTRIES + 1, dtype=np.uint8)
-    *longer, many = kinds[order].searchsorted(limits, side="right")
-    sums = terms(entries[starts])
-    for place, first in enumerate(longer, start=1):
-        sums[first:many] += terms(entries[starts[first:many] + place])
-    sizes = sizes[order[many:]]
-    crowded = terms(entries[run_positions(starts[many:], sizes)])
-    sums[many:] = _run_totals(crowded, bounds_of(sizes)[:-1])
-    return ordered[starts], sums
-
-
-def _run_totals(vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The sum of each run of vectors. As complex numbers, two columns are added in one go."""
-    if vectors.shape[1] % 2:
-        return np.add.reduceat(vectors, starts)
-    return np.add.reduceat(vectors.view(f"c{2 * vectors.itemsize}"), starts).view(vectors.dtype)
+    rows, entries = rows.ravel().astype(np.intp), np.arange(rows.size, dtype=np.int32)
+    places = np.empty(rows.max(initial=0) + 1, np.int32)
+    places[rows] = entries
+    is_start = places.take(rows) == entries
+    starts, others = is_start.nonzero()[0], (~is_start).nonzero()[0]
+    used, sums = rows.take(starts), terms(starts)
+    places[used] = entries[: len(used)]
+    _add_rows(sums, places.take(rows.take(others)), terms(others))
+    return used, sums
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add vectors to rows that may repeat. As complex numbers, two columns are added in one go."""
+    if table.shape[1] % 2 == 0:
+        table, values = (part.view(f"c{2 * part.itemsize}") for part in (table, values))
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.reshape(-1), cells.reshape(-1), values.reshape(-1))
 
 
 def _descend(
@@ -337,7 +426,7 @@ def _descend(
 def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] = values``, with each row copied as one item."""
     whole = np.dtype(f"V{table.strides[0]}")
-    table.view(whole).reshape(-1)[rows] = values.view(whole).reshape(-1)
+    table.view(whole).put(rows, values.view(whole))
 
 
 def _aligned(values: np.ndarray) -> np.ndarray:

@@ -148,6 +148,39 @@ def test_either_exponential_function_gives_the_same_probabilities(model, monkeyp
     np.testing.assert_allclose(*found, atol=1e-5)
 
 
+def full_softmax(model, contexts, units):
+    scores = np.array([unit_scores(model, own) for own in contexts]) + np.log(model.frequencies)
+    return scores[np.arange(len(units)), units] - np.logaddexp.reduce(scores, axis=1)
+
+
+def test_contexts_with_a_token_in_common_share_its_powers(monkeypatch):
+    start, draw = LogBilinear.untrained(np.full(100, 0.01), 2, 4, 1), np.random.default_rng(7)
+    model, raised = replace(start, parameters=draw.normal(0, 0.5, len(start.parameters))), []
+
+    def record(scores, out):
+        raised.append(len(scores))
+        return np.exp(scores, out=out)
+
+    monkeypatch.setattr(log_bilinear, "_fastest_power", lambda: (record, 1.0))
+    contexts, units = np.array(list(np.ndindex(100, 100))), np.arange(10_000) % 97
+    found = model.log_probabilities(contexts, units)
+    np.testing.assert_allclose(found, full_softmax(model, contexts, units), atol=1e-5)
+    assert sum(raised) <= 4 * 100
+
+
+@pytest.mark.parametrize("context", [1, 2, 3, 14])
+@pytest.mark.parametrize(("table_rows", "spread"), [(1, 0.4), (9, 0.4), (99, 0.4), (99, 3)])
+def test_shared_powers_give_the_full_softmax(monkeypatch, context, table_rows, spread):
+    start, draw = LogBilinear.untrained(np.full(40, 0.025), context, 4, 1), np.random.default_rng(8)
+    model = replace(start, parameters=np.float32(draw.normal(0, spread, len(start.parameters))))
+    contexts, units = draw.integers(0, 41, (700, context)), draw.integers(0, 40, 700)
+    monkeypatch.setattr(log_bilinear, "_FACTOR_TABLE_BYTES", table_rows * 40 * 4)
+    monkeypatch.setattr(log_bilinear, "_UNITS_PER_PRODUCT", 100)
+    exact = full_softmax(replace(model, parameters=np.float64(model.parameters)), contexts, units)
+    found = model.log_probabilities(contexts, units)
+    np.testing.assert_allclose(found, exact, atol=1e-6 * np.abs(exact).max())
+
+
 @pytest.mark.parametrize("scale", [1, 2**22, 2**54, 2**60])
 def test_numbers_of_any_size_are_sorted_with_their_places(scale):
     numbers = np.random.default_rng(6).integers(0, 8, 100) * scale
