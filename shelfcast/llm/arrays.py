@@ -87,13 +87,17 @@ def sorted_with_places(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     bits = len(numbers).bit_length()
     width = int(numbers.max(initial=0)).bit_length() + bits
-    if width > 64:
+    if width >= 64:
         places = numbers.argsort(kind="stable")
         return numbers[places].astype(np.int64), places
-    keys = numbers.astype(np.uint32 if width <= 32 else np.uint64) << bits
-    keys |= np.arange(len(keys), dtype=keys.dtype)
+    keys = numbers.astype(np.int32 if width < 32 else np.int64)
+    keys <<= bits
+    places = np.arange(len(keys), dtype=keys.dtype)
+    keys |= places
     keys.sort()
-    return (keys >> bits).astype(np.int64), (keys & (2**bits - 1)).astype(np.int64)
+    np.bitwise_and(keys, 2**bits - 1, out=places)
+    keys >>= bits
+    return keys.astype(np.int64, copy=False), places.astype(np.int64, copy=False)
 
 
 def seen_before(values: np.ndarray) -> np.ndarray:

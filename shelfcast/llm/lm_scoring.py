@@ -32,10 +32,10 @@ from shelfcast.llm.texts import (
     batch_portions,
     binary_column,
     raw_bytes,
-    split_words,
     with_computed,
 )
 from shelfcast.llm.token_tree import TokenTree
+from shelfcast.llm.word_keys import count_words, look_up_words
 
 # No word is empty, so this stands for the end of a text.
 END = ""
@@ -172,19 +172,21 @@ def language_model_scores(
 def token_counts(texts: DataFrame) -> DataFrame:
     """The ``count`` of each ``token`` in the column ``text``, which is never null."""
     counted = texts.select("text").mapInArrow(_count_tokens, "token string, count long")
-    return counted.groupBy("token").agg(F.sum("count").alias("count"))
+    # Tasks have summed their own counts, so summing again before the shuffle would gain nothing.
+    return counted.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _count_tokens(batches: Batches) -> Batches:
     for batch in batch_portions(batches, "text", _COUNTING_BYTES):
-        words, counts = split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten()
+        words, counts = count_words(pc.ascii_lower(batch["text"]))
         yield pa.record_batch({"token": words, "count": counts})
         yield pa.record_batch({"token": [END], "count": [len(batch)]})
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
     """Append each token's ``rank`` from 0, by descending count and then by spelling."""
-    ordered = counts.orderBy(F.desc("count"), "token")
+    # A sort reads its input twice.
+    ordered = write_and_release(counts).orderBy(F.desc("count"), "token")
     ordered = write_and_release(ordered.withColumn("id", F.monotonically_increasing_id()))
     part = F.shiftright("id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(part).count().collect())
@@ -209,12 +211,16 @@ def _encoded(texts: DataFrame, ranked: DataFrame, vocabulary: _Vocabulary) -> Da
     """Each text as the ``ranks`` of its tokens. Those of the unlisted tokens are joined."""
     listed = texts.mapInArrow(partial(_encode, vocabulary), f"{_ENCODED}, unlisted array<string>")
     listed = write_and_release(listed.withColumn("row", F.monotonically_increasing_id()))
-    found = F.struct("place", F.coalesce("rank", F.lit(vocabulary.unseen)).alias("rank"))
+    # A place and its rank are one number, which sorts and shuffles far faster than a pair.
+    rank = F.coalesce("rank", F.lit(vocabulary.unseen))
+    found = F.col("place").cast("long") * (vocabulary.unseen + 1) + rank
     joined = write_and_release(
         listed.select("row", F.posexplode("unlisted").alias("place", "token"))
-        .join(ranked.hint("merge"), "token", "left")
+        .join(ranked.where(F.col("rank") >= len(vocabulary.tokens)).hint("merge"), "token", "left")
+        .select("row", found.alias("found"))
+        .repartition("row")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(found))["rank"].alias("joined"))
+        .agg(F.sort_array(F.collect_list("found")).alias("joined"))
     )
     both = listed.drop("unlisted").join(joined.hint("merge"), "row", "left")
     return write_and_release(both.mapInArrow(partial(_fill_in, vocabulary), _ENCODED))
@@ -222,16 +228,10 @@ def _encoded(texts: DataFrame, ranked: DataFrame, vocabulary: _Vocabulary) -> Da
 
 def _encode(vocabulary: _Vocabulary, batches: Batches) -> Batches:
     """Each text as ranks, in which its ``unlisted`` tokens stand as unseen for now."""
-    rank_type = pa.from_numpy_dtype(vocabulary.rank_type)
     for batch in batch_portions(batches, "text", _ENCODING_BYTES):
-        words, word_bounds = split_words(pc.ascii_lower(batch["text"]))
-        words = pa.concat_arrays([words, pa.array([END])])
-        end = len(words) - 1
-        tokens = np.insert(np.arange(end, dtype=np.int32), word_bounds[1:], end)
-        bounds = word_bounds + np.arange(len(word_bounds))
-        ranks = pc.index_in(words, vocabulary.tokens).cast(rank_type)
-        ranks = ranks.fill_null(vocabulary.unseen).to_numpy()[tokens]
-        missing = np.flatnonzero(ranks == vocabulary.unseen)
+        places, bounds, unlisted = look_up_words(pc.ascii_lower(batch["text"]), vocabulary.tokens)
+        missing, ranks = np.flatnonzero(places < 0), places.astype(vocabulary.rank_type)
+        ranks[missing] = vocabulary.unseen
         identities = batch["version"].to_numpy() ^ np.asarray(batch["held_out"])
         yield pa.record_batch(
             {
@@ -239,7 +239,7 @@ def _encode(vocabulary: _Vocabulary, batches: Batches) -> Batches:
                 "is_repeat": seen_before(identities),
                 "ranks": binary_column(ranks, bounds),
                 "unlisted": pa.ListArray.from_arrays(
-                    missing.searchsorted(bounds).astype(np.int32), words.take(tokens[missing])
+                    missing.searchsorted(bounds).astype(np.int32), unlisted
                 ),
             }
         )
@@ -248,8 +248,8 @@ def _encode(vocabulary: _Vocabulary, batches: Batches) -> Batches:
 def _fill_in(vocabulary: _Vocabulary, batches: Batches) -> Batches:
     for batch in batch_portions(batches, "ranks", _ENCODING_BYTES):
         ranks, bounds = vocabulary.read_ranks(batch["ranks"])
-        ranks = ranks.copy()
-        ranks[ranks == vocabulary.unseen] = batch["joined"].flatten().to_numpy()
+        ranks, found = ranks.copy(), batch["joined"].flatten().to_numpy()
+        ranks[ranks == vocabulary.unseen] = found % (vocabulary.unseen + 1)
         kept = {name: batch[name] for name in _KEPT}
         yield pa.record_batch({**kept, "ranks": binary_column(ranks, bounds)})
 

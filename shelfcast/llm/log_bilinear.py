@@ -28,7 +28,7 @@ from shelfcast.llm.token_tree import Paths, TokenTree
 
 _CACHE_LINE_BYTES = 64
 _ROWS_PER_STEP = 2048
-_CONTEXTS_PER_PRODUCT = 48
+_CONTEXTS_PER_PRODUCT = 64
 _UNITS_PER_PRODUCT = 32_768
 _PATHS_PER_PRODUCT = 512
 _MAX_PLAIN_LOG = 40
@@ -55,6 +55,14 @@ class Layers(NamedTuple):
     forks: np.ndarray
 
 
+class _Slopes(NamedTuple):
+    """Some ``rows`` of a layer, their present ``values`` and their ``gradient``."""
+
+    rows: np.ndarray
+    values: np.ndarray
+    gradient: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class LogBilinear:
     """The model. ``frequencies`` are the units' shares of the corpus, and the noise to contrast."""
@@ -97,34 +105,42 @@ class LogBilinear:
 
     def contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token of some texts, the inputs of those before it there, the nearest first."""
-        blank, rows, rare = len(self.frequencies), tokens.astype(np.int64), tokens >= self.root
-        rows[rare] = self.root + self.tree.slots(rows[rare] - self.root)
-        rows += rows >= blank
+        blank, rows = len(self.frequencies), np.empty(len(tokens), np.int32)
+        for part in _slices(len(tokens), _UNITS_PER_PRODUCT):
+            own = tokens[part].astype(np.int64)
+            rare = np.flatnonzero(own >= self.root)
+            own[rare] = self.root + self.tree.slots(own[rare] - self.root)
+            rows[part] = own + (own >= blank)
         contexts = np.empty((len(rows), self.context), np.int32)
-        for back in range(self.context):
-            rows = np.roll(rows, 1)
-            rows[bounds[:-1]] = blank
-            contexts[:, back] = rows
+        for column in contexts.T:
+            column[1:] = rows[:-1]
+            column[bounds[:-1]] = blank
+            rows = column
         return contexts
 
     def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural log of each token's probability. Each distinct context is normalized once."""
         layers = self.layers(_aligned(self.parameters))
         biases = layers.biases + np.log(self.frequencies).astype(np.float32)
-        result = -_log_denominators(layers, biases, contexts)
-        # In the order of the tree, neighbours read the same forks.
-        order = sorted_with_places(tokens)[1]
-        for start in range(0, len(order), _UNITS_PER_PRODUCT):
-            rows = order[start : start + _UNITS_PER_PRODUCT]
-            units, (paths, places) = np.minimum(tokens[rows], self.root), self._paths(tokens[rows])
+        result = _log_denominators(layers, biases, contexts)
+        for part in _slices(len(tokens), _UNITS_PER_PRODUCT):
+            rows = part.start + np.flatnonzero(tokens[part] < self.root)
+            units = tokens[rows].astype(np.intp)
             predicted = _predicted(layers.inputs, layers.positions, contexts.take(rows, axis=0))
             scores = np.einsum("ij,ij->i", predicted, layers.outputs.take(units, axis=0))
-            logs = np.minimum(scores + biases[units] + result[rows], 0)
-            for first in range(units.searchsorted(self.root), len(rows), _PATHS_PER_PRODUCT):
-                rare = slice(first, first + _PATHS_PER_PRODUCT)
-                own = paths.take(places[rare])
-                forks = layers.forks.take(own.slots, axis=0)
-                logs[rare] += _log_chances(_turn_log_odds(own, forks, predicted[rare]))
+            result[rows] = np.minimum(scores + biases[units] - result[rows], 0)
+        # In the order of the tree, neighbours read the same forks.
+        rare = np.flatnonzero(tokens >= self.root)
+        ordered, order = sorted_with_places(tokens[rare])
+        for part in _slices(len(rare), _UNITS_PER_PRODUCT):
+            rows, numbers = rare[order[part]], ordered[part] - self.root
+            runs = equal_runs(numbers)
+            paths, places = self.tree.paths(numbers[runs[:-1]]), owners(runs)
+            predicted = _predicted(layers.inputs, layers.positions, contexts.take(rows, axis=0))
+            logs = np.minimum(predicted @ layers.outputs[-1] + biases[-1] - result[rows], 0)
+            for own in _slices(len(rows), _PATHS_PER_PRODUCT):
+                turns, low = paths.take(places[own]), self.tree.unshared_turns(numbers[own])
+                logs[own] += _log_chances(turns, low, layers.forks, predicted[own])
             result[rows] = logs
         return result
 
@@ -142,16 +158,20 @@ class LogBilinear:
         layers = self.layers(model.parameters)
         history = self.layers(_aligned(np.ones_like(self.parameters)))
         (paths, places), limits = self._paths(tokens), self.frequencies.cumsum()[:-1]
+        # What belongs to an example lies together, so drawing it reads one cache line.
+        examples = np.column_stack([tokens, places, contexts])
+        examples = examples.astype(np.min_scalar_type(max(examples.max(initial=0), self.root)))
         for rows in _batches(random.permutation(len(tokens)), batch_size, noise_samples):
             # Evenly spaced draws are cheap to look up and give every group all kinds of units.
             size = len(rows) * noise_samples
             noise = limits.searchsorted((np.arange(size) + random.random()) / size)
             grouped = noise.reshape(noise_samples, -1).T
-            batch = tokens[rows]
-            own = paths.take(places[rows[batch >= self.root]])
-            slopes = self._slopes(layers, contexts.take(rows, axis=0), batch, grouped, own)
-            for layer, squares, (used, slope) in zip(layers, history, slopes):
-                _descend(layer, squares, used, slope, np.float32(learning_rate))
+            batch = examples.take(rows, axis=0)
+            drawn, before = batch[..., 0].astype(np.intp), batch[..., 2:].astype(np.intp)
+            turns = paths.take(batch[..., 1].compress(drawn.ravel() >= self.root))
+            slopes = self._slopes(layers, before, drawn, grouped, turns)
+            for layer, squares, own in zip(layers, history, slopes):
+                _descend(layer, squares, own, np.float32(learning_rate))
         return model
 
     def gradient(self, contexts: np.ndarray, tokens: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -160,10 +180,10 @@ class LogBilinear:
         ``tokens`` and ``noise`` have a row per group of examples, which share their noise.
         """
         (paths, places), flat = self._paths(tokens), np.zeros_like(self.parameters)
-        own = paths.take(places[tokens >= self.root])
-        slopes = self._slopes(self.layers(self.parameters), contexts, tokens, noise, own)
-        for layer, (used, slope) in zip(self.layers(flat), slopes):
-            layer[used] = slope
+        turns = paths.take(places[tokens >= self.root])
+        slopes = self._slopes(self.layers(self.parameters), contexts, tokens, noise, turns)
+        for layer, own in zip(self.layers(flat), slopes):
+            layer[own.rows] = own.gradient
         return flat
 
     def _paths(self, tokens: np.ndarray) -> tuple[Paths, np.ndarray]:
@@ -181,42 +201,57 @@ class LogBilinear:
         tokens: np.ndarray,
         noise: np.ndarray,
         paths: Paths,
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
+    ) -> list[_Slopes]:
         """Per layer, the rows that the examples use and the gradient of those rows."""
         units, rare = np.minimum(tokens, self.root), np.flatnonzero(tokens >= self.root)
         width, log_ratio = self.dimensions, np.float32(np.log(noise.shape[1]))
+        noise, repeats = _without_repeats(noise)
         inputs = layers.inputs.take(contexts, axis=0).reshape(units.size, -1)
         predicted = (inputs @ layers.positions).reshape(*units.shape, -1)
         true_vectors, noise_vectors = (layers.outputs.take(ids, axis=0) for ids in (units, noise))
-        true_biases, noise_biases = (layers.biases.take(ids) for ids in (units, noise))
+        true_biases, noise_biases = map((layers.biases - log_ratio).take, (units, noise))
         true_scores = np.einsum("gij,gij->gi", predicted, true_vectors) + true_biases
-        noise_scores = predicted @ noise_vectors.swapaxes(1, 2).copy() + noise_biases[:, None]
-        true_errors = sigmoid(true_scores - log_ratio)[..., None] - 1
-        noise_errors = sigmoid(noise_scores - log_ratio)
-        towards = (true_errors * true_vectors + noise_errors @ noise_vectors).reshape(-1, width)
-
-        forks = layers.forks.take(paths.slots, axis=0)
-        above = predicted.reshape(-1, width).take(rare, axis=0)
-        turn_errors = paths.signs * (sigmoid(_turn_log_odds(paths, forks, above)) - 1)
-        _put_rows(towards, rare, towards.take(rare, axis=0) + (turn_errors[:, None] @ forks)[:, 0])
-
-        outputs = np.append(units, noise)
-        pulls = np.empty((len(outputs), width), predicted.dtype)
-        true_pulls, noise_pulls = pulls[: units.size], pulls[units.size :]
-        np.multiply(true_errors, predicted, out=true_pulls.reshape(predicted.shape))
-        np.matmul(noise_errors.swapaxes(1, 2), predicted, out=noise_pulls.reshape(*noise.shape, -1))
-        used, pulls = _row_sums(outputs, partial(pulls.reshape(-1, width).take, axis=0))
-        biases = np.bincount(outputs, np.append(true_errors, np.einsum("gij->gj", noise_errors)))
+        noise_scores = noise_vectors @ predicted.swapaxes(1, 2).copy() + noise_biases[..., None]
+        true_errors, noise_errors = sigmoid(true_scores).reshape(-1, 1) - 1, sigmoid(noise_scores)
+        noise_errors[:, -1] *= repeats
+        towards = (noise_errors.swapaxes(1, 2) @ noise_vectors).reshape(-1, width)
+        towards += true_errors * true_vectors.reshape(-1, width)
+
+        common = np.flatnonzero(tokens < self.root)
+        direct, above = (predicted.reshape(-1, width).take(own, axis=0) for own in (common, rare))
+        forks, turn_pulls = _turn_slopes(paths, layers.forks, above, self.tree.leftmost_slots)
+        _put_rows(towards, rare, towards.take(rare, axis=0) + turn_pulls)
+
+        # All rare tokens have the root as their unit, so one product sums up their pull on it.
+        errors, root_errors = true_errors.take(common), true_errors.take(rare)
+        outputs = np.concatenate([units.take(common), [self.root], noise.ravel()])
+        noise_pulls = (noise_errors @ predicted).reshape(-1, width)
+        pulls = np.concatenate([errors[:, None] * direct, [root_errors @ above], noise_pulls])
+        outputs_used, _, pulls = _row_sums(outputs, partial(pulls.take, axis=0))
+        errors = [errors, [root_errors.sum()], np.einsum("gji->gj", noise_errors).ravel()]
+        biases = np.bincount(outputs, np.concatenate(errors))[outputs_used].astype(pulls.dtype)
         backwards = (towards @ layers.positions.T.copy()).reshape(-1, width)
+        inputs_used, entries, backwards = _row_sums(contexts, partial(backwards.take, axis=0))
         return [
-            _row_sums(contexts, partial(backwards.take, axis=0)),
-            (np.arange(len(layers.positions)), inputs.T @ towards),
-            (used, pulls),
-            (used, biases[used].astype(pulls.dtype)),
-            _fork_sums(paths.slots, above, turn_errors, self.tree.leftmost_slots),
+            _Slopes(inputs_used, inputs.reshape(-1, width).take(entries, axis=0), backwards),
+            _Slopes(np.arange(len(layers.positions)), layers.positions, inputs.T @ towards),
+            _Slopes(outputs_used, layers.outputs.take(outputs_used, axis=0), pulls),
+            _Slopes(outputs_used, layers.biases.take(outputs_used), biases),
+            forks,
         ]
 
 
+def _slices(size: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, size, step))
+
+
+def _without_repeats(noise: np.ndarray) -> tuple[np.ndarray, int]:
+    """The noise without the columns that equal its last one, and how many that one stands for."""
+    is_kept = (noise != noise[:, -1:]).any(axis=0)
+    is_kept[-1] = True
+    return noise.compress(is_kept, axis=1), 1 + int(np.count_nonzero(~is_kept))
+
+
 def _kinds(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct number, the smallest first, and each number's rank among those."""
     ordered, places = sorted_with_places(numbers)
@@ -225,15 +260,15 @@ def _kinds(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[bounds[:-1]], kinds
 
 
-def _context_kinds(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the contexts in which equal ones follow each other, and the bounds of those."""
-    keys, limit, inputs = np.zeros(len(contexts), np.int64), 1, int(contexts.max(initial=0)) + 1
-    for column in contexts.T:
-        if limit * inputs >= 2**63:
-            keys, limit = _kinds(keys)[1], len(keys)
+def _context_kinds(columns: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts contexts by their columns, and the bounds of the equal ones in it."""
+    keys = next(columns).astype(np.int64)
+    for column in columns:
+        inputs = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * inputs >= 2**63:
+            keys = _kinds(keys)[1]
         keys *= inputs
         keys += column
-        limit *= inputs
     keys, order = sorted_with_places(keys)
     return order, equal_runs(keys)
 
@@ -243,46 +278,69 @@ def _predicted(inputs: np.ndarray, positions: np.ndarray, contexts: np.ndarray)
 
 
 def _log_denominators(layers: Layers, biases: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Each softmax's log denominator. Only those near the limits of a float are summed as logs."""
-    order, bounds = _context_kinds(contexts)
-    distinct = contexts.take(order[bounds[:-1]], axis=0)
-    with np.errstate(all="ignore"):
-        logs = np.log(_denominators(layers, np.exp(biases), distinct))
-    for row in np.flatnonzero(~(np.abs(logs) < _MAX_PLAIN_LOG)):
-        predicted = _predicted(layers.inputs, layers.positions, distinct[row, None])[0]
-        logs[row] = np.logaddexp.reduce(layers.outputs @ predicted + biases, dtype=np.float64)
-    result = np.empty(len(contexts), logs.dtype)
-    result[order] = logs.repeat(np.diff(bounds))
-    return result
-
-
-def _denominators(layers: Layers, weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Per context, the sum over all units of their weight times e to their score.
+    """Per context, the log of the sum over all units of e to their score.
 
     A score is a sum over positions, so that power is a product of two *factors*: one for the
     context's commonest token, which is looked up, and one for its other tokens, which all contexts
     with those share. Only where even the commonest is too rare for the table is nothing shared.
     """
-    sums, is_open = np.empty(len(contexts), weights.dtype), np.ones(len(contexts), bool)
+    width, result = contexts.shape[1], np.empty(len(contexts), biases.dtype)
+    commonest = _commonest_positions(contexts, _FACTOR_TABLE_BYTES // biases.nbytes)
+    for position in range(width + 1):
+        is_own, positions = commonest == position, sorted(range(width), key=position.__eq__)
+        order, bounds = _context_kinds(contexts[:, own].compress(is_own) for own in positions)
+        order = np.flatnonzero(is_own)[order]
+        distinct = contexts.take(order[bounds[:-1]], axis=0)
+        result[order] = _log_sums(layers, biases, distinct, position).repeat(np.diff(bounds))
+    return result
+
+
+def _commonest_positions(contexts: np.ndarray, limit: int) -> np.ndarray:
+    """Where each context has its lowest input; one past its end if none is below ``limit``."""
+    width, lowest = contexts.shape[1], np.minimum(reduce(np.minimum, contexts.T), limit - 1)
+    positions = np.zeros(len(contexts), np.min_scalar_type(width))
+    is_open = np.ones(len(contexts), bool)
+    for column in contexts.T:
+        is_open &= column != lowest
+        positions += is_open
+    return positions
+
+
+def _log_sums(
+    layers: Layers, biases: np.ndarray, contexts: np.ndarray, commonest: int
+) -> np.ndarray:
+    """Log denominators of sorted contexts. Those near the limits of a float are summed as logs."""
     powers, positions = _Powers(layers), np.arange(contexts.shape[1])
-    listed = np.minimum(reduce(np.minimum, contexts.T), _FACTOR_TABLE_BYTES // weights.nbytes - 1)
-    table = np.empty((listed.max(initial=0) + 1, len(weights)), weights.dtype)
-    for position, column in enumerate(contexts.T):
-        rows, rest = np.flatnonzero(is_open & (column == listed)), np.delete(positions, position)
-        used = np.flatnonzero(np.bincount(column[rows]))
-        for part, factors in powers.of([position], used[:, None]):
-            factors *= weights
-            # A factor near the limits of a float may meet one beyond them, so its sums are void.
-            is_plain = np.abs(np.log([factors.min(axis=1), factors.max(axis=1)])) < _MAX_PLAIN_LOG
-            factors[~is_plain.all(axis=0)] = np.nan
-            table[used[part]] = factors
-        others = contexts.take(rows, axis=0).take(rest, axis=1)
-        sums[rows] = _shared_sums(table, column[rows], powers, rest, others)
-        is_open[rows] = False
-    rows = np.flatnonzero(is_open)
-    for part, factors in powers.of(positions, contexts.take(rows, axis=0)):
-        sums[rows[part]] = factors @ weights
-    return sums
+    with np.errstate(all="ignore"):
+        weights = np.exp(biases)
+        if commonest < len(positions):
+            rows, rest = contexts[:, commonest], np.delete(positions, commonest)
+            table = _factor_table(powers, weights, commonest, rows)
+            sums = _shared_sums(table, rows, powers, rest, contexts.take(rest, axis=1))
+        else:
+            sums = np.empty(len(contexts), weights.dtype)
+            for part, factors in powers.of(positions, contexts):
+                np.matmul(factors, weights, out=sums[part])
+        logs = np.log(sums, out=sums)
+    for row in np.flatnonzero(~(np.abs(logs) < _MAX_PLAIN_LOG)):
+        predicted = _predicted(layers.inputs, layers.positions, contexts[row, None])[0]
+        logs[row] = np.logaddexp.reduce(layers.outputs @ predicted + biases, dtype=np.float64)
+    return logs
+
+
+def _factor_table(
+    powers: _Powers, weights: np.ndarray, position: int, inputs: np.ndarray
+) -> np.ndarray:
+    """For each of some inputs at a position, a row of its powers times the units' weights."""
+    table = np.empty((inputs.max(initial=0) + 1, len(weights)), weights.dtype)
+    used = np.flatnonzero(np.bincount(inputs))
+    for part, factors in powers.of([position], used[:, None]):
+        factors *= weights
+        # A factor near the limits of a float may meet one beyond them, so its sums are void.
+        is_plain = np.abs(np.log([factors.min(axis=1), factors.max(axis=1)])) < _MAX_PLAIN_LOG
+        factors[~is_plain.all(axis=0)] = np.nan
+        table[used[part]] = factors
+    return table
 
 
 class _Powers:
@@ -311,13 +369,15 @@ def _shared_sums(
 ) -> np.ndarray:
     """Some rows of a table, each times the powers of its ``others``, which equal ones share.
 
-    Groups of equal ``others`` are taken by size, so that those of one size form a matrix.
+    Equal ``others`` follow each other. Their groups are taken by size, each size as one matrix.
     """
-    sums, (order, bounds) = np.empty(len(rows), table.dtype), _context_kinds(others)
+    sums, is_bound = np.empty(len(rows), table.dtype), np.ones(len(rows) + 1, bool)
+    is_bound[1:-1] = (others[1:] != others[:-1]).any(axis=1)
+    bounds = np.flatnonzero(is_bound)
     sizes, groups = sorted_with_places(np.diff(bounds))
     for first, last in pairwise(equal_runs(sizes).tolist()):
-        members = order[bounds[groups[first:last], None] + np.arange(sizes[first])]
-        looked_up, found = rows[members], np.empty(members.shape, sums.dtype)
+        members = bounds[groups[first:last], None] + np.arange(sizes[first])
+        looked_up, found = rows[members].astype(np.intp), np.empty(members.shape, sums.dtype)
         for part, factors in powers.of(positions, others.take(members[:, 0], axis=0)):
             _dot_rows(table, looked_up[part], factors, found[part])
         sums[members] = found
@@ -334,11 +394,24 @@ def _dot_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray, out: np.
             np.vecdot(table.take(rows[piece], axis=0), own, out=out[piece])
 
 
-def _log_chances(log_odds: np.ndarray) -> np.ndarray:
-    """The log probability of taking all turns of a path, with one logarithm for them all."""
-    turns = log_odds.T.copy()
-    surplus = np.prod(1 + np.exp(-np.abs(turns)), axis=0)
-    return np.minimum(turns, 0).sum(axis=0) - np.log(surplus)
+def _log_chances(paths: Paths, low: int, forks: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """The log probability of taking all turns of each path, with one logarithm for them all.
+
+    The paths have all but their ``low`` lowest forks in common, and those take a single product.
+    """
+    turns = predicted @ forks.take(paths.slots[0], axis=0).T.copy()
+    if low:
+        turns[:, :low] = (forks.take(paths.slots[:, :low], axis=0) @ predicted[..., None])[..., 0]
+    turns *= paths.signs
+    turns += paths.log_odds
+    with np.errstate(over="ignore"):
+        odds = np.negative(turns.T, order="C")
+        np.exp(odds, out=odds)
+        odds += 1
+        logs = np.log(odds.prod(axis=0))
+    if len(unlikely := np.flatnonzero(logs == np.inf)):
+        logs[unlikely] = np.logaddexp(0, -turns[unlikely]).sum(axis=1)
+    return -logs
 
 
 def _fastest_power() -> tuple[np.ufunc, float]:
@@ -349,8 +422,38 @@ def _fastest_power() -> tuple[np.ufunc, float]:
     return np.exp, 1.0
 
 
-def _turn_log_odds(paths: Paths, forks: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    return paths.log_odds + paths.signs * (forks @ predicted[..., None])[..., 0]
+def _turn_slopes(
+    paths: Paths, forks: np.ndarray, predicted: np.ndarray, leftmost: np.ndarray
+) -> tuple[_Slopes, np.ndarray]:
+    """The gradient of the turns on some paths: by fork, and by predicted vector.
+
+    Most paths begin along the ``leftmost`` one, so a single product sums up that part of them.
+    """
+    slots = np.vstack([paths.slots, leftmost], dtype=np.intp)
+    vectors, signs = forks.take(slots, axis=0), paths.signs.astype(forks.dtype)
+    # For a turn of sign s, s (sigmoid(s x) - 1) is (tanh(x / 2) - s) / 2.
+    errors = (vectors[:-1] @ predicted[..., None])[..., 0]
+    errors += signs * paths.log_odds
+    errors *= 0.5
+    np.tanh(errors, out=errors)
+    errors -= signs
+    errors *= 0.5
+    pulls = (errors[:, None] @ vectors[:-1])[:, 0]
+
+    is_leftmost, extra = paths.slots == leftmost, np.arange(len(leftmost))
+    turns = np.append(np.flatnonzero(~is_leftmost), errors.size + extra)
+    sources = np.concatenate([predicted, (errors * is_leftmost).T @ predicted])
+    origins = turns.astype(np.uint32) // max(len(leftmost), 1)
+    origins[len(turns) - len(extra) :] = len(predicted) + extra
+    factors = np.append(errors, np.ones(len(extra), errors.dtype)).take(turns)
+
+    def terms(entries: np.ndarray) -> np.ndarray:
+        own = sources.take(origins.take(entries), axis=0)
+        return np.multiply(own, factors.take(entries)[:, None], out=own)
+
+    used, entries, sums = _row_sums(slots.take(turns), terms)
+    values = vectors.reshape(-1, forks.shape[1]).take(turns.take(entries), axis=0)
+    return _Slopes(used, values, sums), pulls
 
 
 def _batches(order: np.ndarray, batch_size: int, group_size: int) -> Iterator[np.ndarray]:
@@ -363,64 +466,43 @@ def _batches(order: np.ndarray, batch_size: int, group_size: int) -> Iterator[np
         yield order[None, whole:]
 
 
-def _fork_sums(
-    slots: np.ndarray, predicted: np.ndarray, errors: np.ndarray, leftmost: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The forks on some paths and their gradients.
-
-    Most paths begin along the ``leftmost`` one, so a single product sums up that part of them.
-    """
-    is_leftmost = slots == leftmost
-    others, summed = np.flatnonzero(~is_leftmost), (errors * is_leftmost).T @ predicted
-    vectors = np.concatenate([predicted, summed])
-    sources = np.append(others // max(len(leftmost), 1), np.arange(len(predicted), len(vectors)))
-    factors = np.append(errors.take(others), np.ones(len(summed), errors.dtype))
-
-    def terms(entries: np.ndarray) -> np.ndarray:
-        own = vectors.take(sources.take(entries), axis=0)
-        return np.multiply(own, factors.take(entries)[:, None], out=own)
-
-    return _row_sums(np.append(slots.take(others), leftmost), terms)
-
-
 def _row_sums(
     rows: np.ndarray, terms: Callable[[np.ndarray], np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of the vectors that ``terms`` gives its entries.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``rows``, an entry of each, and the sum of what ``terms`` gives all its entries.
 
-    One entry of each row starts its sum and the others are added to that, which takes no sorting.
+    That one entry starts the sum and the others are added to it, which takes no sorting.
     """
-    rows, entries = rows.ravel().astype(np.intp), np.arange(rows.size, dtype=np.int32)
+    rows, entries = rows.ravel().astype(np.intp, copy=False), np.arange(rows.size, dtype=np.int32)
     places = np.empty(rows.max(initial=0) + 1, np.int32)
     places[rows] = entries
-    is_start = places.take(rows) == entries
-    starts, others = is_start.nonzero()[0], (~is_start).nonzero()[0]
-    used, sums = rows.take(starts), terms(starts)
-    places[used] = entries[: len(used)]
-    _add_rows(sums, places.take(rows.take(others)), terms(others))
-    return used, sums
+    chosen = places.take(rows)
+    starts, others = (chosen == entries).nonzero()[0], (chosen != entries).nonzero()[0]
+    sums = terms(starts)
+    entries[starts] = np.arange(len(starts), dtype=np.int32)
+    _add_rows(sums, entries.take(chosen.take(others)), terms(others))
+    return rows.take(starts), starts, sums
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add vectors to rows that may repeat. As complex numbers, two columns are added in one go."""
     if table.shape[1] % 2 == 0:
         table, values = (part.view(f"c{2 * part.itemsize}") for part in (table, values))
-    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
-    np.add.at(table.reshape(-1), cells.reshape(-1), values.reshape(-1))
+    rows = rows.astype(np.intp)
+    for column, terms in zip(table.T, values.T):
+        np.add.at(column, rows, terms)
 
 
-def _descend(
-    layer: np.ndarray, squares: np.ndarray, used: np.ndarray, slopes: np.ndarray, rate: float
-) -> None:
+def _descend(layer: np.ndarray, squares: np.ndarray, slopes: _Slopes, rate: float) -> None:
     """One Adagrad step on distinct rows, in pieces that stay in the processor's cache."""
-    for start in range(0, len(used), _ROWS_PER_STEP):
-        rows, slope = (part[start : start + _ROWS_PER_STEP] for part in (used, slopes))
+    for part in _slices(len(slopes.rows), _ROWS_PER_STEP):
+        rows, values, slope = (own[part] for own in slopes)
         summed, step = squares.take(rows, axis=0), np.square(slope)
         summed += step
         _put_rows(squares, rows, summed)
         np.multiply(slope, rate, out=step)
         step /= np.sqrt(summed, out=summed)
-        _put_rows(layer, rows, np.subtract(layer.take(rows, axis=0), step, out=step))
+        _put_rows(layer, rows, np.subtract(values, step, out=step))
 
 
 def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

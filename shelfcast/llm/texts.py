@@ -130,10 +130,10 @@ def find_words(texts: pa.Array, ignore_case: bool = False) -> Words:
     """Locate and hash the words of all texts at once. Offsets are always those of the original."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
     data, text_bounds = raw_bytes(ended)
-    starts, ends = _word_limits(data)
+    starts, ends = word_limits(data)
     if ignore_case:
         lowered, _ = raw_bytes(pc.utf8_lower(ended))
-        hashes = span_hashes(lowered, *_word_limits(lowered))
+        hashes = span_hashes(lowered, *word_limits(lowered))
     else:
         hashes = span_hashes(data, starts, ends)
     return Words(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds), hashes)
@@ -146,6 +146,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(is_word), bounds - np.flatnonzero(~is_word).searchsorted(bounds)
 
 
-def _word_limits(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_limits(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and where it ends, in bytes that end with white space."""
     edges = np.flatnonzero(np.diff(is_white_space(data), prepend=True))
     return edges[0::2].copy(), edges[1::2].copy()

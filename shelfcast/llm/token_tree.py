@@ -64,6 +64,10 @@ class TokenTree:
         hashed = mix(numbers.astype(np.uint64)) % np.uint64(self.max_vectors - own)
         return np.where(numbers < own, numbers, own + hashed.view(np.int64))
 
+    def unshared_turns(self, numbers: np.ndarray) -> int:
+        """At how many of their lowest turns the paths of ascending tokens differ in their forks."""
+        return (int(numbers[0] ^ numbers[-1]) >> 1).bit_length()
+
     def paths(self, numbers: np.ndarray) -> Paths:
         """The paths of some tokens. A fork is numbered like the first token to its right.
 

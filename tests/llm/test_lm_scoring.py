@@ -189,6 +189,35 @@ def test_numbers_of_any_size_are_sorted_with_their_places(scale):
     assert ordered.tolist() == sorted(numbers)
 
 
+def test_noise_that_every_group_repeats_is_scored_once(model, monkeypatch):
+    draw, scored, sigmoid = np.random.default_rng(9), [], log_bilinear.sigmoid
+    contexts, units = (draw.integers(0, 4, shape) for shape in [(2, 3, 2), (2, 3)])
+    noise = np.array([[0, 3, 3, 3, 3], [1, 2, 3, 3, 3]])
+    expected = model.gradient(contexts, units, noise[:, ::-1])
+
+    def record(scores):
+        scored.append(scores.size)
+        return sigmoid(scores)
+
+    monkeypatch.setattr(log_bilinear, "sigmoid", record)
+    np.testing.assert_allclose(model.gradient(contexts, units, noise), expected, atol=1e-12)
+    assert sum(scored) == units.size * (1 + 3)
+
+
+@pytest.mark.parametrize("spread", [0.3, 4])
+def test_tokens_that_share_forks_score_as_they_do_alone(monkeypatch, spread):
+    tree, draw = TokenTree(np.ones(1), np.array([3000]), 512), np.random.default_rng(10)
+    start = LogBilinear.untrained(np.full(10, 0.1), 2, 4, seed=1, tree=tree)
+    model = replace(start, parameters=np.float32(draw.normal(0, spread, len(start.parameters))))
+    tokens = draw.zipf(1.2, 200) % 3009
+    contexts = model.contexts(tokens, np.array([0, 200]))
+    monkeypatch.setattr(log_bilinear, "_PATHS_PER_PRODUCT", 5)
+    alone = np.ravel([model.log_probabilities(contexts[[n]], tokens[[n]]) for n in range(200)])
+    assert np.isfinite(alone).all()
+    found = model.log_probabilities(contexts, tokens)
+    np.testing.assert_allclose(found, alone, atol=1e-6 * np.abs(alone).max())
+
+
 def test_the_model_beats_the_token_counts_on_held_out_documents(spark, medium_dir):
     found = as_pandas(jobs.likelihood_scores(spark, medium_dir).where("held_out"))
     assert found.score.sum() > found.base_score.sum()
